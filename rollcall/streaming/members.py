@@ -1,0 +1,179 @@
+"""Live views of members: their sittings, their first answers to a group, and how many a city has."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from rollcall.functions.clock import MINUTE_MS, floor_div
+from rollcall.functions.values import distinct_sketch, epoch_millis, is_yes
+from rollcall.operators.messages import read_leaves
+from rollcall.schema import MEMBERSHIP, PLACE, leaf_ddl
+from rollcall.sinks.files import write_folder
+from rollcall.sinks.keyed import CurrentRows, KeyedTable
+from rollcall.sources import tables
+from rollcall.storage import exists, materialize
+from rollcall.streaming.runtime import DEFAULT_TRIGGER, LiveView, start_batches
+
+
+class MemberSessions(LiveView):
+    """Each member's answers, grouped into sittings that end after a pause of more than ``gap_ms``.
+
+    A batch is joined to its members' stored sessions. A late message can extend a session backwards
+    or bridge two; the sessions absorbed that way are overwritten with empty ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, gap_ms: int = 30 * MINUTE_MS):
+        super().__init__(spark, folder)
+        self.gap_ms = gap_ms
+        schema = "member_id string, first_ms bigint, last_ms bigint, messages bigint, yes_count bigint"
+        self.sessions = CurrentRows(spark, f"{self.folder}/sessions", schema, ["member_id", "first_ms"])
+
+    def start(self, records: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+        answers = (
+            read_leaves(records, "member_id", "mtime", "response")
+            .select("member_id", epoch_millis("mtime").alias("at_ms"), is_yes().alias("accepted"))
+            .dropna()
+        )
+        return start_batches(answers, self._extend, self.checkpoint, trigger)
+
+    def _extend(self, answers: DataFrame, batch_id: int) -> None:
+        # Answers within one gap's length always share a session. That leaves even the busiest member
+        # with one row per such period.
+        arrived = materialize(
+            answers.groupBy("member_id", floor_div(F.col("at_ms"), self.gap_ms).alias("period"))
+            .agg(
+                F.min("at_ms").alias("first_ms"),
+                F.max("at_ms").alias("last_ms"),
+                F.count("*").alias("messages"),
+                F.count_if("accepted").alias("yes_count"),
+            )
+            .drop("period")
+        )
+        stored = self.sessions.read(before=batch_id, matching=arrived.select("member_id")).where("messages > 0")
+        pieces = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        self.sessions.upsert(self._changed_sessions(pieces), batch_id)
+
+    def _changed_sessions(self, pieces: DataFrame) -> DataFrame:
+        """Join close pieces. Return the sessions with a new piece, and those they absorb as empty ones."""
+        in_order = Window.partitionBy("member_id").orderBy("first_ms", "is_new")
+        reached = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.coalesce(F.col("first_ms") - reached > self.gap_ms, F.lit(True))
+        opened = F.max(F.when(F.col("opens"), F.col("first_ms"))).over(in_order)
+        session = Window.partitionBy("member_id", "opened_ms")
+
+        def total(name: str) -> Column:
+            return F.when(F.col("opens"), F.sum(name).over(session)).otherwise(0)
+
+        absorbed = ~F.col("is_new") & (F.col("first_ms") != F.col("opened_ms"))
+        return (
+            pieces.withColumn("opens", opens)
+            .withColumn("opened_ms", opened)
+            .withColumns(
+                {
+                    "changed": F.max("is_new").over(session),
+                    "last_ms": F.max("last_ms").over(session),
+                    "messages": total("messages"),
+                    "yes_count": total("yes_count"),
+                }
+            )
+            .where(F.col("changed") & (F.col("opens") | absorbed))
+            .select("member_id", "first_ms", "last_ms", "messages", "yes_count")
+        )
+
+    def read(self) -> DataFrame:
+        return (
+            self.sessions.read()
+            .where("messages > 0")
+            .select(
+                "member_id",
+                F.timestamp_millis("first_ms").alias("first_at"),
+                F.timestamp_millis("last_ms").alias("last_at"),
+                "messages",
+                "yes_count",
+            )
+        )
+
+
+def stream_member_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group each member's answers into sittings with pauses of at most 30 minutes."""
+    return MemberSessions(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))
+
+
+class NewGroupMembers(LiveView):
+    """Pairs of group and member that the stream shows and the stored ``history`` does not.
+
+    The history is reduced to its distinct pairs once, so no batch reads the detail store again.
+    """
+
+    def __init__(self, spark: SparkSession, history: DataFrame, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.history = history
+        schema = f"{leaf_ddl(MEMBERSHIP)}, first_seen timestamp, messages bigint, known_member boolean"
+        self.pairs = KeyedTable(spark, f"{self.folder}/pairs", schema, self._add_up)
+        self._known_pairs = f"{self.folder}/known_pairs"
+
+    def start(self, records: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+        if not exists(self.spark, self._known_pairs):
+            write_folder(self.history.where("member_id IS NOT NULL").select(*MEMBERSHIP).distinct(), self._known_pairs)
+        sightings = read_leaves(records, *MEMBERSHIP, keep=["timestamp"]).dropna(subset=MEMBERSHIP)
+        return start_batches(sightings, self._merge_unknown, self.checkpoint, trigger)
+
+    @staticmethod
+    def _add_up(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*MEMBERSHIP).agg(
+            F.min("first_seen").alias("first_seen"),
+            F.sum("messages").alias("messages"),
+            F.max("known_member").alias("known_member"),
+        )
+
+    def _merge_unknown(self, sightings: DataFrame, batch_id: int) -> None:
+        known = self.spark.read.schema(leaf_ddl(MEMBERSHIP)).parquet(self._known_pairs)
+        known_members = known.select("member_id", F.lit(True).alias("known_member")).distinct()
+        unknown = (
+            sightings.groupBy(*MEMBERSHIP)
+            .agg(F.min("timestamp").alias("first_seen"), F.count("*").alias("messages"))
+            .join(known, list(MEMBERSHIP), "left_anti")
+            .join(known_members, "member_id", "left")
+            .fillna({"known_member": False})
+        )
+        self.pairs.merge(unknown, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.pairs.read()
+
+
+def stream_new_group_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Spot the members who answer a group for the first time."""
+    view = NewGroupMembers(spark, tables.rsvp_details(spark, data_dir), output_dir)
+    return view.catch_up(tables.topic_records(spark, data_dir, streaming=True))
+
+
+class MembersByPlace(LiveView):
+    """An estimate of each city's distinct members. The state is one sketch of a few kilobytes per city."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        schema = f"{leaf_ddl(PLACE)}, messages bigint, approx_members bigint"
+        self.estimates = CurrentRows(spark, f"{self.folder}/estimates", schema, PLACE)
+
+    def start(self, records: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+        estimates = (
+            read_leaves(records, *PLACE, "member_id")
+            .where("member_id IS NOT NULL")
+            .groupBy(*PLACE)
+            .agg(
+                F.count("*").alias("messages"),
+                F.hll_sketch_estimate(distinct_sketch("member_id")).alias("approx_members"),
+            )
+        )
+        return start_batches(estimates, self.estimates.upsert, self.checkpoint, trigger)
+
+    def read(self) -> DataFrame:
+        return self.estimates.read()
+
+
+def approx_members_by_place(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep a running estimate of distinct members per city, without remembering the members."""
+    return MembersByPlace(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))
