@@ -1,17 +1,23 @@
-"""Checks on JSON text that run in the JVM's own parser."""
+"""Reading and checking JSON text with the JVM's own parser."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MISFIT = "_misfit"
 
-_DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
-_SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
-_STRING = f"(?:{_DOUBLE_QUOTED}|{_SINGLE_QUOTED})"
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_ANY_STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 # Group 1 is a field name with its colon; group 2 is the opening quote of a string value.
-_NAME_OR_STRING_VALUE = rf"""({_STRING}\s*+:)|(?=(["'])){_STRING}"""
+_NAME_OR_STRING_VALUE = rf"""({_ANY_STRING}\s*+:)|(?=(["'])){_ANY_STRING}"""
+
+# The parser refuses longer field names, although JSON allows them.
+_LONGEST_NAME = 50_000
 
 
 def is_json(text: Column) -> Column:
@@ -22,13 +28,51 @@ def is_json(text: Column) -> Column:
     a hash of the text, which the text cannot well contain.
     """
     mark = F.xxhash64(text).cast("string")
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT)
+    checked = F.when(F.octet_length(text) > _LONGEST_NAME, F.regexp_replace(text, _VALID_STRING, '""')).otherwise(text)
+    items = F.from_json(F.concat(F.lit("["), checked, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT)
     return F.slice(items, 2, 2).eqNullSafe(F.array(mark))
 
 
 def outline(text: Column) -> Column:
-    """Well-formed JSON with every string value emptied.
+    """JSON text with every string value emptied.
 
     Read as text, an object and a string that spells an object look alike. In the outline they differ.
     """
     return F.regexp_replace(text, _NAME_OR_STRING_VALUE, "$1$2$2")
+
+
+def read_object(text: Column, schema: StructType) -> Column:
+    """A generator of exactly one struct per text; null unless the text starts with a well-formed object.
+
+    A wrongly shaped field is null and its siblings survive. Of a repeated name the last value wins.
+
+    ``from_json`` alone keeps the first fields of a text that is cut inside a nested object, and the
+    earlier value of a name whose last one is wrongly shaped. It flags such texts, and only those few
+    are read again. Filters do not pass a generator; below a projection, each would parse once more.
+    """
+
+    def corrected(parsed: Column) -> Column:
+        flagged, fields = parsed[_MISFIT], parsed.dropFields(_MISFIT)
+        well_formed = _flagging_misfits(flagged, [])[_MISFIT].isNull()
+        return F.when(flagged.isNull(), fields).when(well_formed, _without_misshapen(fields, outline(flagged), schema))
+
+    return F.explode(F.transform(F.array(_flagging_misfits(text, schema)), corrected))
+
+
+def _flagging_misfits(text: Column, fields: Iterable[StructField]) -> Column:
+    schema = StructType([*fields, StructField(_MISFIT, StringType())])
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": _MISFIT})
+
+
+def _without_misshapen(parsed: Column, outlined: Column, schema: StructType) -> Column:
+    """Set each object or list to null whose last value in the text is something else."""
+    result = parsed
+    for field in schema:
+        if isinstance(field.dataType, ArrayType | StructType):
+            last, value = F.from_json(outlined, f"`{field.name}` string")[field.name], parsed[field.name]
+            if isinstance(field.dataType, ArrayType):
+                kept = F.when(last.startswith("["), value)
+            else:
+                kept = F.when(last.startswith("{"), _without_misshapen(value, last, field.dataType))
+            result = result.withField(field.name, kept)
+    return result

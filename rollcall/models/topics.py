@@ -26,18 +26,22 @@ _ANY_WORD = ""
 def categorize_groups(details: DataFrame, categories: int = 20, seed: int = 0) -> DataFrame:
     """K-means over each group's topics as a vector of length 1; one row per group that lists any."""
     listed = materialize(topic_sets(details))
-    topics = listed.select("urlkey").distinct().count()
-    dimensions = min(DIMENSIONS_PER_TOPIC * max(topics, 1), MAX_DIMENSIONS)
+    vocabulary = listed.agg(F.approx_count_distinct("urlkey")).first()[0]
+    dimensions = min(DIMENSIONS_PER_TOPIC * max(vocabulary, 1), MAX_DIMENSIONS)
     # Hashing before collecting bounds a group's list, however many topics it names.
     groups = listed.groupBy("group_id").agg(
         F.count("*").cast("int").alias("topic_count"),
         F.collect_set(F.pmod(F.hash("urlkey"), F.lit(8 * MAX_DIMENSIONS))).alias("terms"),
     )
-    if not topics:
-        return groups.select("group_id", "topic_count", F.lit(0).alias("cluster"))
     present = HashingTF(inputCol="terms", outputCol="present", numFeatures=dimensions, binary=True).transform(groups)
-    vectors = materialize(Normalizer(inputCol="present", outputCol="features").transform(present).drop("terms", "present"))
-    model = KMeans(k=categories, seed=seed, maxIter=50, predictionCol="cluster").fit(vectors)
+    normalized = Normalizer(inputCol="present", outputCol="features").transform(present)
+    vectors = materialize(normalized.select("group_id", "topic_count", "features"))
+
+    # K-means fails if it is asked for more centres than there are distinct vectors.
+    centres = vectors.select(F.hash("features")).distinct().limit(categories).count()
+    if centres < 2:
+        return vectors.select("group_id", "topic_count", F.lit(0).alias("cluster"))
+    model = KMeans(k=centres, seed=seed, maxIter=50, predictionCol="cluster").fit(vectors)
     return model.transform(vectors).drop("features")
 
 

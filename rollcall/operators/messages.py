@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from rollcall.functions.json_text import read_object
 from rollcall.schema import DETAIL_COLUMNS, LEAF_PATHS, MESSAGE_SCHEMA, POSITION, message_schema
 
-_MISFIT = StructField("_misfit", StringType())
-
 
 def decode_envelope(records: DataFrame, keep: Sequence[str] = ("timestamp",)) -> DataFrame:
     """The record's ``value`` as UTF-8 text, followed by the envelope columns in ``keep``."""
@@ -21,24 +20,11 @@ def decode_envelope(records: DataFrame, keep: Sequence[str] = ("timestamp",)) ->
 def parse_message(decoded: DataFrame, schema: StructType = MESSAGE_SCHEMA) -> DataFrame:
     """Replace the text in ``value`` with an ``rsvp`` struct; one row comes out per row in.
 
-    A wrongly shaped field is null and its siblings survive. Text that is no well-formed JSON object
-    gives a null message. Spark alone would keep the first fields of a message that is cut inside a
-    nested object, so the few texts that it flags are read again for their syntax.
+    Names are case-sensitive and unknown ones are ignored. A number becomes its shortest text, so
+    ``40.70`` gives ``40.7`` while ``"40.70"`` stays. Text that is no JSON object gives null leaves.
     """
-
-    def well_formed(message: Column) -> Column:
-        flagged_text = message[_MISFIT.name]
-        return _read_flagging_misfits(flagged_text, [])[_MISFIT.name].isNull()
-
-    parsed = F.filter(F.array(_read_flagging_misfits(F.col("value"), schema.fields)), well_formed)
     others = [name for name in decoded.columns if name != "value"]
-    # Filters do not pass a generator. Below a projection, each would parse the text once more.
-    messages = decoded.select(F.explode_outer(parsed).alias("rsvp"), *others)
-    return messages.withColumn("rsvp", F.col("rsvp").dropFields(_MISFIT.name))
-
-
-def _read_flagging_misfits(text: Column, fields: Sequence[StructField]) -> Column:
-    return F.from_json(text, StructType([*fields, _MISFIT]), {"columnNameOfCorruptRecord": _MISFIT.name})
+    return decoded.select(read_object(F.col("value"), schema).alias("rsvp"), *others)
 
 
 def expand_message(parsed: DataFrame) -> DataFrame:

@@ -6,17 +6,20 @@ too small to occupy half of the cores, and leaves any larger one as it is.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.schema import COUNT_DDL, DETAIL_DDL, FEED_DDL, INVITATION, POSITION, RECORD_DDL
-from rollcall.storage import file_sizes
+from rollcall.storage import parquet_files
 
-# Parquet's default row group, the least that one task of a scan can take.
-_ROW_GROUP_BYTES = 128 * 2**20
-_ROW_GROUPS_PER_CORE_AND_BATCH = 8
+_BATCH_BYTES_PER_CORE = 2**30
+# Spark splits a file no finer than this, and a task takes whole row groups.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+# A table of this many files counts as large without a look at the rest.
+_FILES_WORTH_OPENING = 16
 
 
 def feed_lines(spark: SparkSession, data_dir: str, streaming: bool = False, on_all_cores: bool = True) -> DataFrame:
@@ -42,7 +45,7 @@ def count_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """Stream the files that arrive under ``path``. A backlog comes in batches sized to the cluster."""
-    batch_bytes = spark.sparkContext.defaultParallelism * _ROW_GROUPS_PER_CORE_AND_BATCH * _ROW_GROUP_BYTES
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     return spark.readStream.load(path, file_format, schema, maxBytesPerTrigger=batch_bytes)
 
 
@@ -50,11 +53,18 @@ def _table(
     spark: SparkSession, data_dir: str, name: str, schema: str, streaming: bool = False, spread_by: Sequence[str] = ()
 ) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
-    cores = spark.sparkContext.defaultParallelism
-    scan_tasks = sum(1 + size // _ROW_GROUP_BYTES for size in islice(file_sizes(spark, path), cores))
     if streaming:
         # A file stream takes a folder or a pattern, but not the name of a single file.
         rows = stream_files(spark, f"{data_dir}/{{{name}.parquet}}", schema)
     else:
         rows = spark.read.schema(schema).parquet(path)
-    return rows.repartition(cores, *spread_by) if spread_by and 2 * scan_tasks < cores else rows
+    cores = spark.sparkContext.defaultParallelism
+    if spread_by and 2 * _scan_tasks(spark, path, up_to=cores) < cores:
+        return rows.repartition(cores, *spread_by)
+    return rows
+
+
+def _scan_tasks(spark: SparkSession, path: str, up_to: int) -> int:
+    files = islice(parquet_files(spark, path), min(up_to, _FILES_WORTH_OPENING))
+    tasks = [min(row_groups, math.ceil(size / _SMALLEST_SPLIT_BYTES)) for size, row_groups in files]
+    return sum(tasks) if len(tasks) < _FILES_WORTH_OPENING else up_to

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -41,11 +42,12 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for several actions. Lineage stays, so a lost block is recomputed."""
-    rows.persist()
+    cached_by_caller = rows.storageLevel != StorageLevel.NONE
     try:
-        yield rows
+        yield rows if cached_by_caller else rows.persist()
     finally:
-        rows.unpersist()
+        if not cached_by_caller:
+            rows.unpersist()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,8 +62,13 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.select("*").checkpoint()
 
 
+def java_class(spark: SparkSession, name: str):
+    """A class of the session's JVM, in one lookup rather than one for each part of its name."""
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -78,8 +85,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The sizes of the data files at or below ``path``, listed only as far as they are consumed."""
+def parquet_files(spark: SparkSession, path: str) -> Iterator[tuple[int, int]]:
+    """Bytes and row groups of each file at or below ``path``, listed only as far as they are consumed."""
     system, location = _locate(spark, path)
     listing = system.listStatusIterator(location)
     while listing.hasNext():
@@ -87,9 +94,11 @@ def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
         if status.getPath().getName().startswith(("_", ".")):
             continue
         if status.isDirectory():
-            yield from file_sizes(spark, status.getPath().toString())
-        else:
-            yield status.getLen()
+            yield from parquet_files(spark, status.getPath().toString())
+        elif size := status.getLen():
+            reader = java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+            with closing(reader.open(system.getConf(), status.getPath())) as file:
+                yield size, file.getRowGroups().size()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
