@@ -33,18 +33,11 @@ def is_json(text: Column) -> Column:
     return F.slice(items, 2, 2).eqNullSafe(F.array(mark))
 
 
-def outline(text: Column) -> Column:
-    """JSON text with every string value emptied.
-
-    Read as text, an object and a string that spells an object look alike. In the outline they differ.
-    """
-    return F.regexp_replace(text, _NAME_OR_STRING_VALUE, "$1$2$2")
-
-
 def read_object(text: Column, schema: StructType) -> Column:
     """A generator of exactly one struct per text; null unless the text starts with a well-formed object.
 
-    A wrongly shaped field is null and its siblings survive. Of a repeated name the last value wins.
+    The leaves of ``schema`` are strings. A wrongly shaped field is null and its siblings survive.
+    Of a repeated name the last value wins.
 
     ``from_json`` alone keeps the first fields of a text that is cut inside a nested object, and the
     earlier value of a name whose last one is wrongly shaped. It flags such texts, and only those few
@@ -54,7 +47,7 @@ def read_object(text: Column, schema: StructType) -> Column:
     def corrected(parsed: Column) -> Column:
         flagged, fields = parsed[_MISFIT], parsed.dropFields(_MISFIT)
         well_formed = _flagging_misfits(flagged, [])[_MISFIT].isNull()
-        return F.when(flagged.isNull(), fields).when(well_formed, _without_misshapen(fields, outline(flagged), schema))
+        return F.when(flagged.isNull(), fields).when(well_formed, _without_misshapen(fields, _outline(flagged), schema))
 
     return F.explode(F.transform(F.array(_flagging_misfits(text, schema)), corrected))
 
@@ -64,15 +57,19 @@ def _flagging_misfits(text: Column, fields: Iterable[StructField]) -> Column:
     return F.from_json(text, schema, {"columnNameOfCorruptRecord": _MISFIT})
 
 
+def _outline(text: Column) -> Column:
+    """The text with its string values emptied, so that no string can pass for an object or a list."""
+    return F.regexp_replace(text, _NAME_OR_STRING_VALUE, "$1$2$2")
+
+
 def _without_misshapen(parsed: Column, outlined: Column, schema: StructType) -> Column:
     """Set each object or list to null whose last value in the text is something else."""
     result = parsed
     for field in schema:
-        if isinstance(field.dataType, ArrayType | StructType):
+        if not isinstance(field.dataType, StringType):
             last, value = F.from_json(outlined, f"`{field.name}` string")[field.name], parsed[field.name]
-            if isinstance(field.dataType, ArrayType):
-                kept = F.when(last.startswith("["), value)
-            else:
-                kept = F.when(last.startswith("{"), _without_misshapen(value, last, field.dataType))
-            result = result.withField(field.name, kept)
+            if isinstance(field.dataType, StructType):
+                value = _without_misshapen(value, last, field.dataType)
+            opening = "[" if isinstance(field.dataType, ArrayType) else "{"
+            result = result.withField(field.name, F.when(last.startswith(opening), value))
     return result

@@ -51,6 +51,7 @@ def score_members(behaviour: DataFrame, flag_from: float = 5.0) -> DataFrame:
     The score is how many robust standard deviations the member's most extreme signal lies above the
     median member's, on a logarithmic scale, since honest activity also has a long tail.
     """
+    behaviour = materialize(behaviour)
     logs = {signal: F.log(F.greatest(signal, F.lit(1))) for signal in SIGNALS}
     usual = behaviour.agg(*(F.percentile_approx(log, [0.5, UPPER_QUANTILE]).alias(name) for name, log in logs.items())).first()
 

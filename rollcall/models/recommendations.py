@@ -1,6 +1,6 @@
 """Groups to recommend to each member, learned from who said yes where.
 
-Every group lies in three areas: its city, its country and the world. Within an area, a group scores
+Every group lies in two areas, its city and the world. Within an area, a group scores
 its share of the area's yes answers times the number of the member's own groups there; its best area
 counts. Scores therefore follow each area's own ranking, and a member's best groups lie no further
 down it than the groups they know plus those wanted. No member is compared with all groups.
@@ -17,7 +17,10 @@ from rollcall.operators.ordered import fold_preceding, slice_evenly, top_per_key
 from rollcall.plans.networks import audiences
 from rollcall.schema import MEMBERSHIP, PLACE
 from rollcall.sources import tables
-from rollcall.storage import materialize
+from rollcall.storage import materialize, materialize_measured
+
+# Cities are numbered by a hash of their place.
+_WORLD = 0
 
 
 def recommend(details: DataFrame, count: int = 5) -> DataFrame:
@@ -44,12 +47,13 @@ def recommend(details: DataFrame, count: int = 5) -> DataFrame:
 def _area_rankings(details: DataFrame, known: DataFrame) -> DataFrame:
     """Each group with a yes in each of its areas: its ``share`` there and its ``position`` from 0."""
     homes = (
-        details.groupBy("group_id", F.array(*PLACE).alias("place"))
+        details.groupBy("group_id", *PLACE)
         .count()
+        .withColumn("city", F.xxhash64(F.to_json(F.struct(*PLACE))))
         .groupBy("group_id")
-        .agg(F.max(F.struct("count", "place"))["place"].alias("place"))
+        .agg(F.max(F.struct("count", "city"))["city"].alias("city"))
     )
-    areas = F.array(*(F.slice("place", 1, depth) for depth in (0, 1, len(PLACE))))
+    areas = F.array("city", F.lit(_WORLD))
     audience_sizes = known.where("liked").groupBy("group_id").agg(F.count("*").alias("members"))
     largest_first = [F.desc("members"), F.asc("group_id")]
     listed = slice_evenly(
@@ -57,7 +61,7 @@ def _area_rankings(details: DataFrame, known: DataFrame) -> DataFrame:
         ["area"],
         largest_first,
     )
-    return materialize(
+    return materialize_measured(
         fold_preceding(listed, ["area"], largest_first, F.sum, F.lit(1), "position")
         .join(listed.groupBy("area").agg(F.sum("members").alias("area_members")), "area")
         .selectExpr("area", "coalesce(position, 0) AS position", "group_id", "members / area_members AS share")

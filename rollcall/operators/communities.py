@@ -11,7 +11,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.storage import materialize
+from rollcall.storage import materialize, materialize_measured
 
 # Moves that each pay alone can lose together. They are then tried with half of the nodes, this often.
 _MAX_HALVINGS = 2
@@ -24,16 +24,16 @@ def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     it adds at least ``min_gain`` to the modularity.
     """
     both_ways = edges.selectExpr("stack(2, node_a, node_b, node_b, node_a) AS (node, neighbour)", "weight")
-    links = materialize(both_ways)
+    links = materialize_measured(both_ways)
     total = links.agg(F.sum("weight")).first()[0]
     members = alone = _each_alone(links)
     while total:
         division, gain = _improve(links, alone, float(total), min_gain)
         renamed = division.selectExpr("node AS community", "community AS merged")
-        members = materialize(members.join(renamed, "community").selectExpr("node", "degree", "merged AS community"))
+        members = materialize_measured(members.join(renamed, "community").selectExpr("node", "degree", "merged AS community"))
         if gain < min_gain:
             break
-        links = materialize(
+        links = materialize_measured(
             links.join(renamed.toDF("node", "from_community"), "node")
             .join(renamed.toDF("neighbour", "to_community"), "neighbour")
             .groupBy(F.col("from_community").alias("node"), F.col("to_community").alias("neighbour"))
@@ -57,7 +57,7 @@ def _improve(links: DataFrame, division: DataFrame, total: float, min_gain: floa
         # Two neighbours that joined each other would only swap places, so a sweep moves one way.
         towards_larger = F.struct("volume", "community") > F.struct(F.col("own_volume").alias("volume"), F.col("own").alias("community"))
         may_move = (towards_larger == (sweep % 3 != 2)) & (F.xxhash64("node", F.lit(sweep)) % 2**halvings == 0)
-        moved = materialize(_best_moves(choices, may_move, total))
+        moved = materialize_measured(_best_moves(choices, may_move, total))
         moved_choices = _choices(links, moved)
         gain = _modularity(moved_choices, total) - best
         if gain > 0:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.pairs import suffixed
-from rollcall.storage import materialize
+from rollcall.storage import materialize, materialize_measured
 
 
 def links_through(rows: DataFrame, node: str, shared: Column) -> DataFrame:
@@ -34,12 +34,12 @@ def with_component_totals(nodes: DataFrame, node: str, edges: DataFrame, **total
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """``node`` and ``label`` for every node with an edge; the label is some node of its component."""
-    edges = materialize(_simple(edges))
+    edges = materialize_measured(_simple(edges))
     steps = []
     while not edges.isEmpty():
         joined = materialize(_lowest_neighbours(edges, seed=len(steps)))
         contracted = edges.join(suffixed(joined, "a"), "node_a").join(suffixed(joined, "b"), "node_b")
-        edges = materialize(_simple(contracted.selectExpr("label_a AS node_a", "label_b AS node_b")))
+        edges = materialize_measured(_simple(contracted.selectExpr("label_a AS node_a", "label_b AS node_b")))
         steps.append(joined)
 
     labels = steps.pop() if steps else edges.toDF("node", "label")

@@ -78,3 +78,15 @@ def fold_preceding(
         .where("_is_row")
         .drop("_value", "_is_row", SLICE)
     )
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the key's preceding row as the struct ``previous``; null for its first row.
+
+    All keys share one order here, so a slice has one summary however many small keys it holds.
+    """
+    full_order = [*keys, *order]
+    whole_row = F.struct(*full_order, *(name for name in rows.columns if name not in full_order))
+    folded = fold_preceding(slice_evenly(rows, keys, order), [], full_order, F.max, whole_row, "previous")
+    same_key = F.struct(*keys) == F.struct(*(F.col("previous")[key].alias(key) for key in keys))
+    return folded.withColumn("previous", F.when(same_key, F.col("previous")))

@@ -2,7 +2,7 @@
 
 The scores are the solution of ``x = 1 + damping * (what flows in)``, scaled to add up to 1; that
 scaling is the same as letting nodes without edges pass their score to everyone. No step then needs a
-global sum, so a whole cycle of steps runs as one Spark query that shuffles the edges only once.
+global sum, so a whole cycle of steps runs as one Spark job. The edges are shuffled only once.
 
 Each cycle ends with the blend of its iterates that leaves the smallest residual (reduced rank
 extrapolation; Sidi, 2008). On graphs with communities this saves more than half of the steps.
@@ -16,14 +16,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.storage import materialize
+from rollcall.session import temporary_settings
+from rollcall.storage import materialize, materialize_measured
 
 STEPS_PER_CYCLE = 12
 MAX_CYCLES = 200
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, edges_per_part: int = 10**6
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, edges_per_part: int = 50_000
 ) -> DataFrame:
     """``node`` and ``score`` for distinct ``node`` rows and edges of ``source``, ``target`` and ``weight``.
 
@@ -48,25 +49,34 @@ def pagerank(
     if not hubs.isEmpty():
         state = state.join(hubs, "node", "left").fillna({"parts": 1})
 
-    for _ in range(MAX_CYCLES):
-        iterates = state
-        for step in range(STEPS_PER_CYCLE):
-            iterates = _add_iterate(iterates, links, step)
-        iterates = materialize(iterates)
-        value, change, total = _extrapolate(iterates)
-        if change <= tolerance:
-            return iterates.select("node", (value / total).alias("score"))
-        state = iterates.withColumn("x0", value).select(*state.columns)
+    spark = nodes.sparkSession
+    tasks = min(1 + links.count() // edges_per_part, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Every step has the same shape, and only a checkpoint of a fixed plan remembers its partitioning.
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}):
+        links = materialize(links.repartition(*_sender_key(state)))
+        for _ in range(MAX_CYCLES):
+            iterates = state
+            for step in range(STEPS_PER_CYCLE):
+                iterates = _add_iterate(iterates, links, step)
+            iterates = materialize_measured(iterates)
+            value, change, total = _extrapolate(iterates)
+            if change <= tolerance:
+                return iterates.select("node", (value / total).alias("score"))
+            state = iterates.withColumn("x0", value).select(*state.columns)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
+def _sender_key(state: DataFrame) -> list[str]:
+    return ["source", "part"] if "parts" in state.columns else ["source"]
+
+
 def _add_iterate(iterates: DataFrame, links: DataFrame, step: int) -> DataFrame:
     carried = [F.expr(f"max(if(share IS NULL, {name}, null)) AS {name}") for name in iterates.columns[1:]]
-    senders, on = iterates.withColumnRenamed("node", "source"), ["source"]
+    senders = iterates.withColumnRenamed("node", "source")
     if "parts" in iterates.columns:
-        senders, on = senders.withColumn("part", F.expr("explode(sequence(0, parts - 1))")), ["source", "part"]
+        senders = senders.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
     return (
-        links.join(senders.hint("shuffle_hash"), on)
+        links.join(senders.hint("shuffle_hash"), _sender_key(iterates))
         .groupBy(F.col("target").alias("node"))
         .agg(*carried, F.expr(f"1 + coalesce(sum(share * x{step}), 0) AS x{step + 1}"))
     )

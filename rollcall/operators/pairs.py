@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.ordered import top_per_key
-from rollcall.storage import materialize
+from rollcall.storage import materialize, materialize_measured
 
 TILE_ROWS = 1024
 PAIR = ("owner_a", "owner_b")
@@ -31,7 +31,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     strips is a join key of its own. Both inputs are read twice and should be materialized.
     """
     sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    hot_keys = materialize(
+    hot_keys = materialize_measured(
         sides.groupBy(*on)
         .agg(
             F.ceil(F.count_if("_is_left") / tile_rows).alias("_left_strips"),
@@ -64,34 +64,30 @@ def overlapping_pairs(sets: DataFrame, min_shared: int, widespread_above: int =
     meets on another one, and held-back elements are then looked up for those pairs only. This is
     the prefix filter of Chaudhuri, Ganti and Kaushik (2006). ``widespread_above`` affects speed only.
     """
-    sizes = sets.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     spread = sets.groupBy("element").agg(F.count("*").alias("owners")).where(F.col("owners") > widespread_above)
-    widespread = sets.join(spread, "element")
-    most_widespread = top_per_key(widespread, ["owner"], [F.desc("owners"), "element"], min_shared - 1)
-    held_back = materialize(most_widespread.select("owner", "element"))
-    offered = materialize(sets.join(held_back, ["owner", "element"], "left_anti"))
-
-    met = materialize(
-        tiled_join(suffixed(offered, "a", ["element"]), suffixed(offered, "b", ["element"]), ["element"])
-        .where("owner_a < owner_b")
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("shared"))
+    widespread = materialize_measured(sets.join(spread, "element"))
+    held_back = (
+        top_per_key(widespread, ["owner"], [F.desc("owners"), "element"], min_shared - 1)
+        .groupBy("owner")
+        .agg(F.collect_list("element").alias("held"))
     )
+    sizes = sets.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    owners = sizes.join(held_back, "owner", "left").withColumn("held", F.coalesce("held", F.array()))
+    offered = materialize(sets.join(owners, "owner").where("NOT array_contains(held, element)"))
 
-    def held_and_shared(holder: str, partner: str) -> DataFrame:
-        return (
-            met.join(suffixed(held_back, holder, ["element"]), f"owner_{holder}")
-            .join(suffixed(widespread, partner, ["element"]), [f"owner_{partner}", "element"])
-            .select(*PAIR, "element")
-        )
-
-    looked_up = held_and_shared("a", "b").union(held_and_shared("b", "a")).distinct()
+    held = F.array_union("held_a", "held_b")
     return (
-        met.union(looked_up.select(*PAIR, F.lit(1)))
-        .groupBy(*PAIR)
-        .agg(F.sum("shared").alias("shared"))
+        tiled_join(suffixed(offered, "a", ["element"]), suffixed(offered, "b", ["element"]), ["element"])
+        .where("owner_a < owner_b")
+        .groupBy(*PAIR, "size_a", "size_b", "held_a", "held_b")
+        .agg(F.count("*").alias("met"))
+        .where(F.col("met") + F.size(held) >= min_shared)
+        # Ask the other owner of the pair for each element that one of them held back.
+        .withColumn("element", F.explode_outer(held))
+        .withColumn("owner", F.expr("if(array_contains(held_a, element), owner_b, owner_a)"))
+        .join(widespread, ["owner", "element"], "left")
+        .groupBy(*PAIR, "size_a", "size_b")
+        .agg((F.max("met") + F.count("owners")).alias("shared"))
         .where(F.col("shared") >= min_shared)
-        .join(suffixed(sizes, "a"), "owner_a")
-        .join(suffixed(sizes, "b"), "owner_b")
         .select(*PAIR, "shared", "size_a", "size_b")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.geo import AXES, EARTH_RADIUS_KM, distance_km, in_space, z_order
 from rollcall.operators.ordered import SLICE, slice_evenly, top_per_key
 from rollcall.operators.pairs import suffixed, tiled_join
-from rollcall.storage import materialize
+from rollcall.storage import materialize, materialize_measured
 
 MILLIMETRE_KM = 1e-6
 
@@ -107,7 +107,8 @@ def proximity_links(points: DataFrame, within_km: float, compare_up_to: int = 10
         samples_close = distance_km(F.col("sample_a.place"), F.col("sample_b.place")) <= within_km
         few = (F.col("points_a") * F.col("points_b") <= compare_up_to) | F.lit(splits == _MAX_SPLITS)
         verdict = F.when(samples_close, "linked").when(few, "compare").otherwise("split")
-        pairs = materialize(pairs.where(_box_gap_km() <= within_km + MILLIMETRE_KM).withColumn("verdict", verdict))
+        within_reach = pairs.where(_box_gap_km() <= within_km + MILLIMETRE_KM)
+        pairs = materialize_measured(within_reach.withColumn("verdict", verdict))
         compared = (
             _contents(pairs.where("verdict = 'compare'"), located, "cube")
             .where(distance_km(F.col("place_a"), F.col("place_b")) <= within_km)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.clock import DAY_MS, HOUR_MS, HOURS_PER_WEEK, floor_div, hour_of_week
 from rollcall.functions.values import epoch_millis, is_yes, recency
 from rollcall.operators.messages import read_leaves
-from rollcall.operators.ordered import fold_preceding, latest_per_key, slice_by_width, slice_evenly
+from rollcall.operators.ordered import fold_preceding, latest_per_key, slice_by_width, with_previous
 from rollcall.schema import INVITATION
 from rollcall.sources import tables
 from rollcall.storage import materialize
@@ -50,9 +50,8 @@ def answer_changes(records: DataFrame) -> DataFrame:
         .select("rsvp_id", recency().alias("recency"), "response")
         .where("rsvp_id IS NOT NULL AND response IS NOT NULL AND recency.answered_ms >= 0")
     )
-    in_order = slice_evenly(answers, ["rsvp_id"], ["recency"])
     return (
-        fold_preceding(in_order, ["rsvp_id"], ["recency"], F.max, F.struct("recency", "response"), "previous")
+        with_previous(answers, ["rsvp_id"], ["recency"])
         .where("previous.response != response")
         .selectExpr(
             "rsvp_id",

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from rollcall.functions.clock import SECOND_MS, floor_div, utc_day
-from rollcall.functions.json_text import is_json, outline
+from rollcall.functions.json_text import is_json, read_object
 from rollcall.operators.messages import decode_envelope, read_leaves
 from rollcall.operators.ordered import fold_preceding, slice_by_width
-from rollcall.schema import LEAF_PATHS, MESSAGE_SCHEMA, leaf_ddl
+from rollcall.schema import LEAF_PATHS, MESSAGE_SCHEMA
 from rollcall.sources import tables
 from rollcall.sources.feed import check_lines
 
@@ -107,21 +107,23 @@ def report_schema_drift(records: DataFrame) -> DataFrame:
     ``parent`` is empty text at the top level. Only values that are well-formed JSON objects count.
     """
     parents = {field.name: field.dataType.names for field in MESSAGE_SCHEMA if isinstance(field.dataType, StructType)}
+    any_fields = StructType([StructField(parent, MapType(StringType(), StringType())) for parent in parents])
 
-    def unknown(parent: str, json_object: Column, known: list[str]) -> Column:
-        names = F.array_except(F.json_object_keys(json_object), F.lit(known))
-        return F.struct(F.lit(parent).alias("parent"), names.alias("names"))
+    def unknown(parent: str, names: Column, known: list[str]) -> Column:
+        return F.struct(F.lit(parent).alias("parent"), F.array_except(names, F.lit(known)).alias("names"))
 
-    places = [
-        unknown("", F.col("outline"), MESSAGE_SCHEMA.names),
-        *(unknown(parent, F.col("parents")[parent], known) for parent, known in parents.items()),
-    ]
-    well_formed = F.is_valid_utf8("value") & is_json(F.col("value"))
+    places = F.array(
+        unknown("", F.json_object_keys("value"), MESSAGE_SCHEMA.names),
+        *(unknown(parent, F.map_keys(f"rsvp.{parent}"), known) for parent, known in parents.items()),
+    )
+    drifts = F.size(F.flatten("places.names")) > 0
+    # The strict check reads the text once more, so it comes last.
+    counts = drifts & F.is_valid_utf8("value") & is_json(F.col("value"))
     return (
         decode_envelope(records)
-        .withColumn("outline", F.when(well_formed, outline(F.col("value"))))
-        .withColumn("parents", F.from_json("outline", leaf_ddl(parents)))
-        .select("timestamp", F.inline(F.array(*places)))
+        .withColumn("rsvp", read_object(F.col("value"), any_fields))
+        .withColumn("places", places)
+        .select("timestamp", F.inline(F.when(counts, F.col("places"))))
         .select("timestamp", "parent", F.explode("names").alias("field"))
         .groupBy("parent", "field")
         .agg(

@@ -9,7 +9,7 @@ from rollcall.functions.values import is_yes
 from rollcall.operators.communities import find_communities
 from rollcall.operators.components import with_component_totals
 from rollcall.operators.messages import read_leaves
-from rollcall.operators.ordered import fold_preceding, slice_evenly
+from rollcall.operators.ordered import with_previous
 from rollcall.operators.pagerank import pagerank
 from rollcall.operators.pairs import overlapping_pairs
 from rollcall.schema import MEMBERSHIP
@@ -79,19 +79,16 @@ def member_group_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influence(records: DataFrame) -> DataFrame:
     """PageRank over the members' moves from each group to the next one that they first say yes to."""
-    order = ["joined_at", "group_id"]
-    joined = slice_evenly(
+    joined = (
         read_leaves(records, *MEMBERSHIP, "response")
         .where(is_yes())
         .dropna(subset=MEMBERSHIP)
         .groupBy(*MEMBERSHIP)
-        .agg(F.min("timestamp").alias("joined_at")),
-        ["member_id"],
-        order,
+        .agg(F.min("timestamp").alias("joined_at"))
     )
     # A member's first group has no source; those rows keep groups without edges among the nodes.
     arrivals = materialize(
-        fold_preceding(joined, ["member_id"], order, F.max, F.struct(*order), "previous")
+        with_previous(joined, ["member_id"], ["joined_at", "group_id"])
         .groupBy(F.col("previous.group_id").alias("source"), F.col("group_id").alias("target"))
         .agg(F.count("previous").alias("weight"))
     )

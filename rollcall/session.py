@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,19 @@ def local_session(name: str, cores: int, settings: Mapping[str, str] | None = No
     """A session in this process, with one shuffle partition per core."""
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return build_session(name, {**sizing, **(settings or {})})
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the queries that start inside the block, then put the session's own back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -51,15 +51,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a checkpoint in the shared folder.
+    """Compute ``rows`` once and cut their lineage with a checkpoint in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for the state of a loop and for tables that others are joined with.
 
     A checkpoint inherits the size estimate of its plan, which multiplies with every join. Passing
     through the cache replaces the estimate with the measured size, so Spark later broadcasts the
-    result only if it really is below the session's threshold.
+    result if, and only if, it really is below the session's threshold.
     """
-    shared_folder(rows.sparkSession)
     with cached(rows):
-        return rows.select("*").checkpoint()
+        return materialize(rows.select("*"))
 
 
 def java_class(spark: SparkSession, name: str):

@@ -13,7 +13,7 @@ from rollcall.schema import MEMBERSHIP, PLACE, leaf_ddl
 from rollcall.sinks.files import write_folder
 from rollcall.sinks.keyed import CurrentRows, KeyedTable
 from rollcall.sources import tables
-from rollcall.storage import exists, materialize
+from rollcall.storage import exists, materialize_measured
 from rollcall.streaming.runtime import DEFAULT_TRIGGER, LiveView, start_batches
 
 
@@ -41,7 +41,7 @@ class MemberSessions(LiveView):
     def _extend(self, answers: DataFrame, batch_id: int) -> None:
         # Answers within one gap's length always share a session. That leaves even the busiest member
         # with one row per such period.
-        arrived = materialize(
+        arrived = materialize_measured(
             answers.groupBy("member_id", floor_div(F.col("at_ms"), self.gap_ms).alias("period"))
             .agg(
                 F.min("at_ms").alias("first_ms"),

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rollcall.session import temporary_settings
 from rollcall.storage import child_names, output_folder
 
 DEFAULT_TRIGGER = "20 seconds"
@@ -30,7 +30,8 @@ _POLL_SECONDS = 0.5
 def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
     """Start ``writer`` with a checkpoint. ``trigger`` is an interval or `AVAILABLE_NOW`."""
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    with _state_on_disk(spark):
+    left_open = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    with temporary_settings(spark, left_open):
         return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 
@@ -42,19 +43,6 @@ def start_batches(
     return start_query(stream.sparkSession, writer, checkpoint, trigger)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, while a starting query copies them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def require_own_checkpoint(spark: SparkSession, checkpoint: str, *targets) -> None:
     """Refuse a new checkpoint for a target that has batches: the new batch 0 would pass for a replay."""
     if not child_names(spark, f"{checkpoint}/offsets") and any(target.holds_batches() for target in targets):
