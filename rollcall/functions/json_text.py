@@ -15,6 +15,8 @@ _VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _ANY_STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 # Group 1 is a field name with its colon; group 2 is the opening quote of a string value.
 _NAME_OR_STRING_VALUE = rf"""({_ANY_STRING}\s*+:)|(?=(["'])){_ANY_STRING}"""
+# Up to a closing brace that an opening one follows. Outside strings, one JSON value never has that.
+_UP_TO_A_SEAM = rf'(?:{_VALID_STRING}|[^}}"]++|\}}(?!\s*+\{{))*+\}}?'
 
 # The parser refuses longer field names, although JSON allows them.
 _LONGEST_NAME = 50_000
@@ -33,6 +35,11 @@ def is_json(text: Column) -> Column:
     return F.slice(items, 2, 2).eqNullSafe(F.array(mark))
 
 
+def split_glued_objects(text: Column) -> Column:
+    """The pieces of a text in which JSON objects follow each other with no line break between them."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_UP_TO_A_SEAM), 0), "")
+
+
 def read_object(text: Column, schema: StructType) -> Column:
     """A generator of exactly one struct per text; null unless the text starts with a well-formed object.
 

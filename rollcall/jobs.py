@@ -55,6 +55,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         messages.validate_typed_rsvps,
         publishing.republish_details,
         publishing.publish_feed_backlog,
+        publishing.salvage_glued_lines,
         health.feed_connection_report,
         health.topic_partition_report,
         health.field_fill_report,

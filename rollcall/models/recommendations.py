@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.values import is_yes
+from rollcall.operators.joins import look_up
 from rollcall.operators.messages import read_leaves
 from rollcall.operators.ordered import fold_preceding, slice_evenly, top_per_key
 from rollcall.plans.networks import audiences
@@ -28,7 +29,7 @@ def recommend(details: DataFrame, count: int = 5) -> DataFrame:
     known = materialize(details.dropna(subset=MEMBERSHIP).groupBy(*MEMBERSHIP).agg(F.max(is_yes()).alias("liked")))
     rankings = _area_rankings(details, known)
     interests = (
-        known.join(known.where("liked").select("member_id").distinct(), "member_id")
+        look_up(known, known.where("liked").select("member_id").distinct(), ["member_id"])
         .join(rankings, "group_id")
         .groupBy("member_id", "area")
         .agg(F.count("*").alias("groups_known"))
@@ -61,11 +62,9 @@ def _area_rankings(details: DataFrame, known: DataFrame) -> DataFrame:
         ["area"],
         largest_first,
     )
-    return materialize_measured(
-        fold_preceding(listed, ["area"], largest_first, F.sum, F.lit(1), "position")
-        .join(listed.groupBy("area").agg(F.sum("members").alias("area_members")), "area")
-        .selectExpr("area", "coalesce(position, 0) AS position", "group_id", "members / area_members AS share")
-    )
+    positioned = fold_preceding(listed, ["area"], largest_first, F.sum, F.lit(1), "position").fillna({"position": 0})
+    ranked = look_up(positioned, listed.groupBy("area").agg(F.sum("members").alias("area_members")), ["area"])
+    return materialize_measured(ranked.selectExpr("area", "position", "group_id", "members / area_members AS share"))
 
 
 def with_hits(recommendations: DataFrame, records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.clock import DAY_MS
 from rollcall.functions.values import epoch_millis, is_no, is_yes
 from rollcall.models.holdout import HELD_OUT_MICROS, time_span_micros
+from rollcall.operators.joins import look_up
 from rollcall.operators.messages import read_leaves
 from rollcall.schema import POSITION
 from rollcall.sources import tables
@@ -71,7 +72,7 @@ def _invitation_odds(answers: DataFrame, details: DataFrame, prior: float) -> Da
         yes = F.coalesce(F.col("yes") - F.coalesce("own_share", F.lit(0)), F.lit(0))
         asked = F.coalesce(F.col("asked") - F.col("own_share").isNotNull().cast("int"), F.lit(0))
         odds = F.log((yes + PRIOR_WEIGHT * prior) / (asked - yes + PRIOR_WEIGHT * (1 - prior)))
-        described = described.join(totals, party, "left").withColumn(f"{party}_odds", odds).drop("yes", "asked")
+        described = look_up(described, totals, [party], "left").withColumn(f"{party}_odds", odds).drop("yes", "asked")
     return described.drop(*PARTIES, "own_share", "live")
 
 

@@ -7,6 +7,7 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.operators.joins import look_up, tiled_join
 from rollcall.operators.ordered import top_per_key
 from rollcall.plans.interests import topic_sets
 from rollcall.sources import tables
@@ -62,7 +63,8 @@ def suggest_topics(details: DataFrame, count: int = 3) -> DataFrame:
     strongest_first = [F.desc("strength"), "urlkey"]
     # Since the strongest word counts, only a word's own best topics can be among a group's best.
     pointers = top_per_key(_word_strengths(words, listed), ["fold", "word"], strongest_first, count)
-    strengths = words.join(pointers, ["fold", "word"]).groupBy("group_id", "urlkey").agg(F.max("strength").alias("strength"))
+    pointed_to = look_up(words, pointers, ["fold", "word"])
+    strengths = pointed_to.groupBy("group_id", "urlkey").agg(F.max("strength").alias("strength"))
     return (
         top_per_key(strengths, ["group_id"], strongest_first, count)
         .join(listed.withColumn("listed", F.lit(True)), ["group_id", "urlkey"], "left")
@@ -83,11 +85,9 @@ def _word_strengths(words: DataFrame, listed: DataFrame) -> DataFrame:
         return F.array(*(F.count_if(F.col("fold") != fold) for fold in range(FOLDS)))
 
     uses = words.groupBy("word").agg(outside_each_fold().alias("uses"))
+    together = tiled_join(words, listed, ["group_id"]).groupBy("word", "urlkey").agg(outside_each_fold().alias("together"))
     return (
-        words.join(listed, "group_id")
-        .groupBy("word", "urlkey")
-        .agg(outside_each_fold().alias("together"))
-        .join(uses, "word")
+        look_up(together, uses, ["word"])
         .select("word", "urlkey", "uses", F.posexplode("together").alias("fold", "groups"))
         .where((F.col("groups") > 0) | (F.col("word") == _ANY_WORD))
         .select("fold", "word", "urlkey", (F.col("groups") / (F.col("uses")[F.col("fold")] + DOUBT)).alias("strength"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.clock import DAY_MS
 from rollcall.functions.values import epoch_millis, is_yes
 from rollcall.models.holdout import HELD_OUT_MICROS, MICROS_PER_MS, time_span_micros
+from rollcall.operators.joins import with_totals
 from rollcall.operators.messages import read_leaves
 from rollcall.schema import INVITATION
 from rollcall.sources import tables
@@ -26,16 +27,15 @@ def sign_up_curves(records: DataFrame) -> DataFrame:
         .dropna(subset=INVITATION)
         .groupBy(*INVITATION)
         .agg(
-            F.max(epoch_millis("time") * MICROS_PER_MS).alias("start_micros"),
+            F.max(epoch_millis("time") * MICROS_PER_MS).alias("stated_start"),
             F.min(F.when(is_yes(), F.unix_micros("timestamp"))).alias("yes_micros"),
         )
+        .drop("member_id")
     )
-    starts = members.groupBy("event_id").agg(F.max("start_micros").alias("start_micros"))
     notice = F.col("start_micros") - F.col("yes_micros")
     return (
-        members.select("event_id", "yes_micros")
-        .dropna()
-        .join(starts, "event_id")
+        with_totals(members, ["event_id"], start_micros=F.max("stated_start"))
+        .where("yes_micros IS NOT NULL")
         .groupBy("event_id", "start_micros")
         .agg(
             F.count("*").alias("turnout"),

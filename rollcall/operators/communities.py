@@ -11,6 +11,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.joins import with_totals
 from rollcall.storage import materialize, materialize_measured
 
 # Moves that each pay alone can lose together. They are then tried with half of the nodes, this often.
@@ -70,8 +71,7 @@ def _improve(links: DataFrame, division: DataFrame, total: float, min_gain: floa
 
 def _choices(links: DataFrame, division: DataFrame) -> DataFrame:
     """One row per node and community that it is in or has an edge to, with the weight of that ``tie``."""
-    volumes = division.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = division.join(volumes, "community")
+    placed = with_totals(division, ["community"], volume=F.sum("degree"))
     ties = (
         links.where("node != neighbour")
         .union(division.selectExpr("node", "node AS neighbour", "0"))

@@ -10,15 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.pairs import suffixed
+from rollcall.operators.joins import suffixed, with_totals
 from rollcall.storage import materialize, materialize_measured
 
 
-def links_through(rows: DataFrame, node: str, shared: Column) -> DataFrame:
+def links_through(rows: DataFrame, node: str, shared: str) -> DataFrame:
     """Edges that connect the nodes with one value of ``shared``: each to the smallest, not to all."""
-    holders = rows.select(F.col(node).alias("node_a"), shared.alias("shared"))
-    smallest = holders.groupBy("shared").agg(F.min("node_a").alias("node_b"))
-    return holders.join(smallest, "shared").drop("shared")
+    return with_totals(rows, [shared], node_b=F.min(node)).select(F.col(node).alias("node_a"), "node_b")
 
 
 def with_component_totals(nodes: DataFrame, node: str, edges: DataFrame, **totals: Column) -> DataFrame:
@@ -28,8 +26,7 @@ def with_component_totals(nodes: DataFrame, node: str, edges: DataFrame, **total
     """
     labels = component_labels(edges).withColumnRenamed("node", node)
     labelled = materialize(nodes.join(labels, node, "left").withColumn("label", F.coalesce("label", node)))
-    per_component = labelled.groupBy("label").agg(*(total.alias(name) for name, total in totals.items()))
-    return labelled.join(per_component, "label").select(node, *totals)
+    return with_totals(labelled, ["label"], **totals).select(node, *totals)
 
 
 def component_labels(edges: DataFrame) -> DataFrame:

@@ -6,54 +6,16 @@ It is read several times and should be materialized.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.joins import look_up, suffixed, tiled_join
 from rollcall.operators.ordered import top_per_key
 from rollcall.storage import materialize, materialize_measured
 
-TILE_ROWS = 1024
 PAIR = ("owner_a", "owner_b")
 
 
-def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One side of a pair: every column outside ``keep`` gets ``_<suffix>`` added to its name."""
-    return rows.toDF(*(name if name in keep else f"{name}_{suffix}" for name in rows.columns))
-
-
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """An inner many-to-many join that spreads each hot key over many tasks.
-
-    Spark judges skew by input bytes and misses a key whose few rows multiply into many. Here the rows
-    of such a key are hashed into strips of about ``tile_rows`` on each side, and every tile of two
-    strips is a join key of its own. Both inputs are read twice and should be materialized.
-    """
-    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    hot_keys = materialize_measured(
-        sides.groupBy(*on)
-        .agg(
-            F.ceil(F.count_if("_is_left") / tile_rows).alias("_left_strips"),
-            F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_right_strips"),
-        )
-        .where(F.greatest("_left_strips", "_right_strips") > 1)
-    )
-    tile = [*on, "_left", "_right"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_strips, other_strips = (F.greatest(f"{side}_strips", F.lit(1)) for side in (own, other))
-        return (
-            rows.join(hot_keys, list(on), "left")
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_strips))
-            .select(*rows.columns, own, F.explode(F.sequence(F.lit(0), other_strips - 1)).alias(other))
-            .repartition(tasks, *tile)
-        )
-
-    return spread(left, "_left", "_right").join(spread(right, "_right", "_left"), tile).drop("_left", "_right")
-
-
 def overlapping_pairs(sets: DataFrame, min_shared: int, widespread_above: int = 64) -> DataFrame:
     """Every pair of owners that shares at least ``min_shared`` elements, exactly.
 
@@ -65,7 +27,7 @@ def overlapping_pairs(sets: DataFrame, min_shared: int, widespread_above: int =
     the prefix filter of Chaudhuri, Ganti and Kaushik (2006). ``widespread_above`` affects speed only.
     """
     spread = sets.groupBy("element").agg(F.count("*").alias("owners")).where(F.col("owners") > widespread_above)
-    widespread = materialize_measured(sets.join(spread, "element"))
+    widespread = materialize_measured(look_up(sets, spread, ["element"]))
     held_back = (
         top_per_key(widespread, ["owner"], [F.desc("owners"), "element"], min_shared - 1)
         .groupBy("owner")
@@ -73,7 +35,7 @@ def overlapping_pairs(sets: DataFrame, min_shared: int, widespread_above: int =
     )
     sizes = sets.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     owners = sizes.join(held_back, "owner", "left").withColumn("held", F.coalesce("held", F.array()))
-    offered = materialize(sets.join(owners, "owner").where("NOT array_contains(held, element)"))
+    offered = materialize(look_up(sets, owners, ["owner"]).where("NOT array_contains(held, element)"))
 
     held = F.array_union("held_a", "held_b")
     return (

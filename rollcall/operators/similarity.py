@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.pairs import suffixed, tiled_join
+from rollcall.operators.joins import suffixed, tiled_join
 from rollcall.storage import materialize
 
 HASHES_PER_BAND = 5

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.geo import AXES, EARTH_RADIUS_KM, distance_km, in_space, z_order
+from rollcall.operators.joins import look_up, suffixed, tiled_join
 from rollcall.operators.ordered import SLICE, slice_evenly, top_per_key
-from rollcall.operators.pairs import suffixed, tiled_join
 from rollcall.storage import materialize, materialize_measured
 
 MILLIMETRE_KM = 1e-6
@@ -66,7 +66,7 @@ def nearest_neighbours(points: DataFrame, count: int, within_km: float) -> DataF
     )
     # One more than asked for, since a point is among the nearest of its own place.
     per_place = top_per_key(found, ["place"], nearest_first, count + 1).drop("rank")
-    others = points.join(per_place, "place").where("id != neighbour_id")
+    others = look_up(points, per_place, ["place"]).where("id != neighbour_id")
     return top_per_key(others, ["id"], nearest_first, count).select("id", "rank", "neighbour_id", "distance_km")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.clock import DAY_MS, HOUR_MS, HOURS_PER_WEEK, floor_div, hour_of_week
 from rollcall.functions.values import epoch_millis, is_yes, recency
+from rollcall.operators.joins import look_up
 from rollcall.operators.messages import read_leaves
 from rollcall.operators.ordered import fold_preceding, latest_per_key, slice_by_width, with_previous
 from rollcall.schema import INVITATION
@@ -71,9 +72,9 @@ def summarize_changes(changes: DataFrame) -> DataFrame:
     changes = materialize(changes)
     totals = changes.groupBy(*TRANSITION).agg(F.count("*").alias("changes"), F.count_distinct("rsvp_id").alias("rsvps"))
     histogram = slice_by_width(changes.groupBy(*TRANSITION, "wait_ms").count(), "wait_ms", HOUR_MS)
+    running = fold_preceding(histogram, TRANSITION, ["wait_ms"], F.sum, F.col("count"), "shorter")
     return (
-        fold_preceding(histogram, TRANSITION, ["wait_ms"], F.sum, F.col("count"), "shorter")
-        .join(totals, list(TRANSITION))
+        look_up(running, totals, TRANSITION)
         .where("2 * coalesce(shorter, 0) < changes")
         .groupBy(*TRANSITION, "changes", "rsvps")
         .agg(F.max("wait_ms").alias("median_wait_ms"))

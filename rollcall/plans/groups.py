@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.values import announced_guests, is_no, is_yes
 from rollcall.operators.components import links_through, with_component_totals
+from rollcall.operators.joins import look_up, with_totals
 from rollcall.operators.messages import read_leaves
 from rollcall.operators.ordered import SLICE, slice_evenly
 from rollcall.schema import DESCRIPTION, PLACE, POSITION
@@ -78,9 +79,9 @@ def _descriptions_of_ids(details: DataFrame) -> DataFrame:
 def key_conflicts(details: DataFrame) -> DataFrame:
     """The pairs of id and description in which either also occurs with another partner."""
     pairs = _descriptions_of_ids(details)
+    per_description = pairs.groupBy("description").agg(F.count("*").alias("ids_of_description"))
     return (
-        pairs.join(pairs.groupBy("group_id").agg(F.count("*").alias("descriptions_of_id")), "group_id")
-        .join(pairs.groupBy("description").agg(F.count("*").alias("ids_of_description")), "description")
+        look_up(with_totals(pairs, ["group_id"], descriptions_of_id=F.count("*")), per_description, ["description"])
         .where("descriptions_of_id > 1 OR ids_of_description > 1")
         .select("group_id", "description.*", "detail_rows", "descriptions_of_id", "ids_of_description")
     )
@@ -97,7 +98,7 @@ def identity_clusters(details: DataFrame) -> DataFrame:
     return with_component_totals(
         pairs.groupBy("group_id").agg(F.sum("responses").alias("responses")),
         "group_id",
-        links_through(pairs.where("description.group_name IS NOT NULL"), "group_id", F.col("description")),
+        links_through(pairs.where("description.group_name IS NOT NULL"), "group_id", "description"),
         cluster_id=F.min("group_id"),
         cluster_size=F.count("*"),
         cluster_responses=F.sum("responses"),

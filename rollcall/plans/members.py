@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rollcall.functions.clock import HOUR_MS, floor_div, utc_day, week_start
 from rollcall.functions.topics import topic_keys
 from rollcall.functions.values import epoch_millis, is_no, is_yes, recency
+from rollcall.operators.joins import suffixed, tiled_join
 from rollcall.operators.messages import read_leaves
 from rollcall.operators.ordered import latest_per_key
-from rollcall.operators.pairs import suffixed, tiled_join
 from rollcall.schema import INVITATION
 from rollcall.sources import tables
 from rollcall.storage import materialize

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.values import is_yes
 from rollcall.operators.communities import find_communities
-from rollcall.operators.components import with_component_totals
+from rollcall.operators.components import links_through, with_component_totals
+from rollcall.operators.joins import with_totals
 from rollcall.operators.messages import read_leaves
 from rollcall.operators.ordered import with_previous
 from rollcall.operators.pagerank import pagerank
@@ -42,9 +43,8 @@ def group_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_communities(details: DataFrame) -> DataFrame:
     """Divide the graph of `audience_overlap` into communities, each named by its smallest group id."""
     edges = audience_overlap(details).selectExpr("group_a AS node_a", "group_b AS node_b", "shared_members AS weight")
-    members = find_communities(edges)
-    names = members.groupBy("community").agg(F.min("node").alias("community_id"))
-    return members.join(names, "community").selectExpr("node AS group_id", "degree AS weighted_degree", "community_id")
+    named = with_totals(find_communities(edges), ["community"], community_id=F.min("node"))
+    return named.selectExpr("node AS group_id", "degree AS weighted_degree", "community_id")
 
 
 def group_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +58,14 @@ def scenes(details: DataFrame) -> DataFrame:
     A member is counted at their smallest group and links it to their others. That leaves a graph of
     groups alone, far smaller than the network itself.
     """
-    pairs = materialize(audiences(details))
-    anchors = pairs.groupBy("member_id").agg(F.min("group_id").alias("anchor"))
-    links = materialize(pairs.join(anchors, "member_id").groupBy("group_id", "anchor").count())
-    anchored_here = F.when(F.col("group_id") == F.col("anchor"), F.col("count"))
+    links = materialize(
+        links_through(materialize(audiences(details)), "group_id", "member_id").groupBy("node_a", "node_b").count()
+    )
+    counted_here = F.when(F.col("node_a") == F.col("node_b"), F.col("count"))
     return with_component_totals(
-        links.groupBy("group_id").agg(F.sum(anchored_here).alias("members")),
+        links.groupBy(F.col("node_a").alias("group_id")).agg(F.sum(counted_here).alias("members")),
         "group_id",
-        links.selectExpr("group_id AS node_a", "anchor AS node_b"),
+        links,
         component_id=F.min("group_id"),
         component_groups=F.count("*"),
         component_members=F.sum("members"),

@@ -1,17 +1,18 @@
-"""Batch jobs that put messages back on a topic: stored history, and lines that the relay lost."""
+"""Batch jobs that put messages back on a topic: stored history, and lines that the relay lost or rejected."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.json_text import is_json, split_glued_objects
 from rollcall.operators.messages import encode_message, read_leaves
 from rollcall.sinks.files import replace_table
 from rollcall.sources import tables
 from rollcall.sources.feed import check_lines
 from rollcall.sources.topics import FolderTopic, Topic
 from rollcall.storage import materialize, output_folder
-from rollcall.streaming.relay import as_messages
+from rollcall.streaming.relay import as_messages, source_line_id
 
 REPLAY_TOPIC = "rsvps-replay"
 
@@ -63,3 +64,25 @@ def publish_feed_backlog(spark: SparkSession, data_dir: str, output_dir: str | N
     topic = FolderTopic(spark, f"{folder}/backlog_topic")
     relayed = tables.topic_records(spark, data_dir).select("value").union(topic.read().select("value"))
     return publish_missing(tables.feed_lines(spark, data_dir), relayed, topic, f"{folder}/unmatched_lines")
+
+
+def glued_messages(lines: DataFrame) -> DataFrame:
+    """The whole JSON objects in lines that hold several, each with its ``piece`` number from 0."""
+    return (
+        lines.where(F.col("line_text").rlike(r"\}\s*+\{") & ~is_json(F.col("line_text")))
+        .select("line_id", F.posexplode(split_glued_objects(F.col("line_text"))).alias("piece", "line_text"))
+        .where(F.col("line_text").rlike(r"\A\s*+\{") & is_json(F.col("line_text")))
+    )
+
+
+def salvage_glued_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the messages that the relay rejects only because a line break between them was lost.
+
+    They go to a topic in the output folder. Lines that it already has messages of are left out.
+    """
+    topic = FolderTopic(spark, f"{output_folder(spark, output_dir)}/salvage_topic")
+    done = topic.read().select(source_line_id().alias("line_id"))
+    lines = tables.feed_lines(spark, data_dir, on_all_cores=False)
+    salvaged = materialize(glued_messages(lines).join(done, "line_id", "left_anti"))
+    topic.publish(as_messages(salvaged))
+    return salvaged.withColumnRenamed("line_text", "message")

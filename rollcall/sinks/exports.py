@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from rollcall.sinks.documents import DetailStore
-from rollcall.sinks.files import write_folder
+from rollcall.sinks.files import write_once
 from rollcall.sinks.relational import CountTable
-from rollcall.storage import exists
 
 
 def export_run(details: DetailStore, counts: CountTable, data_dir: str, run_id: int) -> None:
     """Add a finished run's stores to ``rsvp_details`` and ``count_log``, unless they already have that run."""
     for table, rows in (("rsvp_details", details.read()), ("count_log", counts.read())):
-        folder = f"{data_dir}/{table}.parquet/run_id={run_id}"
-        if not exists(rows.sparkSession, folder):
-            write_folder(rows, folder)
+        write_once(rows, f"{data_dir}/{table}.parquet/run_id={run_id}")

@@ -29,6 +29,12 @@ def write_folder(
     rename(rows.sparkSession, staging, folder)
 
 
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` to ``folder`` unless an earlier run already has."""
+    if not exists(rows.sparkSession, folder):
+        write_folder(rows, folder)
+
+
 def write_batch_once(batch: DataFrame, folder: str, file_format: str = "parquet") -> None:
     """Write a micro-batch to ``folder`` unless an earlier attempt already has."""
     if exists(batch.sparkSession, folder):

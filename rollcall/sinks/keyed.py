@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.messages import stamp_batch
 from rollcall.operators.ordered import latest_per_key
-from rollcall.sinks.files import no_rows, write_batch_once, write_folder
-from rollcall.storage import child_names, exists
+from rollcall.sinks.files import no_rows, write_batch_once, write_once
+from rollcall.storage import child_names
 
 _INITIAL_LOAD = -1
 
@@ -38,9 +38,7 @@ class KeyedTable:
 
     def load_once(self, rows: DataFrame) -> None:
         """Fill the table before its first batch, with one row per key. Later calls do nothing."""
-        folder = self._folder(_INITIAL_LOAD, _INITIAL_LOAD)
-        if not exists(self.spark, folder):
-            write_folder(rows, folder)
+        write_once(rows, self._folder(_INITIAL_LOAD, _INITIAL_LOAD))
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Update known keys and insert new ones from one row per key. A replay changes nothing."""
@@ -71,9 +69,9 @@ class KeyedTable:
         while batch_id and batch_id % (width * self.fan_in) == 0:
             width *= self.fan_in
         first, last = batch_id - width, batch_id - 1
-        if width > 1 and not exists(self.spark, self._folder(first, last)):
+        if width > 1:
             spans = [span for span in self._spans(batch_id) if span[0] >= first]
-            write_folder(self._combined(spans), self._folder(first, last))
+            write_once(self._combined(spans), self._folder(first, last))
 
     def _combined(
         self, spans: list[tuple[int, int]], where: Column | None = None, matching: DataFrame | None = None

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.schema import HEADERS_TYPE, RECORD_DDL
-from rollcall.sinks.files import BatchFolders, write_folder
+from rollcall.sinks.files import BatchFolders, write_once
 from rollcall.sources.tables import stream_files
-from rollcall.storage import exists
 
 DEFAULT_TOPIC = "rsvps"
 
@@ -140,8 +139,7 @@ def start_from(arriving: DataFrame, retained: DataFrame, checkpoint: str, starti
     if starting == "earliest":
         return arriving
     spark, saved = arriving.sparkSession, f"{checkpoint}/start_offsets"
-    if not exists(spark, saved):
-        write_folder(_first_offsets(retained, starting), saved)
+    write_once(_first_offsets(retained, starting), saved)
     # One row per partition, as much as a broker's consumer keeps.
     first_offsets = spark.read.schema("partition int, first_offset bigint").parquet(saved).collect()
     if not first_offsets:

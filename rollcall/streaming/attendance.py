@@ -101,8 +101,8 @@ def match_cancellations(answers: DataFrame, within_ms: int) -> DataFrame:
 class QuickCancellations(LiveView):
     """Members who take back a yes within a day, whichever of the two messages arrives first.
 
-    Each batch matches the answers of the invitations that it touched again. A late yes can add a
-    match or move one closer, but never undo one.
+    Each batch matches again the stored answers that lie within a period of its own. A late yes can
+    add a match or move one closer, but never undo one.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, within_ms: int = DAY_MS):
@@ -111,7 +111,7 @@ class QuickCancellations(LiveView):
         self.answers = KeyedTable(
             spark,
             f"{self.folder}/answers",
-            "member_id string, event_id string, at_ms bigint, accepted boolean",
+            "member_id string, event_id string, at_ms bigint, accepted boolean, period bigint",
             lambda answers: answers.distinct(),
         )
         self.matches = CurrentRows(
@@ -127,12 +127,14 @@ class QuickCancellations(LiveView):
             .where(is_yes() | is_no())
             .select(*INVITATION, epoch_millis("mtime").alias("at_ms"), is_yes().alias("accepted"))
             .dropna()
+            .withColumn("period", floor_div(F.col("at_ms"), self.within_ms))
         )
         return start_batches(answers, self._match, self.checkpoint, trigger)
 
     def _match(self, answers: DataFrame, batch_id: int) -> None:
         self.answers.merge(answers.distinct(), batch_id)
-        touched = self.answers.read(matching=self.answers.changes_of(batch_id).select(*INVITATION))
+        around = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
+        touched = self.answers.read(matching=self.answers.changes_of(batch_id).select(*INVITATION, around))
         self.matches.upsert(match_cancellations(touched, self.within_ms), batch_id)
 
     def read(self) -> DataFrame:

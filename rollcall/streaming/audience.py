@@ -10,10 +10,10 @@ from rollcall.functions.clock import MINUTE_MS, floor_div
 from rollcall.functions.values import distinct_sketch, epoch_millis, is_yes
 from rollcall.operators.messages import read_leaves
 from rollcall.schema import MEMBERSHIP, PLACE, leaf_ddl
-from rollcall.sinks.files import write_folder
+from rollcall.sinks.files import write_once
 from rollcall.sinks.keyed import CurrentRows, KeyedTable
 from rollcall.sources import tables
-from rollcall.storage import exists, materialize_measured
+from rollcall.storage import materialize_measured
 from rollcall.streaming.runtime import DEFAULT_TRIGGER, LiveView, start_batches
 
 
@@ -112,13 +112,27 @@ class NewGroupMembers(LiveView):
         self.history = history
         schema = f"{leaf_ddl(MEMBERSHIP)}, first_seen timestamp, messages bigint, known_member boolean"
         self.pairs = KeyedTable(spark, f"{self.folder}/pairs", schema, self._add_up)
-        self._known_pairs = f"{self.folder}/known_pairs"
 
     def start(self, records: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        if not exists(self.spark, self._known_pairs):
-            write_folder(self.history.where("member_id IS NOT NULL").select(*MEMBERSHIP).distinct(), self._known_pairs)
+        known_pairs = self._kept("known_pairs", self.history.select(*MEMBERSHIP).distinct())
+        known_members = self._kept("known_members", known_pairs.select("member_id").distinct())
+
+        def merge_unknown(batch: DataFrame, batch_id: int) -> None:
+            unknown = (
+                batch.groupBy(*MEMBERSHIP)
+                .agg(F.min("timestamp").alias("first_seen"), F.count("*").alias("messages"))
+                .join(known_pairs, list(MEMBERSHIP), "left_anti")
+                .join(known_members.withColumn("known_member", F.lit(True)), "member_id", "left")
+            )
+            self.pairs.merge(unknown.fillna({"known_member": False}), batch_id)
+
         sightings = read_leaves(records, *MEMBERSHIP, keep=["timestamp"]).dropna(subset=MEMBERSHIP)
-        return start_batches(sightings, self._merge_unknown, self.checkpoint, trigger)
+        return start_batches(sightings, merge_unknown, self.checkpoint, trigger)
+
+    def _kept(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` as they were when the view first started."""
+        write_once(rows, f"{self.folder}/{name}")
+        return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
 
     @staticmethod
     def _add_up(pairs: DataFrame) -> DataFrame:
@@ -128,18 +142,6 @@ class NewGroupMembers(LiveView):
             F.max("known_member").alias("known_member"),
         )
 
-    def _merge_unknown(self, sightings: DataFrame, batch_id: int) -> None:
-        known = self.spark.read.schema(leaf_ddl(MEMBERSHIP)).parquet(self._known_pairs)
-        known_members = known.select("member_id", F.lit(True).alias("known_member")).distinct()
-        unknown = (
-            sightings.groupBy(*MEMBERSHIP)
-            .agg(F.min("timestamp").alias("first_seen"), F.count("*").alias("messages"))
-            .join(known, list(MEMBERSHIP), "left_anti")
-            .join(known_members, "member_id", "left")
-            .fillna({"known_member": False})
-        )
-        self.pairs.merge(unknown, batch_id)
-
     def read(self) -> DataFrame:
         return self.pairs.read()
 

@@ -53,11 +53,15 @@ class RawArchive(AppendedView):
         decoded = decode_envelope(records, (*POSITION, "timestamp"))
         return decoded.withColumnRenamed("value", "message").withColumn("day", utc_day("timestamp"))
 
+    def records(self) -> DataFrame:
+        """The archive as input for any transform of topic records. A filter on ``day`` prunes folders."""
+        return self.read().select(F.col("message").cast("binary").alias("value"), *POSITION, "timestamp", "day")
+
 
 def archive_raw_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the raw text of the topic's records by day and return the archive."""
-    archive = RawArchive(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))
-    return archive.select(*POSITION, "timestamp", "day", "message")
+    records = tables.topic_records(spark, data_dir, streaming=True, on_all_cores=False)
+    return RawArchive(spark, output_dir).catch_up(records).select(*POSITION, "timestamp", "day", "message")
 
 
 class ConsumedAnswers(AppendedView):

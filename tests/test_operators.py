@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from rollcall.functions.clock import floor_div
 from rollcall.operators.communities import find_communities
 from rollcall.operators.components import component_labels
+from rollcall.operators.joins import tiled_join
 from rollcall.operators.ordered import SLICE, fold_preceding, slice_by_width, slice_evenly
 from rollcall.operators.pagerank import pagerank
-from rollcall.operators.pairs import overlapping_pairs, tiled_join
+from rollcall.operators.pairs import overlapping_pairs
 from rollcall.operators.similarity import similar_pairs
 from rollcall.operators.spatial import nearest_neighbours, proximity_links
 from tests.brute_force import exact_pagerank, great_circle_km, modularity, partition_of

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall import storage
 from rollcall.jobs import JOBS
+from rollcall.operators.counts import count_responses
 from rollcall.operators.messages import read_leaves, stamp_batch
 from rollcall.schema import COUNT_DDL, DETAIL_COLUMNS, POSITION
 from rollcall.sinks import relational
@@ -21,8 +22,8 @@ from rollcall.sinks.files import BatchFolders, read_table, replace_table
 from rollcall.sinks.keyed import KeyedTable
 from rollcall.sources import tables
 from rollcall.sources.topics import FolderTopic, KafkaTopic
-from rollcall.streaming.records import ConsumedAnswers
-from tests.support import assert_same_rows, message, rows_of
+from rollcall.streaming.records import ConsumedAnswers, RawArchive
+from tests.support import as_lines, assert_same_rows, message, rows_of, write_tables
 
 
 def failing_rows(spark):
@@ -199,6 +200,24 @@ def test_a_published_backlog_is_not_published_again(spark, tmp_path, awkward_dir
     assert rows_of(reasons) == [("invalid",), ("no_identity",)]
 
 
+def test_glued_messages_are_salvaged_once(spark, tmp_path):
+    # These broken lines are made up for the test.
+    first, second = message(rsvp_id=1, event_name='a"}{b'), message(rsvp_id=2, group_topics=[{}, {}])
+    texts = [first, first + second, f"{second} {first}{second[:20]}", first + " x", first[:45], "1}{}"]
+    data_dir = write_tables(tmp_path / "data", feed_lines=as_lines(texts))
+    salvaged = rows_of(JOBS["salvage_glued_lines"](spark, data_dir, str(tmp_path)))
+    assert salvaged == [(1, 0, first), (1, 1, second), (2, 0, second), (2, 1, f" {first}"), (5, 1, "{}")]
+    assert JOBS["salvage_glued_lines"](spark, data_dir, str(tmp_path)).count() == 0
+    published = FolderTopic(spark, f"{tmp_path}/salvage_topic").read()
+    assert_same_rows(published.selectExpr("string(value)"), [row[2:] for row in salvaged])
+
+
+def test_the_archive_can_stand_in_for_the_topic(spark, awkward_dir):
+    archive = RawArchive(spark)
+    archive.catch_up(tables.topic_records(spark, awkward_dir, streaming=True))
+    assert_same_rows(count_responses(archive.records()), rows_of(JOBS["response_counts"](spark, awkward_dir)))
+
+
 def test_republished_records_parse_back_to_the_stored_rows(spark, awkward_dir):
     republished = JOBS["republish_details"](spark, awkward_dir)
     parsed = read_leaves(republished.selectExpr("has_key", "message AS value"), *DETAIL_COLUMNS, keep=["has_key"])
