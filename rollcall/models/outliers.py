@@ -53,7 +53,8 @@ def score_members(behaviour: DataFrame, flag_from: float = 5.0) -> DataFrame:
     """
     behaviour = materialize(behaviour)
     logs = {signal: F.log(F.greatest(signal, F.lit(1))) for signal in SIGNALS}
-    usual = behaviour.agg(*(F.percentile_approx(log, [0.5, UPPER_QUANTILE]).alias(name) for name, log in logs.items())).first()
+    quantiles = (F.percentile_approx(log, [0.5, UPPER_QUANTILE]).alias(name) for name, log in logs.items())
+    usual = behaviour.agg(*quantiles).first()
 
     def deviation(signal: str) -> Column:
         median, upper = usual[signal] or (0.0, 0.0)

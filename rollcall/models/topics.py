@@ -85,7 +85,8 @@ def _word_strengths(words: DataFrame, listed: DataFrame) -> DataFrame:
         return F.array(*(F.count_if(F.col("fold") != fold) for fold in range(FOLDS)))
 
     uses = words.groupBy("word").agg(outside_each_fold().alias("uses"))
-    together = tiled_join(words, listed, ["group_id"]).groupBy("word", "urlkey").agg(outside_each_fold().alias("together"))
+    evidence = tiled_join(words, listed, ["group_id"])
+    together = evidence.groupBy("word", "urlkey").agg(outside_each_fold().alias("together"))
     return (
         look_up(together, uses, ["word"])
         .select("word", "urlkey", "uses", F.posexplode("together").alias("fold", "groups"))

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import with_totals
-from rollcall.storage import materialize, materialize_measured
+from rollcall.storage import materialize_measured
 
 # Moves that each pay alone can lose together. They are then tried with half of the nodes, this often.
 _MAX_HALVINGS = 2
@@ -31,7 +31,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     while total:
         division, gain = _improve(links, alone, float(total), min_gain)
         renamed = division.selectExpr("node AS community", "community AS merged")
-        members = materialize_measured(members.join(renamed, "community").selectExpr("node", "degree", "merged AS community"))
+        members = members.join(renamed, "community").selectExpr("node", "degree", "merged AS community")
         if gain < min_gain:
             break
         links = materialize_measured(
@@ -41,59 +41,56 @@ def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
             .agg(F.sum("weight").alias("weight"))
         )
         alone = _each_alone(links)
-    return members
+    return materialize_measured(members)
 
 
 def _each_alone(links: DataFrame) -> DataFrame:
     degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-    return materialize(degrees.withColumn("community", F.col("node")))
+    return materialize_measured(degrees.withColumn("community", F.col("node")))
 
 
 def _improve(links: DataFrame, division: DataFrame, total: float, min_gain: float) -> tuple[DataFrame, float]:
     """Move nodes while that pays; return the best division found and what it adds to the modularity."""
-    choices = _choices(links, division)
-    start = best = _modularity(choices, total)
-    halvings = 0
-    for sweep in itertools.count():
-        # Two neighbours that joined each other would only swap places, so a sweep moves one way.
-        towards_larger = F.struct("volume", "community") > F.struct(F.col("own_volume").alias("volume"), F.col("own").alias("community"))
-        may_move = (towards_larger == (sweep % 3 != 2)) & (F.xxhash64("node", F.lit(sweep)) % 2**halvings == 0)
-        moved = materialize_measured(_best_moves(choices, may_move, total))
-        moved_choices = _choices(links, moved)
-        gain = _modularity(moved_choices, total) - best
+    division, start = _appraise(links, division, total, towards_larger=True)
+    best, halvings = start, 0
+    for sweep in itertools.count(1):
+        takes_part = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**halvings)) == 0
+        moved = division.withColumn("community", F.when(takes_part, F.col("choice")).otherwise(F.col("community")))
+        moved, modularity = _appraise(links, moved, total, towards_larger=sweep % 3 != 2)
+        gain = modularity - best
         if gain > 0:
-            division, choices, best = moved, moved_choices, best + gain
+            division, best = moved, modularity
         if gain < -min_gain and halvings < _MAX_HALVINGS:
             halvings += 1
         elif gain < min_gain:
             return division, best - start
 
 
-def _choices(links: DataFrame, division: DataFrame) -> DataFrame:
-    """One row per node and community that it is in or has an edge to, with the weight of that ``tie``."""
-    placed = with_totals(division, ["community"], volume=F.sum("degree"))
-    ties = (
+def _appraise(links: DataFrame, division: DataFrame, total: float, towards_larger: bool) -> tuple[DataFrame, float]:
+    """Add each node's best ``choice`` of community; also return the modularity, up to a fixed term.
+
+    Two neighbours that chose each other would only swap places, so all choices lead one way: to larger
+    communities or to smaller ones.
+    """
+    placed = with_totals(division.select("node", "degree", "community"), ["community"], volume=F.sum("degree"))
+    homes = placed.select("node", "degree", F.struct("volume", "community").alias("home"))
+    stays = F.col("option") == F.col("home")
+    allowed = stays | ((F.col("option") > F.col("home")) == towards_larger)
+    # A node's tie to a community's other nodes, less what chance would give it.
+    others = F.col("option.volume") - F.when(stays, F.col("degree")).otherwise(0)
+    fit = F.col("tie") - F.col("degree") * (others / total)
+
+    appraised = materialize_measured(
         links.where("node != neighbour")
         .union(division.selectExpr("node", "node AS neighbour", "0"))
-        .join(placed.selectExpr("node AS neighbour", "community", "volume"), "neighbour")
-        .groupBy("node", "community", "volume")
+        .join(homes.selectExpr("node AS neighbour", "home AS option"), "neighbour")
+        .groupBy("node", "option")
         .agg(F.sum("weight").alias("tie"))
+        .join(homes, "node")
+        .groupBy("node", "degree", "home.community")
+        .agg(
+            F.max(F.when(stays, fit)).alias("fit"),
+            F.max(F.when(allowed, F.struct(fit, stays, "option.community")))["community"].alias("choice"),
+        )
     )
-    return materialize(ties.join(placed.selectExpr("node", "degree", "community AS own", "volume AS own_volume"), "node"))
-
-
-def _fit(total: float) -> Column:
-    """A node's tie to a community's other nodes, less what chance would give it."""
-    others = F.col("volume") - F.when(F.col("community") == F.col("own"), F.col("degree")).otherwise(0)
-    return F.col("tie") - F.col("degree") * (others / total)
-
-
-def _modularity(choices: DataFrame, total: float) -> float:
-    """The division's modularity, up to a term that no move changes."""
-    return choices.where("community = own").agg(F.sum(_fit(total))).first()[0] / total
-
-
-def _best_moves(choices: DataFrame, may_move: Column, total: float) -> DataFrame:
-    stays = F.col("community") == F.col("own")
-    best = F.max(F.struct(_fit(total), stays, "community"))["community"]
-    return choices.where(stays | may_move).groupBy("node", "degree").agg(best.alias("community"))
+    return appraised, appraised.agg(F.sum("fit")).first()[0] / total

@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node joins the neighbour, or itself, with the lowest hash. That removes a constant
-share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of
-steps, each on a smaller graph. A hub is only ever aggregated, never listed.
+In each step every node joins the lowest of itself and its neighbours. The first steps compare ids,
+which disposes of stars and other shallow graphs at once. Later steps compare hashes, which removes a
+constant share of the nodes whatever the graph's shape; so even a long chain takes a logarithmic
+number of steps, each on a smaller graph. A hub is only ever aggregated, never listed.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from rollcall.operators.joins import suffixed, with_totals
 from rollcall.storage import materialize, materialize_measured
 
+_STEPS_BY_ID = 4
+
 
 def links_through(rows: DataFrame, node: str, shared: str) -> DataFrame:
     """Edges that connect the nodes with one value of ``shared``: each to the smallest, not to all."""
@@ -34,7 +37,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     edges = materialize_measured(_simple(edges))
     steps = []
     while not edges.isEmpty():
-        joined = materialize(_lowest_neighbours(edges, seed=len(steps)))
+        joined = materialize(_lowest_neighbours(edges, step=len(steps)))
         contracted = edges.join(suffixed(joined, "a"), "node_a").join(suffixed(joined, "b"), "node_b")
         edges = materialize_measured(_simple(contracted.selectExpr("label_a AS node_a", "label_b AS node_b")))
         steps.append(joined)
@@ -51,9 +54,10 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where("node_a != node_b").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        shuffled = F.lit(0) if step < _STEPS_BY_ID else F.xxhash64(F.lit(step), end)
+        return F.struct(shuffled.alias("hash"), F.col(end).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("node_a", "node_b")).alias("node"),

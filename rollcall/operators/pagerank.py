@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.session import temporary_settings
-from rollcall.storage import materialize, materialize_measured
+from rollcall.storage import materialize
 
 STEPS_PER_CYCLE = 12
 MAX_CYCLES = 200
@@ -58,7 +58,7 @@ def pagerank(
             iterates = state
             for step in range(STEPS_PER_CYCLE):
                 iterates = _add_iterate(iterates, links, step)
-            iterates = materialize_measured(iterates)
+            iterates = materialize(iterates)
             value, change, total = _extrapolate(iterates)
             if change <= tolerance:
                 return iterates.select("node", (value / total).alias("score"))
@@ -91,7 +91,8 @@ def _extrapolate(iterates: DataFrame) -> tuple[Column, float, float]:
 
     def outcome(weights: np.ndarray) -> Column:
         residual = F.abs(_blend(weights, residuals))
-        return F.array(F.sum(residual), F.max(residual / F.greatest(values[-1], F.lit(1))), F.sum(_blend(weights, values)))
+        relative = residual / F.greatest(values[-1], F.lit(1))
+        return F.array(F.sum(residual), F.max(relative), F.sum(_blend(weights, values)))
 
     outcomes = np.nan_to_num(np.array(iterates.agg(*map(outcome, offers)).first(), dtype=float))
     best = outcomes[:, 0].argmin()

@@ -20,8 +20,9 @@ parents AS (
 fields AS (
     SELECT
         * EXCLUDE (names, nodes, objects),
-        list_concat(names, flatten([[o.name || '.' || key FOR key IN list_reverse(json_keys(o.node))] FOR o IN objects]))
-            AS paths,
+        list_concat(
+            names, flatten([[o.name || '.' || key FOR key IN list_reverse(json_keys(o.node))] FOR o IN objects])
+        ) AS paths,
         list_concat(nodes, flatten([list_reverse(json_extract(o.node, '$.*')) FOR o IN objects])) AS nodes
     FROM parents
 ),

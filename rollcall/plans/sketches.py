@@ -68,7 +68,8 @@ def heavy_events(records: DataFrame, min_share: float = 0.002) -> DataFrame:
     events = materialize(read_leaves(records, "event_id", keep=()).dropna())
     total = events.count()
     # One summary per core, since a single task merges them.
-    summary = events.coalesce(records.sparkSession.sparkContext.defaultParallelism).freqItems(["event_id"], min_share / 2)
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    summary = events.coalesce(cores).freqItems(["event_id"], min_share / 2)
     candidates = summary.select(F.explode("event_id_freqItems").alias("event_id"))
     return (
         events.join(F.broadcast(candidates), "event_id", "left_semi")

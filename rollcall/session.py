@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library functions work with any session handed to them."""
+"""Sessions with settings that suit these jobs. The library works with any other session too."""
 
 from __future__ import annotations
 
@@ -18,6 +18,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without Hadoop's native library, each local file, checksum file and rename starts a shell process.
+LOCAL_DISK_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the master that ``spark-submit`` names."""
@@ -27,7 +35,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 def local_session(name: str, cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in this process, with one shuffle partition per core."""
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return build_session(name, {**sizing, **(settings or {})})
+    return build_session(name, {**sizing, **LOCAL_DISK_SETTINGS, **(settings or {})})
 
 
 @contextmanager

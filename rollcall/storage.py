@@ -10,6 +10,8 @@ from contextlib import closing, contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.session import temporary_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,12 +44,16 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for several actions. Lineage stays, so a lost block is recomputed."""
-    cached_by_caller = rows.storageLevel != StorageLevel.NONE
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
+    # Lets Spark merge the small partitions of a last shuffle, as it does for rows that are not cached.
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows if cached_by_caller else rows.persist()
+        yield rows
     finally:
-        if not cached_by_caller:
-            rows.unpersist()
+        rows.unpersist()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

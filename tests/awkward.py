@@ -111,7 +111,8 @@ class _World:
         pick, chance = self.random.choice, self.random.random
         nested = nest(**self.leaves(after_monday_ms))
         if chance() < 0.1:
-            pick([nested, nested["venue"], nested["group"]])[pick(["Response", "lat", *ODD_TEXTS])] = pick([None, {"a": 1}])
+            parent = pick([nested, nested["venue"], nested["group"]])
+            parent[pick(["Response", "lat", *ODD_TEXTS])] = pick([None, {"a": 1}])
         if chance() < 0.03:
             nested["group"]["group_topics"] = pick(["chess", {"urlkey": "chess"}])
         if chance() < 0.05:

@@ -134,7 +134,9 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | Iterable[tuple]) ->
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _close(found, wanted) -> bool:

@@ -152,7 +152,8 @@ def test_held_out_answers_do_not_move_their_probabilities(spark, tmp_path):
         for record in tables["topic_records"]
     ]
     original = JOBS["predict_response"](spark, write_tables(tmp_path / "original", **tables))
-    changed = JOBS["predict_response"](spark, write_tables(tmp_path / "changed", **tables | {"topic_records": all_declined}))
+    tables["topic_records"] = all_declined
+    changed = JOBS["predict_response"](spark, write_tables(tmp_path / "changed", **tables))
     assert changed.where("is_yes").count() < original.where("is_yes").count()
     assert_same_rows(changed.drop("is_yes"), rows_of(original.drop("is_yes")))
 
@@ -181,12 +182,14 @@ def test_turnout(spark, data_dir, is_realistic):
 def test_turnout_is_estimated_without_the_last_two_days(spark, tmp_path):
     def event(event_id: str, day: int, early: int, late: int) -> list[tuple]:
         answer = {"event_id": event_id, "response": "yes", "time": MONDAY_MS + day * DAY_MS}
-        return [(day - (2 if member < early else 1), message(member_id=member, **answer)) for member in range(early + late)]
+        days = [day - 2] * early + [day - 1] * late
+        return [(answered, message(member_id=member, **answer)) for member, answered in enumerate(days)]
 
     past = [answer for size in range(1, 6) for answer in event(f"past-{size}", 5, size, size)]
     answers = [*past, *event("calm", 19, 3, 0), *event("rushed", 19, 3, 40), (20, "{}")]
     records = [
-        as_records([text], offset, timestamp=MONDAY + timedelta(days=day))[0] for offset, (day, text) in enumerate(answers)
+        as_records([text], offset, timestamp=MONDAY + timedelta(days=day))[0]
+        for offset, (day, text) in enumerate(answers)
     ]
     calm, rushed = rows_of(JOBS["predict_event_turnout"](spark, write_tables(tmp_path, topic_records=records)))
     assert (calm[:3], rushed[:3]) == (("calm", 3, 3), ("rushed", 3, 43))
@@ -224,7 +227,8 @@ def test_categories(spark, data_dir, is_realistic):
     vectors = present.to_numpy() / np.sqrt(present.to_numpy().sum(axis=1, keepdims=True))
     assert set(clusters) <= set(range(20))
     assert len({(*vector, cluster) for vector, cluster in zip(vectors, clusters)}) == len(set(map(tuple, vectors)))
-    distances = {cluster: ((vectors - vectors[clusters == cluster].mean(axis=0)) ** 2).sum(axis=1) for cluster in set(clusters)}
+    means = {cluster: vectors[clusters == cluster].mean(axis=0) for cluster in set(clusters)}
+    distances = {cluster: ((vectors - mean) ** 2).sum(axis=1) for cluster, mean in means.items()}
     own = np.array([distances[cluster][group] for group, cluster in enumerate(clusters)])
     assert np.mean(own <= np.min(list(distances.values()), axis=0) + 1e-12) >= 0.98
     if is_realistic:
@@ -273,7 +277,7 @@ def test_volume_forecast(spark, data_dir, is_realistic):
 def test_a_robot_is_flagged_but_a_redelivered_member_is_not(spark, tmp_path):
     def answers(member: str, count: int, groups: int) -> list[str]:
         return [
-            message(member_id=member, event_id=n, group_id=n % groups, group_city=n % groups // 3, mtime=n, response="yes")
+            message(member_id=member, event_id=n, group_id=n % groups, group_city=n % groups // 3, response="yes")
             for n in range(count)
         ]
 

@@ -31,7 +31,8 @@ COMPLETE = message(
 )
 
 PARSE_CASES = [
-    ('{"guests": 2, "response": true, "visibility": {"a": [1, 2]}}', {"guests": "2", "response": "true", "visibility": '{"a":[1,2]}'}),
+    ('{"guests": 2, "response": true}', {"guests": "2", "response": "true"}),
+    ('{"visibility": {"a": [1, 2]}}', {"visibility": '{"a":[1,2]}'}),
     ('{"venue": {"lat": 40.70, "lon": "40.70"}}', {"lat": "40.7", "lon": "40.70"}),
     ('{"venue": {"lat": 1e2, "lon": 0.0001}}', {"lat": "100.0", "lon": "1.0E-4"}),
     ('{"rsvp_id": 123456789012345678901234}', {"rsvp_id": "123456789012345678901234"}),

@@ -90,7 +90,9 @@ def test_an_element_in_every_set_does_not_pair_them_all(spark):
 
 def test_similar_pairs_are_all_right_and_nearly_complete(spark):
     chance = random.Random(3)
-    sets = {owner: {owner % 4 * 100 + n for n in chance.sample(range(11), chance.randrange(3, 12))} for owner in range(200)}
+    sets = {
+        owner: {owner % 4 * 100 + n for n in chance.sample(range(11), chance.randrange(3, 12))} for owner in range(200)
+    }
     expected = {
         (a, b, len(sets[a] & sets[b]), jaccard)
         for a, b in itertools.combinations(sets, 2)
@@ -157,7 +159,8 @@ def scatter(chance: random.Random, centre: tuple[float, float], reach: float, co
 def test_nearest_neighbours_at_every_density(spark):
     chance = random.Random(7)
     centres = [(48.0, 16.0), (0.0, 180.0), (89.999, 0.0), (0.0, 0.0)]
-    places = [place for centre in centres for reach in (0, 1e-8, 1e-4, 0.01, 0.1) for place in scatter(chance, centre, reach, 25)]
+    reaches = [0, 1e-8, 1e-4, 0.01, 0.1]
+    places = [place for centre in centres for reach in reaches for place in scatter(chance, centre, reach, 25)]
     chance.shuffle(places)
     expected = []
     for here, place in enumerate(places):
@@ -188,7 +191,9 @@ def test_proximity_links_connect_what_all_pairs_would(spark, compare_up_to):
         places += scatter(chance, (20 + float(north), 20.0), 0.0001, 40)
     points = [(number, chance.choice("aab"), place) for number, place in enumerate(places)]
     close = [
-        (a[0], b[0]) for a, b in itertools.combinations(points, 2) if a[1] == b[1] and great_circle_km(a[2], b[2]) <= 0.1
+        (a[0], b[0])
+        for a, b in itertools.combinations(points, 2)
+        if a[1] == b[1] and great_circle_km(a[2], b[2]) <= 0.1
     ]
     links = rows_of(proximity_links(spark.createDataFrame(points, POINTS), 0.1, compare_up_to))
     alone = [(number, number) for number in range(len(points))]

@@ -27,7 +27,7 @@ from tests.support import as_lines, assert_same_rows, message, rows_of, write_ta
 
 
 def failing_rows(spark):
-    return spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    return spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
 
 
 def test_a_failed_batch_leaves_nothing_and_a_replayed_one_adds_nothing(spark, tmp_path):

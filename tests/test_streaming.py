@@ -125,7 +125,14 @@ def test_the_count_table_is_a_changelog_of_the_keys_in_each_batch(spark, tmp_pat
     assert isinstance(table, JdbcTable)
     assert_same_rows(
         table.read().select("batch_id", "group_name", "response", "response_count"),
-        [(0, "A", "yes", 2), (0, "B", "no", 1), (1, "A", "yes", 3), (1, "A", None, 0), (2, "B", "no", 2), (2, "A", None, 0)],
+        [
+            (0, "A", "yes", 2),
+            (0, "B", "no", 1),
+            (1, "A", "yes", 3),
+            (1, "A", None, 0),
+            (2, "B", "no", 2),
+            (2, "A", None, 0),
+        ],
     )
 
 
@@ -152,7 +159,8 @@ def test_a_changed_answer_is_taken_back_but_a_stale_one_is_not(deliver):
 
 def test_late_records_withdraw_an_alert(deliver):
     def alerts_after(messages: int, hour: int) -> list[tuple]:
-        alerts = deliver("stream_group_bursts", [message(group_id=1)] * messages, timestamp=MONDAY + timedelta(hours=hour))
+        texts = [message(group_id=1)] * messages
+        alerts = deliver("stream_group_bursts", texts, timestamp=MONDAY + timedelta(hours=hour))
         return rows_of(alerts.select("messages", "previous_messages"))
 
     assert alerts_after(10, hour=24) == [(10, 0)]
