@@ -11,7 +11,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MISFIT = "_misfit"
 
-_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+# A string as far as it is valid; group 1 is its closing quote, if that is what follows.
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+("?)'
 _ANY_STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 # Group 1 is a field name with its colon; group 2 is the opening quote of a string value.
 _NAME_OR_STRING_VALUE = rf"""({_ANY_STRING}\s*+:)|(?=(["'])){_ANY_STRING}"""
@@ -30,7 +31,8 @@ def is_json(text: Column) -> Column:
     a hash of the text, which the text cannot well contain.
     """
     mark = F.xxhash64(text).cast("string")
-    checked = F.when(F.octet_length(text) > _LONGEST_NAME, F.regexp_replace(text, _VALID_STRING, '""')).otherwise(text)
+    emptied = F.regexp_replace(text, _VALID_STRING, '"$1')
+    checked = F.when(F.octet_length(text) > _LONGEST_NAME, emptied).otherwise(text)
     items = F.from_json(F.concat(F.lit("["), checked, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT)
     return F.slice(items, 2, 2).eqNullSafe(F.array(mark))
 

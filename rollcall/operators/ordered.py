@@ -15,6 +15,7 @@ from rollcall.functions.clock import floor_div
 from rollcall.storage import cached, materialize
 
 SLICE = "slice"
+SLICE_ROWS = 2**16
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
@@ -33,18 +34,19 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
-def slice_by_width(rows: DataFrame, order: str, width: int = 2**16) -> DataFrame:
+def slice_by_width(rows: DataFrame, order: str, width: int = SLICE_ROWS) -> DataFrame:
     """Slice along an integer that is distinct within a key: no slice exceeds ``width`` rows."""
     return rows.withColumn(SLICE, floor_div(F.col(order), width))
 
 
 def slice_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Slice along any order, into about equal parts however the values are spread.
+    """Slice along any order: no slice exceeds `SLICE_ROWS` rows, however the values are spread.
 
-    The cuts are those of a range shuffle. They differ from run to run, so the result is materialized.
+    The cuts depend on the sample that a sort draws, so the result is materialized.
     """
     with cached(rows):
-        return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+        numbered = rows.orderBy(*keys, *order).withColumn("_number", F.monotonically_increasing_id())
+        return materialize(slice_by_width(numbered, "_number").drop("_number"))
 
 
 def fold_preceding(

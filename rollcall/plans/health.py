@@ -116,7 +116,7 @@ def report_schema_drift(records: DataFrame) -> DataFrame:
         unknown("", F.json_object_keys("value"), MESSAGE_SCHEMA.names),
         *(unknown(parent, F.map_keys(f"rsvp.{parent}"), known) for parent, known in parents.items()),
     )
-    drifts = F.size(F.flatten("places.names")) > 0
+    drifts = F.exists("places.names", lambda names: F.array_size(names) > 0)
     # The strict check reads the text once more, so it comes last.
     counts = drifts & F.is_valid_utf8("value") & is_json(F.col("value"))
     return (

@@ -46,7 +46,8 @@ def count_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """Stream the files that arrive under ``path``. A backlog comes in batches sized to the cluster."""
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return spark.readStream.load(path, file_format, schema, maxBytesPerTrigger=batch_bytes)
+    # By default, a file that is moved in with a date over a week old would be skipped in silence.
+    return spark.readStream.load(path, file_format, schema, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def _table(

@@ -141,11 +141,13 @@ def start_from(arriving: DataFrame, retained: DataFrame, checkpoint: str, starti
     spark, saved = arriving.sparkSession, f"{checkpoint}/start_offsets"
     write_once(_first_offsets(retained, starting), saved)
     # One row per partition, as much as a broker's consumer keeps.
-    first_offsets = spark.read.schema("partition int, first_offset bigint").parquet(saved).collect()
-    if not first_offsets:
+    starts = dict(spark.read.schema("partition int, first_offset bigint").parquet(saved).collect())
+    if not starts:
         return arriving
-    first_offset = F.create_map(*(F.lit(number) for row in first_offsets for number in row))[F.col("partition")]
-    return arriving.where(first_offset.isNull() | (F.col("offset") >= first_offset))
+    partition, offset = F.col("partition"), F.col("offset")
+    start = F.map_from_arrays(F.lit(list(starts)), F.lit(list(starts.values())))[partition]
+    # The comparison with the lowest start reaches the scan, which then skips the oldest files.
+    return arriving.where(~partition.isin(*starts) | ((offset >= min(starts.values())) & (offset >= start)))
 
 
 def _first_offsets(retained: DataFrame, starting: Start) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.functions.clock import DAY_MS, HOUR_MS
+from rollcall.functions.clock import DAY_MS, HOUR_MS, floor_div
 from rollcall.functions.values import RECENCY_TYPE, announced_guests, epoch_millis, is_no, is_yes, recency
 from rollcall.operators.messages import read_leaves
 from rollcall.operators.ordered import fold_preceding, latest_per_key, slice_by_width

@@ -51,7 +51,9 @@ class RawArchive(AppendedView):
 
     def rows(self, records: DataFrame) -> DataFrame:
         decoded = decode_envelope(records, (*POSITION, "timestamp"))
-        return decoded.withColumnRenamed("value", "message").withColumn("day", utc_day("timestamp"))
+        # Other Parquet readers refuse a file whose text has bytes that are not UTF-8.
+        text = F.make_valid_utf8("value").alias("message")
+        return decoded.select(*POSITION, "timestamp", text, utc_day("timestamp").alias("day"))
 
     def records(self) -> DataFrame:
         """The archive as input for any transform of topic records. A filter on ``day`` prunes folders."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollcall.session import temporary_settings
-from rollcall.storage import child_names, output_folder
+from rollcall.storage import child_names, is_single_process, output_folder
 
 DEFAULT_TRIGGER = "20 seconds"
 # As a trigger: process what has arrived, then stop.
@@ -30,7 +30,11 @@ _POLL_SECONDS = 0.5
 def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
     """Start ``writer`` with a checkpoint. ``trigger`` is an interval or `AVAILABLE_NOW`."""
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    left_open = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    defaults = dict(STATE_SETTINGS)
+    if is_single_process(spark):
+        # Spark's default would open 200 state stores on one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     with temporary_settings(spark, left_open):
         return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from rollcall.duckdb_sql import with_shared_views
@@ -103,12 +106,15 @@ def query_duckdb(data_dir: str, statement: str, complete: bool = False) -> pa.Ta
         return connection.sql(statement if complete else with_shared_views(statement)).to_arrow_table()
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with timestamps as naive UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
         (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        for column in table.columns
+        for column in _as_table(result).columns
     ]
     return in_order(zip(*columns))
 
@@ -120,9 +126,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | Iterable[tuple]) -> None:
     """Equal as multisets, floats up to rounding. Against a table, column names and types must match too."""
-    table = actual.toArrow()
+    table = _as_table(actual)
     if isinstance(expected, pa.Table):
         assert _signature(table) == _signature(expected)
         expected = rows_of(expected)
@@ -143,3 +149,17 @@ def _close(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-7, abs_tol=1e-10)
     return found == wanted
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Call ``run`` in the background with the job ``name`` of each selected test that uses a fixture.
+
+    A job on a small table spends most of its time planning on one core, so several can run at once.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in users)}
+    finally:
+        pool.shutdown(cancel_futures=True)

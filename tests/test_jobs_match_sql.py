@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state returns exactly that."""
+"""Every job whose result SQL can state returns exactly that, and no job fails for lack of data."""
 
 from __future__ import annotations
 
@@ -6,36 +6,57 @@ import pytest
 
 from rollcall.duckdb_sql import sql_for
 from rollcall.jobs import JOBS
-from tests.support import as_lines, as_records, assert_same_rows, detail, query_duckdb, write_tables
+from tests.support import as_lines, as_records, assert_same_rows, detail, query_duckdb, run_ahead, write_tables
 
 STATED_IN_SQL = [name for name, job in JOBS.items() if sql_for(job)]
 
 
-def expected_result(name, data_dir):
-    return query_duckdb(data_dir, sql_for(JOBS[name]), complete=True)
+def results_on(request, spark, data_dir):
+    """For each job, what it returns on the data folder and what its SQL does; no rows if it has none."""
+
+    def run(name: str):
+        statement = sql_for(JOBS[name])
+        expected = query_duckdb(data_dir, statement, complete=True) if statement else []
+        return JOBS[name](spark.newSession(), data_dir).toArrow(), expected
+
+    with run_ahead(request, run) as runs:
+        yield runs
+
+
+@pytest.fixture(scope="module")
+def awkward(request, spark, awkward_dir):
+    yield from results_on(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def sample(request, spark, sample_dir):
+    yield from results_on(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def unusable(request, spark, tmp_path_factory):
+    rows = {"topic_records": as_records([None]), "feed_lines": as_lines([""]), "rsvp_details": [detail()]}
+    yield from results_on(request, spark, write_tables(tmp_path_factory.mktemp("unusable"), **rows))
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    expected = expected_result(name, awkward_dir)
+def test_on_awkward_tables(awkward, name):
+    result, expected = awkward[name].result()
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.sample
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    expected = expected_result(name, sample_dir)
+def test_on_sample_tables(sample, name):
+    result, expected = sample[name].result()
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, sample_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_tables_without_a_usable_row(spark, tmp_path, name):
-    data_dir = write_tables(
-        tmp_path, topic_records=as_records([None]), feed_lines=as_lines([""]), rsvp_details=[detail()], count_log=[]
-    )
-    expected = expected_result(name, data_dir) if name in STATED_IN_SQL else []
+def test_on_tables_without_a_usable_row(unusable, name):
+    result, expected = unusable[name].result()
     if name == "republish_details":
         expected = [(False, '{"venue":{},"member":{},"event":{},"group":{}}', *[None] * 6)]
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -141,7 +141,15 @@ def test_validity_of_chosen_lines(spark):
     assert_validity_matches_python(spark, valid + invalid)
 
 
-def test_validity_of_mutated_messages(spark):
+def test_very_long_texts_are_read_whole(spark):
+    long_text = '"\\' * 100_000
+    whole = message(event_name=long_text, group_topics="none", response="yes")
+    assert_validity_matches_python(spark, [whole, whole[:-50], whole + "x"])
+    assert filled_leaves(spark, [whole, whole[:-50]]) == [{"event_name": long_text, "response": "yes"}, {}]
+
+
+@pytest.mark.parametrize(("padding", "count"), [(0, 1500), (50_001, 100)])
+def test_validity_of_mutated_messages(spark, padding, count):
     chance = random.Random(1)
     splices = ["", *'{}[]",:\\ \t\n\x00\x0c\xa0\'/+-.0eE', "null", "tru", "\\u12", "//", "/**/"]
 
@@ -150,7 +158,7 @@ def test_validity_of_mutated_messages(spark):
         return text[:start] + chance.choice(splices) + text[start + chance.randrange(3) :]
 
     seeds = [COMPLETE, '[1.5e3,-0,true,null,"\\u00e9\\n",{"a":[]}]', "12", "true"]
-    assert_validity_matches_python(spark, [mutated(seed) for seed in seeds for _ in range(1500)])
+    assert_validity_matches_python(spark, [" " * padding + mutated(seed) for seed in seeds for _ in range(count)])
 
 
 @settings(max_examples=10, deadline=None, database=None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from datetime import timedelta
@@ -30,6 +31,7 @@ from tests.support import (
     message,
     query_duckdb,
     rows_of,
+    run_ahead,
     write_tables,
 )
 
@@ -64,13 +66,25 @@ def run_in_three_parts(spark, tmp_path, name):
     return result, data_dir
 
 
+@pytest.fixture(scope="module")
+def resumed(request, spark, tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("resumed")
+
+    def run(name: str):
+        result, data_dir = run_in_three_parts(spark.newSession(), scratch / name, name)
+        return result.toArrow(), data_dir
+
+    with run_ahead(request, run) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("name", RESUMABLE)
-def test_result_is_the_same_after_splits_restarts_and_a_replay(spark, tmp_path, name):
-    result, data_dir = run_in_three_parts(spark, tmp_path, name)
+def test_result_is_the_same_after_splits_restarts_and_a_replay(resumed, name):
+    result, data_dir = resumed[name].result()
     expected = query_duckdb(data_dir, sql_for(JOBS[name]), complete=True)
-    if "batch_id" in result.columns:
-        assert rows_of(result.select("batch_id").distinct()) == [(0,), (1,), (2,)]
-        result, expected = result.drop("batch_id"), expected.drop_columns("batch_id")
+    if "batch_id" in result.column_names:
+        assert set(result["batch_id"].to_pylist()) == {0, 1, 2}
+        result, expected = result.drop_columns("batch_id"), expected.drop_columns("batch_id")
     assert_same_rows(result, expected)
 
 
@@ -136,6 +150,15 @@ def test_the_count_table_is_a_changelog_of_the_keys_in_each_batch(spark, tmp_pat
     )
 
 
+def test_a_file_with_an_old_date_and_broken_bytes_is_archived_too(tmp_path, deliver):
+    deliver("archive_raw_messages", ["first"])
+    # The bytes that are not UTF-8 are made up for the test.
+    write_tables(tmp_path / "data", topic_records=as_records([b"old \xff"], 500))
+    os.utime(tmp_path / "data/topic_records.parquet/part-0001.parquet", (1, 1))
+    archive = deliver("archive_raw_messages", ["last"])
+    assert rows_of(archive.select("message")) == [("first",), ("last",), ("old \ufffd",)]
+
+
 def test_late_messages_bridge_sessions_and_extend_them_backwards(deliver):
     def sessions_after(*minutes: int) -> list[tuple]:
         texts = [message(member_id=1, mtime=MONDAY_MS + minute * MINUTE_MS) for minute in minutes]
