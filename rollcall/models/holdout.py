@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.clock import WEEK_MS
+from rollcall.functions.clock import MICROS_PER_MS, WEEK_MS
 
-MICROS_PER_MS = 1000
 HELD_OUT_MICROS = WEEK_MS * MICROS_PER_MS
 
 

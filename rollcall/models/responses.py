@@ -31,21 +31,22 @@ def score_responses(records: DataFrame, details: DataFrame) -> DataFrame:
     Only the stored history and the answers up to that cut are learned from.
     """
     cut = time_span_micros(records)[1] - HELD_OUT_MICROS
+    answer = F.when(is_yes() | is_no(), is_yes())
+    # Messages with other responses stay, or their absence would tell the model about held-out answers.
     answers = materialize(
-        read_leaves(records, *PARTIES, "response", "mtime", "time")
-        .where(is_yes() | is_no())
-        .select(
+        read_leaves(records, *PARTIES, "response", "mtime", "time").select(
             *POSITION,
             F.struct(*PARTIES).alias("invitation"),
             epoch_millis("mtime").alias("answered_ms"),
             epoch_millis("time").alias("start_ms"),
-            is_yes().alias("is_yes"),
-            F.when(F.unix_micros("timestamp") <= cut, is_yes().cast("double")).alias("label"),
+            answer.alias("is_yes"),
+            F.when(F.unix_micros("timestamp") <= cut, answer.cast("double")).alias("label"),
         )
     )
     known, accepted = answers.agg(F.count("label"), F.count_if(F.col("label") == 1)).first()
     prior = (accepted + 1) / (known + 2)
-    examples = materialize(_with_timing(answers.join(_invitation_odds(answers, details, prior), "invitation")))
+    odds = _invitation_odds(answers, details, prior)
+    examples = materialize(_with_timing(answers.where("is_yes IS NOT NULL").join(odds, "invitation")))
 
     p_yes = _learn(examples.where("label IS NOT NULL")) if 0 < accepted < known else F.lit(prior)
     bounded = F.least(F.greatest(p_yes, F.lit(MIN_PROBABILITY)), F.lit(1 - MIN_PROBABILITY))

@@ -7,9 +7,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.clock import DAY_MS
+from rollcall.functions.clock import DAY_MS, MICROS_PER_MS
 from rollcall.functions.values import epoch_millis, is_yes
-from rollcall.models.holdout import HELD_OUT_MICROS, MICROS_PER_MS, time_span_micros
+from rollcall.models.holdout import HELD_OUT_MICROS, time_span_micros
 from rollcall.operators.joins import with_totals
 from rollcall.operators.messages import read_leaves
 from rollcall.schema import INVITATION

@@ -7,8 +7,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.clock import HOUR_MS, HOURS_PER_WEEK, floor_div, hour_start, period_number
-from rollcall.models.holdout import MICROS_PER_MS, time_span_micros
+from rollcall.functions.clock import HOUR_MS, HOURS_PER_WEEK, MICROS_PER_MS, floor_div, hour_start, period_number
+from rollcall.models.holdout import time_span_micros
 from rollcall.operators.messages import read_leaves
 from rollcall.sources import tables
 from rollcall.storage import materialize

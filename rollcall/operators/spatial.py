@@ -104,29 +104,44 @@ def proximity_links(points: DataFrame, within_km: float, compare_up_to: int = 10
     pairs = _nearby_cubes(cubes, within_km, side_km)
 
     for splits in range(_MAX_SPLITS + 1):
-        samples_close = distance_km(F.col("sample_a.place"), F.col("sample_b.place")) <= within_km
-        few = (F.col("points_a") * F.col("points_b") <= compare_up_to) | F.lit(splits == _MAX_SPLITS)
-        verdict = F.when(samples_close, "linked").when(few, "compare").otherwise("split")
-        within_reach = pairs.where(_box_gap_km() <= within_km + MILLIMETRE_KM)
-        pairs = materialize_measured(within_reach.withColumn("verdict", verdict))
-        compared = (
-            _contents(pairs.where("verdict = 'compare'"), located, "cube")
-            .where(distance_km(F.col("place_a"), F.col("place_b")) <= within_km)
-            .groupBy("key", "cube_a", "cube_b")
-            .agg(F.min("id_a").alias("id_a"), F.min("id_b").alias("id_b"))
-        )
-        links = links.union(compared.select("id_a", "id_b"))
-        links = links.union(pairs.where("verdict = 'linked'").select("sample_a.id", "sample_b.id"))
-        undecided = pairs.where("verdict = 'split'")
+        pairs = _judge(pairs, within_km, compare_up_to if splits < _MAX_SPLITS else math.inf)
+        links = links.union(_links_between(pairs, located, within_km))
+        # One link settles two of the first cubes, and all pairs of their parts with them.
+        whole = F.struct("key", _enclosing("cube_a", splits), _enclosing("cube_b", splits)).alias("whole")
+        settled = pairs.where("verdict = 'linked'").select(whole)
+        undecided = pairs.where("verdict = 'split'").select("*", whole).join(settled, "whole", "left_anti")
         if undecided.isEmpty():
             break
         side_km /= 2
         located, cubes = _cubes(points, side_km)
-        parent = F.struct(*(F.shiftright(f"cube.{axis}", 1).alias(axis) for axis in AXES))
-        pairs = _contents(undecided, cubes.withColumn("parent", parent), "parent")
+        pairs = _contents(undecided, cubes.withColumn("parent", _enclosing("cube", 1)), "parent")
     return links.toDF("node_a", "node_b")
 
 
+def _judge(pairs: DataFrame, within_km: float, compare_up_to: float) -> DataFrame:
+    """Drop the pairs of cubes that are out of reach, and give the others a ``verdict``."""
+    samples_close = distance_km(F.col("sample_a.place"), F.col("sample_b.place")) <= within_km
+    few = F.col("points_a").cast("double") * F.col("points_b") <= compare_up_to
+    verdict = F.when(samples_close, "linked").when(few, "compare").otherwise("split")
+    return materialize_measured(pairs.where(_box_gap_km() <= within_km + MILLIMETRE_KM).withColumn("verdict", verdict))
+
+
+def _links_between(pairs: DataFrame, located: DataFrame, within_km: float) -> DataFrame:
+    """One edge for each pair of cubes that its samples or a comparison of its points show to be linked."""
+    compared = (
+        _contents(pairs.where("verdict = 'compare'"), located, "cube")
+        .where(distance_km(F.col("place_a"), F.col("place_b")) <= within_km)
+        .groupBy("key", "cube_a", "cube_b")
+        .agg(F.min("id_a").alias("id_a"), F.min("id_b").alias("id_b"))
+    )
+    return compared.select("id_a", "id_b").union(pairs.where("verdict = 'linked'").select("sample_a.id", "sample_b.id"))
+
+
+def _enclosing(cube: str, splits: int) -> Column:
+    """The cube that this one was part of, that many splits ago."""
+    return F.struct(*(F.shiftright(f"{cube}.{axis}", splits).alias(axis) for axis in AXES))
+
+
 def _cubes(points: DataFrame, side_km: float) -> tuple[DataFrame, DataFrame]:
     """The points with their cube, and per key and cube its count, a sample point and a bounding box."""
     located = points.withColumn("cube", _cell_of("place", side_km))

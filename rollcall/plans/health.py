@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from rollcall.functions.clock import SECOND_MS, floor_div, utc_day
+from rollcall.functions.clock import MICROS_PER_MS, MINUTE_MS, floor_div, utc_day
 from rollcall.functions.json_text import is_json, read_object
 from rollcall.operators.messages import decode_envelope, read_leaves
 from rollcall.operators.ordered import fold_preceding, slice_by_width
@@ -14,8 +14,6 @@ from rollcall.schema import LEAF_PATHS, MESSAGE_SCHEMA
 from rollcall.sources import tables
 from rollcall.sources.feed import check_lines
 
-_MINUTE_MICROS = 60 * 10**6
-
 
 def report_connections(lines: DataFrame) -> DataFrame:
     """Per feed connection: its valid, blank and bad lines, its longest silence, and how it ended."""
@@ -31,7 +29,7 @@ def report_connections(lines: DataFrame) -> DataFrame:
             F.max(F.when(F.col("kind") == "bad", F.col("line_id"))).alias("last_bad_line"),
         )
     )
-    in_order = slice_by_width(instants, "at", _MINUTE_MICROS)
+    in_order = slice_by_width(instants, "at", MINUTE_MS * MICROS_PER_MS)
     silence = F.coalesce(F.max(F.col("at") - F.col("previous_at")), F.lit(0))
     return (
         fold_preceding(in_order, ["connection_id"], ["at"], F.max, F.col("at"), "previous_at")
@@ -40,7 +38,7 @@ def report_connections(lines: DataFrame) -> DataFrame:
             F.timestamp_micros(F.min("at")).alias("first_at"),
             F.timestamp_micros(F.max("at")).alias("last_at"),
             *(F.sum(kind).alias(f"{kind}_lines") for kind in kinds),
-            floor_div(silence, SECOND_MS).alias("longest_silence_ms"),
+            floor_div(silence, MICROS_PER_MS).alias("longest_silence_ms"),
             F.max("last_bad_line").eqNullSafe(F.max("last_line")).alias("ended_badly"),
         )
     )

@@ -1,4 +1,7 @@
-"""The application: flat rows to the detail store and running counts to the count table."""
+"""The application: flat rows to the detail store and running counts to the count table.
+
+The jobs at the end take their stores as arguments, and otherwise make them in their output folder.
+"""
 
 from __future__ import annotations
 
@@ -71,39 +74,57 @@ def compare_stores(details: DataFrame, changelog: DataFrame) -> DataFrame:
     return both.groupBy(*COUNT_KEY).agg(*(F.max(name).alias(name) for name in ("detail_rows", "response_count")))
 
 
-def store_rsvp_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_rsvp_details(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, details: DetailStore | None = None
+) -> DataFrame:
     """Stream the topic into the detail store and return the store's rows."""
     folder = output_folder(spark, output_dir)
-    store = DocumentFolder(spark, f"{folder}/details")
+    details = details or DocumentFolder(spark, f"{folder}/details")
     records = tables.topic_records(spark, data_dir, streaming=True)
-    supervise(start_detail_stream(records, store, f"{folder}/checkpoint/details", AVAILABLE_NOW))
-    return store.read().withColumn("group_topics", topics_as_text())
+    supervise(start_detail_stream(records, details, f"{folder}/checkpoint/details", AVAILABLE_NOW))
+    return details.read().withColumn("group_topics", topics_as_text())
 
 
-def log_response_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def log_response_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, counts: CountTable | None = None
+) -> DataFrame:
     """Stream the topic into the count table and return each key's last logged count."""
     folder = output_folder(spark, output_dir)
-    table = count_table_in(spark, folder)
+    counts = counts or count_table_in(spark, folder)
     records = tables.topic_records(spark, data_dir, streaming=True)
-    supervise(start_count_changelog(records, table, f"{folder}/checkpoint/counts", AVAILABLE_NOW))
-    return final_counts(table.read())
+    supervise(start_count_changelog(records, counts, f"{folder}/checkpoint/counts", AVAILABLE_NOW))
+    return final_counts(counts.read())
 
 
-def run_details_and_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_details_and_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    details: DetailStore | None = None,
+    counts: CountTable | None = None,
+) -> DataFrame:
     """Stream the topic into both stores side by side and show, key by key, that they agree."""
     records = tables.topic_records(spark, data_dir, streaming=True)
-    return _fill_and_compare(records, output_folder(spark, output_dir))
+    return _fill_and_compare(records, output_folder(spark, output_dir), details, counts)
 
 
-def feed_to_both_stores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_to_both_stores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    details: DetailStore | None = None,
+    counts: CountTable | None = None,
+) -> DataFrame:
     """Pass the landed feed through a topic into both stores and show, key by key, that they agree."""
     folder = output_folder(spark, output_dir)
-    topic = relay_landed_feed(spark, data_dir, folder)
-    return _fill_and_compare(topic.subscribe(f"{folder}/checkpoint", "earliest"), folder)
+    records = relay_landed_feed(spark, data_dir, folder).subscribe(f"{folder}/checkpoint", "earliest")
+    return _fill_and_compare(records, folder, details, counts)
 
 
-def _fill_and_compare(records: DataFrame, folder: str) -> DataFrame:
-    details = DocumentFolder(records.sparkSession, f"{folder}/details")
-    counts = count_table_in(records.sparkSession, folder)
+def _fill_and_compare(
+    records: DataFrame, folder: str, details: DetailStore | None, counts: CountTable | None
+) -> DataFrame:
+    details = details or DocumentFolder(records.sparkSession, f"{folder}/details")
+    counts = counts or count_table_in(records.sparkSession, folder)
     feed_stores(records, details, counts, f"{folder}/checkpoint", AVAILABLE_NOW)
     return compare_stores(details.read(), counts.read())

@@ -145,17 +145,17 @@ def test_response_probabilities(spark, data_dir, is_realistic):
 def test_held_out_answers_do_not_move_their_probabilities(spark, tmp_path):
     tables = awkward_tables()
     cut = max(record["timestamp"] for record in tables["topic_records"]) - timedelta(days=7)
-    all_declined = [
-        record | {"value": record["value"].replace(b'"response": "yes"', b'"response": "no"')}
-        if record["value"] and record["timestamp"] > cut
-        else record
-        for record in tables["topic_records"]
-    ]
+
+    def with_other_answer(record: dict) -> dict:
+        if not record["value"] or record["timestamp"] <= cut:
+            return record
+        return record | {"value": record["value"].replace(b'"no"', b'"waitlist"').replace(b'"yes"', b'"no"')}
+
     original = JOBS["predict_response"](spark, write_tables(tmp_path / "original", **tables))
-    tables["topic_records"] = all_declined
+    tables["topic_records"] = [with_other_answer(record) for record in tables["topic_records"]]
     changed = JOBS["predict_response"](spark, write_tables(tmp_path / "changed", **tables))
     assert changed.where("is_yes").count() < original.where("is_yes").count()
-    assert_same_rows(changed.drop("is_yes"), rows_of(original.drop("is_yes")))
+    assert_same_rows(changed.drop("is_yes"), rows_of(original.where("is_yes").drop("is_yes")))
 
 
 def test_turnout(spark, data_dir, is_realistic):

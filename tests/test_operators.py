@@ -174,9 +174,9 @@ def test_nearest_neighbours_at_every_density(spark):
 def test_nearest_neighbours_in_a_dense_centre_do_not_compare_all_pairs(spark):
     # 90,000 points within a kilometre of each other, and as many again on one spot among them.
     side = 300
-    points = spark.range(2 * side**2).selectExpr(
-        "id", f"IF(id < {side**2}, id, 0) AS n"
-    ).selectExpr("id", f"struct(10 + n DIV {side} * 1e-5 AS lat, 10 + n % {side} * 1e-5 AS lon) AS place")
+    numbered = spark.range(2 * side**2).selectExpr("id", f"IF(id < {side**2}, id, 0) AS n")
+    lat, lon = f"10 + n DIV {side} * 1e-5", f"10 + n % {side} * 1e-5"
+    points = numbered.selectExpr("id", f"struct({lat} AS lat, {lon} AS lon) AS place")
     count, farthest_km = nearest_neighbours(points, 3, 2.0).selectExpr("count(*)", "max(distance_km)").first()
     assert count == 3 * 2 * side**2
     assert farthest_km < 0.002
@@ -198,3 +198,13 @@ def test_proximity_links_connect_what_all_pairs_would(spark, compare_up_to):
     links = rows_of(proximity_links(spark.createDataFrame(points, POINTS), 0.1, compare_up_to))
     alone = [(number, number) for number in range(len(points))]
     assert partition_of(links + alone) == partition_of(close + alone)
+
+
+def test_a_crowd_with_one_key_needs_about_one_link_per_point(spark):
+    # Two squares of 62,500 points each, with 101 metres between them.
+    side = 250
+    lat, lon = f"10 + id DIV {side} * 4e-6 + id DIV {side**2} * 9.05e-4", f"10 + id % {side} * 4e-6"
+    points = spark.range(2 * side**2).selectExpr("id", "'hall' AS key", f"struct({lat} AS lat, {lon} AS lon) AS place")
+    links = rows_of(proximity_links(points, 0.1))
+    assert len(links) < 1.1 * 2 * side**2
+    assert partition_of(links) == {frozenset(range(side**2)), frozenset(range(side**2, 2 * side**2))}
