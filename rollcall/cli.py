@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -29,6 +30,8 @@ from rollcall.streaming.stores import feed_stores
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rollcall").setLevel(logging.INFO)
     args.command(args)
 
 

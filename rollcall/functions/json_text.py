@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,9 +56,15 @@ def read_object(text: Column, schema: StructType) -> Column:
     def corrected(parsed: Column) -> Column:
         flagged, fields = parsed[_MISFIT], parsed.dropFields(_MISFIT)
         well_formed = _flagging_misfits(flagged, [])[_MISFIT].isNull()
-        return F.when(flagged.isNull(), fields).when(well_formed, _without_misshapen(fields, _outline(flagged), schema))
+        reshaped = _evaluated_once(_outline(flagged), lambda outlined: _without_misshapen(fields, outlined, schema))
+        return F.when(flagged.isNull(), fields).when(well_formed, reshaped[0])
 
-    return F.explode(F.transform(F.array(_flagging_misfits(text, schema)), corrected))
+    return F.explode(_evaluated_once(_flagging_misfits(text, schema), corrected))
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``[use(value)]``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)
 
 
 def _flagging_misfits(text: Column, fields: Iterable[StructField]) -> Column:

@@ -1,9 +1,9 @@
 """Groups to recommend to each member, learned from who said yes where.
 
-Every group lies in two areas, its city and the world. Within an area, a group scores
-its share of the area's yes answers times the number of the member's own groups there; its best area
-counts. Scores therefore follow each area's own ranking, and a member's best groups lie no further
-down it than the groups they know plus those wanted. No member is compared with all groups.
+Every group lies in two areas, its city and the world. Within an area, a group scores its share of the
+area's audience times the number of the member's own groups there; its better area counts. Scores
+therefore follow each area's own ranking, and a member's best groups lie no further down it than the
+groups they know plus those wanted. So the top of each member is exact without scoring every group.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from rollcall.schema import MEMBERSHIP, PLACE
 from rollcall.sources import tables
 from rollcall.storage import materialize, materialize_measured
 
-# Cities are numbered by a hash of their place.
+# The number of the area that holds every group; a city's number is a hash of its place.
 _WORLD = 0
 
 

@@ -57,12 +57,16 @@ class EventHeadcount(LiveView):
         self.answers.merge(self._standing(answers), batch_id)
         arrived = self.answers.changes_of(batch_id)
         earlier = self.answers.read(before=batch_id, matching=arrived.select(*INVITATION))
-        added = self._standing(earlier.unionByName(arrived)).select("event_id", *self.tallies)
-        taken_back = earlier.select("event_id", *((-F.col(name)).alias(name) for name in self.tallies))
-        counted = self.headcounts.read(before=batch_id, matching=arrived.select("event_id"))
+        differences = (
+            earlier.withColumn("counted", F.lit(1))
+            .unionByName(arrived.withColumn("counted", F.lit(0)))
+            .groupBy(*INVITATION)
+            .agg(*(F.expr(f"max_by({name}, recency) - sum(counted * {name}) AS {name}") for name in self.tallies))
+            .drop("member_id")
+        )
         totals = (
-            counted.unionByName(taken_back)
-            .unionByName(added)
+            self.headcounts.read(before=batch_id, matching=arrived.select("event_id"))
+            .unionByName(differences)
             .groupBy("event_id")
             .agg(*(F.sum(name).alias(name) for name in self.tallies))
         )

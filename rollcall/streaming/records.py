@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from rollcall.streaming.runtime import DEFAULT_TRIGGER, LiveView, start_batches,
 LATE_AFTER_MS = HOUR_MS
 CLOCK_TOLERANCE_MS = MINUTE_MS
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 class AppendedView(LiveView):

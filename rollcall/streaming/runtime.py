@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -11,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rollcall.session import temporary_settings
 from rollcall.storage import child_names, is_single_process, output_folder
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_TRIGGER = "20 seconds"
 # As a trigger: process what has arrived, then stop.
 AVAILABLE_NOW = "available-now"
@@ -43,7 +47,13 @@ def start_batches(
     stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: str
 ) -> StreamingQuery:
     """Hand each micro-batch's new or changed rows to ``write``, which must tolerate a replay."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(write)
+
+    def write_and_log(batch: DataFrame, batch_id: int) -> None:
+        began = time.monotonic()
+        write(batch, batch_id)
+        logger.info("Wrote batch %d of %s in %.1f s", batch_id, checkpoint, time.monotonic() - began)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_log)
     return start_query(stream.sparkSession, writer, checkpoint, trigger)
 
 

@@ -45,4 +45,5 @@ def partition_of(pairs: Iterable[tuple]) -> set[frozenset]:
         if small is not large:
             large |= small
             component.update(dict.fromkeys(small, large))
-    return {frozenset(nodes) for nodes in component.values()}
+    distinct = {id(nodes): nodes for nodes in component.values()}
+    return set(map(frozenset, distinct.values()))

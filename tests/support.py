@@ -7,7 +7,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from rollcall.duckdb_sql import with_shared_views
 from rollcall.schema import COUNT_KEY, DETAIL_COLUMNS, LEAF_PATHS
 
-MONDAY = datetime(2024, 3, 4, tzinfo=timezone.utc)
+MONDAY = datetime(2024, 3, 4, tzinfo=UTC)
 MONDAY_MS = int(MONDAY.timestamp() * 1000)
 
 _INSTANT = pa.timestamp("us", "UTC")
