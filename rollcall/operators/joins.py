@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.storage import materialize, materialize_measured
+from rollcall.storage import materialize_measured
 
 TILE_ROWS = 1024
 
@@ -21,9 +21,10 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "
     """Join many ``rows`` of a key to the one or few that an aggregate has left for it.
 
     Spark would run this join inside the aggregate's own partitions, and adaptive execution cannot
-    split a hot key there. With a checkpoint in between it can.
+    split a hot key there. With a checkpoint in between it can; and if the aggregate measures small
+    enough to broadcast, ``rows`` are not shuffled at all.
     """
-    return rows.join(materialize(per_key), list(on), how)
+    return rows.join(materialize_measured(per_key), list(on), how)
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

@@ -156,12 +156,13 @@ def _cubes(points: DataFrame, side_km: float) -> tuple[DataFrame, DataFrame]:
 
 
 def _nearby_cubes(cubes: DataFrame, within_km: float, side_km: float) -> DataFrame:
-    """Each pair of a key's cubes that lie within reach of each other, once."""
+    """Each pair of a key's cubes that may be within reach, once. They meet in blocks four cubes wide."""
     reach_km = within_km + MILLIMETRE_KM
     low = {axis: F.col("low_a")[axis] - reach_km for axis in AXES}
     high = {axis: F.col("high_a")[axis] + reach_km for axis in AXES}
-    reached = _with_cells_between(suffixed(cubes, "a", ["key"]), low, high, side_km, "cube_b")
-    return reached.where("cube_a < cube_b").join(suffixed(cubes, "b", ["key"]), ["key", "cube_b"])
+    reaching = _with_cells_between(suffixed(cubes, "a", ["key"]), low, high, 4 * side_km, "block")
+    reached = suffixed(cubes, "b", ["key"]).withColumn("block", _enclosing("cube_b", 2))
+    return reaching.join(reached, ["key", "block"]).where("cube_a < cube_b")
 
 
 def _box_gap_km() -> Column:

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Messages repeat much of their text, so file sizes understate what a broadcast would hold.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs leave a checkpoint per step; let Spark drop those that nothing uses any more.

@@ -84,7 +84,7 @@ def stream_event_headcount(spark: SparkSession, data_dir: str, output_dir: str |
 def match_cancellations(answers: DataFrame, within_ms: int) -> DataFrame:
     """Pair each no with the latest yes strictly before it, if that is at most ``within_ms`` earlier.
 
-    ``answers`` holds distinct rows of member, event, ``at_ms`` and ``accepted``.
+    ``answers`` has member, event, ``at_ms`` and ``accepted``, with floods of repeats already removed.
     """
     # A no sorts ahead of a yes of the same millisecond, which therefore does not precede it.
     with_last_yes = fold_preceding(
@@ -137,9 +137,10 @@ class QuickCancellations(LiveView):
 
     def _match(self, answers: DataFrame, batch_id: int) -> None:
         self.answers.merge(answers.distinct(), batch_id)
+        arrived = self.answers.changes_of(batch_id)
         around = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
-        touched = self.answers.read(matching=self.answers.changes_of(batch_id).select(*INVITATION, around))
-        self.matches.upsert(match_cancellations(touched, self.within_ms), batch_id)
+        earlier = self.answers.read(before=batch_id, matching=arrived.select(*INVITATION, around))
+        self.matches.upsert(match_cancellations(arrived.unionByName(earlier), self.within_ms).distinct(), batch_id)
 
     def read(self) -> DataFrame:
         return self.matches.read()
