@@ -1,12 +1,12 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008) with parallel moves.
 
-All nodes move at once, each to the neighbouring community that adds most modularity. When that no
+Many nodes move at once, each to the neighbouring community that adds most modularity. When that no
 longer pays, the communities become the nodes of a smaller graph and the same is done there.
 """
 
 from __future__ import annotations
 
-import itertools
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +15,30 @@ from rollcall.operators.joins import with_totals
 from rollcall.storage import materialize_measured
 
 # Moves that each pay alone can lose together. They are then tried with half of the nodes, this often.
-_MAX_HALVINGS = 2
+_MAX_HALVINGS = 3
+
+
+class _Appraisal(NamedTuple):
+    """A division with each node's next ``choice``, its modularity up to a fixed term, and their promise."""
+
+    division: DataFrame
+    modularity: float
+    promised_gain: float
 
 
 def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """``node``, its weighted ``degree`` and a ``community`` label, for an undirected graph.
 
     ``edges`` lists each edge once, as ``node_a``, ``node_b`` and ``weight``. The search goes on while
-    it adds at least ``min_gain`` to the modularity.
+    the possible moves promise to add at least ``min_gain`` to the modularity.
     """
     both_ways = edges.selectExpr("stack(2, node_a, node_b, node_b, node_a) AS (node, neighbour)", "weight")
     links = materialize_measured(both_ways)
     total = links.agg(F.sum("weight")).first()[0]
     members = alone = _each_alone(links)
-    while total:
-        division, gain = _improve(links, alone, float(total), min_gain)
+    while total and (division := _improve(links, alone, float(total), min_gain)) is not None:
         renamed = division.selectExpr("node AS community", "community AS merged")
         members = members.join(renamed, "community").selectExpr("node", "degree", "merged AS community")
-        if gain < min_gain:
-            break
         links = materialize_measured(
             links.join(renamed.toDF("node", "from_community"), "node")
             .join(renamed.toDF("neighbour", "to_community"), "neighbour")
@@ -49,36 +54,36 @@ def _each_alone(links: DataFrame) -> DataFrame:
     return materialize_measured(degrees.withColumn("community", F.col("node")))
 
 
-def _improve(links: DataFrame, division: DataFrame, total: float, min_gain: float) -> tuple[DataFrame, float]:
-    """Move nodes while that pays; return the best division found and what it adds to the modularity."""
-    division, start = _appraise(links, division, total, towards_larger=True)
-    best, halvings = start, 0
-    for sweep in itertools.count(1):
-        takes_part = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**halvings)) == 0
-        moved = division.withColumn("community", F.when(takes_part, F.col("choice")).otherwise(F.col("community")))
-        moved, modularity = _appraise(links, moved, total, towards_larger=sweep % 3 != 2)
-        gain = modularity - best
-        if gain > 0:
-            division, best = moved, modularity
-        if gain < -min_gain and halvings < _MAX_HALVINGS:
+def _improve(links: DataFrame, division: DataFrame, total: float, min_gain: float) -> DataFrame | None:
+    """Move nodes while that pays. Return the best division found; ``None`` if it is the given one."""
+    start = best = _appraise(links, division, total, towards_larger=True)
+    sweep = halvings = 0
+    while best.promised_gain >= min_gain and halvings <= _MAX_HALVINGS:
+        sweep += 1
+        moves = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**halvings)) == 0
+        moved = best.division.withColumn("community", F.when(moves, F.col("choice")).otherwise(F.col("community")))
+        tried = _appraise(links, moved, total, towards_larger=sweep % 2 == 0)
+        if tried.modularity - best.modularity < min_gain / 2 ** (halvings + 1):
             halvings += 1
-        elif gain < min_gain:
-            return division, best - start
+        if tried.modularity > best.modularity:
+            best = tried
+    return None if best is start else best.division
 
 
-def _appraise(links: DataFrame, division: DataFrame, total: float, towards_larger: bool) -> tuple[DataFrame, float]:
-    """Add each node's best ``choice`` of community; also return the modularity, up to a fixed term.
+def _appraise(links: DataFrame, division: DataFrame, total: float, towards_larger: bool) -> _Appraisal:
+    """Find the community that each node fits best.
 
-    Two neighbours that chose each other would only swap places, so all choices lead one way: to larger
-    communities or to smaller ones.
+    Two neighbours that chose each other would only swap places. So a node goes there only if that
+    leads the given way, to a larger community or to a smaller one, and otherwise waits.
     """
     placed = with_totals(division.select("node", "degree", "community"), ["community"], volume=F.sum("degree"))
     homes = placed.select("node", "degree", F.struct("volume", "community").alias("home"))
     stays = F.col("option") == F.col("home")
-    allowed = stays | ((F.col("option") > F.col("home")) == towards_larger)
     # A node's tie to a community's other nodes, less what chance would give it.
     others = F.col("option.volume") - F.when(stays, F.col("degree")).otherwise(0)
     fit = F.col("tie") - F.col("degree") * (others / total)
+    rated = F.struct(fit.alias("fit"), stays.alias("stays"), "option")
+    leads_the_way = (F.col("best.option") > F.col("own.option")) == towards_larger
 
     appraised = materialize_measured(
         links.where("node != neighbour")
@@ -87,10 +92,16 @@ def _appraise(links: DataFrame, division: DataFrame, total: float, towards_large
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("tie"))
         .join(homes, "node")
-        .groupBy("node", "degree", "home.community")
-        .agg(
-            F.max(F.when(stays, fit)).alias("fit"),
-            F.max(F.when(allowed, F.struct(fit, stays, "option.community")))["community"].alias("choice"),
+        .groupBy("node", "degree")
+        .agg(F.max(F.when(stays, rated)).alias("own"), F.max(rated).alias("best"))
+        .withColumn("chosen", F.when(leads_the_way, F.col("best")).otherwise(F.col("own")))
+        .selectExpr(
+            "node",
+            "degree",
+            "own.option.community",
+            "chosen.option.community AS choice",
+            "own.fit",
+            "2 * (chosen.fit - own.fit) AS promise",
         )
     )
-    return appraised, appraised.agg(F.sum("fit")).first()[0] / total
+    return _Appraisal(appraised, *appraised.agg(F.sum("fit") / total, F.sum("promise") / total).first())

@@ -148,6 +148,15 @@ def test_two_nodes_join_instead_of_swapping(spark):
     assert community[1] == community[2] != community[3] == community[4]
 
 
+def test_a_hub_does_not_swallow_the_communities_that_it_touches(spark):
+    cliques = [(a, b, 4) for a, b in itertools.combinations(range(15), 2) if a // 3 == b // 3]
+    spokes = [(node, 99, 3) for node in range(15)]
+    edges = spark.createDataFrame(cliques + spokes, "node_a int, node_b int, weight bigint")
+    community = dict(find_communities(edges).select("node", "community").collect())
+    assert all(community[a] == community[b] for a, b, _ in cliques)
+    assert len({community[node] for node in range(15)}) == 5
+
+
 def scatter(chance: random.Random, centre: tuple[float, float], reach: float, count: int) -> list[tuple[float, float]]:
     def near() -> tuple[float, float]:
         lat, lon = (degrees + chance.uniform(-reach, reach) for degrees in centre)
