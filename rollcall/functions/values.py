@@ -68,3 +68,8 @@ def distinct_sketch(leaf: str) -> Column:
     The leaf is hashed first because the sketch would skip empty text.
     """
     return F.hll_sketch_agg(F.xxhash64(leaf), 13)
+
+
+def value_digest() -> Column:
+    """Stands for a record's whole value in 32 bytes; equal for copies, and in practice only for them."""
+    return F.unhex(F.sha2("value", 256))

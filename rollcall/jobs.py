@@ -58,10 +58,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         publishing.salvage_glued_lines,
         health.feed_connection_report,
         health.topic_partition_report,
+        health.redelivery_report,
         health.field_fill_report,
         health.schema_drift_report,
         changelog.response_counts,
         changelog.replay_count_changelog,
+        changelog.count_state_growth,
         changelog.latest_logged_counts,
         changelog.changelog_increments,
         changelog.top_groups_per_country,

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.clock import SECOND_MS, period_number
+from rollcall.functions.clock import DAY_MS, SECOND_MS, period_number
 from rollcall.functions.geo import point
 from rollcall.functions.values import is_no, is_yes
 from rollcall.operators.counts import all_time_counts, count_responses, final_counts
@@ -43,6 +43,27 @@ def replay_count_changelog(spark: SparkSession, data_dir: str, output_dir: str |
     return replace_table(changelog, f"{output_folder(spark, output_dir)}/rebuilt_count_log")
 
 
+def key_growth(records: DataFrame) -> DataFrame:
+    """Per UTC day with records: the count keys that occur, those that are new, and all keys so far."""
+    per_day = (
+        read_leaves(records, *COUNT_KEY)
+        .select(*COUNT_KEY, period_number("timestamp", DAY_MS).alias("day"))
+        .distinct()
+        # A key has one row a day, however many messages it gets.
+        .withColumn("is_new", F.col("day") == F.min("day").over(Window.partitionBy(*COUNT_KEY)))
+        .groupBy("day")
+        .agg(F.count("*").alias("active_keys"), F.count_if("is_new").alias("new_keys"))
+    )
+    return fold_preceding(slice_by_width(per_day, "day"), [], ["day"], F.sum, F.col("new_keys"), "before").selectExpr(
+        "date_from_unix_date(day) AS day", "active_keys", "new_keys", "coalesce(before, 0) + new_keys AS total_keys"
+    )
+
+
+def count_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how fast the count job's state grows, since no key ever expires, to size its executors."""
+    return key_growth(tables.topic_records(spark, data_dir))
+
+
 def _without_rewrites(count_log: DataFrame) -> DataFrame:
     """One row per run, key and batch; of a batch that was written twice, the greater count."""
     return count_log.groupBy(*RUN_KEY, "batch_id").agg(F.max("response_count").alias("response_count"))

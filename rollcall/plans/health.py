@@ -8,6 +8,7 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from rollcall.functions.clock import MICROS_PER_MS, MINUTE_MS, floor_div, utc_day
 from rollcall.functions.json_text import is_json, read_object
+from rollcall.functions.values import value_digest
 from rollcall.operators.messages import decode_envelope, read_leaves
 from rollcall.operators.ordered import fold_preceding, slice_by_width
 from rollcall.schema import LEAF_PATHS, MESSAGE_SCHEMA
@@ -73,6 +74,27 @@ def topic_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_partitions(tables.topic_records(spark, data_dir, on_all_cores=False))
 
 
+def report_redeliveries(records: DataFrame) -> DataFrame:
+    """Per UTC day of first delivery: the distinct values, those that came again, and how much later."""
+    return (
+        records.where("value IS NOT NULL")
+        .groupBy(value_digest())
+        .agg(F.count("*").alias("copies"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"))
+        .groupBy(utc_day("first_at").alias("day"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.col("copies") > 1).alias("redelivered"),
+            F.sum(F.col("copies") - 1).alias("extra_records"),
+            F.max(F.unix_millis("last_at") - F.unix_millis("first_at")).alias("longest_span_ms"),
+        )
+    )
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many messages arrive more than once, and how long a filter for repeats must remember."""
+    return report_redeliveries(tables.topic_records(spark, data_dir, on_all_cores=False))
+
+
 def report_field_fill(records: DataFrame) -> DataFrame:
     """Per UTC day and message leaf: the records in which it is null or empty, and the share filled."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -33,29 +34,23 @@ class CountTable(Protocol):
 
 
 class JdbcTable:
-    """A table of micro-batches behind JDBC, created with an index on ``batch_id`` if it is missing.
+    """The changelog behind JDBC, created with an index on ``batch_id`` if it is missing.
 
     ``properties`` go to Spark's JDBC source unchanged: ``user``, ``password``, ``batchsize`` and so on.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        table: str,
-        properties: Mapping[str, str] | None = None,
-        schema: str = COUNT_DDL,
-    ):
+    def __init__(self, spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None):
         if not re.fullmatch(r"\w+(\.\w+)*", table):
             raise ValueError(f"not a plain table name: {table!r}")
         self.spark = spark
         self.table = table
         self._url = url
         self._properties = {**DEFAULT_PROPERTIES, **(properties or {})}
-        self._insert(no_rows(spark, schema))
+        self._insert(no_rows(spark, COUNT_DDL))
         with self._connection() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
             self._batch_column = f"{quote}batch_id{quote}"
+            self._count_column = f"{quote}response_count{quote}"
             self._index_batches(connection)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -75,13 +70,19 @@ class JdbcTable:
         raise RuntimeError(f"batch {batch_id} of {self.table} is still wrong after {WRITE_ATTEMPTS} writes")
 
     def read(self) -> DataFrame:
-        """The whole table, read in parallel by ranges of batch ids."""
+        """The whole table, read in parallel: by ranges of batches, and a few large batches by their counts."""
+        readers = min(int(self._properties["numPartitions"]), self.spark.sparkContext.defaultParallelism)
         batches = (self._last_batch() or 0) + 1
-        readers = min(batches, int(self._properties["numPartitions"]))
-        ranges = {"partitionColumn": "batch_id", "lowerBound": 0, "upperBound": batches, "numPartitions": readers}
-        options = {**self._properties, **ranges, "url": self._url, "dbtable": self.table}
+        width, shares = math.ceil(batches / readers), max(readers // batches, 1)
+        parts = [
+            f"{self._batch_column} BETWEEN {first} AND {first + width - 1}"
+            f" AND MOD({self._count_column}, {shares}) = {share}"
+            for first in range(0, batches, width)
+            for share in range(shares)
+        ]
         # Databases compare text by their own collation, or cannot compare long text at all.
-        return self.spark.read.format("jdbc").options(**options | {"pushDownPredicate": "false"}).load()
+        properties = self._properties | {"pushDownPredicate": "false"}
+        return self.spark.read.jdbc(self._url, self.table, predicates=parts, properties=properties)
 
     def holds_batches(self) -> bool:
         return self._last_batch() is not None

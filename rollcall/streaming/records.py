@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.clock import HOUR_MS, MINUTE_MS, utc_day
-from rollcall.functions.values import delay_ms
+from rollcall.functions.values import delay_ms, value_digest
 from rollcall.operators.messages import decode_envelope, read_leaves
 from rollcall.schema import POSITION, POSITION_DDL, leaf_ddl
 from rollcall.sinks.files import BatchFolders
@@ -99,7 +99,7 @@ class FirstDeliveries(AppendedView):
     shares = 1024
 
     def rows(self, records: DataFrame) -> DataFrame:
-        digested = records.where("value IS NOT NULL").withColumn("digest", F.unhex(F.sha2("value", 256)))
+        digested = records.where("value IS NOT NULL").withColumn("digest", value_digest())
         return (
             read_leaves(digested, *self.leaves, keep=(*POSITION, "digest"))
             .withColumn("share", F.pmod(F.hash(*POSITION), F.lit(self.shares)))

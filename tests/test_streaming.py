@@ -14,11 +14,12 @@ from pyspark.errors import StreamingQueryException
 from rollcall.duckdb_sql import sql_for
 from rollcall.functions.clock import MINUTE_MS
 from rollcall.jobs import JOBS
-from rollcall.schema import COUNT_DDL
+from rollcall.schema import COUNT_DDL, RECORD_DDL
 from rollcall.sinks.documents import DocumentFolder
 from rollcall.sinks.files import BatchFolders
 from rollcall.sinks.relational import JdbcTable, count_table_in
 from rollcall.sources import tables
+from rollcall.streaming.attendance import EventHeadcount
 from rollcall.streaming.relay import rejected_lines
 from rollcall.streaming.runtime import AVAILABLE_NOW, STATE_SETTINGS, supervise
 from rollcall.streaming.stores import feed_stores, start_detail_stream
@@ -88,6 +89,17 @@ def test_result_is_the_same_after_splits_restarts_and_a_replay(resumed, name):
     assert_same_rows(result, expected)
 
 
+def test_a_view_stays_right_while_its_tables_are_compacted(spark, tmp_path):
+    records = awkward_tables()["topic_records"]
+    for part in range(10):
+        data_dir = write_tables(tmp_path / "data", topic_records=records[part::10])
+    file_by_file = spark.readStream.schema(RECORD_DDL).option("maxFilesPerTrigger", 1)
+    view = EventHeadcount(spark, f"{tmp_path}/view")
+    result = view.catch_up(file_by_file.parquet(f"{data_dir}/topic_records.parquet"))
+    assert len(view.answers.superseded()) == view.answers.fan_in
+    assert_same_rows(result, query_duckdb(data_dir, sql_for(JOBS["stream_event_headcount"]), complete=True))
+
+
 def test_exactly_one_record_of_each_set_of_copies_is_passed_on(spark, tmp_path):
     result, data_dir = run_in_three_parts(spark, tmp_path, "stream_drop_repeats")
     every_record = """
