@@ -6,16 +6,33 @@ import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.clock import floor_div
 from rollcall.operators.messages import stamp_batch
 from rollcall.operators.ordered import latest_per_key
 from rollcall.sinks.files import no_rows, write_batch_once, write_once
 from rollcall.storage import child_names
 
 _INITIAL_LOAD = -1
+_MAX_RANGES = 8
+
+
+def near_times_of(batch: DataFrame, first: str, last: str, period: int) -> Column:
+    """A filter that keeps every row whose time from ``first`` to ``last`` comes near one of the batch's.
+
+    Near means within one ``period`` of a ``first``. The filter is a few plain ranges, which reach the
+    scan; a stray date gets a range of its own. Only the batch's distinct periods are collected.
+    """
+    periods = sorted(row[0] for row in batch.select(floor_div(F.col(first), period)).distinct().collect())
+    widest_gaps = sorted(range(1, len(periods)), key=lambda at: periods[at - 1] - periods[at])[: _MAX_RANGES - 1]
+    near = F.lit(False)
+    for start, stop in pairwise(sorted({0, *widest_gaps, len(periods)})):
+        near |= (F.col(last) >= (periods[start] - 1) * period) & (F.col(first) < (periods[stop - 1] + 2) * period)
+    return near
 
 
 @dataclass(frozen=True)
@@ -27,13 +44,15 @@ class KeyedTable:
 
     A merge writes only the batch's own keys, and reads combine them with what was there. Every
     ``fan_in`` folders are combined into one, so each row is rewritten a logarithmic number of times
-    and a read opens a logarithmic number of folders.
+    and a read opens a logarithmic number of folders. Combined files are sorted by ``sort_by``, so that
+    a read which is narrowed by that column skips the table's older history.
     """
 
     spark: SparkSession
     path: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
+    sort_by: str | None = None
     fan_in: int = 8
 
     def load_once(self, rows: DataFrame) -> None:
@@ -54,7 +73,8 @@ class KeyedTable:
     ) -> DataFrame:
         """The table as it was ``before`` a batch; by default as it is now.
 
-        ``where`` and ``matching`` narrow the read by key columns before anything is combined.
+        ``where`` and the keys in ``matching`` narrow the read before anything is combined. So ``where``
+        must not keep an outdated row of a key while it drops the row that replaced it.
         """
         return self._combined(self._spans(before), where, matching)
 
@@ -71,7 +91,8 @@ class KeyedTable:
         first, last = batch_id - width, batch_id - 1
         if width > 1:
             spans = [span for span in self._spans(batch_id) if span[0] >= first]
-            write_once(self._combined(spans), self._folder(first, last))
+            rows = self._combined(spans)
+            write_once(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, self._folder(first, last))
 
     def _combined(
         self, spans: list[tuple[int, int]], where: Column | None = None, matching: DataFrame | None = None
@@ -110,11 +131,11 @@ class KeyedTable:
 class CurrentRows:
     """A keyed table in which each batch's rows replace the earlier rows of their keys."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], sort_by: str | None = None):
         def newest(rows: DataFrame) -> DataFrame:
             return latest_per_key(rows, keys, F.col("batch_id"))
 
-        self.table = KeyedTable(spark, path, f"{schema}, batch_id bigint", newest)
+        self.table = KeyedTable(spark, path, f"{schema}, batch_id bigint", newest, sort_by)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         self.table.merge(stamp_batch(changes, batch_id), batch_id)

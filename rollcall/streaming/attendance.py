@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.clock import DAY_MS, HOUR_MS, floor_div
 from rollcall.functions.values import RECENCY_TYPE, announced_guests, epoch_millis, is_no, is_yes, recency
-from rollcall.operators.messages import read_leaves
+from rollcall.operators.messages import read_leaves, stamp_batch
 from rollcall.operators.ordered import fold_preceding, latest_per_key, slice_by_width
 from rollcall.schema import INVITATION
-from rollcall.sinks.keyed import CurrentRows, KeyedTable
+from rollcall.sinks.keyed import CurrentRows, KeyedTable, near_times_of
 from rollcall.sources import tables
 from rollcall.streaming.runtime import DEFAULT_TRIGGER, LiveView, start_batches
 
@@ -20,21 +20,23 @@ class EventHeadcount(LiveView):
     """People and guests per event, counted from each member's latest answer.
 
     A batch takes back what its members' earlier answers added and adds what stands now. So the other
-    members of a large event are never counted again.
+    members of a large event are never counted again. Each event remembers the batch that first named
+    it, so the answers from before all of a batch's events are not read either.
     """
 
     tallies = ("going", "declined", "other_members", "guest_total")
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        tally_ddl = ", ".join(f"{name} bigint" for name in self.tallies)
+        counted = ", ".join(["event_id string", *(f"{name} bigint" for name in self.tallies)])
         self.answers = KeyedTable(
             spark,
             f"{self.folder}/answers",
-            f"member_id string, event_id string, {tally_ddl}, recency {RECENCY_TYPE}",
+            f"member_id string, {counted}, recency {RECENCY_TYPE}, batch_id bigint",
             self._standing,
+            sort_by="batch_id",
         )
-        self.headcounts = CurrentRows(spark, f"{self.folder}/headcounts", f"event_id string, {tally_ddl}", ["event_id"])
+        self.events = CurrentRows(spark, f"{self.folder}/headcounts", f"{counted}, first_batch bigint", ["event_id"])
 
     def start(self, records: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         adds = (is_yes(), is_no(), ~is_yes() & ~is_no(), announced_guests())
@@ -54,26 +56,28 @@ class EventHeadcount(LiveView):
         return latest_per_key(answers, INVITATION, F.col("recency"))
 
     def _recount(self, answers: DataFrame, batch_id: int) -> None:
-        self.answers.merge(self._standing(answers), batch_id)
+        self.answers.merge(stamp_batch(self._standing(answers), batch_id), batch_id)
         arrived = self.answers.changes_of(batch_id)
-        earlier = self.answers.read(before=batch_id, matching=arrived.select(*INVITATION))
+        events = self.events.read(before=batch_id, matching=arrived.select("event_id"))
+        since = events.agg(F.min("first_batch")).first()[0]
+        recent = F.col("batch_id") >= (batch_id if since is None else since)
+        earlier = self.answers.read(before=batch_id, where=recent, matching=arrived.select(*INVITATION))
         differences = (
             earlier.withColumn("counted", F.lit(1))
             .unionByName(arrived.withColumn("counted", F.lit(0)))
             .groupBy(*INVITATION)
             .agg(*(F.expr(f"max_by({name}, recency) - sum(counted * {name}) AS {name}") for name in self.tallies))
-            .drop("member_id")
+            .select("event_id", *self.tallies, F.lit(batch_id).alias("first_batch"))
         )
         totals = (
-            self.headcounts.read(before=batch_id, matching=arrived.select("event_id"))
-            .unionByName(differences)
+            events.unionByName(differences)
             .groupBy("event_id")
-            .agg(*(F.sum(name).alias(name) for name in self.tallies))
+            .agg(*(F.sum(name).alias(name) for name in self.tallies), F.min("first_batch").alias("first_batch"))
         )
-        self.headcounts.upsert(totals, batch_id)
+        self.events.upsert(totals, batch_id)
 
     def read(self) -> DataFrame:
-        return self.headcounts.read().withColumn("headcount", F.col("going") + F.col("guest_total"))
+        return self.events.read().selectExpr("event_id", *self.tallies, "going + guest_total AS headcount")
 
 
 def stream_event_headcount(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,6 +121,7 @@ class QuickCancellations(LiveView):
             f"{self.folder}/answers",
             "member_id string, event_id string, at_ms bigint, accepted boolean, period bigint",
             lambda answers: answers.distinct(),
+            sort_by="at_ms",
         )
         self.matches = CurrentRows(
             spark,
@@ -139,7 +144,8 @@ class QuickCancellations(LiveView):
         self.answers.merge(answers.distinct(), batch_id)
         arrived = self.answers.changes_of(batch_id)
         around = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
-        earlier = self.answers.read(before=batch_id, matching=arrived.select(*INVITATION, around))
+        nearby = near_times_of(arrived, "at_ms", "at_ms", self.within_ms)
+        earlier = self.answers.read(before=batch_id, where=nearby, matching=arrived.select(*INVITATION, around))
         self.matches.upsert(match_cancellations(arrived.unionByName(earlier), self.within_ms).distinct(), batch_id)
 
     def read(self) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.functions.clock import MINUTE_MS, floor_div
+from rollcall.functions.clock import DAY_MS, MINUTE_MS, floor_div
 from rollcall.functions.values import distinct_sketch, epoch_millis, is_yes
 from rollcall.operators.messages import read_leaves
 from rollcall.schema import MEMBERSHIP, PLACE, leaf_ddl
 from rollcall.sinks.files import write_once
-from rollcall.sinks.keyed import CurrentRows, KeyedTable
+from rollcall.sinks.keyed import CurrentRows, KeyedTable, near_times_of
 from rollcall.sources import tables
 from rollcall.storage import materialize_measured
 from rollcall.streaming.runtime import DEFAULT_TRIGGER, LiveView, start_batches
@@ -28,7 +28,7 @@ class MemberSessions(LiveView):
         super().__init__(spark, folder)
         self.gap_ms = gap_ms
         schema = "member_id string, first_ms bigint, last_ms bigint, messages bigint, yes_count bigint"
-        self.sessions = CurrentRows(spark, f"{self.folder}/sessions", schema, ["member_id", "first_ms"])
+        self.sessions = CurrentRows(spark, f"{self.folder}/sessions", schema, ["member_id", "first_ms"], "first_ms")
 
     def start(self, records: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         answers = (
@@ -51,8 +51,10 @@ class MemberSessions(LiveView):
             )
             .drop("period")
         )
-        stored = self.sessions.read(before=batch_id, matching=arrived.select("member_id")).where("messages > 0")
-        pieces = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        nearby = near_times_of(arrived, "first_ms", "last_ms", max(DAY_MS, 2 * self.gap_ms))
+        stored = self.sessions.read(before=batch_id, where=nearby, matching=arrived.select("member_id"))
+        standing = stored.where("messages > 0").withColumn("is_new", F.lit(False))
+        pieces = arrived.withColumn("is_new", F.lit(True)).unionByName(standing)
         self.sessions.upsert(self._changed_sessions(pieces), batch_id)
 
     def _changed_sessions(self, pieces: DataFrame) -> DataFrame:

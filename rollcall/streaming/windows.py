@@ -99,7 +99,7 @@ class GroupBursts(LiveView):
         self.min_messages = min_messages
         self.factor = factor
         counted = "group_id string, hour bigint, messages bigint"
-        self.counts = CurrentRows(spark, f"{self.folder}/counts", counted, self.keys)
+        self.counts = CurrentRows(spark, f"{self.folder}/counts", counted, self.keys, sort_by="hour")
         judged = f"{counted}, previous_messages bigint, raised boolean"
         self.alerts = CurrentRows(spark, f"{self.folder}/alerts", judged, self.keys)
 

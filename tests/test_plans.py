@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from rollcall.jobs import JOBS
 from rollcall.operators.joins import with_totals
 from rollcall.session import temporary_settings
+from rollcall.sinks.keyed import CurrentRows, near_times_of
 from rollcall.sources import tables
-from tests.support import as_records, detail, message, write_tables
+from tests.support import as_records, detail, message, rows_of, write_tables
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -82,3 +83,12 @@ def test_totals_are_joined_back_in_a_way_that_splits_a_hot_key(spark):
     with temporary_settings(spark, as_if_large):
         assert "skew=true" not in plan_of(rows.join(rows.groupBy("key").count(), "key"))
         assert "skew=true" in plan_of(with_totals(rows, ["key"], count=F.count("*")))
+
+
+def test_a_lookup_by_time_reaches_the_scan_and_leaves_out_the_history_in_between(spark, tmp_path):
+    table = CurrentRows(spark, f"{tmp_path}/table", "at bigint", ["at"], sort_by="at")
+    table.upsert(spark.range(10_000).toDF("at"), 0)
+    batch = spark.range(9000, 9500, 7).union(spark.range(15, 16)).toDF("at")
+    nearby = table.read(where=near_times_of(batch, "at", "at", period=10))
+    assert "PushedFilters: [Or(" in plan_of(nearby)
+    assert rows_of(nearby) == [(at,) for at in (*range(30), *range(8990, 9510))]
