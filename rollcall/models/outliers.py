@@ -70,5 +70,5 @@ def score_members(behaviour: DataFrame, flag_from: float = 5.0) -> DataFrame:
 
 
 def flag_unusual_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score members by how unlike a person they answer, to keep robots and spam out of the counts."""
+    """Single out likely robots, whose answers would otherwise pass for real interest."""
     return score_members(member_behaviour(tables.topic_records(spark, data_dir)))

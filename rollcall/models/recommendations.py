@@ -75,5 +75,5 @@ def with_hits(recommendations: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def recommend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend five new groups to each member from the stored history, and check them against the topic."""
+    """Pick five unfamiliar groups for each member, and mark the picks that they later took up."""
     return with_hits(recommend(tables.rsvp_details(spark, data_dir)), tables.topic_records(spark, data_dir))

@@ -96,5 +96,5 @@ def _learn(training: DataFrame) -> Column:
 
 
 def predict_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how likely a member is to say yes to an event, and score the most recent week."""
+    """Estimate the chance of a yes for each answer of the last week, from what came before it."""
     return score_responses(tables.topic_records(spark, data_dir), tables.rsvp_details(spark, data_dir))

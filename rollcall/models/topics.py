@@ -47,7 +47,7 @@ def categorize_groups(details: DataFrame, categories: int = 20, seed: int = 0) -
 
 
 def cluster_groups_by_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort groups into twenty categories learned from their topic lists."""
+    """Derive a directory of up to twenty categories of groups from the topics that they list."""
     return categorize_groups(tables.rsvp_details(spark, data_dir))
 
 
@@ -96,5 +96,5 @@ def _word_strengths(words: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def suggest_group_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest three topics for every group, also for those that list none."""
+    """Help organisers tag their group: three topics guessed from its own and its events' names."""
     return suggest_topics(tables.rsvp_details(spark, data_dir))

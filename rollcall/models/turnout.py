@@ -77,5 +77,5 @@ def _learn_latecomers(training: DataFrame) -> Column:
 
 
 def predict_event_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict two days ahead how many members will have said yes, so that organisers can size the room."""
+    """Tell organisers, with two days to go, how many acceptances their event will end up with."""
     return estimate_turnout(tables.topic_records(spark, data_dir))

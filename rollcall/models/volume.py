@@ -79,5 +79,5 @@ def _weekday_factors(training: DataFrame, hours: range) -> list[float]:
 
 
 def forecast_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast a week of hourly message volume per country, to plan the capacity of the stream."""
+    """Project each country's hourly load a week ahead, for capacity planning."""
     return forecast_volume(tables.topic_records(spark, data_dir))

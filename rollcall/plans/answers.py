@@ -40,7 +40,7 @@ def net_counts(records: DataFrame) -> DataFrame:
 
 
 def net_response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much repeats and changes of mind inflate each group's running counts."""
+    """Set each group's raw message count against the answers that are still in force."""
     return net_counts(tables.topic_records(spark, data_dir))
 
 
@@ -82,7 +82,7 @@ def summarize_changes(changes: DataFrame) -> DataFrame:
 
 
 def response_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often each response turns into another, and how soon."""
+    """A matrix of changes of mind, from one response to another, with the typical wait."""
     return summarize_changes(answer_changes(tables.topic_records(spark, data_dir)))
 
 
@@ -103,7 +103,7 @@ def lead_times(records: DataFrame, max_days: int = 60) -> DataFrame:
 
 
 def lead_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many days before an event people answer, by country and response."""
+    """Tell organisers when to expect answers: their spread over the days before an event."""
     return lead_times(tables.topic_records(spark, data_dir))
 
 
@@ -132,5 +132,5 @@ def weekly_rhythm(records: DataFrame) -> DataFrame:
 
 
 def hour_of_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which hours of the week each country's members answer."""
+    """A weekly timetable of each country's traffic, to find its peaks and its quiet hours."""
     return weekly_rhythm(tables.topic_records(spark, data_dir))

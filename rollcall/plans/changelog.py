@@ -20,7 +20,7 @@ RUN_KEY = ("run_id", *COUNT_KEY)
 
 
 def response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each group's responses over the whole topic in one batch, as a backfill of the count table."""
+    """Compute from the retained topic, in one batch, the counts that the stream would end up with."""
     return count_responses(tables.topic_records(spark, data_dir))
 
 
@@ -38,7 +38,7 @@ def rebuild_changelog(records: DataFrame, trigger_ms: int = 20 * SECOND_MS) -> D
 
 
 def replay_count_changelog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the changelog that the count job would have written, replacing an earlier rebuild."""
+    """Reconstruct a lost count table, batch by batch, from the timestamps of the retained records."""
     changelog = rebuild_changelog(tables.topic_records(spark, data_dir))
     return replace_table(changelog, f"{output_folder(spark, output_dir)}/rebuilt_count_log")
 
@@ -83,7 +83,7 @@ def current_counts(count_log: DataFrame) -> DataFrame:
 
 
 def latest_logged_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compact the changelog into a table with the current count of every key in each run."""
+    """Save readers the changelog's history: write a table with only the last count per run and key."""
     current = current_counts(tables.count_log(spark, data_dir))
     return replace_table(current, f"{output_folder(spark, output_dir)}/current_counts")
 
@@ -98,7 +98,7 @@ def increments(count_log: DataFrame) -> DataFrame:
 
 
 def changelog_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the cumulative changelog into the responses that each micro-batch added."""
+    """Difference the cumulative counts, so that any range of batches can be added up."""
     return increments(tables.count_log(spark, data_dir))
 
 
@@ -111,7 +111,7 @@ def rank_groups(count_log: DataFrame, top: int = 10) -> DataFrame:
 
 
 def top_groups_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each country's ten groups with the most yes answers, straight from the changelog."""
+    """A national top ten of groups by accepted invitations, from the count table alone."""
     return rank_groups(tables.count_log(spark, data_dir))
 
 
@@ -131,5 +131,5 @@ def map_cells(count_log: DataFrame) -> DataFrame:
 
 
 def response_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the logged counts into a world heat map of responses."""
+    """Bin the logged responses into one-degree squares, ready to draw on a map."""
     return map_cells(tables.count_log(spark, data_dir))

@@ -35,7 +35,7 @@ def summarize_groups(details: DataFrame) -> DataFrame:
 
 
 def group_response_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each group's stored answers, members, events and guests."""
+    """A scorecard for each group id, unaffected by the renames that split its running counts."""
     return summarize_groups(tables.rsvp_details(spark, data_dir))
 
 
@@ -62,7 +62,7 @@ def roll_up_places(details: DataFrame) -> DataFrame:
 
 
 def responses_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll responses up from city to state, country and the whole world."""
+    """Subtotals of the stored answers at every level from the city up, for drilling down."""
     return roll_up_places(tables.rsvp_details(spark, data_dir))
 
 
@@ -88,7 +88,7 @@ def key_conflicts(details: DataFrame) -> DataFrame:
 
 
 def count_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show groups whose counts split over several descriptions, and descriptions that merge groups."""
+    """Expose the ids and descriptions that do not pair one to one, and so distort the counts."""
     return key_conflicts(tables.rsvp_details(spark, data_dir))
 
 
@@ -106,7 +106,7 @@ def identity_clusters(details: DataFrame) -> DataFrame:
 
 
 def group_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the group ids that belong together through renames and refoundings."""
+    """Give a group one identity across its changes of name and id, and total its responses."""
     return identity_clusters(tables.rsvp_details(spark, data_dir))
 
 
@@ -163,6 +163,6 @@ def _stretches_within_slices(records: DataFrame) -> DataFrame:
 
 
 def group_description_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the history of each group's name and place, with the period in which each version held."""
+    """Write a slowly changing dimension of groups, which dates each change in their count keys."""
     versions = description_versions(tables.topic_records(spark, data_dir))
     return replace_table(versions, f"{output_folder(spark, output_dir)}/group_history")

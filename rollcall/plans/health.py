@@ -46,7 +46,7 @@ def report_connections(lines: DataFrame) -> DataFrame:
 
 
 def feed_connection_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each feed connection delivered, how long it stalled and whether it broke off."""
+    """Grade each connection to the feed by its good and bad lines, its stalls and its last line."""
     return report_connections(tables.feed_lines(spark, data_dir))
 
 
@@ -70,7 +70,7 @@ def report_partitions(records: DataFrame) -> DataFrame:
 
 
 def topic_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each partition of the topic for missing offsets and out-of-order records before a replay."""
+    """Tell whether the topic is fit to replay, from each partition's holes and backward timestamps."""
     return report_partitions(tables.topic_records(spark, data_dir, on_all_cores=False))
 
 
@@ -117,7 +117,7 @@ def report_field_fill(records: DataFrame) -> DataFrame:
 
 
 def field_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day how often each message field is filled."""
+    """Catch a field that has silently gone missing, from each leaf's daily share of filled values."""
     return report_field_fill(tables.topic_records(spark, data_dir))
 
 
@@ -155,5 +155,5 @@ def report_schema_drift(records: DataFrame) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields that messages carry but the fixed schema drops, with how often and since when."""
+    """Catch additions to the feed: names that occur in messages but not in the schema."""
     return report_schema_drift(tables.topic_records(spark, data_dir))

@@ -41,7 +41,7 @@ def measure_topics(details: DataFrame) -> DataFrame:
 
 
 def topic_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the interest in each topic by its groups, members and answers."""
+    """Size up every topic by the groups that list it and the members and answers they draw."""
     return measure_topics(tables.rsvp_details(spark, data_dir))
 
 
@@ -60,7 +60,7 @@ def related_topics(details: DataFrame, min_groups: int = 3) -> DataFrame:
 
 
 def topic_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which topics groups list together, for related-topic links."""
+    """Mine the topics that go together, for "see also" links between them."""
     return related_topics(tables.rsvp_details(spark, data_dir))
 
 
@@ -73,5 +73,5 @@ def similar_groups(details: DataFrame, threshold: float = 0.8, min_topics: int =
 
 
 def approx_similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find groups with nearly the same topics, such as the chapters of one club."""
+    """Match look-alike groups by their topics, without comparing each group with all others."""
     return similar_groups(tables.rsvp_details(spark, data_dir))

@@ -28,7 +28,7 @@ def compact_details(details: DataFrame, path: str) -> DataFrame:
 
 
 def compact_detail_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the detail store by country, without the copies that retried writes left."""
+    """Produce a clean copy of the detail store, with doubled writes folded and a folder per country."""
     path = f"{output_folder(spark, output_dir)}/compacted_details"
     return compact_details(tables.rsvp_details(spark, data_dir), path).withColumn("group_topics", topics_as_text())
 
@@ -54,7 +54,7 @@ def audit_stores(details: DataFrame, count_log: DataFrame) -> DataFrame:
 
 
 def audit_details_against_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the two stores, which are written independently and can drift apart."""
+    """Recount the detail store and hold it against the count table; the two can drift apart."""
     return audit_stores(tables.rsvp_details(spark, data_dir), tables.count_log(spark, data_dir))
 
 
@@ -70,5 +70,5 @@ def batch_gaps(stored: DataFrame) -> DataFrame:
 
 
 def detail_batch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the micro-batches that are missing from the detail store."""
+    """Point to lost writes: the stretches of batch ids that a run skipped in the detail store."""
     return batch_gaps(tables.rsvp_details(spark, data_dir))

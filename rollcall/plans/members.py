@@ -38,7 +38,7 @@ def profile_members(details: DataFrame) -> DataFrame:
 
 
 def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one profile per member from the detail store."""
+    """Sum up each member's stored history in one row, for segmenting and personalising."""
     return profile_members(tables.rsvp_details(spark, data_dir))
 
 
@@ -59,7 +59,7 @@ def weekly_retention(records: DataFrame) -> DataFrame:
 
 
 def member_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow weekly cohorts of members to see how many keep answering."""
+    """Tell whether members come back: the share of each week's newcomers seen in later weeks."""
     return weekly_retention(tables.topic_records(spark, data_dir))
 
 
@@ -89,7 +89,7 @@ def active_members(records: DataFrame) -> DataFrame:
 
 
 def rolling_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each country's daily and seven-day active members exactly."""
+    """Exact daily and weekly active users for every country and day."""
     return active_members(tables.topic_records(spark, data_dir))
 
 
@@ -126,5 +126,5 @@ def schedule_clashes(records: DataFrame, within_ms: int = 2 * HOUR_MS) -> DataFr
 
 
 def member_schedule_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find likely no-shows: members who say yes to two events less than two hours apart."""
+    """List double bookings, where a member has accepted two events starting within two hours."""
     return schedule_clashes(tables.topic_records(spark, data_dir))

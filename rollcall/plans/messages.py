@@ -18,7 +18,7 @@ TYPED_COLUMNS = ("rsvp_id", "member_id", "group_id", "event_id", "response", "gu
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record with every leaf of its message, also those that the detail store drops."""
+    """The topic as a wide text table, with the leaves that the detail store omits as well."""
     leaves = read_leaves(tables.topic_records(spark, data_dir), *LEAF_PATHS)
     return leaves.withColumn("group_topics", topics_as_text())
 
@@ -51,7 +51,7 @@ def type_rsvps(records: DataFrame) -> DataFrame:
 
 
 def validate_typed_rsvps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write usable records to a typed table by day and the rest to a quarantine; return both."""
+    """Give analysts proper numbers and timestamps, with unusable records quarantined; returns both."""
     folder = output_folder(spark, output_dir)
     with cached(type_rsvps(tables.topic_records(spark, data_dir))) as typed:
         usable = typed.where("reason = 'ok'").select(*POSITION, *TYPED_COLUMNS, utc_day("responded_at").alias("day"))

@@ -36,7 +36,7 @@ def audience_overlap(details: DataFrame, min_members: int = 2) -> DataFrame:
 
 
 def group_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of groups that share members, for cross-promotion and related-group lists."""
+    """Tell which groups draw the same people, and so could promote each other."""
     return audience_overlap(tables.rsvp_details(spark, data_dir))
 
 
@@ -48,7 +48,7 @@ def audience_communities(details: DataFrame) -> DataFrame:
 
 
 def group_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide groups into communities that share their audience."""
+    """Discover circles of groups from their common members alone, without looking at places."""
     return audience_communities(tables.rsvp_details(spark, data_dir))
 
 
@@ -73,7 +73,7 @@ def scenes(details: DataFrame) -> DataFrame:
 
 
 def member_group_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the network of members and groups into its parts, to find scenes cut off from the rest."""
+    """Find the islands of groups that no member connects to the others."""
     return scenes(tables.rsvp_details(spark, data_dir))
 
 
@@ -98,5 +98,5 @@ def influence(records: DataFrame) -> DataFrame:
 
 
 def group_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank groups by how members flow to them from other groups."""
+    """Score each group by the members who come to it next from other well-placed groups."""
     return influence(tables.topic_records(spark, data_dir))

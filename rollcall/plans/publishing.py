@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.json_text import is_json, split_glued_objects
+from rollcall.operators.joins import look_up
 from rollcall.operators.messages import encode_message, read_leaves
 from rollcall.sinks.files import replace_table
 from rollcall.sources import tables
 from rollcall.sources.feed import check_lines
 from rollcall.sources.topics import FolderTopic, Topic
-from rollcall.storage import materialize, output_folder
+from rollcall.storage import materialize, materialize_measured, output_folder
 from rollcall.streaming.relay import as_messages, source_line_id
 
 REPLAY_TOPIC = "rsvps-replay"
@@ -21,7 +22,7 @@ IDENTITY = ("rsvp_id", "mtime")
 
 
 def republish_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every stored row as a nested message again, and return what the replay topic then holds."""
+    """Feed stored history to a replay topic as nested messages, and list what that topic holds."""
     topic = FolderTopic(spark, f"{output_folder(spark, output_dir)}/replay_topic", REPLAY_TOPIC)
     topic.publish(encode_message(tables.rsvp_details(spark, data_dir, on_all_cores=True)), batch_id=0)
     records = topic.read().withColumns({"has_key": F.col("key").isNotNull(), "message": F.col("value").cast("string")})
@@ -37,26 +38,25 @@ def publish_missing(lines: DataFrame, records: DataFrame, topic: Topic, set_asid
     """
     checked = check_lines(lines).withColumn("value", F.col("line_text"))
     # The texts stay behind: only those of the few lines that are published or set aside are fetched.
-    identified = materialize(read_leaves(checked, *IDENTITY, "response", keep=("line_id", "valid")))
+    identified = materialize(read_leaves(checked, *IDENTITY, "response", keep=("line_id", "received_at", "valid")))
     matchable = F.col("valid") & F.col("rsvp_id").isNotNull() & F.col("mtime").isNotNull()
 
     reason = F.when(F.col("valid"), "no_identity").otherwise("invalid").alias("reason")
-    replace_table(lines.join(identified.where(~matchable).select("line_id", reason), "line_id"), set_aside_path)
+    replace_table(look_up(lines, identified.where(~matchable).select("line_id", reason), ["line_id"]), set_aside_path)
 
-    missing = materialize(
+    missing = materialize_measured(
         identified.where(matchable)
         .groupBy(*IDENTITY)
-        .agg(F.min(F.struct("line_id", "response")).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("line_id", "received_at", "response")).alias("first"), F.count("*").alias("copies"))
         .join(read_leaves(records, *IDENTITY, keep=()).distinct(), list(IDENTITY), "left_anti")
         .select(*IDENTITY, "first.*", "copies")
     )
-    published = missing.join(lines, "line_id")
-    topic.publish(as_messages(published))
-    return published.select(*IDENTITY, "line_id", "received_at", "response", "copies")
+    topic.publish(as_messages(lines.join(missing, "line_id", "left_semi")))
+    return missing
 
 
 def publish_feed_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish, once each, the feed's messages that never reached the topic.
+    """Repair lost sends: whatever the feed has and the topic lacks is published, one line each.
 
     They go to a topic in the output folder, which counts as part of the topic when the job runs again.
     """

@@ -36,7 +36,7 @@ def weekly_reach(audiences: DataFrame) -> DataFrame:
 
 
 def approx_weekly_topic_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a daily sketch of each topic's audience, and estimate weekly reach from those alone."""
+    """Estimate how many members a topic reaches in a week, by merging sketches stored per day."""
     audiences = daily_audiences(tables.topic_records(spark, data_dir))
     return weekly_reach(replace_table(audiences, f"{output_folder(spark, output_dir)}/daily_audiences"))
 
@@ -55,7 +55,7 @@ def delay_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor how long messages take from the member's answer to the topic."""
+    """Watch the feed's latency: each day's typical and worst delays from answer to record."""
     return delay_quantiles(tables.topic_records(spark, data_dir))
 
 
@@ -80,5 +80,5 @@ def heavy_events(records: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 
 def approx_heavy_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the few events that draw a large share of all traffic."""
+    """Name the events that dominate the topic, using memory that does not grow with their number."""
     return heavy_events(tables.topic_records(spark, data_dir))

@@ -37,7 +37,7 @@ def summarize_venues(details: DataFrame) -> DataFrame:
 
 
 def venue_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each venue is used: events, groups, visitors and its best-attended event."""
+    """A scorecard for each venue: who meets there, how many come, and its biggest event."""
     return summarize_venues(tables.rsvp_details(spark, data_dir))
 
 
@@ -59,7 +59,7 @@ def meeting_distances(details: DataFrame, far_km: float = 50.0) -> DataFrame:
 
 
 def venue_distance_from_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far from home each group meets, to judge whether its counts sit right on the map."""
+    """Test whether a group's coordinates say where it really meets, by its distance to its venues."""
     return meeting_distances(tables.rsvp_details(spark, data_dir))
 
 
@@ -82,7 +82,7 @@ def neighbouring_venues(details: DataFrame, count: int = 3, within_km: float = 2
 
 
 def nearest_venues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer for each venue the three nearest other venues within two kilometres."""
+    """Propose up to three alternatives within walking distance, two kilometres, of each venue."""
     return neighbouring_venues(tables.rsvp_details(spark, data_dir))
 
 
@@ -104,5 +104,5 @@ def merge_venues(details: DataFrame, within_km: float = 0.1) -> DataFrame:
 
 
 def merge_duplicate_venues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map venues that were entered again under new ids to one id each."""
+    """Resolve the ids under which one real venue was registered to a single one."""
     return merge_venues(tables.rsvp_details(spark, data_dir))

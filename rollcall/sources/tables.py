@@ -12,10 +12,10 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.schema import COUNT_DDL, DETAIL_DDL, FEED_DDL, INVITATION, POSITION, RECORD_DDL
+from rollcall.schema import COUNT_DDL, DETAIL_DDL, FEED_DDL, POSITION, RECORD_DDL
 from rollcall.storage import parquet_files
 
-_BATCH_BYTES_PER_CORE = 2**30
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 # Spark splits a file no finer than this, and a task takes whole row groups.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # A table of this many files counts as large without a look at the rest.
@@ -24,18 +24,17 @@ _FILES_WORTH_OPENING = 16
 
 def feed_lines(spark: SparkSession, data_dir: str, streaming: bool = False, on_all_cores: bool = True) -> DataFrame:
     """Lines as they came from the feed, before any check."""
-    return _table(spark, data_dir, "feed_lines", FEED_DDL, streaming, ["line_id"] if on_all_cores else [])
+    return _table(spark, data_dir, "feed_lines", FEED_DDL, streaming, on_all_cores, ["line_id"])
 
 
 def topic_records(spark: SparkSession, data_dir: str, streaming: bool = False, on_all_cores: bool = True) -> DataFrame:
     """The retained records of the topic, in the broker's record schema."""
-    return _table(spark, data_dir, "topic_records", RECORD_DDL, streaming, POSITION if on_all_cores else [])
+    return _table(spark, data_dir, "topic_records", RECORD_DDL, streaming, on_all_cores, POSITION)
 
 
 def rsvp_details(spark: SparkSession, data_dir: str, on_all_cores: bool = False) -> DataFrame:
     """The detail rows of earlier runs, each with its ``run_id``."""
-    spread_by = ["batch_id", *INVITATION] if on_all_cores else []
-    return _table(spark, data_dir, "rsvp_details", f"{DETAIL_DDL}, run_id bigint", spread_by=spread_by)
+    return _table(spark, data_dir, "rsvp_details", f"{DETAIL_DDL}, run_id bigint", on_all_cores=on_all_cores)
 
 
 def count_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,13 @@ def stream_files(spark: SparkSession, path: str, schema: str, file_format: str =
 
 
 def _table(
-    spark: SparkSession, data_dir: str, name: str, schema: str, streaming: bool = False, spread_by: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: str,
+    streaming: bool = False,
+    on_all_cores: bool = False,
+    row_key: Sequence[str] = (),
 ) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     if streaming:
@@ -60,8 +65,8 @@ def _table(
     else:
         rows = spark.read.schema(schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread_by and 2 * _scan_tasks(spark, path, up_to=cores) < cores:
-        return rows.repartition(cores, *spread_by)
+    if on_all_cores and 2 * _scan_tasks(spark, path, up_to=cores) < cores:
+        return rows.repartition(cores, *row_key)
     return rows
 
 

@@ -81,7 +81,7 @@ class EventHeadcount(LiveView):
 
 
 def stream_event_headcount(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a head count per event that follows members as they change their minds."""
+    """Maintain how many people each event should expect, guests included and cancellations deducted."""
     return EventHeadcount(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))
 
 
@@ -153,5 +153,5 @@ class QuickCancellations(LiveView):
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report the members who take back a yes within 24 hours."""
+    """Maintain the list of noes that follow the same member's yes by a day or less."""
     return QuickCancellations(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))

@@ -99,7 +99,7 @@ class MemberSessions(LiveView):
 
 
 def stream_member_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group each member's answers into sittings with pauses of at most 30 minutes."""
+    """Maintain each member's visits, which end after half an hour without an answer."""
     return MemberSessions(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))
 
 
@@ -120,12 +120,13 @@ class NewGroupMembers(LiveView):
         known_members = self._kept("known_members", known_pairs.select("member_id").distinct())
 
         def merge_unknown(batch: DataFrame, batch_id: int) -> None:
-            unknown = (
-                batch.groupBy(*MEMBERSHIP)
-                .agg(F.min("timestamp").alias("first_seen"), F.count("*").alias("messages"))
-                .join(known_pairs, list(MEMBERSHIP), "left_anti")
-                .join(known_members.withColumn("known_member", F.lit(True)), "member_id", "left")
+            seen = materialize_measured(
+                batch.groupBy(*MEMBERSHIP).agg(F.min("timestamp").alias("first_seen"), F.count("*").alias("messages"))
             )
+            # Narrowing the history by the batch first spares it a shuffle whenever the batch is small.
+            old_pairs = known_pairs.join(seen, list(MEMBERSHIP), "left_semi")
+            old_members = known_members.join(seen, "member_id", "left_semi").withColumn("known_member", F.lit(True))
+            unknown = seen.join(old_pairs, list(MEMBERSHIP), "left_anti").join(old_members, "member_id", "left")
             self.pairs.merge(unknown.fillna({"known_member": False}), batch_id)
 
         sightings = read_leaves(records, *MEMBERSHIP, keep=["timestamp"]).dropna(subset=MEMBERSHIP)
@@ -149,7 +150,7 @@ class NewGroupMembers(LiveView):
 
 
 def stream_new_group_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Spot the members who answer a group for the first time."""
+    """Maintain the newcomers of each group: members whom the stored history never shows there."""
     view = NewGroupMembers(spark, tables.rsvp_details(spark, data_dir), output_dir)
     return view.catch_up(tables.topic_records(spark, data_dir, streaming=True))
 
@@ -179,5 +180,5 @@ class MembersByPlace(LiveView):
 
 
 def approx_members_by_place(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a running estimate of distinct members per city, without remembering the members."""
+    """Maintain each city's approximate audience in a fixed amount of state."""
     return MembersByPlace(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))

@@ -61,7 +61,7 @@ class RawArchive(AppendedView):
 
 
 def archive_raw_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive the raw text of the topic's records by day and return the archive."""
+    """Save every record's original text in daily folders that outlive the topic's retention."""
     records = tables.topic_records(spark, data_dir, streaming=True, on_all_cores=False)
     return RawArchive(spark, output_dir).catch_up(records).select(*POSITION, "timestamp", "day", "message")
 
@@ -78,7 +78,7 @@ class ConsumedAnswers(AppendedView):
 def subscribe_from_latest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, after: timedelta = timedelta(hours=24)
 ) -> DataFrame:
-    """Consume what a job gets that joins the topic at its latest offsets, ``after`` the topic began."""
+    """What a consumer sees that first connects a while ``after`` the topic began and skips the backlog."""
     view = ConsumedAnswers(spark, output_dir)
     retained = tables.topic_records(spark, data_dir)
     began = retained.agg(F.unix_micros(F.min("timestamp"))).first()[0]
@@ -110,7 +110,7 @@ class FirstDeliveries(AppendedView):
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pass on each message of the topic once, without its redeliveries."""
+    """Let one copy of each value through, so that redeliveries inflate nothing downstream."""
     return FirstDeliveries(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))
 
 
@@ -147,5 +147,5 @@ class FreshnessRoutes(LiveView):
 
 
 def stream_late_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Route each record by its delay, so that live views see only fresh ones; return both outputs."""
+    """Separate fresh records from those too old, too new or undated to show live; returns both kinds."""
     return FreshnessRoutes(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))

@@ -64,7 +64,7 @@ def relay_landed_feed(spark: SparkSession, data_dir: str, folder: str) -> Folder
 
 
 def relay_feed_to_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Relay the landed feed and list the published records, each with the line it came from."""
+    """Move the landed feed onto a topic, skipping broken lines; lists each record with its source line."""
     topic = relay_landed_feed(spark, data_dir, output_folder(spark, output_dir))
     return topic.read().select(
         source_line_id().alias("line_id"),

@@ -77,7 +77,7 @@ def compare_stores(details: DataFrame, changelog: DataFrame) -> DataFrame:
 def store_rsvp_details(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, details: DetailStore | None = None
 ) -> DataFrame:
-    """Stream the topic into the detail store and return the store's rows."""
+    """Fill the detail store from the topic, one flat document per record, and read it back."""
     folder = output_folder(spark, output_dir)
     details = details or DocumentFolder(spark, f"{folder}/details")
     records = tables.topic_records(spark, data_dir, streaming=True)
@@ -88,7 +88,7 @@ def store_rsvp_details(
 def log_response_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, counts: CountTable | None = None
 ) -> DataFrame:
-    """Stream the topic into the count table and return each key's last logged count."""
+    """Fill the count table from the topic and read back where each key's running count stands."""
     folder = output_folder(spark, output_dir)
     counts = counts or count_table_in(spark, folder)
     records = tables.topic_records(spark, data_dir, streaming=True)
@@ -103,7 +103,7 @@ def run_details_and_counts(
     details: DetailStore | None = None,
     counts: CountTable | None = None,
 ) -> DataFrame:
-    """Stream the topic into both stores side by side and show, key by key, that they agree."""
+    """Fill both stores at once, as the application does, and lay their totals side by side."""
     records = tables.topic_records(spark, data_dir, streaming=True)
     return _fill_and_compare(records, output_folder(spark, output_dir), details, counts)
 
@@ -115,7 +115,7 @@ def feed_to_both_stores(
     details: DetailStore | None = None,
     counts: CountTable | None = None,
 ) -> DataFrame:
-    """Pass the landed feed through a topic into both stores and show, key by key, that they agree."""
+    """Take landed lines all the way through a topic into both stores, and compare their totals."""
     folder = output_folder(spark, output_dir)
     records = relay_landed_feed(spark, data_dir, folder).subscribe(f"{folder}/checkpoint", "earliest")
     return _fill_and_compare(records, folder, details, counts)

@@ -60,7 +60,7 @@ class CurrentRsvps(MergedView):
 
 
 def upsert_current_rsvps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the topic into a table with the current state of every RSVP."""
+    """Maintain one row per RSVP with its newest answer, in whatever order the messages come."""
     return CurrentRsvps(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))
 
 
@@ -104,7 +104,7 @@ class EventCatalog(MergedView):
 
 
 def upsert_event_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the topic into a catalog of the events that its messages mention."""
+    """Maintain one row per event with the newest name, start, link, group and venue known for it."""
     return EventCatalog(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))
 
 
@@ -133,7 +133,7 @@ class TotalCounts(MergedView):
 
 
 def upsert_total_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add up the counts that restarts have split, then merge the topic into those totals."""
+    """Maintain totals that survive restarts: the final counts of past runs plus the live topic."""
     totals = TotalCounts(spark, output_dir)
     totals.load_history(tables.count_log(spark, data_dir))
     return totals.catch_up(tables.topic_records(spark, data_dir, streaming=True))

@@ -41,7 +41,7 @@ class HourlyCounts(LiveView):
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep response counts per country and hour of answering."""
+    """Maintain an hourly series of responses per country, dated by the answer rather than its arrival."""
     return HourlyCounts(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))
 
 
@@ -80,7 +80,7 @@ class TrendingTopics(LiveView):
 
 
 def stream_trending_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track the ten topics per sliding window that gain the most yes answers over the day before."""
+    """Maintain a chart of the ten fastest-rising topics for every sliding 24-hour window."""
     return TrendingTopics(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))
 
 
@@ -135,5 +135,5 @@ class GroupBursts(LiveView):
 
 
 def stream_group_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep alerts for groups that get far more messages in an hour than over the day before."""
+    """Maintain alerts for the hours in which a group's traffic jumps far above its last 24 hours."""
     return GroupBursts(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))
