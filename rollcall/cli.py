@@ -69,11 +69,11 @@ def export(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Run one job on a data folder."""
-    job = JOBS[args.job]
-    own_tables = {"output_dir": args.output} if "output_dir" in inspect.signature(job).parameters else {}
+    job, folder = JOBS[args.job], args.output and f"{args.output}/{args.job}"
+    own_tables = {"output_dir": folder} if "output_dir" in inspect.signature(job).parameters else {}
     result = job(_session(), args.data, **own_tables)
-    if args.output:
-        replace_table(result, f"{args.output}/result")
+    if folder:
+        replace_table(result, f"{folder}/result")
     else:
         result.show()
 
@@ -129,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     arguments = add(follow, subscription)
     arguments.add_argument("views", nargs="+", choices=LIVE_VIEWS)
-    arguments.add_argument("--output", required=True, help="folder for the views' tables and checkpoints")
+    arguments.add_argument("--output", required=True, help="keep each view's tables and checkpoint in OUTPUT/<view>")
 
     arguments = add(export, stores)
     arguments.add_argument("--data", required=True, help="the data folder")
@@ -138,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     arguments = add(run)
     arguments.add_argument("job", choices=JOBS, metavar="job")
     arguments.add_argument("--data", required=True, help="the data folder")
-    arguments.add_argument("--output", help="folder for the job's tables and result; without it, show the first rows")
+    arguments.add_argument("--output", help="keep tables and result in OUTPUT/<job>; without it, show the first rows")
 
     add(jobs)
     return parser

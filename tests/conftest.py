@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "rollcall-tests",
         cores=4,
         settings={
+            # A failed task is tried once more, as on a cluster.
+            "spark.master": "local[4,2]",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "6g",

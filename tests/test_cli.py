@@ -33,9 +33,10 @@ def test_feed_to_stores_to_report(spark, tmp_path):
     land("second.txt", "", answer(1, "no"))
     run(f"follow event_headcount --output ~/views --starting earliest {topic}")
     run(f"export --data ~/data --run-id 4 {stores}")
-    run("run audit_details_against_counts --data ~/data --output ~/audit")
+    run("run audit_details_against_counts --data ~/data --output ~/reports")
 
-    audit = read_table(spark, f"{tmp_path}/audit/result").select("run_id", "response", "logged_count", "status")
+    report = read_table(spark, f"{tmp_path}/reports/audit_details_against_counts/result")
+    audit = report.select("run_id", "response", "logged_count", "status")
     assert rows_of(audit) == [(4, "no", 1, "match"), (4, "yes", 2, "match")]
     assert rows_of(EventHeadcount(spark, f"{tmp_path}/views/event_headcount").read()) == [("e", 1, 1, 0, 0, 1)]
 

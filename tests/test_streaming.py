@@ -9,6 +9,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from rollcall.duckdb_sql import sql_for
@@ -22,7 +23,7 @@ from rollcall.sources import tables
 from rollcall.streaming.attendance import EventHeadcount
 from rollcall.streaming.relay import rejected_lines
 from rollcall.streaming.runtime import AVAILABLE_NOW, STATE_SETTINGS, supervise
-from rollcall.streaming.stores import feed_stores, start_detail_stream
+from rollcall.streaming.stores import compare_stores, feed_stores, start_detail_stream
 from tests.awkward import awkward_tables
 from tests.support import (
     MONDAY,
@@ -203,6 +204,20 @@ def test_late_records_withdraw_an_alert(deliver):
     assert alerts_after(1, hour=0) == [(48, 0)]
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, tmp_path, awkward_dir):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this attempt is lost")
+
+    records = tables.topic_records(spark, awkward_dir, streaming=True)
+    details, counts = DocumentFolder(spark, f"{tmp_path}/details"), count_table_in(spark, str(tmp_path))
+    flaky = records.mapInArrow(die_on_the_first_attempt, records.schema)
+    feed_stores(flaky, details, counts, f"{tmp_path}/checkpoint", AVAILABLE_NOW)
+    expected = query_duckdb(awkward_dir, sql_for(JOBS["run_details_and_counts"]), complete=True)
+    assert_same_rows(compare_stores(details.read(), counts.read()), expected)
+
+
 class Unreachable(BatchFolders):
     def append(self, batch, batch_id):
         raise ConnectionError("the target is down")
