@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.operators.joins import suffixed, tiled_join
 from rollcall.storage import materialize
 
-HASHES_PER_BAND = 5
+HASHES_PER_BAND = 6
 
 
 def similar_pairs(sets: DataFrame, threshold: float, min_size: int = 1, miss_rate: float = 0.005) -> DataFrame:
@@ -24,7 +24,7 @@ def similar_pairs(sets: DataFrame, threshold: float, min_size: int = 1, miss_rat
         raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
     bands = math.ceil(math.log(miss_rate) / math.log(1 - threshold**HASHES_PER_BAND))
     owners = materialize(_signatures(sets, bands).where(F.col("size") >= min_size))
-    kinds = materialize(owners.groupBy("kind", "size", "buckets").agg(F.min("owner").alias("owner")))
+    kinds = materialize(owners.groupBy("kind", "size", "bitmap", "buckets").agg(F.min("owner").alias("owner")))
 
     equal = kinds.selectExpr("kind AS kind_a", "kind AS kind_b", "size AS shared", "1D AS jaccard")
     similar = _measure(_candidates(kinds, threshold), sets).where(F.col("jaccard") >= threshold)
@@ -38,7 +38,7 @@ def similar_pairs(sets: DataFrame, threshold: float, min_size: int = 1, miss_rat
 
 
 def _signatures(sets: DataFrame, bands: int) -> DataFrame:
-    """Each owner's size, a 128-bit fingerprint of its set as ``kind``, and one bucket per band."""
+    """Each owner's size, a 128-bit fingerprint of its set as ``kind``, a bitmap, and one bucket per band."""
 
     def bucket(band: int) -> str:
         minima = (f"min(xxhash64({band}, {row}, element_hash))" for row in range(HASHES_PER_BAND))
@@ -51,19 +51,26 @@ def _signatures(sets: DataFrame, bands: int) -> DataFrame:
         .agg(
             F.count("*").alias("size"),
             F.struct(*fingerprint).alias("kind"),
+            F.expr("bit_xor(shiftleft(1L, int(pmod(element_hash, 64))))").alias("bitmap"),
             F.array(*(F.expr(bucket(band)) for band in range(bands))).alias("buckets"),
         )
     )
 
 
 def _candidates(kinds: DataFrame, threshold: float) -> DataFrame:
-    """Kinds that share a bucket and whose sizes allow the threshold."""
-    bucketed = kinds.select("kind", "size", "owner", F.explode("buckets").alias("bucket"))
+    """Kinds that share a bucket and can still reach the threshold.
+
+    Each bit in which two bitmaps differ proves an element that only one of the sets has. That bound
+    removes nearly all chance meetings inside the join, before they are shuffled, and no true pair.
+    """
+    bucketed = kinds.select("kind", "size", "bitmap", "owner", F.explode("buckets").alias("bucket"))
+    unshared = F.expr("greatest(bit_count(bitmap_a ^ bitmap_b), abs(size_a - size_b))")
+    both_sizes = F.col("size_a") + F.col("size_b")
     return (
         tiled_join(suffixed(bucketed, "a", ["bucket"]), suffixed(bucketed, "b", ["bucket"]), ["bucket"])
+        .where((both_sizes - unshared) / (both_sizes + unshared) >= threshold)
         .where("owner_a < owner_b")
-        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
-        .drop("bucket")
+        .drop("bucket", "bitmap_a", "bitmap_b")
         .distinct()
     )
 
