@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.storage import materialize_measured
 
 TILE_ROWS = 1024
+BROADCAST_ROWS = 1_000_000
 
 
 def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -17,6 +18,12 @@ def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFram
     return rows.toDF(*(name if name in keep else f"{name}_{suffix}" for name in rows.columns))
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Checkpoint and count narrow ``rows``; up to ``max_rows`` are broadcast, and more are left to a shuffle."""
+    rows = materialize_measured(rows)
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def look_up(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` of a key to the one or few that an aggregate has left for it.
 

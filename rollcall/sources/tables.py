@@ -64,8 +64,13 @@ def _table(
         rows = stream_files(spark, f"{data_dir}/{{{name}.parquet}}", schema)
     else:
         rows = spark.read.schema(schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if on_all_cores and 2 * _scan_tasks(spark, path, up_to=cores) < cores:
+    return spread_if_small(rows, path, row_key) if on_all_cores else rows
+
+
+def spread_if_small(rows: DataFrame, path: str, row_key: Sequence[str] = ()) -> DataFrame:
+    """Shuffle the rows read from ``path`` if its files are too few to occupy half of the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * _scan_tasks(rows.sparkSession, path, up_to=cores) < cores:
         return rows.repartition(cores, *row_key)
     return rows
 
