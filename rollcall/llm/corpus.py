@@ -64,6 +64,17 @@ def with_findings(documents: DataFrame, findings: DataFrame, /, **results: Colum
     )
 
 
+def shield_names(documents: DataFrame) -> DataFrame:
+    """Rename the columns that no operator reads, so that none replaces them with a result of the same name."""
+    shown = ("doc_id", "text", "n_chars")
+    return documents.toDF(*(name if name in shown else f"_extra{at}" for at, name in enumerate(documents.columns)))
+
+
+def restore_names(result: DataFrame, documents: DataFrame) -> DataFrame:
+    """Undo `shield_names` on an operator's result, and leave out the columns that the operator added."""
+    return result.select(shield_names(documents).columns).toDF(*documents.columns)
+
+
 def text_bytes(documents: DataFrame) -> int:
     """The size of all texts in UTF-8."""
     return documents.agg(F.sum(F.octet_length(or_empty("text")))).first()[0] or 0

@@ -12,10 +12,35 @@ from pyspark.sql import functions as F
 from rollcall.llm.corpus import or_empty, read_table
 from rollcall.llm.credentials import scan_secrets
 from rollcall.llm.decontamination import mark_contamination
+from rollcall.llm.html_extraction import extract_main_text, fit_shape_weights
+from rollcall.llm.jaccard_join import join_similar
 from rollcall.llm.line_dedup import drop_common_lines
 from rollcall.llm.spans import total_length
 from rollcall.llm.substring_dedup import remove_repeated_windows
 from rollcall.llm.suffix_dedup import remove_repeated_bytes
+from rollcall.llm.toxicity import TOXIC_SCORE, fit_toxicity, is_held_out
+from rollcall.llm.unigram import encode, load_vocabulary
+from rollcall.llm.vector_search import ApproximationFiles, to_integers
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for abuse, with a model that has seen no label of the held-out fifth."""
+    documents = _documents(spark, data_dir)
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return model.score(documents).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.size("clauses").alias("n_clauses"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five highest inner products of every fiftieth embedding, exactly, on components scaled by 256."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", to_integers(F.col("embedding"), scale=256).alias("vector"))
+    return ApproximationFiles.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +94,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode each document as token ids, and decode them again to show that nothing was lost."""
+    encoded = encode(_documents(spark, data_dir), load_vocabulary(model_path))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "n_byte_tokens", "round_trips")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what is left of each document once lines found in three or more stay in only one of them."""
     return drop_common_lines(_documents(spark, data_dir)).select(
@@ -76,5 +107,17 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near duplicates, and count those that share 80% of its five-word runs."""
+    return join_similar(_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page, without the menus, adverts and other furniture around it."""
+    weights = fit_shape_weights(read_table(spark, data_dir, "pages"))
+    extracted = extract_main_text(read_table(spark, data_dir, "pages", spread_by="page_id"), weights)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", spread_by="doc_id")
