@@ -54,14 +54,10 @@ def with_findings(documents: DataFrame, findings: DataFrame, /, **results: Colum
     aliases = {f"_{place}": name for place, name in enumerate(documents.columns)}
     text = next(alias for alias, name in aliases.items() if name.lower() == "text")
     rows = documents.select("*", *_key_columns()).toDF(*aliases, *KEY)
-    return (
-        rows.join(findings, KEY, "left")
-        .withColumn("text", or_empty(text))
-        .select(
-            *(F.col(alias).alias(name) for alias, name in aliases.items() if name.lower() not in results),
-            *(result.alias(name) for name, result in results.items()),
-        )
-    )
+    kept = {alias: name for alias, name in aliases.items() if name.lower() not in results}
+    joined = rows.join(findings, KEY, "left").withColumn("text", or_empty(text))
+    # The names return in a step of their own, or a result could mistake such a column for a finding.
+    return joined.select(*kept, *results.values()).toDF(*kept.values(), *results)
 
 
 def shield_names(documents: DataFrame) -> DataFrame:

@@ -203,17 +203,22 @@ def _placed_bundles(texts: Iterable[tuple], windows: Windows, layout: Layout) ->
 def _next_runs(bundles: Iterator[tuple], layout: Layout, task_bytes: int) -> list[tuple]:
     """Sort the next ``task_bytes`` of bundles into a front-coded run for each part.
 
-    A bundle that has been seen already is a repeat from end to end. It is settled at once, and only its span
-    is sent on, to a part chosen by its document: so the copies of a text never meet in one task.
+    Equal bundles are repeats from end to end and are settled at once. Only the first joins the run. The spans
+    go to parts chosen by their documents, so the copies of a text never gather in one task.
     """
-    runs, settled = defaultdict(dict), defaultdict(bytearray)
+    runs, settled, copied = defaultdict(dict), defaultdict(bytearray), set()
     for key, start, (text, anchor, _), core in bundles:
         run, entry = runs[layout.part(core)], (text[anchor:], text[:anchor])
+        place = struct.pack(_PLACE, *key, start + anchor)
         if entry in run:
-            settled[hash(tuple(key)) % layout.n_parts] += struct.pack(_SPAN, *key, start, start + len(text))
-            task_bytes -= _SPAN_BYTES
+            first = (run[entry], anchor, len(text))
+            for *holder, at in struct.iter_unpack(_PLACE, place if first in copied else place + run[entry]):
+                span = struct.pack(_SPAN, *holder, at - anchor, at - anchor + len(text))
+                settled[hash(tuple(holder)) % layout.n_parts] += span
+            task_bytes -= _SPAN_BYTES if first in copied else _ENTRY_OVERHEAD_BYTES
+            copied.add(first)
         else:
-            run[entry] = struct.pack(_PLACE, *key, start + anchor)
+            run[entry] = place
             task_bytes -= len(text) + _ENTRY_OVERHEAD_BYTES
         if task_bytes <= 0:
             break
