@@ -117,7 +117,7 @@ class Lexicon(dict):
     def __missing__(self, token: str) -> int:
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        inflected = any(token[:length] in self._stems for length in self._stem_lengths)
+        inflected = any(token[:length] in self._stems for length in self._stem_lengths if length < len(token))
         self[token] = symbol = self._listed.get(token, INSULT if inflected else WORD)
         return symbol
 

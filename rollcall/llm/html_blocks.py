@@ -59,8 +59,8 @@ class Block:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """All elements, each after its parent, and the blocks in page order. Any text is accepted as HTML."""
     parser = _BlockParser()
-    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    parser.close()
+    # The line end flushes the last text. A tag or comment that is never closed stays unread, as in a browser.
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "\n")
     parser.end_block()
     for element in reversed(parser.elements[1:]):
         element.parent.n_chars += element.n_chars
@@ -123,6 +123,10 @@ class _BlockParser(HTMLParser):
             self._link_chars += n_chars * element.in_link
             self._around = self._still_open = self._still_open or element
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Browsers skip ``<![...>`` as a comment, where the base class raises an error for most forms."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if self._around:
             text = " ".join("".join(self._pieces).split())

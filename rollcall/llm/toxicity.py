@@ -1,6 +1,6 @@
 """Toxicity scores from the clauses that `rollcall.llm.abuse_grammar` matches.
 
-Labels teach two things: further insults, as whole words or as stems that take any ending, and how the
+Labels teach two things: further insults, as whole words or as stems followed by any ending, and how the
 clause scores of a document of a given length turn into a probability. A score depends on the text alone.
 """
 
@@ -131,8 +131,8 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> list[str]:
     words = materialize(examples.mapInArrow(count_words, counted.ddl).groupBy("word").agg(*sums))
     all_toxic, all_uses = words.agg(*sums).first()
     share = ((all_toxic or 0) + 1) / ((all_uses or 0) + 2)
-    whole = F.concat("word", F.lit(_WORD_END))
-    terms = F.array_distinct(F.array(whole, *(F.substring(whole, 1, length) for length in _STEM_LENGTHS)))
+    stems = (F.when(F.length("word") > length, F.substring("word", 1, length)) for length in _STEM_LENGTHS)
+    terms = F.array_compact(F.array(F.concat("word", F.lit(_WORD_END)), *stems))
     candidates = (
         words.withColumn("term", F.explode(terms))
         .groupBy("term")
@@ -157,7 +157,7 @@ def _strongest(candidates: dict[str, tuple[int, int]], toxic_share: float) -> li
     accepted, taken_toxic, taken_all = set(), Counter(), Counter()
     for term in sorted(candidates, key=lambda term: (-evidence(*candidates[term]), -len(term), term)):
         in_toxic, in_all = candidates[term][0] - taken_toxic[term], candidates[term][1] - taken_all[term]
-        shorter = [term[:length] for length in range(len(term))]
+        shorter = [term[:length] for length in range(len(term.removesuffix(_WORD_END)))]
         if accepted.isdisjoint(shorter) and evidence(in_toxic, in_all) >= _MIN_EVIDENCE:
             accepted.add(term)
             taken_toxic.update(dict.fromkeys(shorter, in_toxic))
