@@ -1,73 +1,96 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008) with parallel moves.
 
-Many nodes move at once, each to the neighbouring community that adds most modularity. When that no
-longer pays, the communities become the nodes of a smaller graph and the same is done there.
+Many nodes move at once, each to the neighbouring community that adds most modularity. When that pays
+little beside what it has paid already, the communities become the nodes of a smaller graph and the same
+is done there. The search ends only when no two communities would gain by merging.
 """
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import with_totals
-from rollcall.storage import materialize_measured
+from rollcall.operators.joins import look_up, with_totals
+from rollcall.session import temporary_settings
+from rollcall.storage import materialize, materialize_measured
 
-# Moves that each pay alone can lose together. They are then tried with half of the nodes, this often.
-_MAX_HALVINGS = 3
+LINKS_PER_PART = 2**16
 
 
 class _Appraisal(NamedTuple):
-    """A division with each node's next ``choice``, its modularity up to a fixed term, and their promise."""
+    """A division with each node's next ``choice`` and its ``promise``, and its modularity up to a fixed term."""
 
     division: DataFrame
     modularity: float
     promised_gain: float
+    movers: int
+    best_mover: object
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def find_communities(edges: DataFrame, patience: float = 0.05, links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """``node``, its weighted ``degree`` and a ``community`` label, for an undirected graph.
 
-    ``edges`` lists each edge once, as ``node_a``, ``node_b`` and ``weight``. The search goes on while
-    the possible moves promise to add at least ``min_gain`` to the modularity.
+    ``edges`` lists each edge once, as ``node_a``, ``node_b`` and ``weight``. A graph is coarsened once its
+    moves promise no more than the share ``patience`` of what moves on it have gained so far.
     """
     both_ways = edges.selectExpr("stack(2, node_a, node_b, node_b, node_a) AS (node, neighbour)", "weight")
-    links = materialize_measured(both_ways)
-    total = links.agg(F.sum("weight")).first()[0]
-    members = alone = _each_alone(links)
-    while total and (division := _improve(links, alone, float(total), min_gain)) is not None:
+    links, alone = _lay_out(both_ways, links_per_part)
+    total = alone.agg(F.sum("degree")).first()[0]
+    members = alone.select("node", "degree", "community")
+    while total and (division := _improve(links, alone, float(total), patience)) is not None:
         renamed = division.selectExpr("node AS community", "community AS merged")
         members = members.join(renamed, "community").selectExpr("node", "degree", "merged AS community")
-        links = materialize_measured(
+        coarser = (
             links.join(renamed.toDF("node", "from_community"), "node")
             .join(renamed.toDF("neighbour", "to_community"), "neighbour")
             .groupBy(F.col("from_community").alias("node"), F.col("to_community").alias("neighbour"))
             .agg(F.sum("weight").alias("weight"))
         )
-        alone = _each_alone(links)
+        links, alone = _lay_out(coarser, links_per_part)
     return materialize_measured(members)
 
 
-def _each_alone(links: DataFrame) -> DataFrame:
-    degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-    return materialize_measured(degrees.withColumn("community", F.col("node")))
+def _lay_out(links: DataFrame, links_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The links, partitioned once for all sweeps, and each node alone. The links to a hub are cut into parts."""
+    links, spark = materialize_measured(links), links.sparkSession
+    nodes = materialize_measured(
+        links.groupBy("node")
+        .agg(F.sum("weight").alias("degree"), F.ceil(F.count("*") / links_per_part).alias("parts"))
+        .withColumn("community", F.col("node"))
+    )
+    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
+    hubs = nodes.where("parts > 1").selectExpr("node AS neighbour", "parts")
+    parted = materialize(look_up(links, hubs, ["neighbour"], "left").select(*links.columns, part.alias("part")))
+    tasks = min(1 + links.count() // links_per_part, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Only a checkpoint of a fixed plan remembers its partitioning.
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(parted.repartition(tasks, "neighbour", "part")), nodes
+
 
+def _improve(links: DataFrame, division: DataFrame, total: float, patience: float) -> DataFrame | None:
+    """Move nodes while that pays. Return the best division found; ``None`` if no move improves the given one.
 
-def _improve(links: DataFrame, division: DataFrame, total: float, min_gain: float) -> DataFrame | None:
-    """Move nodes while that pays. Return the best division found; ``None`` if it is the given one."""
+    Moves that each pay alone can lose together. They are then tried with half as many nodes, down to the one
+    most promising move, which cannot fail.
+    """
     start = best = _appraise(links, division, total, towards_larger=True)
-    sweep = halvings = 0
-    while best.promised_gain >= min_gain and halvings <= _MAX_HALVINGS:
-        sweep += 1
-        moves = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**halvings)) == 0
+    one_in = 1
+    for sweep in count(1):
+        worthwhile = patience * (best.modularity - start.modularity)
+        if best.promised_gain / one_in <= worthwhile or one_in > 2 * best.movers:
+            return None if best is start else best.division
+        moves = F.col("node") == F.lit(best.best_mover)
+        if one_in <= best.movers:
+            moves |= F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(one_in)) == 0
         moved = best.division.withColumn("community", F.when(moves, F.col("choice")).otherwise(F.col("community")))
         tried = _appraise(links, moved, total, towards_larger=sweep % 2 == 0)
-        if tried.modularity - best.modularity < min_gain / 2 ** (halvings + 1):
-            halvings += 1
+        if tried.modularity - best.modularity <= worthwhile:
+            one_in *= 2
         if tried.modularity > best.modularity:
             best = tried
-    return None if best is start else best.division
 
 
 def _appraise(links: DataFrame, division: DataFrame, total: float, towards_larger: bool) -> _Appraisal:
@@ -76,8 +99,9 @@ def _appraise(links: DataFrame, division: DataFrame, total: float, towards_large
     Two neighbours that chose each other would only swap places. So a node goes there only if that
     leads the given way, to a larger community or to a smaller one, and otherwise waits.
     """
-    placed = with_totals(division.select("node", "degree", "community"), ["community"], volume=F.sum("degree"))
-    homes = placed.select("node", "degree", F.struct("volume", "community").alias("home"))
+    placed = with_totals(division.select("node", "degree", "parts", "community"), ["community"], volume=F.sum("degree"))
+    homes = placed.select("node", "degree", "parts", F.struct("volume", "community").alias("home"))
+    options = homes.selectExpr("node AS neighbour", "explode(sequence(0, parts - 1)) AS part", "home AS option")
     stays = F.col("option") == F.col("home")
     # A node's tie to a community's other nodes, less what chance would give it.
     others = F.col("option.volume") - F.when(stays, F.col("degree")).otherwise(0)
@@ -87,21 +111,24 @@ def _appraise(links: DataFrame, division: DataFrame, total: float, towards_large
 
     appraised = materialize_measured(
         links.where("node != neighbour")
-        .union(division.selectExpr("node", "node AS neighbour", "0"))
-        .join(homes.selectExpr("node AS neighbour", "home AS option"), "neighbour")
+        .join(options, ["neighbour", "part"])
+        .select("node", "option", "weight")
+        .union(homes.selectExpr("node", "home", "0"))
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("tie"))
         .join(homes, "node")
-        .groupBy("node", "degree")
+        .groupBy("node", "degree", "parts")
         .agg(F.max(F.when(stays, rated)).alias("own"), F.max(rated).alias("best"))
         .withColumn("chosen", F.when(leads_the_way, F.col("best")).otherwise(F.col("own")))
         .selectExpr(
             "node",
             "degree",
+            "parts",
             "own.option.community",
             "chosen.option.community AS choice",
             "own.fit",
             "2 * (chosen.fit - own.fit) AS promise",
         )
     )
-    return _Appraisal(appraised, *appraised.agg(F.sum("fit") / total, F.sum("promise") / total).first())
+    sums = (F.sum("fit") / total, F.sum("promise") / total, F.count_if(F.col("promise") > 0))
+    return _Appraisal(appraised, *appraised.agg(*sums, F.max(F.struct("promise", "node"))["node"]).first())

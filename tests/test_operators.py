@@ -136,7 +136,8 @@ def test_communities_recover_planted_groups(spark):
         for a, b in itertools.combinations(range(90), 2)
         if chance.random() < (0.6 if a // 15 == b // 15 else 0.02)
     ]
-    found = find_communities(spark.createDataFrame(edges, "node_a int, node_b int, weight bigint")).collect()
+    graph = spark.createDataFrame(edges, "node_a int, node_b int, weight bigint")
+    found = find_communities(graph, links_per_part=8).collect()
     planted = modularity(edges, {node: node // 15 for node in range(90)})
     assert modularity(edges, {row.node: row.community for row in found}) >= 0.95 * planted
     assert sum(row.degree for row in found) == 2 * sum(weight for *_, weight in edges)
