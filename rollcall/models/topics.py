@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rollcall.operators.joins import look_up, tiled_join
-from rollcall.operators.ordered import top_per_key
+from rollcall.operators.joins import look_up, tiled_join, with_totals
+from rollcall.operators.ordered import fold_preceding, slice_evenly, top_per_key
 from rollcall.plans.interests import topic_sets
 from rollcall.sources import tables
 from rollcall.storage import materialize
 
-# Topics are hashed into this many times their number of dimensions, up to a bound on the model's size.
-DIMENSIONS_PER_TOPIC = 32
-MAX_DIMENSIONS = 2**17
-
 FOLDS = 5
 # Groups imagined to use a word without listing the topic, so that a rare word proves little.
 DOUBT = 3
@@ -24,19 +21,25 @@ DOUBT = 3
 _ANY_WORD = ""
 
 
+def topic_vectors(listed: DataFrame) -> DataFrame:
+    """Each group's ``topic_count`` and its topics as sparse ``features`` of length 1, one coordinate per topic."""
+    topics = slice_evenly(listed.select("urlkey").distinct(), [], ["urlkey"])
+    numbered = fold_preceding(topics, [], ["urlkey"], F.sum, F.lit(1), "coordinate").fillna({"coordinate": 0})
+    groups = (
+        look_up(listed, numbered, ["urlkey"])
+        .groupBy("group_id")
+        .agg(F.count("*").cast("int").alias("topic_count"), F.sort_array(F.collect_list("coordinate")).alias("indices"))
+    )
+    # No built-in function makes a sparse vector, but the JSON reader takes its stored form: type 0 is sparse.
+    values = F.array_repeat(1 / F.sqrt("topic_count"), F.col("topic_count"))
+    stored = F.struct(F.lit(0).alias("type"), F.lit(topics.count()).alias("size"), "indices", values.alias("values"))
+    parsed = F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))
+    return groups.select("group_id", "topic_count", parsed["vector"].alias("features"))
+
+
 def categorize_groups(details: DataFrame, categories: int = 20, seed: int = 0) -> DataFrame:
     """K-means over each group's topics as a vector of length 1; one row per group that lists any."""
-    listed = materialize(topic_sets(details))
-    vocabulary = listed.agg(F.approx_count_distinct("urlkey")).first()[0]
-    dimensions = min(DIMENSIONS_PER_TOPIC * max(vocabulary, 1), MAX_DIMENSIONS)
-    # Hashing before collecting bounds a group's list, however many topics it names.
-    groups = listed.groupBy("group_id").agg(
-        F.count("*").cast("int").alias("topic_count"),
-        F.collect_set(F.pmod(F.hash("urlkey"), F.lit(8 * MAX_DIMENSIONS))).alias("terms"),
-    )
-    present = HashingTF(inputCol="terms", outputCol="present", numFeatures=dimensions, binary=True).transform(groups)
-    normalized = Normalizer(inputCol="present", outputCol="features").transform(present)
-    vectors = materialize(normalized.select("group_id", "topic_count", "features"))
+    vectors = materialize(topic_vectors(materialize(topic_sets(details))))
 
     # K-means fails if it is asked for more centres than there are distinct vectors.
     centres = vectors.select(F.hash("features")).distinct().limit(categories).count()
@@ -51,40 +54,52 @@ def cluster_groups_by_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return categorize_groups(tables.rsvp_details(spark, data_dir))
 
 
-def suggest_topics(details: DataFrame, count: int = 3) -> DataFrame:
+def suggest_topics(details: DataFrame, count: int = 3, topics_per_word: int = 20) -> DataFrame:
     """For every group, the ``count`` topics that the words of its name and its events' names point to.
 
-    A word points to a topic by the share of its groups that list it, and a group's strongest word
-    counts. Groups are dealt into folds, and each fold gets a model counted from the other folds only.
+    A word points to a topic by the share of its groups that list it; the model is each word's
+    ``topics_per_word`` strongest pointers. A group adds up the squares of these, so that telling words outweigh
+    common ones, and weighs each word by the share of its rows that have it, so that a stray name decides
+    nothing. Groups are dealt into folds, and each fold gets a model counted from the other folds only.
     ``listed`` tells whether the group already has the topic.
     """
     listed = materialize(topic_sets(details))
     words = materialize(_name_words(details).withColumn("fold", F.pmod(F.xxhash64("group_id"), F.lit(FOLDS))))
-    strongest_first = [F.desc("strength"), "urlkey"]
-    # Since the strongest word counts, only a word's own best topics can be among a group's best.
-    pointers = top_per_key(_word_strengths(words, listed), ["fold", "word"], strongest_first, count)
-    pointed_to = look_up(words, pointers, ["fold", "word"])
-    strengths = pointed_to.groupBy("group_id", "urlkey").agg(F.max("strength").alias("strength"))
+    strongest_first = [F.desc(F.round("strength", 9)), "urlkey"]
+    strengths = _word_strengths(words, listed)
+    pointers = top_per_key(strengths, ["fold", "word"], strongest_first, max(count, topics_per_word))
+    evidence = (
+        look_up(words, pointers, ["fold", "word"])
+        .groupBy("group_id", "urlkey")
+        .agg(F.sum(F.col("weight") * F.pow("strength", 2)).alias("strength"))
+    )
     return (
-        top_per_key(strengths, ["group_id"], strongest_first, count)
+        top_per_key(evidence, ["group_id"], strongest_first, count)
         .join(listed.withColumn("listed", F.lit(True)), ["group_id", "urlkey"], "left")
         .select("group_id", "rank", "urlkey", F.isnotnull("listed").alias("listed"))
     )
 
 
 def _name_words(details: DataFrame) -> DataFrame:
-    names = details.where("group_id IS NOT NULL").select("group_id", "group_name", "event_name").distinct()
+    """Each group's words, with the share of the group's rows that have the word as its ``weight``."""
+    names = details.where("group_id IS NOT NULL").groupBy("group_id", "group_name", "event_name").count()
     found = F.regexp_extract_all(F.lower(F.concat_ws(" ", "group_name", "event_name")), F.lit(r"[\p{L}\p{M}]+"), 0)
-    return names.select("group_id", F.explode(F.array_append(found, _ANY_WORD)).alias("word")).distinct()
+    uses = materialize(
+        names.withColumn("word", F.explode(F.array_append(F.array_distinct(found), _ANY_WORD)))
+        .groupBy("group_id", "word")
+        .agg(F.sum("count").alias("uses"))
+    )
+    return with_totals(uses, ["group_id"], most=F.max("uses")).selectExpr("group_id", "word", "uses / most AS weight")
 
 
 def _word_strengths(words: DataFrame, listed: DataFrame) -> DataFrame:
-    """Per fold, word and topic: the share of the word's groups in the other folds that list the topic."""
+    """Per fold, word and topic: the weighted share of the word's groups in the other folds that list the topic."""
 
     def outside_each_fold() -> Column:
-        return F.array(*(F.count_if(F.col("fold") != fold) for fold in range(FOLDS)))
+        return F.array(*(F.sum(F.when(F.col("fold") != fold, F.col("weight")).otherwise(0)) for fold in range(FOLDS)))
 
-    uses = words.groupBy("word").agg(outside_each_fold().alias("uses"))
+    tagged = words.join(listed.select("group_id").distinct(), "group_id", "left_semi")
+    uses = tagged.groupBy("word").agg(outside_each_fold().alias("uses"))
     evidence = tiled_join(words, listed, ["group_id"])
     together = evidence.groupBy("word", "urlkey").agg(outside_each_fold().alias("together"))
     return (

@@ -15,6 +15,8 @@ from rollcall.storage import materialize
 
 # Each hour of the daily curve borrows from the hours beside it, which steadies small countries.
 SMOOTHING = {-1: 1, 0: 4, 1: 1}
+# Hours of mean traffic that each day of the week is imagined to have had already.
+PRIOR_HOURS = 8
 
 
 def forecast_volume(records: DataFrame) -> DataFrame:
@@ -69,13 +71,11 @@ def _daily_curves(training: DataFrame, hours: range) -> DataFrame:
 
 
 def _weekday_factors(training: DataFrame, hours: range) -> list[float]:
-    """How busy each day of the week is against the mean, over all countries; even, until a week is known."""
+    """How busy each day of the week is against the mean, over all countries. A day seen little stays near 1."""
     totals = Counter(dict(training.groupBy(_day_of_week()).sum("actual").collect()))
-    if len(hours) < HOURS_PER_WEEK or not totals:
-        return [1.0] * 7
     occurrences = Counter(hour // 24 % 7 for hour in hours)
-    mean = totals.total() / len(hours)
-    return [totals[day] / occurrences[day] / mean for day in range(7)]
+    hours_per_record = len(hours) / max(totals.total(), 1)
+    return [(totals[day] * hours_per_record + PRIOR_HOURS) / (occurrences[day] + PRIOR_HOURS) for day in range(7)]
 
 
 def forecast_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

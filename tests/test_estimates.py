@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -13,6 +14,7 @@ import pytest
 from rollcall.duckdb_sql import sql_for
 from rollcall.functions.clock import DAY_MS
 from rollcall.jobs import JOBS
+from rollcall.models.topics import topic_vectors
 from tests.awkward import awkward_tables
 from tests.brute_force import exact_pagerank, modularity
 from tests.support import (
@@ -127,6 +129,27 @@ def test_communities(spark, data_dir):
     assert modularity(edges, {group: name for group, _, name in found}) >= 0.95 * modularity(edges, cities)
 
 
+def audiences_of_cities(cities: int, groups: int, loyal_groups: int, casual_members: int) -> list[dict]:
+    """In each city, two members say yes to very many of its groups, and casual ones to three."""
+    chance, rows = random.Random(0), []
+    for city in range(cities):
+        for member, liked in enumerate([loyal_groups] * 2 + [3] * casual_members):
+            rows += [
+                detail(group_id=f"{group}-{city}", group_city=str(city), member_id=f"{member}-{city}", response="yes")
+                for group in (range(liked) if member < 2 else chance.sample(range(groups), liked))
+            ]
+    return rows
+
+
+@pytest.mark.parametrize("shape", [(2, 100, 100, 0), (2, 300, 300, 0), (3, 500, 430, 3000)])
+def test_communities_of_dense_graphs(spark, tmp_path, shape):
+    data_dir = write_tables(tmp_path, rsvp_details=audiences_of_cities(*shape))
+    overlaps = query_duckdb(data_dir, sql_for(JOBS["group_audience_overlap"]), complete=True)
+    edges = list(zip(*(column.to_pylist() for column in overlaps.columns[:3])))
+    found = {group: name for group, _, name in rows_of(JOBS["group_communities"](spark, data_dir))}
+    assert modularity(edges, found) >= 0.99 * modularity(edges, {group: group[-1] for group in found})
+
+
 def test_response_probabilities(spark, data_dir, is_realistic):
     answers = """
         SELECT partition, "offset", response = 'yes', timestamp > max(timestamp) OVER () - INTERVAL 7 DAY
@@ -235,6 +258,24 @@ def test_categories(spark, data_dir, is_realistic):
         assert own.sum() <= 0.9 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+def test_thousands_of_topics_each_get_a_coordinate_of_their_own(spark):
+    listed = spark.range(6000).selectExpr("string(id div 4) AS group_id", "concat('topic-', id) AS urlkey")
+    vectors = [row.features for row in topic_vectors(listed).collect()]
+    assert sorted(index for vector in vectors for index in vector.indices) == list(range(6000))
+    assert {(vector.size, *vector.values) for vector in vectors} == {(6000, 0.5, 0.5, 0.5, 0.5)}
+
+
+@sample
+@pytest.mark.parametrize("stray_share", [0, 0.1])
+def test_suggestions_for_few_groups_withstand_stray_names(spark, tmp_path, sample_dir, stray_share):
+    rows, chance = query_duckdb(sample_dir, "SELECT * FROM rsvp_details").to_pylist(), random.Random(0)
+    for row in chance.sample(rows, int(stray_share * len(rows))):
+        row.update({name: chance.choice(rows)[name] for name in ("group_name", "event_name")})
+    suggestions = JOBS["suggest_group_topics"](spark, write_tables(tmp_path, rsvp_details=rows))
+    commonest = Counter(exact(sample_dir, "SELECT urlkey FROM topic_sets")).most_common(3)
+    assert suggestions.where("listed").count() >= 1.4 * sum(count for _, count in commonest)
+
+
 def test_suggested_topics(spark, data_dir, is_realistic):
     listed = set(exact(data_dir, "SELECT group_id, urlkey FROM topic_sets"))
     groups = exact(data_dir, "SELECT DISTINCT group_id FROM rsvp_details WHERE group_id IS NOT NULL")
