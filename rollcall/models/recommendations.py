@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.clock import floor_div
 from rollcall.functions.values import is_yes
-from rollcall.operators.joins import look_up
+from rollcall.operators.joins import look_up, tiled_join
 from rollcall.operators.messages import read_leaves
 from rollcall.operators.ordered import fold_preceding, slice_evenly, top_per_key
 from rollcall.plans.networks import audiences
@@ -22,6 +23,7 @@ from rollcall.storage import materialize, materialize_measured
 
 # The number of the area that holds every group; a city's number is a hash of its place.
 _WORLD = 0
+_PAGE_POSITIONS = 16
 
 
 def recommend(details: DataFrame, count: int = 5) -> DataFrame:
@@ -35,8 +37,7 @@ def recommend(details: DataFrame, count: int = 5) -> DataFrame:
         .agg(F.count("*").alias("groups_known"))
     )
     scores = (
-        interests.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("groups_known") + count - 1)))
-        .join(rankings, ["area", "position"])
+        walk_rankings(interests.withColumn("depth", F.col("groups_known") + count), rankings)
         .groupBy(*MEMBERSHIP)
         .agg(F.max(F.col("groups_known") * F.col("share")).alias("score"))
         .join(known, list(MEMBERSHIP), "left_anti")
@@ -45,6 +46,26 @@ def recommend(details: DataFrame, count: int = 5) -> DataFrame:
     return best.select("member_id", "rank", "group_id")
 
 
+def walk_rankings(interests: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Each interest with the ``group_id`` and ``share`` of the first ``depth`` positions of its area.
+
+    Rankings are cut into pages. A member who knows very many groups asks for many pages, which are different
+    join keys; the first page of an area, which all its members ask for, is tiled.
+    """
+    entry = F.struct("position", "group_id", "share")
+    pages = rankings.groupBy("area", floor_div(F.col("position"), _PAGE_POSITIONS).alias("page"))
+    wanted = F.explode(F.sequence(F.lit(0), floor_div(F.col("depth") - 1, _PAGE_POSITIONS)))
+    return (
+        tiled_join(
+            materialize(interests.withColumn("page", wanted)),
+            pages.agg(F.sort_array(F.collect_list(entry)).alias("entries")),
+            ["area", "page"],
+        )
+        .select(*interests.columns, F.inline("entries"))
+        .where("position < depth")
+    )
+
+
 def _area_rankings(details: DataFrame, known: DataFrame) -> DataFrame:
     """Each group with a yes in each of its areas: its ``share`` there and its ``position`` from 0."""
     homes = (

@@ -29,7 +29,7 @@ def similar_pairs(sets: DataFrame, threshold: float, min_size: int = 1, miss_rat
     equal = kinds.selectExpr("kind AS kind_a", "kind AS kind_b", "size AS shared", "1D AS jaccard")
     similar = _measure(_candidates(kinds, threshold), sets).where(F.col("jaccard") >= threshold)
     of_kind = owners.select("kind", "owner")
-    one_side = materialize(similar.unionByName(equal).join(suffixed(of_kind, "a"), "kind_a"))
+    one_side = materialize(tiled_join(materialize(similar.unionByName(equal)), suffixed(of_kind, "a"), ["kind_a"]))
     return (
         tiled_join(one_side, suffixed(of_kind, "b"), ["kind_b"])
         .where("kind_a != kind_b OR owner_a < owner_b")

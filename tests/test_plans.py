@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.jobs import JOBS
-from rollcall.operators.joins import with_totals
+from rollcall.models.recommendations import walk_rankings
+from rollcall.operators import similarity
+from rollcall.operators.joins import tiled_join, with_totals
 from rollcall.session import temporary_settings
 from rollcall.sinks.keyed import CurrentRows, near_times_of
 from rollcall.sources import tables
-from tests.support import as_records, detail, message, rows_of, write_tables
+from tests.support import as_records, assert_same_rows, detail, message, rows_of, write_tables
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -85,6 +87,35 @@ def test_totals_are_joined_back_in_a_way_that_splits_a_hot_key(spark):
         assert "skew=true" in plan_of(with_totals(rows, ["key"], count=F.count("*")))
 
 
+def largest_share_of_a_task(rows: DataFrame) -> float:
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_a_member_who_knows_a_third_of_all_groups_is_scored_by_all_tasks(spark):
+    rankings = spark.range(9000).selectExpr("0 AS area", "id AS position", "string(id) AS group_id", "1D AS share")
+    interests = spark.range(100).selectExpr("id AS member_id", "0 AS area", "if(id = 0, 3005, 7) AS depth")
+    walked = walk_rankings(interests, rankings)
+    expected = [(member, str(position)) for member in range(100) for position in range(7 if member else 3005)]
+    assert_same_rows(walked.select("member_id", "group_id"), expected)
+    assert largest_share_of_a_task(walked.where("member_id = 0")) < 0.5
+
+
+def test_a_set_that_a_third_of_all_owners_have_is_matched_by_all_tasks(spark, monkeypatch):
+    joins = []
+
+    def finely_tiled(left, right, on):
+        joins.append(tiled_join(left, right, on, tile_rows=8))
+        return joins[-1]
+
+    monkeypatch.setattr(similarity, "tiled_join", finely_tiled)
+    common = [(owner, element) for owner in range(90) for element in range(40)]
+    variants = [(owner, 1000 + owner) for owner in range(30, 90)]
+    pairs = similarity.similar_pairs(spark.createDataFrame(common + variants, "owner int, element int"), 0.96, 1, 1e-6)
+    assert rows_of(pairs.select("owner_a", "owner_b")) == [(a, b) for a in range(30) for b in range(a + 1, 90)]
+    assert len(joins) == 3 and all(largest_share_of_a_task(join) < 0.5 for join in joins)
+
+
 def test_a_lookup_by_time_reaches_the_scan_and_leaves_out_the_history_in_between(spark, tmp_path):
     table = CurrentRows(spark, f"{tmp_path}/table", "at bigint", ["at"], sort_by="at")
     table.upsert(spark.range(10_000).toDF("at"), 0)
