@@ -52,6 +52,12 @@ def recency() -> Column:
     return F.struct(answered.alias("answered_ms"), "timestamp", "partition", "offset")
 
 
+def sortable_recency() -> Column:
+    """`recency` as text that sorts the same way: each part in hexadecimal, with its sign bit flipped."""
+    parts = (recency()["answered_ms"], F.unix_micros("timestamp"), F.col("partition"), F.col("offset"))
+    return F.concat(*(F.lpad(F.hex(part.cast("bigint").bitwiseXOR(-(2**63))), 16, "0") for part in parts))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only, so that the result depends on no locale or Unicode version."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

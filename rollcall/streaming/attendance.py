@@ -2,84 +2,95 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rollcall.functions.clock import DAY_MS, HOUR_MS, floor_div
-from rollcall.functions.values import RECENCY_TYPE, announced_guests, epoch_millis, is_no, is_yes, recency
-from rollcall.operators.messages import read_leaves, stamp_batch
-from rollcall.operators.ordered import fold_preceding, latest_per_key, slice_by_width
-from rollcall.schema import INVITATION
+from rollcall.functions.values import announced_guests, epoch_millis, is_no, is_yes, sortable_recency
+from rollcall.operators.messages import read_leaves
+from rollcall.operators.ordered import fold_preceding, slice_by_width
+from rollcall.schema import INVITATION, leaf_ddl
 from rollcall.sinks.keyed import CurrentRows, KeyedTable, near_times_of
 from rollcall.sources import tables
 from rollcall.streaming.runtime import DEFAULT_TRIGGER, LiveView, start_batches
 
+# An answer as one number: a yes is its number of guests, and these stand for the rest.
+_DECLINED, _OTHER = -1, -2
+
 
 class EventHeadcount(LiveView):
     """People and guests per event, counted from each member's latest answer.
 
-    A batch takes back what its members' earlier answers added and adds what stands now. So the other
-    members of a large event are never counted again. Each event remembers the batch that first named
-    it, so the answers from before all of a batch's events are not read either.
+    Spark's state store holds the standing answer to each invitation. A batch takes back what the answers
+    that it replaces had added, adds what stands now, and merges these differences into the head counts.
+    So it touches only its own invitations, however large or old their events are.
     """
 
     tallies = ("going", "declined", "other_members", "guest_total")
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        counted = ", ".join(["event_id string", *(f"{name} bigint" for name in self.tallies)])
-        self.answers = KeyedTable(
-            spark,
-            f"{self.folder}/answers",
-            f"member_id string, {counted}, recency {RECENCY_TYPE}, batch_id bigint",
-            self._standing,
-            sort_by="batch_id",
-        )
-        self.events = CurrentRows(spark, f"{self.folder}/headcounts", f"{counted}, first_batch bigint", ["event_id"])
+        schema = ", ".join(["event_id string", *(f"{name} bigint" for name in self.tallies)])
+        self.events = KeyedTable(spark, f"{self.folder}/headcounts", schema, self._add_up)
 
     def start(self, records: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        adds = (is_yes(), is_no(), ~is_yes() & ~is_no(), announced_guests())
+        answer = F.when(is_yes(), announced_guests()).when(is_no(), _DECLINED).otherwise(_OTHER)
         answers = (
             read_leaves(records, *INVITATION, "mtime", "response", "guests")
             .dropna(subset=INVITATION)
-            .select(
-                *INVITATION,
-                *(amount.cast("bigint").alias(name) for name, amount in zip(self.tallies, adds)),
-                recency().alias("recency"),
-            )
+            .select(*INVITATION, sortable_recency().alias("recency"), answer.alias("answer"))
         )
-        return start_batches(answers, self._recount, self.checkpoint, trigger)
+        differences = replacements(answers, INVITATION).selectExpr(
+            "event_id",
+            "if(answer >= 0, sign, 0) AS going",
+            f"if(answer = {_DECLINED}, sign, 0) AS declined",
+            f"if(answer = {_OTHER}, sign, 0) AS other_members",
+            "sign * greatest(answer, 0) AS guest_total",
+        )
+        return start_batches(differences, self._merge, self.checkpoint, trigger)
 
-    @staticmethod
-    def _standing(answers: DataFrame) -> DataFrame:
-        return latest_per_key(answers, INVITATION, F.col("recency"))
+    def _merge(self, differences: DataFrame, batch_id: int) -> None:
+        self.events.merge(self._add_up(differences), batch_id)
 
-    def _recount(self, answers: DataFrame, batch_id: int) -> None:
-        self.answers.merge(stamp_batch(self._standing(answers), batch_id), batch_id)
-        arrived = self.answers.changes_of(batch_id)
-        events = self.events.read(before=batch_id, matching=arrived.select("event_id"))
-        since = events.agg(F.min("first_batch")).first()[0]
-        recent = F.col("batch_id") >= (batch_id if since is None else since)
-        earlier = self.answers.read(before=batch_id, where=recent, matching=arrived.select(*INVITATION))
-        differences = (
-            earlier.withColumn("counted", F.lit(1))
-            .unionByName(arrived.withColumn("counted", F.lit(0)))
-            .groupBy(*INVITATION)
-            .agg(*(F.expr(f"max_by({name}, recency) - sum(counted * {name}) AS {name}") for name in self.tallies))
-            .select("event_id", *self.tallies, F.lit(batch_id).alias("first_batch"))
-        )
-        totals = (
-            events.unionByName(differences)
-            .groupBy("event_id")
-            .agg(*(F.sum(name).alias(name) for name in self.tallies), F.min("first_batch").alias("first_batch"))
-        )
-        self.events.upsert(totals, batch_id)
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("event_id").agg(*(F.sum(name).alias(name) for name in self.tallies))
 
     def read(self) -> DataFrame:
         return self.events.read().selectExpr("event_id", *self.tallies, "going + guest_total AS headcount")
 
 
+def replacements(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Whenever a key of the stream gets a later ``answer``: that one with ``sign`` 1, and the one it ousts with -1.
+
+    ``answers`` has the text ``keys``, a ``recency`` that sorts as text, and an integer ``answer``. Each task first
+    reduces its rows to one per key, so that a flood of answers to one invitation does not reach one task whole.
+    """
+
+    def latest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values("recency").drop_duplicates(list(keys), keep="last")
+
+    def replace(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        recency, answer = max(pair for batch in batches for pair in zip(batch["recency"], batch["answer"].tolist()))
+        standing_recency, standing = state.getOption or ("", None)
+        if recency > standing_recency:
+            state.update((recency, answer))
+            ousted = [] if standing is None else [(*key, standing, -1)]
+            yield pd.DataFrame([(*key, answer, 1), *ousted], columns=[*keys, "answer", "sign"])
+
+    signed = f"{leaf_ddl(keys)}, answer bigint, sign bigint"
+    return (
+        answers.mapInPandas(latest_only, answers.schema)
+        .groupBy(*keys)
+        .applyInPandasWithState(replace, signed, "recency string, answer bigint", "update", GroupStateTimeout.NoTimeout)
+    )
+
+
 def stream_event_headcount(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain how many people each event should expect, guests included and cancellations deducted."""
     return EventHeadcount(spark, output_dir).catch_up(tables.topic_records(spark, data_dir, streaming=True))

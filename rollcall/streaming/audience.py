@@ -11,9 +11,9 @@ from rollcall.functions.values import distinct_sketch, epoch_millis, is_yes
 from rollcall.operators.messages import read_leaves
 from rollcall.schema import MEMBERSHIP, PLACE, leaf_ddl
 from rollcall.sinks.files import write_once
-from rollcall.sinks.keyed import CurrentRows, KeyedTable, near_times_of
+from rollcall.sinks.keyed import CurrentRows, near_times_of
 from rollcall.sources import tables
-from rollcall.storage import materialize_measured
+from rollcall.storage import materialize, materialize_measured
 from rollcall.streaming.runtime import DEFAULT_TRIGGER, LiveView, start_batches
 
 
@@ -106,44 +106,41 @@ def stream_member_sessions(spark: SparkSession, data_dir: str, output_dir: str |
 class NewGroupMembers(LiveView):
     """Pairs of group and member that the stream shows and the stored ``history`` does not.
 
-    The history is reduced to its distinct pairs once, so no batch reads the detail store again.
+    The history's distinct pairs enter the stream's own state with the first micro-batch. After that a batch
+    looks up only its own keys, and nothing reads the history again.
     """
 
     def __init__(self, spark: SparkSession, history: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
         self.history = history
         schema = f"{leaf_ddl(MEMBERSHIP)}, first_seen timestamp, messages bigint, known_member boolean"
-        self.pairs = KeyedTable(spark, f"{self.folder}/pairs", schema, self._add_up)
+        self.pairs = CurrentRows(spark, f"{self.folder}/pairs", schema, MEMBERSHIP)
 
     def start(self, records: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        known_pairs = self._kept("known_pairs", self.history.select(*MEMBERSHIP).distinct())
-        known_members = self._kept("known_members", known_pairs.select("member_id").distinct())
-
-        def merge_unknown(batch: DataFrame, batch_id: int) -> None:
-            seen = materialize_measured(
-                batch.groupBy(*MEMBERSHIP).agg(F.min("timestamp").alias("first_seen"), F.count("*").alias("messages"))
-            )
-            # Narrowing the history by the batch first spares it a shuffle whenever the batch is small.
-            old_pairs = known_pairs.join(seen, list(MEMBERSHIP), "left_semi")
-            old_members = known_members.join(seen, "member_id", "left_semi").withColumn("known_member", F.lit(True))
-            unknown = seen.join(old_pairs, list(MEMBERSHIP), "left_anti").join(old_members, "member_id", "left")
-            self.pairs.merge(unknown.fillna({"known_member": False}), batch_id)
-
+        kept = f"{self.folder}/known_pairs"
+        write_once(self.history.select(*MEMBERSHIP).where("member_id IS NOT NULL").distinct(), kept)
         sightings = read_leaves(records, *MEMBERSHIP, keep=["timestamp"]).dropna(subset=MEMBERSHIP)
-        return start_batches(sightings, merge_unknown, self.checkpoint, trigger)
-
-    def _kept(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` as they were when the view first started."""
-        write_once(rows, f"{self.folder}/{name}")
-        return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
-
-    @staticmethod
-    def _add_up(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy(*MEMBERSHIP).agg(
-            F.min("first_seen").alias("first_seen"),
-            F.sum("messages").alias("messages"),
-            F.max("known_member").alias("known_member"),
+        # A row of the history has no timestamp. Each row also counts under no group, for its member as a whole.
+        tallies = (
+            self.spark.readStream.schema(leaf_ddl(MEMBERSHIP))
+            .parquet(kept)
+            .unionByName(sightings, allowMissingColumns=True)
+            .withColumn("group_id", F.explode(F.array("group_id", F.lit(None))))
+            .groupBy(*MEMBERSHIP)
+            .agg(
+                F.min("timestamp").alias("first_seen"),
+                F.count("timestamp").alias("messages"),
+                F.bool_or(F.col("timestamp").isNull()).alias("known"),
+            )
+            .where("messages > 0")
         )
+        return start_batches(tallies, self._keep_unknown, self.checkpoint, trigger)
+
+    def _keep_unknown(self, tallies: DataFrame, batch_id: int) -> None:
+        tallies = materialize(tallies)
+        members = tallies.where("group_id IS NULL").selectExpr("member_id", "known AS known_member")
+        unknown = tallies.where("group_id IS NOT NULL AND NOT known").drop("known")
+        self.pairs.upsert(unknown.join(members, "member_id"), batch_id)
 
     def read(self) -> DataFrame:
         return self.pairs.read()

@@ -11,7 +11,7 @@ from rollcall.functions.topics import topic_keys
 from rollcall.functions.values import epoch_millis, is_yes
 from rollcall.operators.messages import read_leaves
 from rollcall.operators.ordered import top_per_key
-from rollcall.sinks.keyed import CurrentRows
+from rollcall.sinks.keyed import CurrentRows, near_times_of
 from rollcall.sources import tables
 from rollcall.streaming.runtime import DEFAULT_TRIGGER, LiveView, start_batches
 
@@ -115,16 +115,15 @@ class GroupBursts(LiveView):
     def _judge(self, changed_counts: DataFrame, batch_id: int) -> None:
         self.counts.upsert(changed_counts, batch_id)
         changed = self.counts.changes_of(batch_id)
-        first, last = changed.agg(F.min("hour"), F.max("hour")).first()
-        if first is None:
-            return
-        nearby = F.col("hour").between(first - self.lookback_hours, last + self.lookback_hours)
+        nearby = near_times_of(changed, "hour", "hour", self.lookback_hours)
         # A group has one row an hour, however many messages it gets.
-        lookback = Window.partitionBy("group_id").orderBy("hour").rangeBetween(-self.lookback_hours, -1)
+        by_hour = Window.partitionBy("group_id").orderBy("hour")
+        previous = F.sum("messages").over(by_hour.rangeBetween(-self.lookback_hours, -1))
+        last_change = F.max("batch_id").over(by_hour.rangeBetween(-self.lookback_hours, 0))
         verdicts = (
-            self.counts.read(where=nearby, matching=changed.select("group_id"))
-            .withColumn("previous_messages", F.coalesce(F.sum("messages").over(lookback), F.lit(0)))
-            .where((F.col("hour") >= first) & (F.col("messages") >= self.min_messages))
+            self.counts.table.read(where=nearby, matching=changed.select("group_id"))
+            .withColumns({"previous_messages": F.coalesce(previous, F.lit(0)), "batch_id": last_change})
+            .where((F.col("batch_id") == batch_id) & (F.col("messages") >= self.min_messages))
             .withColumn("raised", self.lookback_hours * F.col("messages") > self.factor * F.col("previous_messages"))
         )
         self.alerts.upsert(verdicts, batch_id)

@@ -18,9 +18,11 @@ from rollcall.jobs import JOBS
 from rollcall.schema import COUNT_DDL, RECORD_DDL
 from rollcall.sinks.documents import DocumentFolder
 from rollcall.sinks.files import BatchFolders
+from rollcall.sinks.keyed import KeyedTable
 from rollcall.sinks.relational import JdbcTable, count_table_in
 from rollcall.sources import tables
 from rollcall.streaming.attendance import EventHeadcount
+from rollcall.streaming.audience import NewGroupMembers
 from rollcall.streaming.relay import rejected_lines
 from rollcall.streaming.runtime import AVAILABLE_NOW, STATE_SETTINGS, supervise
 from rollcall.streaming.stores import compare_stores, feed_stores, start_detail_stream
@@ -30,6 +32,7 @@ from tests.support import (
     MONDAY_MS,
     as_records,
     assert_same_rows,
+    detail,
     message,
     query_duckdb,
     rows_of,
@@ -97,10 +100,36 @@ def test_a_view_stays_right_while_its_tables_are_compacted(spark, tmp_path):
     file_by_file = spark.readStream.schema(RECORD_DDL).option("maxFilesPerTrigger", 1)
     view = EventHeadcount(spark, f"{tmp_path}/view")
     result = view.catch_up(file_by_file.parquet(f"{data_dir}/topic_records.parquet"))
-    assert len(view.answers.superseded()) == view.answers.fan_in
+    assert len(view.events.superseded()) == view.events.fan_in
     assert_same_rows(result, query_duckdb(data_dir, sql_for(JOBS["stream_event_headcount"]), complete=True))
 
 
+@pytest.mark.parametrize("name", ["stream_event_headcount", "stream_new_group_members"])
+def test_a_small_batch_touches_only_its_own_keys(spark, tmp_path, monkeypatch, name):
+    """Ten batches of 20 new members each, with one event and one member that return every time."""
+    history = [detail(group_id="g", member_id=str(member)) for member in range(0, 4000, 3)]
+    write_tables(tmp_path / "data", rsvp_details=history, topic_records=as_records([None], 10**6))
+    for batch in range(1, 11):
+        members = {0: "lasting"} | {100 * batch + number: f"event-{batch}" for number in range(20)}
+        answer = {"group_id": "g", "mtime": batch, "response": ["yes", "no"][batch % 2]}
+        texts = [message(member_id=member, event_id=event, **answer) for member, event in members.items()]
+        data_dir = write_tables(tmp_path / "data", topic_records=as_records(texts, 100 * batch))
+
+    scanned, scan = [], KeyedTable._scan
+    monkeypatch.setattr(KeyedTable, "_scan", lambda table, spans: scanned.extend(spans) or scan(table, spans))
+    known = [tables.rsvp_details(spark, data_dir)] if name == "stream_new_group_members" else []
+    view = (NewGroupMembers if known else EventHeadcount)(spark, *known, f"{tmp_path}/view")
+    file_by_file = spark.readStream.schema(RECORD_DDL).option("maxFilesPerTrigger", 1)
+    supervise(query := view.start(file_by_file.parquet(f"{data_dir}/topic_records.parquet"), AVAILABLE_NOW))
+
+    later = query.recentProgress[1:]
+    assert len(later) == 10
+    assert all(batch.numInputRows <= 21 and batch.stateOperators[0].numRowsUpdated <= 2 * 21 for batch in later)
+    # The one compaction is all that reads the output again.
+    assert scanned == [(batch, batch) for batch in range(8)]
+    assert_same_rows(view.read(), query_duckdb(data_dir, sql_for(JOBS[name]), complete=True))
+
+
 def test_exactly_one_record_of_each_set_of_copies_is_passed_on(spark, tmp_path):
     result, data_dir = run_in_three_parts(spark, tmp_path, "stream_drop_repeats")
     every_record = """
