@@ -1,4 +1,4 @@
-"""What each job returns, stated a second time as DuckDB SQL over the same four tables.
+"""What each job returns, stated a second time as DuckDB SQL over the same tables.
 
 A job's statement is ``sql/<job name>.sql`` beside its module. It is written to be plainly right rather
 than to scale, and the tests compare the job with it.
@@ -31,6 +31,11 @@ def shared_views() -> dict[str, str]:
         "located_details": read("located_details"),
         "topic_sets": read("topic_sets"),
         "audiences": read("audiences"),
+        "archived_records": read("archived_records"),
+        "archived_texts": read("record_texts").replace("topic_records", "archived_records"),
+        "archived_leaves": read("message_leaves").replace("$texts", "archived_texts"),
+        "rows_read": read("rows_read"),
+        "commits": read("commits"),
     }
 
 

@@ -22,6 +22,7 @@ from rollcall.plans import (
     messages,
     networks,
     publishing,
+    recovery,
     sketches,
     venues,
 )
@@ -71,6 +72,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         maintenance.compact_detail_store,
         maintenance.audit_details_against_counts,
         maintenance.detail_batch_gaps,
+        recovery.audit_details_against_archive,
+        recovery.consumer_lag_report,
+        recovery.offset_coverage_report,
+        recovery.reload_missing_batches,
         groups.group_response_summary,
         groups.responses_by_place,
         groups.count_key_conflicts,

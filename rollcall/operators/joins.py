@@ -11,6 +11,8 @@ from rollcall.storage import materialize_measured
 
 TILE_ROWS = 1024
 BROADCAST_ROWS = 1_000_000
+# A block has 16 positions, and each level of cells is 16 times as coarse as the one below.
+_LEVEL_BITS = 4
 
 
 def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -71,3 +73,28 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
         )
 
     return spread(left, "_left", "_right").join(spread(right, "_right", "_left"), tile).drop("_left", "_right")
+
+
+def range_join(points: DataFrame, ranges: DataFrame, on: Sequence[str], at: str, start: str, end: str) -> DataFrame:
+    """Each point with every range of its key that holds the integer ``at``, from ``start`` to just before ``end``.
+
+    A range is filed in the two cells at most that it touches, at the level whose cells suit its length. There
+    it finds the blocks of positions that have points, and then the points. So ranges of any length cost
+    equi-joins on small keys, and the points' other columns are shuffled once. Both inputs are read twice.
+    """
+    first, last = F.shiftright(start, _LEVEL_BITS), F.shiftright(F.col(end) - 1, _LEVEL_BITS)
+    shift = F.when(first == last, 0).otherwise(_LEVEL_BITS * F.length(F.hex(last - first)))
+    ranges = ranges.where(F.col(start) < F.col(end)).withColumns({"_first": first, "_last": last, "_shift": shift})
+    shifts = [row[0] for row in ranges.select("_shift").distinct().collect()] or [0]
+
+    points = points.withColumn("_block", F.shiftright(at, _LEVEL_BITS))
+    blocks = points.select(*on, "_block").distinct().withColumn("_shift", F.explode(F.lit(shifts)))
+    cells = F.expr("explode(sequence(shiftright(_first, _shift), shiftright(_last, _shift)))")
+    return (
+        ranges.withColumn("_cell", cells)
+        .join(blocks.withColumn("_cell", F.expr("shiftright(_block, _shift)")), [*on, "_shift", "_cell"])
+        .where("_block BETWEEN _first AND _last")
+        .join(points, [*on, "_block"])
+        .where((F.col(start) <= F.col(at)) & (F.col(at) < F.col(end)))
+        .drop("_block", "_first", "_last", "_shift", "_cell")
+    )

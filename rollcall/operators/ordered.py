@@ -92,3 +92,15 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     folded = fold_preceding(slice_evenly(rows, keys, order), [], full_order, F.max, whole_row, "previous")
     same_key = F.struct(*keys) == F.struct(*(F.col("previous")[key].alias(key) for key in keys))
     return folded.withColumn("previous", F.when(same_key, F.col("previous")))
+
+
+def latest_at(rows: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
+    """An as-of join: add the ``value`` of the key's last fact whose ``at`` is not after the row's; else null.
+
+    ``facts`` has just ``keys``, ``at`` and ``value``. Of facts with the same ``at`` the greatest value counts.
+    """
+    both = rows.withColumn("_asks", F.lit(True)).unionByName(facts, allowMissingColumns=True)
+    order = [at, F.asc_nulls_first("_asks")]
+    fact = F.when(F.col("_asks").isNull(), F.struct(at, value))
+    folded = fold_preceding(slice_evenly(both, keys, order), keys, order, F.max, fact, "_fact")
+    return folded.where("_asks").select(*rows.columns, F.col("_fact")[value].alias(value))

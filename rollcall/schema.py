@@ -65,6 +65,8 @@ MEMBERSHIP = ("group_id", "member_id")
 
 # Identifies a record within its topic.
 POSITION = ("partition", "offset")
+# Identifies a micro-batch of one output; each run numbers its batches from 0.
+BATCH = ("run_id", "batch_id")
 
 
 def _leaf_paths() -> dict[str, str]:
@@ -108,3 +110,7 @@ RECORD_DDL = f"key binary, value binary, topic string, {POSITION_DDL}, timestamp
 HEADERS_TYPE = "array<struct<key: string, value: binary>>"
 DETAIL_DDL = f"{leaf_ddl(DETAIL_COLUMNS)}, batch_id bigint"
 COUNT_DDL = f"{leaf_ddl(COUNT_KEY)}, response_count bigint, batch_id bigint"
+BATCH_DDL = "run_id bigint, batch_id bigint"
+BATCH_LOG_DDL = f"{BATCH_DDL}, partition int, start_offset bigint, end_offset bigint, committed_at timestamp"
+ARCHIVE_DDL = f"{POSITION_DDL}, timestamp timestamp, message string"
+REJECTED_DDL = "line_id bigint, received_at timestamp, line_text string"

@@ -1,4 +1,4 @@
-"""The four tables of a data folder. Each is ``<name>.parquet``: one file, or a folder of files.
+"""The tables of a data folder. Each is ``<name>.parquet``: one file, or a folder of files.
 
 ``on_all_cores`` is for jobs whose cost lies in reading or writing JSON. It shuffles a table that is
 too small to occupy half of the cores, and leaves any larger one as it is.
@@ -12,9 +12,21 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.schema import COUNT_DDL, DETAIL_DDL, FEED_DDL, POSITION, RECORD_DDL
-from rollcall.storage import parquet_files
-
+from rollcall.schema import (
+    ARCHIVE_DDL,
+    BATCH_LOG_DDL,
+    COUNT_DDL,
+    DETAIL_DDL,
+    FEED_DDL,
+    POSITION,
+    RECORD_DDL,
+    REJECTED_DDL,
+)
+from rollcall.sinks.files import no_rows
+from rollcall.storage import exists, parquet_files
+
+RELOADED = "reloaded_details"
+_RUN_DETAIL_DDL = f"{DETAIL_DDL}, run_id bigint"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 # Spark splits a file no finer than this, and a task takes whole row groups.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -33,8 +45,16 @@ def topic_records(spark: SparkSession, data_dir: str, streaming: bool = False, o
 
 
 def rsvp_details(spark: SparkSession, data_dir: str, on_all_cores: bool = False) -> DataFrame:
-    """The detail rows of earlier runs, each with its ``run_id``."""
-    return _table(spark, data_dir, "rsvp_details", f"{DETAIL_DDL}, run_id bigint", on_all_cores=on_all_cores)
+    """The detail rows of earlier runs, each with its ``run_id``, and any that were reloaded into this folder."""
+    rows = _table(spark, data_dir, "rsvp_details", _RUN_DETAIL_DDL, on_all_cores=on_all_cores)
+    if exists(spark, f"{data_dir}/{RELOADED}.parquet"):
+        return rows.union(reloaded_details(spark, data_dir).select(rows.columns))
+    return rows
+
+
+def reloaded_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of lost micro-batches that were rebuilt from the archive; none until a reload has run."""
+    return _optional_table(spark, data_dir, RELOADED, _RUN_DETAIL_DDL)
 
 
 def count_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +62,26 @@ def count_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "count_log", f"{COUNT_DDL}, run_id bigint")
 
 
+def raw_archive(spark: SparkSession, data_dir: str, on_all_cores: bool = False) -> DataFrame:
+    """The records that earlier runs saw, kept as text after the topic dropped them."""
+    return _table(spark, data_dir, "raw_archive", ARCHIVE_DDL, on_all_cores=on_all_cores, row_key=POSITION)
+
+
+def detail_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets that each micro-batch of the detail store read from each partition."""
+    return _table(spark, data_dir, "detail_batch_log", BATCH_LOG_DDL)
+
+
+def count_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets that each micro-batch of the count table read from each partition."""
+    return _table(spark, data_dir, "count_batch_log", BATCH_LOG_DDL)
+
+
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the relay set aside before ``feed_lines`` begins; none if the folder lacks the table."""
+    return _optional_table(spark, data_dir, "rejected_lines", REJECTED_DDL)
+
+
 def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """Stream the files that arrive under ``path``. A backlog comes in batches sized to the cluster."""
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
@@ -49,6 +89,11 @@ def stream_files(spark: SparkSession, path: str, schema: str, file_format: str =
     return spark.readStream.load(path, file_format, schema, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
+def _optional_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    present = exists(spark, f"{data_dir}/{name}.parquet")
+    return _table(spark, data_dir, name, schema) if present else no_rows(spark, schema)
+
+
 def _table(
     spark: SparkSession,
     data_dir: str,

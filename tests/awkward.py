@@ -14,7 +14,7 @@ from datetime import timedelta
 
 from rollcall.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from rollcall.schema import COUNT_KEY, DETAIL_COLUMNS
-from tests.support import MONDAY, MONDAY_MS, as_records, nest
+from tests.support import MONDAY, MONDAY_MS, as_records, logged, nest
 
 # The last two are in one order by code point and in the other by UTF-16 code unit.
 ODD_TEXTS = ["", " ", "a", "A", "é", "é", "x\ny", "it's", "￮", "😀"]
@@ -171,13 +171,34 @@ class _World:
         ]
         return rows + [self.skewed(rows) for _ in range(count // 5)]
 
+    def batch_log(self, archive: list[dict]) -> list[dict]:
+        """Ranges that overlap, leave holes, are empty, reversed or vast, and end on or beside a record."""
+        pick, rows = self.random.choice, {}
+        for _ in range(250):
+            record = pick(archive)
+            batch = self._batch() | pick([{}, {"batch_id": self.random.randrange(40)}])
+            start = record["offset"] + pick([0, 0, 1, -1, -40])
+            waited = timedelta(days=pick([0, 0, 1, 9, 30]), microseconds=pick([0, -1, 1, 1000]))
+            rows[*batch.values(), record["partition"]] = logged(
+                start=start,
+                end=start + pick([0, -3, 1, 1, 2, 5, 5, 16, 17, 40] * 5 + [300, 2**40]),
+                committed_at=pick([record["timestamp"] + waited] * 9 + [None]),
+                partition=record["partition"],
+                **batch,
+            )
+        return [*rows.values(), logged(1, 0, 5, partition=99)]
+
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     world = _World(seed)
     records = world.records(1500)
+    archive = [record | {"message": record["value"]} for record in records]
     return {
         "topic_records": records,
         "feed_lines": world.lines(400, [record["value"].decode() for record in records if record["value"]]),
         "rsvp_details": world.details(1000),
         "count_log": world.changelog(600),
+        "raw_archive": archive,
+        "detail_batch_log": world.batch_log(archive),
+        "count_batch_log": world.batch_log(archive),
     }

@@ -25,6 +25,10 @@ MONDAY_MS = int(MONDAY.timestamp() * 1000)
 _INSTANT = pa.timestamp("us", "UTC")
 _TOPICS = pa.list_(pa.struct({"urlkey": pa.string(), "topic_name": pa.string()}))
 _BATCH = {"batch_id": pa.int64(), "run_id": pa.int64()}
+_BATCH_LOG = pa.schema(
+    {"run_id": pa.int64(), "batch_id": pa.int64(), "partition": pa.int32()}
+    | {"start_offset": pa.int64(), "end_offset": pa.int64(), "committed_at": _INSTANT}
+)
 TABLES = {
     "feed_lines": pa.schema(
         {"line_id": pa.int64(), "connection_id": pa.int64(), "received_at": _INSTANT, "line_text": pa.string()}
@@ -42,6 +46,12 @@ TABLES = {
     ),
     "rsvp_details": pa.schema({name: pa.string() for name in DETAIL_COLUMNS} | {"group_topics": _TOPICS} | _BATCH),
     "count_log": pa.schema({name: pa.string() for name in COUNT_KEY} | {"response_count": pa.int64()} | _BATCH),
+    "raw_archive": pa.schema(
+        {"partition": pa.int32(), "offset": pa.int64(), "timestamp": _INSTANT, "message": pa.string()}
+    ),
+    "detail_batch_log": _BATCH_LOG,
+    "count_batch_log": _BATCH_LOG,
+    "rejected_lines": pa.schema({"line_id": pa.int64(), "received_at": _INSTANT, "line_text": pa.string()}),
 }
 
 
@@ -86,6 +96,12 @@ def detail(topics: Iterable[str] | None = None, **leaves) -> dict:
     return {"group_topics": listed, "batch_id": 0, "run_id": 1, **leaves}
 
 
+def logged(batch_id: int, start: int, end: int, committed_at: datetime | None = MONDAY, **others) -> dict:
+    """A row of a batch log."""
+    offsets = {"start_offset": start, "end_offset": end}
+    return {"run_id": 1, "batch_id": batch_id, "partition": 0, "committed_at": committed_at} | offsets | others
+
+
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Add one file to each named table of a data folder. Tables that do not exist yet are created empty."""
     for name, schema in TABLES.items():
@@ -100,9 +116,8 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
 def query_duckdb(data_dir: str, statement: str, complete: bool = False) -> pa.Table:
     """Run a statement over the tables of a data folder; unless ``complete``, it may use the shared views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement if complete else with_shared_views(statement)).to_arrow_table()
 
 
