@@ -21,11 +21,12 @@ from rollcall.sinks.exports import export_run
 from rollcall.sinks.files import BatchFolders, replace_table
 from rollcall.sinks.relational import CountTable, JdbcTable
 from rollcall.sources.feed import text_feed
-from rollcall.sources.tables import stream_files
+from rollcall.sources.tables import count_log, stream_files
 from rollcall.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Start, Topic
 from rollcall.streaming.relay import rejected_lines, start_relay
 from rollcall.streaming.runtime import AVAILABLE_NOW, DEFAULT_TRIGGER, supervise
 from rollcall.streaming.stores import feed_stores
+from rollcall.streaming.upserts import TotalCounts
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -58,6 +59,11 @@ def follow(args: argparse.Namespace) -> None:
     spark = _session()
     topic = topic_from(spark, args)
     views = [LIVE_VIEWS[name](spark, f"{args.output}/{name}") for name in args.views]
+    for view in views:
+        if isinstance(view, TotalCounts):
+            if not args.data:
+                raise SystemExit("total_counts starts from the counts of earlier runs; name their folder with --data")
+            view.load_history(count_log(spark, args.data))
     supervise(*(view.start(topic.subscribe(view.checkpoint, args.starting), args.trigger) for view in views))
 
 
@@ -70,8 +76,12 @@ def export(args: argparse.Namespace) -> None:
 def run(args: argparse.Namespace) -> None:
     """Run one job on a data folder."""
     job, folder = JOBS[args.job], args.output and f"{args.output}/{args.job}"
-    own_tables = {"output_dir": folder} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(_session(), args.data, **own_tables)
+    spark, accepted = _session(), inspect.signature(job).parameters
+    targets = {"topic": topic_from(spark, args)} if args.brokers or args.topic_folder else {}
+    targets |= {"store_dir": args.store} if args.store else {}
+    if refused := targets.keys() - accepted.keys():
+        raise SystemExit(f"{args.job} takes no {' and no '.join(sorted(refused))}")
+    result = job(spark, args.data, **targets, **({"output_dir": folder} if "output_dir" in accepted else {}))
     if folder:
         replace_table(result, f"{folder}/result")
     else:
@@ -115,7 +125,8 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    topic, stores = _topic_arguments(), _store_arguments()
+    topic, stores = _topic_arguments(required=True), _store_arguments()
+    topic.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"an interval, or {AVAILABLE_NOW}")
     subscription = argparse.ArgumentParser(add_help=False, parents=[topic])
     subscription.add_argument("--starting", type=_start, default="latest", help="latest, earliest or an ISO time")
 
@@ -130,28 +141,29 @@ def build_parser() -> argparse.ArgumentParser:
     arguments = add(follow, subscription)
     arguments.add_argument("views", nargs="+", choices=LIVE_VIEWS)
     arguments.add_argument("--output", required=True, help="keep each view's tables and checkpoint in OUTPUT/<view>")
+    arguments.add_argument("--data", help="the data folder whose count_log total_counts starts from")
 
     arguments = add(export, stores)
     arguments.add_argument("--data", required=True, help="the data folder")
     arguments.add_argument("--run-id", type=int, required=True)
 
-    arguments = add(run)
+    arguments = add(run, _topic_arguments(required=False))
     arguments.add_argument("job", choices=JOBS, metavar="job")
     arguments.add_argument("--data", required=True, help="the data folder")
     arguments.add_argument("--output", help="keep tables and result in OUTPUT/<job>; without it, show the first rows")
+    arguments.add_argument("--store", help="the data folder that reload_missing_batches refills")
 
     add(jobs)
     return parser
 
 
-def _topic_arguments() -> argparse.ArgumentParser:
+def _topic_arguments(required: bool) -> argparse.ArgumentParser:
     arguments = argparse.ArgumentParser(add_help=False)
-    where = arguments.add_mutually_exclusive_group(required=True)
+    where = arguments.add_mutually_exclusive_group(required=required)
     where.add_argument("--brokers", help="Kafka bootstrap servers")
     where.add_argument("--topic-folder", help="a shared folder in place of a broker")
     arguments.add_argument("--topic", default=DEFAULT_TOPIC)
     _add_options(arguments, "--kafka-option")
-    arguments.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"an interval, or {AVAILABLE_NOW}")
     return arguments
 
 

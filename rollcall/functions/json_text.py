@@ -16,11 +16,13 @@ _VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+("?)'
 _ANY_STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 # Group 1 is a field name with its colon; group 2 is the opening quote of a string value.
 _NAME_OR_STRING_VALUE = rf"""({_ANY_STRING}\s*+:)|(?=(["'])){_ANY_STRING}"""
-# Up to a closing brace that an opening one follows. Outside strings, one JSON value never has that.
-_UP_TO_A_SEAM = rf'(?:{_VALID_STRING}|[^}}"]++|\}}(?!\s*+\{{))*+\}}?'
 
-# The parser refuses longer field names, although JSON allows them.
+# The parser refuses longer field names and longer numbers, although JSON allows them.
 _LONGEST_NAME = 50_000
+_LONGEST_NUMBER = 1_000
+# A string or a number, with its colon if one follows; or any other stretch of text.
+_TOKEN = rf"""(?s)(?:{_ANY_STRING}|[-0-9][-+.eE0-9]*+)(?:\s*+:)?|[^"'0-9-]++|."""
+_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?\z"
 
 
 def is_json(text: Column) -> Column:
@@ -28,18 +30,69 @@ def is_json(text: Column) -> Column:
 
     Spark's JSON functions stop after the first value and ignore what follows. So the text is put
     into a list before an end mark, and must come back as that list's only other item. The mark is
-    a hash of the text, which the text cannot well contain.
+    a hash of the text, which the text cannot well contain. A long text that fails is tried again with
+    its strings emptied and its runs of digits cut, which keeps it as valid or invalid as it was.
     """
     mark = F.xxhash64(text).cast("string")
-    emptied = F.regexp_replace(text, _VALID_STRING, '"$1')
-    checked = F.when(F.octet_length(text) > _LONGEST_NAME, emptied).otherwise(text)
-    items = F.from_json(F.concat(F.lit("["), checked, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT)
-    return F.slice(items, 2, 2).eqNullSafe(F.array(mark))
 
+    def parses(checked: Column) -> Column:
+        items = F.from_json(F.concat(F.lit("["), checked, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT)
+        return F.slice(items, 2, 2).eqNullSafe(F.array(mark))
 
-def split_glued_objects(text: Column) -> Column:
-    """The pieces of a text in which JSON objects follow each other with no line break between them."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_UP_TO_A_SEAM), 0), "")
+    shrunk = F.regexp_replace(F.regexp_replace(text, _VALID_STRING, '"$1'), "([0-9]{4})[0-9]++", "$1")
+    return parses(text) | F.when(F.octet_length(text) > _LONGEST_NUMBER, parses(shrunk)).otherwise(False)
+
+
+def within_parser_limits(text: Column) -> Column:
+    """The same JSON with overlong numbers quoted, and with a stand-in for each overlong field name."""
+
+    def shortened(token: Column) -> Column:
+        spelling = F.when(token.rlike("[.eE]"), token.try_cast("double").cast("string")).otherwise(token)
+        return (
+            F.when(_is_overlong_name(token), F.format_string('"%s":', _stand_in(token)))
+            .when((F.octet_length(token) > _LONGEST_NUMBER) & token.rlike(_NUMBER), F.format_string('"%s"', spelling))
+            .otherwise(token)
+        )
+
+    rewritten = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), shortened), "")
+    return F.when(_may_pass_limits(text), rewritten).otherwise(text)
+
+
+def with_full_names(names: Column, text: Column) -> Column:
+    """Field ``names`` that were read from `within_parser_limits` of the text, with the stand-ins undone."""
+
+    def restored(name: Column) -> Column:
+        tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+        token = F.get(F.filter(tokens, lambda token: _is_overlong_name(token) & (_stand_in(token) == name)), 0)
+        listed = F.concat(F.lit("["), F.btrim(token, F.lit(":")), F.lit("]"))
+        return F.coalesce(F.get(F.from_json(listed, "array<string>"), 0), name)
+
+    return F.when(F.octet_length(text) > _LONGEST_NAME, F.array_distinct(F.transform(names, restored))).otherwise(names)
+
+
+def embedded_objects(text: Column, wanted: Callable[[Column, Column, Column], Column], max_depth: int) -> Column:
+    """The JSON objects anywhere in the text that are ``wanted``, from the left and without overlap.
+
+    ``wanted`` gets an object, and whether the text before it and after it would suit a part of a larger value.
+    Objects may nest ``max_depth`` deep. Strings are tracked from each opening brace anew, so a cut one does no harm.
+    """
+    balanced = "(?!)"
+    for _ in range(max_depth):
+        balanced = rf'\{{(?:[^{{}}"]++|"(?:[^"\\]++|\\.)*+"|{balanced})*+\}}'
+    pattern = F.lit(rf"([:,\[]\s*+)?(?=({balanced})(\s*+[,}}\]])?)\{{")
+    names = ("before", "object", "after")
+    groups = (F.regexp_extract_all(text, pattern, number).alias(name) for number, name in enumerate(names, 1))
+
+    def take_if_wanted(so_far: Column, match: Column) -> Column:
+        # How much of the last object taken is still ahead at this one's opening brace.
+        ahead = so_far["ahead"] - F.length(match["gap"]) - F.length(match["before"]) - 1
+        found = match["object"]
+        takes = (ahead <= 0) & wanted(found, match["before"] != "", match["after"] != "") & is_json(found)
+        taken = F.struct(F.length(found).alias("ahead"), F.array_append(so_far["objects"], found).alias("objects"))
+        return F.when(takes, taken).otherwise(so_far.withField("ahead", ahead))
+
+    nothing = F.struct(F.lit(0).alias("ahead"), F.array().cast("array<string>").alias("objects"))
+    return F.aggregate(F.arrays_zip(F.split(text, pattern).alias("gap"), *groups), nothing, take_if_wanted)["objects"]
 
 
 def read_object(text: Column, schema: StructType) -> Column:
@@ -49,17 +102,37 @@ def read_object(text: Column, schema: StructType) -> Column:
     Of a repeated name the last value wins.
 
     ``from_json`` alone keeps the first fields of a text that is cut inside a nested object, and the
-    earlier value of a name whose last one is wrongly shaped. It flags such texts, and only those few
-    are read again. Filters do not pass a generator; below a projection, each would parse once more.
+    earlier value of a name whose last one is wrongly shaped. It flags such texts, like those with an
+    overlong name or number, and only those few are read again. Filters do not pass a generator; below a
+    projection, each would parse once more.
     """
 
+    def retried(parsed: Column) -> Column:
+        flagged = parsed[_MISFIT]
+        again = _flagging_misfits(within_parser_limits(flagged), schema)
+        return F.when(_may_pass_limits(flagged), again).otherwise(parsed)
+
     def corrected(parsed: Column) -> Column:
         flagged, fields = parsed[_MISFIT], parsed.dropFields(_MISFIT)
         well_formed = _flagging_misfits(flagged, [])[_MISFIT].isNull()
         reshaped = _evaluated_once(_outline(flagged), lambda outlined: _without_misshapen(fields, outlined, schema))
         return F.when(flagged.isNull(), fields).when(well_formed, reshaped[0])
 
-    return F.explode(_evaluated_once(_flagging_misfits(text, schema), corrected))
+    return F.explode(F.transform(_evaluated_once(_flagging_misfits(text, schema), retried), corrected))
+
+
+def _may_pass_limits(text: Column) -> Column:
+    # A number has three runs of digits at most.
+    has_many_digits = (F.octet_length(text) > _LONGEST_NUMBER) & text.rlike(f"[0-9]{{{_LONGEST_NUMBER // 4}}}")
+    return (F.octet_length(text) > _LONGEST_NAME) | has_many_digits
+
+
+def _is_overlong_name(token: Column) -> Column:
+    return (F.octet_length(token) > _LONGEST_NAME) & token.endswith(":") & token.rlike("\\A[\"']")
+
+
+def _stand_in(token: Column) -> Column:
+    return F.sha2(token, 256)
 
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

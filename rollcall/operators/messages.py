@@ -45,15 +45,15 @@ def read_leaves(records: DataFrame, *leaves: str, keep: Sequence[str] = (*POSITI
     return flatten_rsvp(expand_message(parsed), leaves, keep)
 
 
-def encode_message(flat: DataFrame) -> DataFrame:
-    """Nest the leaves among the columns of ``flat`` under their parents, as JSON text in ``value``."""
+def encode_message(flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Nest the leaves among the columns of ``flat`` under their parents, as JSON in ``value`` ahead of ``keep``."""
     fields = [
         F.struct(*field.dataType.names).alias(field.name)
         if isinstance(field.dataType, StructType)
         else F.col(field.name)
         for field in message_schema(LEAF_PATHS.keys() & flat.columns)
     ]
-    return flat.select(F.to_json(F.struct(*fields)).alias("value"))
+    return flat.select(F.to_json(F.struct(*fields)).alias("value"), *keep)
 
 
 def stamp_batch(batch: DataFrame, batch_id: int) -> DataFrame:

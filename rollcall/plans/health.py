@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from rollcall.functions.clock import MICROS_PER_MS, MINUTE_MS, floor_div, utc_day
-from rollcall.functions.json_text import is_json, read_object
+from rollcall.functions.json_text import is_json, read_object, with_full_names, within_parser_limits
 from rollcall.functions.values import value_digest
 from rollcall.operators.messages import decode_envelope, read_leaves
 from rollcall.operators.ordered import fold_preceding, slice_by_width
@@ -130,10 +130,11 @@ def report_schema_drift(records: DataFrame) -> DataFrame:
     any_fields = StructType([StructField(parent, MapType(StringType(), StringType())) for parent in parents])
 
     def unknown(parent: str, names: Column, known: list[str]) -> Column:
-        return F.struct(F.lit(parent).alias("parent"), F.array_except(names, F.lit(known)).alias("names"))
+        strange = with_full_names(F.array_except(names, F.lit(known)), F.col("value"))
+        return F.struct(F.lit(parent).alias("parent"), strange.alias("names"))
 
     places = F.array(
-        unknown("", F.json_object_keys("value"), MESSAGE_SCHEMA.names),
+        unknown("", F.json_object_keys(within_parser_limits(F.col("value"))), MESSAGE_SCHEMA.names),
         *(unknown(parent, F.map_keys(f"rsvp.{parent}"), known) for parent, known in parents.items()),
     )
     drifts = F.exists("places.names", lambda names: F.array_size(names) > 0)

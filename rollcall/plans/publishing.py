@@ -1,31 +1,58 @@
-"""Batch jobs that put messages back on a topic: stored history, and lines that the relay lost or rejected."""
+"""Batch jobs that put messages back on a topic: stored history, and lines that the relay lost or rejected.
+
+Each job takes the ``topic`` to publish to, by default one in its output folder. Records name their origin in
+a header, and a job leaves out what its topic still retains; so a repeated or resumed run sends nothing twice.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.json_text import is_json, split_glued_objects
+from rollcall.functions.json_text import embedded_objects, is_json, within_parser_limits
 from rollcall.operators.joins import look_up
 from rollcall.operators.messages import encode_message, read_leaves
+from rollcall.schema import BATCH, MESSAGE_SCHEMA
 from rollcall.sinks.files import replace_table
 from rollcall.sources import tables
 from rollcall.sources.feed import check_lines
-from rollcall.sources.topics import FolderTopic, Topic
+from rollcall.sources.topics import FolderTopic, Topic, header_text, single_header
 from rollcall.storage import materialize, materialize_measured, output_folder
-from rollcall.streaming.relay import as_messages, source_line_id
+from rollcall.streaming.relay import as_messages
 
 REPLAY_TOPIC = "rsvps-replay"
+REPLAY_HEADER = "stored_batch"
+SALVAGE_HEADER = "salvaged_from"
 
 # One version of one answer. Redeliveries share it; a changed answer has a new mtime.
 IDENTITY = ("rsvp_id", "mtime")
 
 
-def republish_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Feed stored history to a replay topic as nested messages, and list what that topic holds."""
-    topic = FolderTopic(spark, f"{output_folder(spark, output_dir)}/replay_topic", REPLAY_TOPIC)
-    topic.publish(encode_message(tables.rsvp_details(spark, data_dir, on_all_cores=True)), batch_id=0)
-    records = topic.read().withColumns({"has_key": F.col("key").isNotNull(), "message": F.col("value").cast("string")})
+def publish_details(details: DataFrame, topic: Topic) -> None:
+    """Publish, as nested messages, the stored rows that the topic does not have yet.
+
+    Stored batches are compared by their row counts, and only those that were published in part row by row.
+    """
+    origin = F.concat_ws(":", *BATCH).alias("origin")
+    messages = encode_message(details.select("*", origin), keep=["origin"])
+    sent = topic.read().select(F.col("value").cast("string"), header_text(REPLAY_HEADER).alias("origin"))
+    begun = materialize_measured(sent.groupBy("origin").agg(F.count("*").alias("n_sent")))
+    partial = begun.join(details.groupBy(origin).count(), "origin").where("n_sent < count")
+    partial = materialize_measured(partial.select("origin"))
+
+    rest = messages.join(partial, "origin").exceptAll(sent.join(partial, "origin"))
+    unsent = messages.join(begun, "origin", "left_anti").unionByName(rest)
+    topic.publish(unsent.select("value", single_header(REPLAY_HEADER, F.col("origin"))))
+
+
+def republish_details(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: Topic | None = None
+) -> DataFrame:
+    """Feed stored history to a replay topic as nested messages, and list those that the topic then holds."""
+    topic = topic or FolderTopic(spark, f"{output_folder(spark, output_dir)}/replay_topic", REPLAY_TOPIC)
+    publish_details(tables.rsvp_details(spark, data_dir, on_all_cores=True), topic)
+    replayed = topic.read().where(header_text(REPLAY_HEADER).isNotNull())
+    records = replayed.withColumns({"has_key": F.col("key").isNotNull(), "message": F.col("value").cast("string")})
     leaves = ("group_id", "group_lat", "member_id", "event_id", "event_name", "response")
     return read_leaves(records, *leaves, keep=("has_key", "message"))
 
@@ -55,34 +82,70 @@ def publish_missing(lines: DataFrame, records: DataFrame, topic: Topic, set_asid
     return missing
 
 
-def publish_feed_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_feed_backlog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: Topic | None = None
+) -> DataFrame:
     """Repair lost sends: whatever the feed has and the topic lacks is published, one line each.
 
-    They go to a topic in the output folder, which counts as part of the topic when the job runs again.
+    Both ``topic_records`` and the records of ``topic`` count as relayed.
     """
     folder = output_folder(spark, output_dir)
-    topic = FolderTopic(spark, f"{folder}/backlog_topic")
+    topic = topic or FolderTopic(spark, f"{folder}/backlog_topic")
     relayed = tables.topic_records(spark, data_dir).select("value").union(topic.read().select("value"))
     return publish_missing(tables.feed_lines(spark, data_dir), relayed, topic, f"{folder}/unmatched_lines")
 
 
-def glued_messages(lines: DataFrame) -> DataFrame:
-    """The whole JSON objects in lines that hold several, each with its ``piece`` number from 0."""
-    return (
-        lines.where(F.col("line_text").rlike(r"\}\s*+\{") & ~is_json(F.col("line_text")))
-        .select("line_id", F.posexplode(split_glued_objects(F.col("line_text"))).alias("piece", "line_text"))
-        .where(F.col("line_text").rlike(r"\A\s*+\{") & is_json(F.col("line_text")))
+def whole_messages(line: Column, max_depth: int = 64) -> Column:
+    """The whole messages anywhere in a broken line, in order, if they nest at most ``max_depth`` objects.
+
+    A message is a JSON object with a top-level field of the schema. An object whose neighbours on both sides
+    suit a part of a larger value is taken for such a part. If only one side does, as next to a cut, the object
+    must have the `IDENTITY` of a message too.
+    """
+
+    def is_message(found: Column, part_before: Column, part_after: Column) -> Column:
+        names = F.json_object_keys(within_parser_limits(found))
+        return (
+            F.when(part_before & part_after, False)
+            .when(part_before | part_after, F.size(F.array_intersect(names, F.lit(list(IDENTITY)))) == len(IDENTITY))
+            .otherwise(F.arrays_overlap(names, F.lit(MESSAGE_SCHEMA.names)))
+        )
+
+    return embedded_objects(line, is_message, max_depth)
+
+
+def publish_salvage(lines: DataFrame, topic: Topic, set_aside_path: str) -> DataFrame:
+    """Publish and return the whole messages in rejected ``lines``, each with its ``piece`` number from 0.
+
+    A line is known by its ``source`` and ``line_id``. What is left of the lines once their messages are taken
+    out replaces the table at ``set_aside_path``.
+    """
+    taken_apart = materialize(lines.withColumn("messages", whole_messages(F.col("line_text"))))
+    remainder = F.aggregate(F.array_distinct("messages"), "line_text", lambda rest, found: F.replace(rest, found))
+    remainders = taken_apart.select("source", "line_id", remainder.alias("remainder"))
+    replace_table(remainders.where(F.col("remainder").rlike(r"\S")), set_aside_path)
+
+    salvaged = materialize(
+        taken_apart.select("source", "line_id", F.posexplode("messages").alias("piece", "value"))
+        .withColumn("origin", F.concat_ws(":", "source", "line_id", "piece"))
+        .join(topic.read().select(header_text(SALVAGE_HEADER).alias("origin")), "origin", "left_anti")
     )
+    topic.publish(salvaged.select("value", single_header(SALVAGE_HEADER, F.col("origin"))))
+    return salvaged.select("line_id", "piece", F.col("value").alias("message"), "source")
 
 
-def salvage_glued_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the messages that the relay rejects only because a line break between them was lost.
+def salvage_glued_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: Topic | None = None
+) -> DataFrame:
+    """Publish the messages that the relay rejects only because a line break before or after them was lost.
 
-    They go to a topic in the output folder. Lines that it already has messages of are left out.
+    It searches the lines that were set aside earlier, and those of the landed feed that are not valid JSON.
     """
-    topic = FolderTopic(spark, f"{output_folder(spark, output_dir)}/salvage_topic")
-    done = topic.read().select(source_line_id().alias("line_id"))
-    lines = tables.feed_lines(spark, data_dir, on_all_cores=False)
-    salvaged = materialize(glued_messages(lines).join(done, "line_id", "left_anti"))
-    topic.publish(as_messages(salvaged))
-    return salvaged.withColumnRenamed("line_text", "message")
+    folder = output_folder(spark, output_dir)
+    invalid = tables.feed_lines(spark, data_dir).where(~is_json(F.col("line_text")))
+    earlier, landed = (
+        rows.select(F.lit(source).alias("source"), "line_id", "line_text")
+        for source, rows in (("rejected_lines", tables.rejected_lines(spark, data_dir)), ("feed_lines", invalid))
+    )
+    topic = topic or FolderTopic(spark, f"{folder}/salvage_topic")
+    return publish_salvage(earlier.union(landed), topic, f"{folder}/remainders")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.schema import HEADERS_TYPE, RECORD_DDL
@@ -57,6 +57,8 @@ class KafkaTopic:
         return self.spark.read.format("kafka").options(**self.consumer_options("earliest")).load()
 
     def subscribe(self, checkpoint: str, starting: Start = "latest") -> DataFrame:
+        # Each query would look up the latest offsets for itself; a moment gives all of them the same start.
+        starting = first_subscribed(self.spark, checkpoint) if starting == "latest" else starting
         return self.spark.readStream.format("kafka").options(**self.consumer_options(starting)).load()
 
     def holds_batches(self) -> bool:
@@ -120,6 +122,13 @@ class FolderTopic:
         return self._batches.holds_batches()
 
 
+def first_subscribed(spark: SparkSession, checkpoint: str) -> datetime:
+    """The moment at which this was first asked of ``checkpoint``, where it is kept."""
+    saved = f"{checkpoint}/start_time"
+    write_once(spark.sql("SELECT unix_millis(current_timestamp()) AS at_ms"), saved)
+    return datetime.fromtimestamp(spark.read.parquet(saved).first().at_ms / 1000, UTC)
+
+
 def keyless_records(messages: DataFrame) -> DataFrame:
     """The ``key``, ``value`` and ``headers`` that a producer sends for each message text."""
     headers = F.col("headers") if "headers" in messages.columns else F.lit(None)
@@ -130,6 +139,17 @@ def keyless_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def single_header(name: str, value: Column) -> Column:
+    """The ``headers`` of a record that carries ``value`` as text under ``name``."""
+    header = F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+    return F.array(header).alias("headers")
+
+
+def header_text(name: str) -> Column:
+    """The text of a record's first header of that name; null if it has none."""
+    return F.get(F.filter("headers", lambda header: header["key"] == name), 0)["value"].cast("string")
+
+
 def start_from(arriving: DataFrame, retained: DataFrame, checkpoint: str, starting: Start = "latest") -> DataFrame:
     """Skip the records of a file stream that lie before the subscription's start.
 

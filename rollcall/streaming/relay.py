@@ -10,7 +10,7 @@ from rollcall.schema import FEED_DDL
 from rollcall.sinks.files import BatchFolders
 from rollcall.sources import tables
 from rollcall.sources.feed import check_lines
-from rollcall.sources.topics import FolderTopic, Topic
+from rollcall.sources.topics import FolderTopic, Topic, header_text, single_header
 from rollcall.storage import cached, output_folder
 from rollcall.streaming.runtime import (
     AVAILABLE_NOW,
@@ -25,14 +25,12 @@ LINE_HEADER = "line_id"
 
 def as_messages(lines: DataFrame) -> DataFrame:
     """Feed lines ready to publish: the text unchanged, and the line's id in a header to trace it by."""
-    line_id = F.col("line_id").cast("string").cast("binary")
-    header = F.struct(F.lit(LINE_HEADER).alias("key"), line_id.alias("value"))
-    return lines.select(F.col("line_text").alias("value"), F.array(header).alias("headers"))
+    return lines.select(F.col("line_text").alias("value"), single_header(LINE_HEADER, F.col("line_id")))
 
 
 def source_line_id() -> Column:
     """The id of the feed line that a relayed record came from."""
-    return F.map_from_entries("headers")[LINE_HEADER].cast("string").cast("bigint")
+    return header_text(LINE_HEADER).cast("bigint")
 
 
 def rejected_lines(spark: SparkSession, path: str) -> BatchFolders:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+import pytest
+
 from rollcall import cli
 from rollcall.jobs import JOBS
 from rollcall.sinks.documents import MongoCollection
 from rollcall.sinks.files import read_table
 from rollcall.sources.topics import KafkaTopic
 from rollcall.streaming.attendance import EventHeadcount
-from tests.support import message, rows_of
+from rollcall.streaming.upserts import TotalCounts
+from tests.support import detail, message, rows_of, write_tables
 
 
 def test_feed_to_stores_to_report(spark, tmp_path):
@@ -41,6 +44,23 @@ def test_feed_to_stores_to_report(spark, tmp_path):
     assert rows_of(EventHeadcount(spark, f"{tmp_path}/views/event_headcount").read()) == [("e", 1, 1, 0, 0, 1)]
 
 
+def test_total_counts_start_from_the_earlier_runs(spark, tmp_path):
+    earlier = {"response": "yes", "response_count": 4, "batch_id": 0, "run_id": 1}
+    data_dir = write_tables(tmp_path / "data", count_log=[earlier], rsvp_details=[detail(response="yes")])
+    cli.main(f"run republish_details --data {data_dir} --topic-folder {tmp_path}/topic".split())
+    follow = f"follow total_counts --topic-folder {tmp_path}/topic --output {tmp_path} --starting earliest"
+    with pytest.raises(SystemExit, match="--data"):
+        cli.main(follow.split())
+    cli.main(f"{follow} --data {data_dir} --trigger available-now".split())
+    totals = TotalCounts(spark, f"{tmp_path}/total_counts").read()
+    assert rows_of(totals.select("response", "earlier_count", "new_count")) == [("yes", 4, 1)]
+
+
+def test_a_topic_is_refused_for_a_job_that_publishes_nothing(spark):
+    with pytest.raises(SystemExit, match="response_counts takes no topic"):
+        cli.main("run response_counts --data unused --topic-folder unused".split())
+
+
 def test_endpoints_and_options_come_from_arguments_and_files(spark, tmp_path):
     # The addresses and the password are made up for the test.
     (tmp_path / "secrets").write_text("--jdbc-option=password=made=up\n--kafka-option=minPartitions=9\n")

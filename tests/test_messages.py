@@ -21,6 +21,7 @@ from rollcall.operators.messages import (
     read_leaves,
     stamp_batch,
 )
+from rollcall.plans.health import report_schema_drift
 from rollcall.schema import COUNT_KEY, DETAIL_COLUMNS, LEAF_PATHS, message_schema
 from rollcall.sources import tables
 from tests.support import assert_same_rows, message, rows_of
@@ -148,6 +149,35 @@ def test_very_long_texts_are_read_whole(spark):
     assert filled_leaves(spark, [whole, whole[:-50]]) == [{"event_name": long_text, "response": "yes"}, {}]
 
 
+def test_overlong_names_and_numbers_spare_their_siblings(spark):
+    name, digits = "é" * 60_000, "7" * 1100
+    cases = {
+        f'{{"{name}": 1, "response": "yes"}}': {"response": "yes"},
+        f'{{"extra": [-{digits}], "response": "yes", "group": {{"{name}" : 1, "group_id": 2}}}}': {
+            "response": "yes",
+            "group_id": "2",
+        },
+        f'{{"guests": {digits}, "rsvp_id": "{digits}", "venue": {{"lat": 0.5{"0" * 1100}}}, "event": 1}}': {
+            "guests": digits,
+            "rsvp_id": digits,
+            "lat": "0.5",
+        },
+        f'{{"response": "yes", "extra": 0{digits}}}': {},
+        f'{{"response": "yes", {digits}: 1}}': {},
+        f'{{"response": "yes", "{name}": 1': {},
+    }
+    assert filled_leaves(spark, cases) == list(cases.values())
+    assert_validity_matches_python(spark, list(cases))
+    drift = report_schema_drift(values(spark, cases).withColumn("timestamp", F.current_timestamp()))
+    assert rows_of(drift.select("parent", "field", "records")) == [("", "extra", 1), ("", name, 1), ("group", name, 1)]
+
+
+def test_nesting_is_read_to_a_depth_of_about_a_thousand(spark):
+    texts = [f'{{"extra": {"[" * depth}{"]" * depth}, "response": "yes"}}' for depth in (990, 1010)]
+    assert filled_leaves(spark, texts) == [{"response": "yes"}, {}]
+    assert rows_of(values(spark, texts).select("number", is_json(F.col("value")))) == [(0, True), (1, False)]
+
+
 @pytest.mark.parametrize(("padding", "count"), [(0, 1500), (50_001, 100)])
 def test_validity_of_mutated_messages(spark, padding, count):
     chance = random.Random(1)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rollcall import storage
 from rollcall.jobs import JOBS
@@ -23,7 +24,7 @@ from rollcall.sinks.keyed import KeyedTable
 from rollcall.sources import tables
 from rollcall.sources.topics import FolderTopic, KafkaTopic
 from rollcall.streaming.records import ConsumedAnswers, RawArchive
-from tests.support import as_lines, assert_same_rows, message, rows_of, write_tables
+from tests.support import assert_same_rows, message, rows_of
 
 
 def failing_rows(spark):
@@ -178,6 +179,18 @@ def test_kafka_subscriptions_pass_their_start_and_options_on(spark):
     assert topic.consumer_options(datetime.fromtimestamp(5, UTC))["startingTimestamp"] == "5000"
 
 
+def test_all_queries_of_a_kafka_subscription_start_at_one_saved_moment(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(DataStreamReader, "options", lambda reader, **options: seen.append(options) or reader)
+    monkeypatch.setattr(DataStreamReader, "load", lambda reader: None)
+    began = int(datetime.now(UTC).timestamp() * 1000)
+    for checkpoint in ("first", "first", "second"):
+        KafkaTopic(spark, "broker.invalid:9092").subscribe(f"{tmp_path}/{checkpoint}")
+    first, restarted, second = (int(options["startingTimestamp"]) for options in seen)
+    assert began <= first == restarted < second
+    assert not any("startingOffsets" in options for options in seen)
+
+
 @pytest.mark.parametrize(("starting", "expected"), [("latest", "bcdefg"), ("earliest", "abcdefg")])
 def test_a_subscription_starts_once_and_a_restart_skips_nothing(spark, tmp_path, starting, expected):
     topic, view = FolderTopic(spark, f"{tmp_path}/topic"), ConsumedAnswers(spark, f"{tmp_path}/view")
@@ -200,18 +213,6 @@ def test_a_published_backlog_is_not_published_again(spark, tmp_path, awkward_dir
     assert rows_of(reasons) == [("invalid",), ("no_identity",)]
 
 
-def test_glued_messages_are_salvaged_once(spark, tmp_path):
-    # These broken lines are made up for the test.
-    first, second = message(rsvp_id=1, event_name='a"}{b'), message(rsvp_id=2, group_topics=[{}, {}])
-    texts = [first, first + second, f"{second} {first}{second[:20]}", first + " x", first[:45], "1}{}"]
-    data_dir = write_tables(tmp_path / "data", feed_lines=as_lines(texts))
-    salvaged = rows_of(JOBS["salvage_glued_lines"](spark, data_dir, str(tmp_path)))
-    assert salvaged == [(1, 0, first), (1, 1, second), (2, 0, second), (2, 1, f" {first}"), (5, 1, "{}")]
-    assert JOBS["salvage_glued_lines"](spark, data_dir, str(tmp_path)).count() == 0
-    published = FolderTopic(spark, f"{tmp_path}/salvage_topic").read()
-    assert_same_rows(published.selectExpr("string(value)"), [row[2:] for row in salvaged])
-
-
 def test_the_archive_can_stand_in_for_the_topic(spark, awkward_dir):
     archive = RawArchive(spark)
     archive.catch_up(tables.topic_records(spark, awkward_dir, streaming=True))
