@@ -60,7 +60,9 @@ def sortable_recency() -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only, so that the result depends on no locale or Unicode version."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # The built-in is much the faster, but is right only for ASCII text.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def delay_ms() -> Column:
