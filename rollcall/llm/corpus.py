@@ -11,7 +11,6 @@ A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an ope
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,10 +79,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A-Z and nothing else. ``lower`` is much the faster, but is right only for ASCII text."""
-    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
+def sample_by_hash(rows: DataFrame, key: str, about: int) -> DataFrame:
+    """About so many of the rows, or all if there are fewer; the same ones in every run and retry."""
+    lot = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53
+    return rows.where(lot * rows.count() < about)
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import for_each_value
-from rollcall.llm.corpus import or_empty
+from rollcall.llm.corpus import or_empty, sample_by_hash
 from rollcall.llm.html_blocks import HEADINGS, Block, Element, common_ancestor, parse_page
 from rollcall.llm.logistic import fit_logistic
 from rollcall.llm.min_cut import source_side
@@ -69,10 +69,9 @@ def fit_shape_weights(pages: DataFrame, max_pages: int = 1000, max_blocks: int =
         blocks = _blocks_in_regions(html)
         return [(_shape(block), region == _ARTICLE) for block, region in blocks if region in (_ARTICLE, _FURNITURE)]
 
-    one_in = max(1, math.ceil(pages.count() / max_pages))
     label = for_each_value(labelled, "array<struct<shape: array<double>, is_content: boolean>>")
     examples = (
-        pages.where(F.pmod(F.xxhash64("page_id"), F.lit(one_in)) == 0)
+        sample_by_hash(pages, "page_id", max_pages)
         .select("page_id", F.posexplode(label(or_empty("html"))).alias("place", "block"))
         .orderBy(F.xxhash64("page_id", "place"))
         .take(max_blocks)

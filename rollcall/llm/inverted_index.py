@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import KEY, KEY_DDL, ascii_lower, keyed
+from rollcall.functions.values import ascii_lower
+from rollcall.llm.corpus import KEY, KEY_DDL, keyed
 from rollcall.operators.joins import BROADCAST_ROWS, broadcast_if_few, look_up
 from rollcall.storage import materialize, materialize_measured, output_folder
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import KEY, ascii_lower, computed_once, keyed, shuffle_partitions, with_findings
+from rollcall.functions.values import ascii_lower
+from rollcall.llm.corpus import KEY, computed_once, keyed, shuffle_partitions, with_findings
 from rollcall.llm.spans import complement, total_length
 from rollcall.storage import materialize
 

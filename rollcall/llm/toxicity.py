@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.abuse_grammar import Lexicon, compose_grammar, match_clauses, tokens_of
 from rollcall.llm.batches import Rows, each_row, for_each_value, scramble, word_hashes
-from rollcall.llm.corpus import or_empty
+from rollcall.llm.corpus import or_empty, sample_by_hash
 from rollcall.llm.logistic import fit_logistic
 from rollcall.storage import materialize
 
@@ -72,7 +72,8 @@ def fit_toxicity(
     conflicting ones toxic wins. Unless both classes occur there is nothing to learn, and the model is untrained.
     """
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
-    picked = known.join(documents, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    picked = sample_by_hash(known.join(documents, "doc_id", "left_semi"), "doc_id", max_examples)
+    picked = picked.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = documents.select("doc_id", or_empty("text").alias("text"))
     examples = _without_copies(texts.join(F.broadcast(picked), "doc_id"))
     if examples.select("toxic").distinct().count() < 2:
