@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import Rows, each_row, equal_runs, scramble
-from rollcall.llm.corpus import KEY_DDL, computed_once, keyed, shuffle_partitions, text_bytes, with_findings
+from rollcall.llm.corpus import KEY, KEY_DDL, computed_once, keyed, shuffle_partitions, text_bytes, with_findings
 from rollcall.llm.spans import complement, merge_spans, or_none
 from rollcall.llm.string_runs import Entry, common_prefix, front_code, merge_runs, read_run
 
@@ -89,7 +89,9 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, task_bytes: int =
         settled = struct.iter_unpack(_SPAN, b"".join(part["settled"].drop_null().to_pylist()))
         return spans.table([*settled, *_repeats(suffixes, windows)])
 
-    return merge_spans(texts.mapInArrow(sort, parcels.ddl).groupBy("part").applyInArrow(merge, spans.ddl))
+    # A task that is run again must cut the same runs, since some parts may have read its first attempt.
+    runs = texts.sortWithinPartitions(*KEY).mapInArrow(sort, parcels.ddl)
+    return merge_spans(runs.groupBy("part").applyInArrow(merge, spans.ddl))
 
 
 class Bundle(NamedTuple):
