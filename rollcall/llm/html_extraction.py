@@ -37,10 +37,11 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SMALL_PRINT = ("©", "all rights reserved", "privacy policy", "terms of use", "use cookies", "uses cookies")
 
-# The regions of a page, and what lying in each adds to a block's log odds.
-_FURNITURE, _UNMARKED, _CONTENT, _ARTICLE, _ARTICLE_HEADER = range(5)
-_REGION_ODDS = {_FURNITURE: -8.0, _UNMARKED: 0.0, _CONTENT: 1.5, _ARTICLE: 5.0, _ARTICLE_HEADER: -5.0}
-_BESIDE_ARTICLE_ODDS = -5.0
+# The regions of a page, from the least to the most surely content, and what each adds to a block's log odds.
+_FURNITURE, _UNMARKED, _CONTENT, _MAIN, _ARTICLE = range(5)
+_REGION_ODDS = {_FURNITURE: -8.0, _UNMARKED: 0.0, _CONTENT: 1.5, _MAIN: 3.5, _ARTICLE: 5.5}
+# For lying outside the article or main element of a page that has one, and for being nothing but links.
+_OUTSIDE_ODDS, _LINK_ODDS = -5.5, -2.0
 _PROSE_TAG_ODDS = dict.fromkeys(("p", "blockquote", "pre", *HEADINGS), 1.0) | {"h1": 2.5}
 
 # What it costs to separate neighbours under one parent, and two siblings of the same kind, in log odds.
@@ -87,12 +88,13 @@ def fit_shape_weights(pages: DataFrame, max_pages: int = 1000, max_blocks: int =
 def main_text(html: str, shape_weights: Sequence[float] = SHAPE_WEIGHTS) -> str:
     """The content of one page."""
     placed = _blocks_in_regions(html)
-    has_article = any(region == _ARTICLE for _, region in placed)
+    surest = max((region for _, region in placed), default=_UNMARKED)
     preferences = []
     for block, region in placed:
         shape = sum(weight * feature for weight, feature in zip(shape_weights, _shape(block)))
         odds = max(-_MAX_SHAPE_ODDS, min(shape + _PROSE_TAG_ODDS.get(block.element.box.tag, 0.0), _MAX_SHAPE_ODDS))
-        odds += _REGION_ODDS[region] + _BESIDE_ARTICLE_ODDS * (has_article and region != _ARTICLE)
+        is_outside = region < surest and surest >= _MAIN
+        odds += _REGION_ODDS[region] + _OUTSIDE_ODDS * is_outside + _LINK_ODDS * block.link_share
         preferences.append(round(odds * _CAPACITY_PER_ODDS))
     blocks = [block for block, _ in placed]
     ties = ((a, b, round(cost * _CAPACITY_PER_ODDS)) for a, b, cost in _ties(blocks))
@@ -124,28 +126,33 @@ def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
 
 
 def _blocks_in_regions(html: str) -> list[tuple[Block, int]]:
+    """Each block with its region. Of a header inside the content, only the headings belong to the content."""
     (root, *elements), blocks = parse_page(html)
-    regions = {root: _UNMARKED}
+    regions, in_header = {root: _UNMARKED}, {root: False}
     for element in elements:
-        regions[element] = _region(element, regions[element.parent], root.n_chars)
+        around, names = regions[element.parent], _names(element)
+        marks = names & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
+        is_own_header = marks == {"header"} and around >= _CONTENT
+        # Whatever its name, an element with the title and most of the text wraps the page rather than decorates it.
+        is_wrapper = element.holds_title and 2 * element.n_chars > root.n_chars and "header" not in marks
+        is_furniture = around == _FURNITURE or marks and not (is_own_header or is_wrapper)
+        regions[element] = _FURNITURE if is_furniture else max(around, _own_region(element, names))
+        in_header[element] = in_header[element.parent] or is_own_header
 
-    def region(block: Block) -> int:
-        is_title = regions[block.element] == _ARTICLE_HEADER and block.element.box.tag in HEADINGS
-        return _ARTICLE if is_title else regions[block.element]
+    def region(element: Element) -> int:
+        return _FURNITURE if in_header[element] and element.box.tag not in HEADINGS else regions[element]
 
-    return [(block, region(block)) for block in blocks]
+    return [(block, region(block.element)) for block in blocks]
 
 
-def _region(element: Element, around: int, page_chars: int) -> int:
-    if around == _FURNITURE or element.tag in ("html", "body"):
-        return around
+def _names(element: Element) -> set[str]:
+    """The words of an element's class, id and role. Those of the whole page describe its layout, not its text."""
+    if element.tag in ("html", "body") or not element.attributes:
+        return set()
     names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    marks = words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
-    # Whatever its name, an element with the title and most of the text wraps the page rather than decorates it.
-    is_wrapper = element.holds_title and 2 * element.n_chars > page_chars and "header" not in marks
-    if marks and not is_wrapper:
-        return _ARTICLE_HEADER if marks == {"header"} and around >= _ARTICLE else _FURNITURE
-    if element.tag == "article":
-        return max(around, _ARTICLE)
-    return max(around, _CONTENT) if element.tag == "main" or words & _CONTENT_WORDS else around
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
+def _own_region(element: Element, names: set[str]) -> int:
+    role = element.attributes.get("role") or element.tag
+    return {"article": _ARTICLE, "main": _MAIN}.get(role, _CONTENT if names & _CONTENT_WORDS else _UNMARKED)

@@ -29,6 +29,11 @@ PAGES = {
         <aside><p>{LONG}</p></aside><form><p>{LONG}</p><button>Send</button></form><footer>{LONG}</footer>""",
         f"Title\n{LONG}\nOk\nA link\nItem",
     ),
+    "a main element without an article": (
+        f"""<div><p>{LONG}</p></div><main><div>{LINKS}</div><div class="entry-header"><h2>Stew</h2>3 May</div>
+        <p>{LONG}</p><ul><li>Salt<li>Leeks<li>Barley<li>Mutton</ul></main>""",
+        f"Stew\n{LONG}\nSalt\nLeeks\nBarley\nMutton",
+    ),
     "no telling markup": (
         f"<div>{LINKS}</div><div><div>{LONG}</div><div>{LONG}</div></div><div>&copy; 2024 Ferries</div>",
         f"{LONG}\n{LONG}",
