@@ -2,31 +2,36 @@
 
 1. Texts with the same words collapse into one node, however many copies there are.
 2. Nodes are shuffled on the hash of each band of their MinHash signature. Those sharing one are candidates.
-3. Nodes that share buckets are put in the same block, and large crowds are cut into several. A node's text
-   is sent once to each tile, a pair of blocks, in which it has a candidate: not once per band or per pair.
-4. A tile verifies its candidates on their full n-gram sets. It returns link counts and a spanning forest,
-   so the rows stay linear even where the links are quadratic.
-5. Connected components of the forests are the classes.
+3. Nodes that share buckets form a crowd, which is cut into blocks. In a large crowd, the texts closest to
+   its consensus are its core: their full n-gram sets prove them all similar without comparing any two.
+4. For all other candidates a text is sent once to each tile, a pair of blocks, in which it has one: not once
+   per band or per pair. A tile verifies them on their full n-gram sets, and returns link counts and a spanning
+   forest, so the rows stay linear even where the links are quadratic.
+5. Connected components of the forests and cores are the classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import Rows, each_row, for_each_value, scramble, word_hashes
 from rollcall.llm.corpus import KEY, as_doc_id, keyed, shuffle_partitions, with_findings
 from rollcall.operators.components import component_labels
 from rollcall.operators.joins import broadcast_if_few, look_up, with_totals
+from rollcall.operators.ordered import top_per_key
 from rollcall.storage import materialize, materialize_measured
 
 _GRAMS_AT_ONCE = 1024
+# A crowd's consensus is the n-grams that most of this many of its texts have. Any consensus gives exact results.
+_CONSENSUS_TEXTS = 7
 
 
 @dataclass(frozen=True)
@@ -77,8 +82,8 @@ def join_similar(
         .agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("n_copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    seats = _seats(nodes, block_texts, block_words)
-    verified = materialize_measured(_verify(documents, nodes, seats, gram_words, threshold))
+    room = F.greatest(F.col("n_words") / block_words, F.lit(1 / block_texts))
+    verified = materialize_measured(_verify(documents, nodes, room, gram_words, threshold))
 
     links = verified.groupBy("node").agg(F.sum("n_links").alias("n_similar"))
     labels = component_labels(verified.selectExpr("node AS node_a", "root AS node_b"))
@@ -129,39 +134,83 @@ def _words(text: str, at_least: int) -> list[bytes]:
     return words + [b""] * (at_least - len(words))
 
 
-def _seats(nodes: DataFrame, block_texts: int, block_words: int) -> DataFrame:
-    """Each candidate ``node`` with its ``block``, once for each ``other`` block that it shares a bucket with."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("node").alias("crowd"), F.count("*").alias("size")).where("size > 1")
-    members = materialize(look_up(entries, shared.drop("size"), ["bucket"]))
-
-    room = F.greatest(F.col("n_words") / block_words, F.lit(1 / block_texts))
-    crowds = members.groupBy("node").agg(F.min("crowd").alias("crowd")).join(nodes.select("node", "n_words"), "node")
-    sized = with_totals(materialize(crowds), ["crowd"], n_blocks=F.ceil(F.sum(room)))
-    blocks = sized.select("node", F.xxhash64("crowd", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block"))
-
-    placed = materialize(members.join(blocks, "node").select("bucket", "node", "block"))
-    present = placed.select("bucket", F.col("block").alias("other")).distinct()
-    return materialize_measured(look_up(placed, present, ["bucket"]).select("node", "block", "other").distinct())
+def _verify(documents: DataFrame, nodes: DataFrame, room: Column, gram_words: int, threshold: float) -> DataFrame:
+    """For each linked ``node``, once per core or tile: the rows that it is linked to there, and their ``root``."""
+    members = _bucket_members(nodes)
+    crowds = members.groupBy("node").agg(F.max(F.struct("support", "leader"))["leader"].alias("crowd"))
+    candidates = _in_blocks(crowds.join(nodes, "node").select("node", "crowd", "n_words", "n_copies", "first"), room)
+    wanted = keyed(documents).join(broadcast_if_few(candidates.select("node", "first.*")), KEY)
+    texts = materialize(wanted.select("node", "text").distinct())
 
+    cores = _cores(candidates.where("n_blocks > 1"), texts, gram_words, threshold)
+    in_cores = with_totals(cores, ["crowd"], n_rows=F.sum("n_copies"), root=F.min("node"))
+    # A core goes on as a crowd of its own, under a negative number.
+    own_crowd = cores.selectExpr("node", "-1 - crowd AS core")
+    parted = candidates.join(own_crowd, "node", "left").withColumn("crowd", F.coalesce("core", "crowd"))
+    seats = _seats(members, _in_blocks(parted.drop("n_blocks"), room))
 
-def _verify(documents: DataFrame, nodes: DataFrame, seats: DataFrame, gram_words: int, threshold: float) -> DataFrame:
-    """For each tile and linked ``node``: the rows that it is linked to there, and the ``root`` of its tree."""
-    seated = seats.join(nodes.select("node", "first.*", "n_copies", "buckets"), "node")
-    texts = keyed(documents).join(broadcast_if_few(seated.select(*KEY).distinct()), KEY, "left_semi")
     tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     results = Rows("node long, n_links long, root long")
-
-    def verify_tile(rows: pa.Table) -> pa.Table:
-        return results.table(_link_tile(rows, gram_words, threshold))
-
     return (
-        seated.join(texts.dropDuplicates(KEY), KEY)
+        seats.join(nodes.select("node", "n_copies", "buckets"), "node")
+        .join(texts, "node")
         .withColumns(tile)
         # A tile's work is not in proportion to its bytes, so its partitions must not be merged for being small.
         .repartition(shuffle_partitions(documents), *tile)
         .groupBy(*tile)
-        .applyInArrow(verify_tile, results.ddl)
+        .applyInArrow(lambda rows: results.table(_link_tile(rows, gram_words, threshold)), results.ddl)
+        .union(in_cores.where("n_rows > n_copies").selectExpr("node", "n_rows - n_copies", "root"))
+    )
+
+
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """The nodes of each shared bucket, with its smallest as ``leader`` and the sizes of all that one leads."""
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    # A node leads no more buckets than there are bands.
+    supported = shared.select("bucket", "leader", F.sum("size").over(Window.partitionBy("leader")).alias("support"))
+    return materialize(look_up(entries, supported, ["bucket"]))
+
+
+def _in_blocks(candidates: DataFrame, room: Column) -> DataFrame:
+    """Add the ``n_blocks`` that each node's crowd needs, and the ``part`` of the crowd that the node falls in."""
+    sized = with_totals(materialize(candidates), ["crowd"], n_blocks=F.ceil(F.sum(room)))
+    return materialize_measured(sized.withColumn("part", F.pmod(F.xxhash64("node"), "n_blocks")))
+
+
+def _cores(crowded: DataFrame, texts: DataFrame, gram_words: int, threshold: float) -> DataFrame:
+    """The nodes that are so close to their crowd's consensus that any two of them must be similar.
+
+    Two texts that lack r and s of its c n-grams, and add a and b others, have a similarity of at least
+    (c - r - s) / (c + a + b). That reaches the threshold if it does for each text paired with its like.
+    """
+    rows = crowded.join(texts, "node").select("crowd", "n_blocks", "part", "node", "n_copies", "text")
+    voters = top_per_key(rows, ["crowd"], [F.xxhash64("text"), "node"], _CONSENSUS_TEXTS)
+    voters = voters.selectExpr("crowd", "explode(sequence(0, n_blocks - 1)) AS part", "text")
+
+    def close_to_consensus(block: pa.Table) -> pa.Table:
+        grams, votes = _gram_sets(block, gram_words), block["node"].is_null().to_numpy()
+        counts = np.bincount(np.concatenate(list(compress(grams, votes))), minlength=max(own[-1] for own in grams) + 1)
+        consensus = 2 * counts > votes.sum()
+        common, sizes = np.array([(np.count_nonzero(consensus[own]), len(own)) for own in grams]).T
+        assured = (2 * common - consensus.sum()) / (consensus.sum() + 2 * (sizes - common))
+        return block.select(["crowd", "node", "n_copies"]).filter(~votes & (assured >= threshold))
+
+    blocks = rows.unionByName(voters, allowMissingColumns=True).groupBy("crowd", "part")
+    return materialize_measured(blocks.applyInArrow(close_to_consensus, "crowd long, node long, n_copies long"))
+
+
+def _seats(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``block``, once for each ``other`` block of the crowds that it has to meet."""
+    placed = materialize(members.join(candidates, "node").select("bucket", "node", "crowd", "n_blocks", "part"))
+    present = placed.selectExpr("bucket", "crowd AS other_crowd", "n_blocks").distinct()
+    return (
+        look_up(placed.drop("n_blocks"), present, ["bucket"])
+        .where("crowd >= 0 OR crowd != other_crowd")
+        .drop("bucket")
+        .distinct()
+        .withColumn("other_part", F.expr("explode(sequence(0, n_blocks - 1))"))
+        .selectExpr("node", "xxhash64(crowd, part) AS block", "xxhash64(other_crowd, other_part) AS other")
     )
 
 

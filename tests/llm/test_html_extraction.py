@@ -16,8 +16,9 @@ from rollcall.llm.queries import page_texts
 from tests.llm.corpora import corpus
 from tests.support import assert_same_rows
 
-LONG = "The ferry left at dawn, and by noon the islands were no more than a line of haze behind the gulls and the spray."
+LONG = "The ferry left at dawn, and by noon the islands were no more than a line of haze behind the gulls."
 LINKS = "".join(f'<div><a href="/{name}">{name}</a></div>' for name in ("Home", "News", "Sport"))
+SCRAPS = "<p> </p> <li> <td> <tr> <svg> <![ <!-- --> <? &# < > </ = ' x <article> <br/>".split()
 
 PAGES = {
     "furniture around and inside an article": (
@@ -79,7 +80,7 @@ def test_pages(case):
     assert main_text(page) == expected
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <svg> <![ <!-- --> <? &# < > </ = ' x <article> <br/>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_text_is_accepted_as_html(pieces):
     assert all(line == " ".join(line.split()) for line in main_text("".join(pieces)).split("\n"))
 

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from rollcall.llm import jaccard_join
 from rollcall.llm.jaccard_join import Banding, join_similar
 from tests.llm.corpora import corpus, odd_rows, prose
 from tests.support import assert_same_rows
@@ -62,6 +63,17 @@ def test_matches_brute_force_when_a_crowd_spans_many_tiles(spark):
     assert_same_rows(joined(corpus(spark, rows), block_texts=16), by_brute_force(rows))
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    dice, seats, seat = random.Random(1), [], jaccard_join._seats
+    monkeypatch.setattr(jaccard_join, "_seats", lambda *tables: seats.append(seat(*tables)) or seats[-1])
+    original = prose(0, 300)
+    rows = [(doc_id, prose(doc_id, 20) if doc_id % 3 else edited(original, dice, 2)) for doc_id in range(6000)]
+    expected = [(doc_id, doc_id, 0, True) if doc_id % 3 else (doc_id, 0, 1999, doc_id == 0) for doc_id, _ in rows]
+    assert_same_rows(joined(corpus(spark, rows), block_texts=50), expected)
+    # Comparing the 40 blocks with each other would send every text 40 times.
+    assert seats[0].count() < 2 * 2000
+
+
 @pytest.mark.sample
 def test_matches_brute_force_on_the_sample(spark, sample_dir):
     documents = spark.read.parquet(f"{sample_dir}/documents.parquet")

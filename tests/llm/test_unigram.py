@@ -14,7 +14,8 @@ from rollcall.llm.unigram import DEFAULT_MODEL, Vocabulary, decode, encode, load
 from tests.llm.corpora import corpus, odd_rows
 from tests.support import assert_same_rows
 
-TEXTS = st.lists(st.sampled_from(["the", "ing", "tion", " ", "  ", "\n", "é", "▁", "<s>", "<0x41>"]) | st.text(max_size=3))
+PIECES = ["the", "ing", "tion", " ", "  ", "\n", "é", "▁", "<s>", "<0x41>"]
+TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=3))
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +85,8 @@ def test_odd_rows_round_trip_through_spark_and_through_the_models_own_decoder(sp
 
 def test_odd_ids_decode_to_something(spark, vocabulary, model):
     the, half_a_character = model.piece_to_id("▁the"), model.piece_to_id("<0xC3>")
-    rows = [(None, ""), ([1, the, the, 2], "the the"), ([the, None, -1, 10**9], "the ⁇  ⁇  ⁇ "), ([half_a_character], "�")]
+    rows = [(None, ""), ([1, the, the, 2], "the the"), ([the, None, -1, 10**9], "the ⁇  ⁇  ⁇ ")]
+    rows += [([half_a_character], "\ufffd")]
     decoded = decode(spark.createDataFrame(rows, "token_ids array<int>, expected string"), vocabulary)
     assert [row.text for row in decoded.collect()] == [expected for _, expected in rows]
 

@@ -37,7 +37,8 @@ def test_matches_brute_force_with_ties_a_hot_vector_and_odd_rows(spark, bits, re
     odd = [(700, None), (None, [1] * 8), (701, []), (702, [0] * 8), (703, [reach] * 9), (704, [reach]), (5, [9] * 8)]
     rows, queries = rows + odd + rows[:5], rows[::17] + odd
     files = ApproximationFiles.build(vectors_of(spark, rows), bits, shard_components=1500)
-    assert_same_rows(files.search(vectors_of(spark, queries), 5, block_components=150), by_brute_force(rows, queries, 5))
+    found = files.search(vectors_of(spark, queries), 5, block_components=150)
+    assert_same_rows(found, by_brute_force(rows, queries, 5))
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1])], [(0, [1]), (1, [-2]), (2, [-2])]])
