@@ -14,7 +14,7 @@ from rollcall.operators.joins import look_up
 from rollcall.operators.messages import read_leaves
 from rollcall.schema import POSITION
 from rollcall.sources import tables
-from rollcall.storage import materialize
+from rollcall.storage import materialize, materialize_columns
 
 PARTIES = ("member_id", "group_id", "event_id")
 FEATURES = (*(f"{party}_odds" for party in PARTIES), "log_lead_days", "lead_unknown", "follows_up")
@@ -33,7 +33,7 @@ def score_responses(records: DataFrame, details: DataFrame) -> DataFrame:
     cut = time_span_micros(records)[1] - HELD_OUT_MICROS
     answer = F.when(is_yes() | is_no(), is_yes())
     # Messages with other responses stay, or their absence would tell the model about held-out answers.
-    answers = materialize(
+    answers = materialize_columns(
         read_leaves(records, *PARTIES, "response", "mtime", "time").select(
             *POSITION,
             F.struct(*PARTIES).alias("invitation"),
@@ -46,7 +46,7 @@ def score_responses(records: DataFrame, details: DataFrame) -> DataFrame:
     known, accepted = answers.agg(F.count("label"), F.count_if(F.col("label") == 1)).first()
     prior = (accepted + 1) / (known + 2)
     odds = _invitation_odds(answers, details, prior)
-    examples = materialize(_with_timing(answers.where("is_yes IS NOT NULL").join(odds, "invitation")))
+    examples = materialize_columns(_with_timing(answers.where("is_yes IS NOT NULL").join(odds, "invitation")))
 
     p_yes = _learn(examples.where("label IS NOT NULL")) if 0 < accepted < known else F.lit(prior)
     bounded = F.least(F.greatest(p_yes, F.lit(MIN_PROBABILITY)), F.lit(1 - MIN_PROBABILITY))

@@ -51,11 +51,12 @@ def nearest_neighbours(points: DataFrame, count: int, within_km: float) -> DataF
     side_km = within_km / F.pow(F.lit(_LEVEL_FACTOR), "level")
     centre = in_space(F.col("place"))
     low, high = ({axis: centre[axis] + sign * F.col("radius_km") for axis in AXES} for sign in (-1, 1))
-    searches = _with_cells_between(places.drop("ids"), low, high, side_km, "cell")
+    searches = materialize(_with_cells_between(places.drop("ids"), low, high, side_km, "cell"))
     levels = [row.level for row in places.select("level").distinct().collect()]
     targets = places.select(
         F.col("place").alias("other_place"), "ids", F.explode(F.lit(levels).cast("array<int>")).alias("level")
     ).withColumn("cell", _cell_of("other_place", side_km))
+    targets = materialize(targets.join(searches.select("level", "cell").distinct(), ["level", "cell"], "left_semi"))
 
     nearest_first = [F.round(F.col("distance_km") * 1e6), "neighbour_id"]
     found = (

@@ -73,6 +73,13 @@ def materialize_measured(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: for large results of which later reads need only some columns or rows."""
+    folder = output_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def java_class(spark: SparkSession, name: str):
     """A class of the session's JVM, in one lookup rather than one for each part of its name."""
     return getattr(spark._jvm, name)
