@@ -58,8 +58,8 @@ def join_similar(
     documents: DataFrame,
     gram_words: int = 5,
     threshold: float = 0.8,
-    recall: float = 0.9999,
-    max_hashes: int = 128,
+    recall: float = 1 - 1e-7,
+    max_hashes: int = 256,
     block_texts: int = 1024,
     block_words: int = 2**19,
 ) -> DataFrame:
