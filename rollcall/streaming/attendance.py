@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,8 @@ def replacements(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``answers`` has the text ``keys``, a ``recency`` that sorts as text, and an integer ``answer``. Each task first
     reduces its rows to one per key, so that a flood of answers to one invitation does not reach one task whole.
     """
+    # A frame is built for every key, and one that needs no inference of names or types is built much faster.
+    columns = pd.Index([*keys, "answer", "sign"])
 
     def latest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -81,7 +84,7 @@ def replacements(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
         if recency > standing_recency:
             state.update((recency, answer))
             ousted = [] if standing is None else [(*key, standing, -1)]
-            yield pd.DataFrame([(*key, answer, 1), *ousted], columns=[*keys, "answer", "sign"])
+            yield pd.DataFrame(np.array([(*key, answer, 1), *ousted], object), columns=columns, dtype=object)
 
     signed = f"{leaf_ddl(keys)}, answer bigint, sign bigint"
     return (
