@@ -60,8 +60,8 @@ def join_similar(
     threshold: float = 0.8,
     recall: float = 1 - 1e-7,
     max_hashes: int = 256,
-    block_texts: int = 1024,
-    block_words: int = 2**19,
+    block_texts: int = 256,
+    block_words: int = 2**18,
 ) -> DataFrame:
     """Add ``n_links``, ``class_id`` and ``is_representative`` to each document.
 
@@ -155,8 +155,8 @@ def _verify(documents: DataFrame, nodes: DataFrame, room: Column, gram_words: in
         seats.join(nodes.select("node", "n_copies", "buckets"), "node")
         .join(texts, "node")
         .withColumns(tile)
-        # A tile's work is not in proportion to its bytes, so its partitions must not be merged for being small.
-        .repartition(shuffle_partitions(documents), *tile)
+        # Ranges share out the rows evenly. A tile's work outgrows its bytes, so small ones must not be merged.
+        .repartitionByRange(shuffle_partitions(documents), *tile)
         .groupBy(*tile)
         .applyInArrow(lambda rows: results.table(_link_tile(rows, gram_words, threshold)), results.ddl)
         .union(in_cores.where("n_rows > n_copies").selectExpr("node", "n_rows - n_copies", "root"))
