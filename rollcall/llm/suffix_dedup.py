@@ -76,7 +76,7 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, task_bytes: int =
     windows = Windows(min_bytes)
     texts = keyed(documents).withColumn("text", F.col("text").cast("binary"))
     layout = plan_layout(texts, windows, task_bytes)
-    parcels = Rows("part long, run binary, settled binary")
+    parcels = Rows("part int, run binary, settled binary")
     spans = Rows(f"{KEY_DDL}, start int, end int")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +90,7 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, task_bytes: int =
         return spans.table([*settled, *_repeats(suffixes, windows)])
 
     # A task that is run again must cut the same runs, since some parts may have read its first attempt.
-    runs = texts.sortWithinPartitions(*KEY).mapInArrow(sort, parcels.ddl)
+    runs = texts.sortWithinPartitions(*KEY).mapInArrow(sort, parcels.ddl).repartitionById(layout.n_parts, "part")
     return merge_spans(runs.groupBy("part").applyInArrow(merge, spans.ddl))
 
 
