@@ -21,7 +21,7 @@ class Rows:
         self._schema = to_arrow_schema(DataType.fromDDL(ddl))
 
     def batch(self, rows: Iterable[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(self._schema)))
+        return pa.RecordBatch.from_struct_array(_collected(rows, pa.struct(self._schema)))
 
     def table(self, rows: Iterable[tuple]) -> pa.Table:
         return pa.Table.from_batches([self.batch(rows)])
@@ -39,11 +39,18 @@ def for_each_value(function: Callable, ddl: str) -> Callable[[Column], Column]:
     result_type = to_arrow_type(DataType.fromDDL(ddl))
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py()) for value in values], result_type)
+        return _collected((function(value.as_py()) for value in values), result_type)
 
     return F.arrow_udf(apply, ddl)
 
 
+def _collected(results: Iterable, result_type: pa.DataType) -> pa.Array:
+    array = pa.array(list(results), result_type)
+    # An idle worker would otherwise sit on Arrow's freed buffers while later stages need the memory.
+    pa.default_memory_pool().release_unused()
+    return array
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
