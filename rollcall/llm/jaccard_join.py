@@ -30,7 +30,7 @@ from rollcall.operators.ordered import top_per_key
 from rollcall.storage import materialize, materialize_measured
 
 _GRAMS_AT_ONCE = 1024
-# A crowd's consensus is the n-grams that most of this many of its texts have. Any consensus gives exact results.
+# A crowd's consensus is the n-grams in most of this many texts of its first block. Any other would be as exact.
 _CONSENSUS_TEXTS = 7
 
 
@@ -185,12 +185,14 @@ def _cores(crowded: DataFrame, texts: DataFrame, gram_words: int, threshold: flo
     (c - r - s) / (c + a + b). That reaches the threshold if it does for each text paired with its like.
     """
     rows = crowded.join(texts, "node").select("crowd", "n_blocks", "part", "node", "n_copies", "text")
-    voters = top_per_key(rows, ["crowd"], [F.xxhash64("text"), "node"], _CONSENSUS_TEXTS)
+    voters = top_per_key(rows.where("part = 0"), ["crowd"], [F.xxhash64("text"), "node"], _CONSENSUS_TEXTS)
     voters = voters.selectExpr("crowd", "explode(sequence(0, n_blocks - 1)) AS part", "text")
 
     def close_to_consensus(block: pa.Table) -> pa.Table:
         grams, votes = _gram_sets(block, gram_words), block["node"].is_null().to_numpy()
-        counts = np.bincount(np.concatenate(list(compress(grams, votes))), minlength=max(own[-1] for own in grams) + 1)
+        counts = np.zeros(max(own[-1] for own in grams) + 1, int)
+        for own in compress(grams, votes):
+            counts[own] += 1
         consensus = 2 * counts > votes.sum()
         common, sizes = np.array([(np.count_nonzero(consensus[own]), len(own)) for own in grams]).T
         assured = (2 * common - consensus.sum()) / (consensus.sum() + 2 * (sizes - common))
