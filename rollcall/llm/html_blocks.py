@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -34,7 +35,7 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """``box`` is the nearest block-level element, itself included; ``n_chars`` counts all the text inside."""
+    """``box`` is the nearest block-level element, itself included; the counts cover everything inside."""
 
     tag: str
     attributes: dict[str, str | None]
@@ -43,8 +44,11 @@ class Element:
     depth: int = 0
     unshown: bool = False
     in_link: bool = False
+    in_aside: bool = False
     n_chars: int = 0
+    n_articles: int = 0
     holds_title: bool = False
+    holds_main: bool = False
 
 
 @dataclass
@@ -56,15 +60,20 @@ class Block:
     link_share: float
 
 
-def parse_page(html: str) -> tuple[list[Element], list[Block]]:
-    """All elements, each after its parent, and the blocks in page order. Any text is accepted as HTML."""
-    parser = _BlockParser()
+def parse_page(html: str, is_aside: Callable[[Element], bool]) -> tuple[list[Element], list[Block]]:
+    """All elements, each after its parent, and the blocks in page order. Any text is accepted as HTML.
+
+    An inline element that ``is_aside`` is left out of the block that it interrupts.
+    """
+    parser = _BlockParser(is_aside)
     # The line end flushes the last text. A tag or comment that is never closed stays unread, as in a browser.
     parser.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "\n")
     parser.end_block()
     for element in reversed(parser.elements[1:]):
         element.parent.n_chars += element.n_chars
-        element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
+        element.parent.n_articles += element.n_articles + (element.tag == "article")
+        element.parent.holds_title |= element.holds_title or element.tag == "h1"
+        element.parent.holds_main |= element.holds_main or element.tag == "main"
     return parser.elements, parser.blocks
 
 
@@ -75,8 +84,9 @@ def common_ancestor(first: Element, second: Element) -> Element:
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, is_aside: Callable[[Element], bool]) -> None:
         super().__init__()
+        self._is_aside = is_aside
         self._current = Element("", {})
         self._current.box = self._current
         self.elements, self.blocks = [self._current], []
@@ -103,6 +113,8 @@ class _BlockParser(HTMLParser):
         element.in_link = parent.in_link or tag == "a" and "href" in attributes
         if tag in _BLOCK_LEVEL:
             element.box = element
+        else:
+            element.in_aside = parent.in_aside or self._is_aside(element)
         self.elements.append(element)
         self._open[tag] += 1
         self._current = element
@@ -115,7 +127,7 @@ class _BlockParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._current
-        if element.unshown:
+        if element.unshown or element.in_aside:
             return
         self._pieces.append(data)
         if n_chars := len(data.strip()):

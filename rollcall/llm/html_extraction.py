@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +29,21 @@ _MAX_SHAPE_ODDS = 2.5
 
 # Tags, ARIA roles and words in class names or ids that mark the furniture of a page, or its content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply search share sidebar social sponsor sponsored
-    subscribe widget""".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog footer header masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo related replies reply search share sidebar social sponsor subscribe widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Marks that are also put on the frame around a whole page.
+_LAYOUT_MARKS = frozenset(("form", "sidebar"))
+# After one of these, a name tells what an element has or is about rather than what it is: "has-sidebar".
+_QUALIFIERS = frozenset("category has no tag with without".split())
+_TABLE_HEADS = frozenset(("th", "thead", "tr"))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A letter after a digit gives away a generated name, in which a word such as "ad" is chance.
+_GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*")
 _SMALL_PRINT = ("©", "all rights reserved", "privacy policy", "terms of use", "use cookies", "uses cookies")
 
 # The regions of a page, from the least to the most surely content, and what each adds to a block's log odds.
@@ -88,19 +97,32 @@ def fit_shape_weights(pages: DataFrame, max_pages: int = 1000, max_blocks: int =
 def main_text(html: str, shape_weights: Sequence[float] = SHAPE_WEIGHTS) -> str:
     """The content of one page."""
     placed = _blocks_in_regions(html)
-    surest = max((region for _, region in placed), default=_UNMARKED)
+    surest = _article_region(placed)
     preferences = []
     for block, region in placed:
         shape = sum(weight * feature for weight, feature in zip(shape_weights, _shape(block)))
         odds = max(-_MAX_SHAPE_ODDS, min(shape + _PROSE_TAG_ODDS.get(block.element.box.tag, 0.0), _MAX_SHAPE_ODDS))
         is_outside = region < surest and surest >= _MAIN
-        odds += _REGION_ODDS[region] + _OUTSIDE_ODDS * is_outside + _LINK_ODDS * block.link_share
+        odds += _REGION_ODDS[min(region, surest)] + _OUTSIDE_ODDS * is_outside + _LINK_ODDS * block.link_share
         preferences.append(round(odds * _CAPACITY_PER_ODDS))
     blocks = [block for block, _ in placed]
     ties = ((a, b, round(cost * _CAPACITY_PER_ODDS)) for a, b, cost in _ties(blocks))
     return "\n".join(block.text for block, is_content in zip(blocks, source_side(preferences, ties)) if is_content)
 
 
+def _article_region(placed: list[tuple[Block, int]]) -> int:
+    """The surest region of the page, unless its text is mere teasers beside the content that has the title."""
+    prose, titled = Counter(), _FURNITURE
+    for block, region in placed:
+        if block.element.box.tag == "h1":
+            titled = max(titled, region)
+        else:
+            prose[region] += len(block.text) * (1 - block.link_share)
+    if titled >= _CONTENT and prose[titled] > 2 * sum(size for region, size in prose.items() if region > titled):
+        return titled
+    return max(titled, _UNMARKED, *prose)
+
+
 def _shape(block: Block) -> list[float]:
     """1, the log of the number of words, the share of links, a sentence's ending, and signs of small print."""
     text = block.text
@@ -127,17 +149,17 @@ def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
 
 def _blocks_in_regions(html: str) -> list[tuple[Block, int]]:
     """Each block with its region. Of a header inside the content, only the headings belong to the content."""
-    (root, *elements), blocks = parse_page(html)
-    regions, in_header = {root: _UNMARKED}, {root: False}
+    (root, *elements), blocks = parse_page(html, lambda inline: not _ADVERT_WORDS.isdisjoint(_names(inline)))
+    regions, in_header, articles = {root: _UNMARKED}, {root: False}, {root: None}
     for element in elements:
-        around, names = regions[element.parent], _names(element)
+        around, article, names = regions[element.parent], articles[element.parent], _names(element)
         marks = names & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
         is_own_header = marks == {"header"} and around >= _CONTENT
-        # Whatever its name, an element with the title and most of the text wraps the page rather than decorates it.
-        is_wrapper = element.holds_title and 2 * element.n_chars > root.n_chars and "header" not in marks
-        is_furniture = around == _FURNITURE or marks and not (is_own_header or is_wrapper)
+        is_marked = marks and not (is_own_header or _is_wrapper(element, marks, root))
+        is_furniture = around == _FURNITURE or is_marked or _is_comment(element, article)
         regions[element] = _FURNITURE if is_furniture else max(around, _own_region(element, names))
-        in_header[element] = in_header[element.parent] or is_own_header
+        in_header[element] = in_header[element.parent] or is_own_header and element.tag not in _TABLE_HEADS
+        articles[element] = article or (element if element.tag == "article" else None)
 
     def region(element: Element) -> int:
         return _FURNITURE if in_header[element] and element.box.tag not in HEADINGS else regions[element]
@@ -145,12 +167,31 @@ def _blocks_in_regions(html: str) -> list[tuple[Block, int]]:
     return [(block, region(block.element)) for block in blocks]
 
 
+def _is_wrapper(element: Element, marks: set[str], root: Element) -> bool:
+    """Whether an element wraps the content rather than decorates it, whatever its ``marks`` say."""
+    is_layout = marks <= _LAYOUT_MARKS
+    if 2 * element.n_chars <= root.n_chars or "header" in marks:
+        return is_layout and element.holds_main
+    return element.holds_title or element.holds_main or is_layout and element.n_articles == root.n_articles == 1
+
+
+def _is_comment(element: Element, article: Element | None) -> bool:
+    """HTML marks a reader's comment as a lesser article inside the one that it is about."""
+    is_nested = element.tag == "article" and article is not None
+    return is_nested and not element.holds_title and article.holds_title and 2 * element.n_chars < article.n_chars
+
+
 def _names(element: Element) -> set[str]:
-    """The words of an element's class, id and role. Those of the whole page describe its layout, not its text."""
+    """The words of an element's class, id and role.
+
+    Those of the whole page describe its layout, and a heading's id repeats its text, so neither counts.
+    """
     if element.tag in ("html", "body") or not element.attributes:
         return set()
-    names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
-    return {word.lower() for word in _NAME_WORD.findall(names)}
+    telling = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
+    names = _GENERATED_NAME.sub("", " ".join(element.attributes.get(name) or "" for name in telling))
+    spelled = (map(str.lower, _NAME_WORD.findall(name)) for name in names.split())
+    return {word for words in spelled for word in takewhile(lambda word: word not in _QUALIFIERS, words)}
 
 
 def _own_region(element: Element, names: set[str]) -> int:

@@ -48,6 +48,38 @@ PAGES = {
         f'<body class="menu"><form><div class="has-sidebar"><h1>Title</h1><p>{LONG}<div class="sidebar">More.</div>',
         f"Title\n{LONG}",
     ),
+    "names that say what an article has or is about": (
+        f'<article class="post tag-cookies has-comments"><h2>Title</h2><p>{LONG}<div class="comments has-posts">Hi.',
+        f"Title\n{LONG}",
+    ),
+    "generated names and the anchors of headings": (
+        f'<article><p id="4ad2">{LONG}<h2 id="related-work">Related work</h2><p class="css-1ad3x">Ok<p id="ad2">Buy.',
+        f"{LONG}\nRelated work\nOk",
+    ),
+    "a layout around the only article": (
+        f'<div class="layout sidebar-left"><article><h2>Title</h2><p>{LONG}</article><div class="sidebar">More.</div>',
+        f"Title\n{LONG}",
+    ),
+    "a form around a main element that its comments outweigh": (
+        f'<form><main><h1>Title</h1><p>{LONG}</main></form><div id="comments"><article><p>{LONG}<p>{LONG}</article>',
+        f"Title\n{LONG}",
+    ),
+    "the only article element is a teaser": (
+        f'<main><h1>Title</h1><p>{LONG}<p>{LONG}<section><article><a href="/next">Next story</a></article></section>',
+        f"Title\n{LONG}\n{LONG}",
+    ),
+    "a comment as a nested article": (
+        f"<article><h1>Title</h1><article><p>{LONG}</article><article><p>Well said, thank you.</article></article>",
+        f"Title\n{LONG}",
+    ),
+    "an advert inside a paragraph": (
+        '<article><p>Before <span class="ad">Buy <b>now</b></span> after.<pre>a <span class="comment"># b</span></pre>',
+        "Before after.\na # b",
+    ),
+    "the header row of a table": (
+        '<article><table><tr class="header"><th>Port<th>Time<tr><td>North pier<td>9</table></article>',
+        "Port\nTime\nNorth pier\n9",
+    ),
     "references, spaces and inline tags": (
         "<article><p> Fi<b>sh</b> &amp;\n\tchips&#x21; &lt;p&gt; &eacute;<!-- x --><p><b>Open<br>line</article>",
         "Fish & chips! <p> é\nOpen\nline",
