@@ -5,7 +5,8 @@ vectors, and approximates a vector by its cells. Scanning the cells bounds every
 vectors are then read in the order of their bounds, and only until no unread one can enter the top k.
 
 A higher inner product is a smaller distance, so the upper bound of a score is the lower bound of a distance.
-Queries go in blocks, and each block meets each shard as a task of its own: nothing is broadcast.
+Queries go in blocks, and each block meets each shard in a tile: nothing is broadcast. Both are sent once per tile,
+so they are as large as a task can comfortably hold, and packed into the narrowest integers that fit.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import Rows, each_row
 from rollcall.storage import materialize
 
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 32
+# To occupy all cores, a small table is cut into parts of down to this many components.
+_SMALL_PART = 2**18
 # Bounds are computed in floating point. This share of a score's magnitude covers the rounding of one term.
 _ROUNDING = 2.0**-50
 
@@ -42,11 +46,11 @@ class ApproximationFiles:
     n_shards: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, bits: int = 6, shard_components: int = 2**18) -> ApproximationFiles:
+    def build(cls, vectors: DataFrame, bits: int = 6, shard_components: int = 2**21) -> ApproximationFiles:
         """Approximate the integer ``vector`` of every ``vec_id`` with ``bits`` for each component.
 
-        Rows with a null id or vector take no part, and rows that share an id count once, with their greatest
-        vector. A vector that is shorter than others is padded with zeros. Other columns are ignored.
+        Rows with a null id, vector or component take no part, and rows that share an id count once, with their
+        greatest vector. A vector that is shorter than others is padded with zeros. Other columns are ignored.
         """
         if not 1 <= bits <= 8:
             raise ValueError("bits must be from 1 to 8")
@@ -58,30 +62,39 @@ class ApproximationFiles:
             marks = np.sort(exact, axis=0)[np.linspace(0, len(ids) - 1, 2**bits + 1).round().astype(int)]
             inner = zip(marks[1:-1].T, exact.T)
             cells = np.column_stack([np.searchsorted(cuts, values) for cuts, values in inner]).astype(np.uint8)
-            return files.table([(shard["shard"][0].as_py(), *(part.tobytes() for part in (ids, marks, cells, exact)))])
+            parts = (ids, marks.astype(np.int64), cells, exact)
+            return files.table([(shard["shard"][0].as_py(), *(part.tobytes() for part in parts))])
 
         return cls(materialize(dealt.groupBy("shard").applyInArrow(approximate, files.ddl)), n_shards)
 
-    def search(self, queries: DataFrame, k: int, block_components: int = 2**17) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, block_components: int = 2**21) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
 
         Queries have ``vec_id`` and ``vector``, and odd ones are treated as in `build`. A query never finds its
         own id, ties go to the smaller id, and it gets fewer rows, or none, if there are no more candidates.
         """
         dealt, n_blocks = _dealt(queries, "block", block_components)
+        packed = Rows("block long, ids binary, width int, components binary")
         found = Rows("query_id long, vec_id long, score long")
 
+        def pack(block: pa.Table) -> pa.Table:
+            ids, matrix = _matrix(block)
+            return packed.table([(block["block"][0].as_py(), ids.tobytes(), matrix.shape[1], matrix.tobytes())])
+
         def search_tile(file: pa.Table, block: pa.Table) -> pa.Table:
             if not (file.num_rows and block.num_rows):
                 return found.table([])
             shard = Shard.read(*next(each_row([file.select(["ids", "marks", "cells", "exact"])])))
-            return found.table(shard.search(*_matrix(block), k))
+            ids, width, components = next(each_row([block.select(["ids", "width", "components"])]))
+            query_ids = np.frombuffer(ids, np.int64)
+            return found.table(shard.search(query_ids, _unpacked(components, len(query_ids), width), k))
 
         def each_of(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
         files = self.shards.withColumn("block", each_of(n_blocks)).groupBy("shard", "block")
-        blocks = dealt.withColumn("shard", each_of(self.n_shards)).groupBy("shard", "block")
+        blocks = dealt.groupBy("block").applyInArrow(pack, packed.ddl)
+        blocks = blocks.withColumn("shard", each_of(self.n_shards)).groupBy("shard", "block")
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             files.cogroup(blocks)
@@ -103,8 +116,9 @@ class Shard:
     @classmethod
     def read(cls, ids: bytes, marks: bytes, cells: bytes, exact: bytes) -> Shard:
         numbers = np.frombuffer(ids, np.int64)
-        parts = (np.frombuffer(marks, np.int64), np.frombuffer(cells, np.uint8), np.frombuffer(exact, np.int64))
-        return cls(numbers, *(part.reshape(-1, len(cells) // len(numbers)) for part in parts))
+        shape = len(numbers), len(cells) // len(numbers)
+        parts = (np.frombuffer(marks, np.int64), np.frombuffer(cells, np.uint8))
+        return cls(numbers, *(part.reshape(-1, shape[1]) for part in parts), _unpacked(exact, *shape))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
         """The query id, vector id and score of each query's best ``k`` in this shard."""
@@ -115,7 +129,7 @@ class Shard:
         centres, radii = (highs + lows) / 2, (highs - lows) / 2
         radii += (np.abs(centres) + radii) * width * _ROUNDING
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            batch = queries[first : first + _QUERIES_AT_ONCE]
+            batch = queries[first : first + _QUERIES_AT_ONCE].astype(np.int64)
             estimates, errors = batch.astype(float) @ centres.T, np.abs(batch).astype(float) @ radii.T
             for query_id, query, estimate, error in zip(query_ids[first:].tolist(), batch, estimates, errors):
                 rows, scores = self._refine(query, self.ids != query_id, estimate - error, estimate + error, k)
@@ -138,14 +152,25 @@ class Shard:
 def _dealt(vectors: DataFrame, part: str, components: int) -> tuple[DataFrame, int]:
     """The usable vectors, dealt by id into parts of about so many ``components``, and the number of parts."""
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
+    usable = usable.where(~F.exists("vector", lambda component: component.isNull()))
     count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_parts = max(1, math.ceil(count * (width or 1) / components))
+    total, cores = count * (width or 1), vectors.sparkSession.sparkContext.defaultParallelism
+    n_parts = max(1, math.ceil(total / components), min(math.ceil(total / _SMALL_PART), 2 * cores))
     return usable.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))), n_parts
 
 
 def _matrix(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    by_id = dict(sorted(zip(vectors["vec_id"].to_pylist(), vectors["vector"].to_pylist())))
-    matrix = np.zeros((len(by_id), max(1, *map(len, by_id.values()))), np.int64)
-    for row, vector in zip(matrix, by_id.values()):
-        row[: len(vector)] = vector
-    return np.array(list(by_id), np.int64), matrix
+    """The distinct ids in order, and the greatest vector of each in the narrowest integer type that holds all."""
+    ids, sizes = vectors["vec_id"].to_numpy(), pc.list_value_length(vectors["vector"]).to_numpy()
+    present = np.arange(max(1, sizes.max())) < sizes[:, None]
+    matrix = np.zeros(present.shape, np.int64)
+    matrix[present] = pc.list_flatten(vectors["vector"]).to_numpy()
+    distinct, rows, n_rows = np.unique(ids, return_index=True, return_counts=True)
+    shared = np.flatnonzero(np.isin(ids, distinct[n_rows > 1]))
+    for row in sorted(shared, key=lambda row: matrix[row, : sizes[row]].tolist()):
+        rows[np.searchsorted(distinct, ids[row])] = row
+    return distinct, matrix[rows].astype(np.min_scalar_type(min(matrix.min(), -1 - matrix.max())))
+
+
+def _unpacked(components: bytes, n_rows: int, width: int) -> np.ndarray:
+    return np.frombuffer(components, f"i{len(components) // (n_rows * width)}").reshape(n_rows, width)

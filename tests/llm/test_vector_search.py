@@ -47,6 +47,13 @@ def test_fewer_candidates_than_asked_for(spark, rows):
     assert_same_rows(ApproximationFiles.build(vectors).search(vectors, 5), by_brute_force(rows, rows, 5))
 
 
+@pytest.mark.parametrize("edge", [127, 128, 32_767, 32_768])
+def test_scores_do_not_overflow_the_stored_type_and_null_components_take_no_part(spark, edge):
+    rows = [(0, [edge, edge]), (1, [-edge - 1, edge]), (2, [-edge - 1, -edge - 1]), (3, [1]), (3, [1, -1]), (3, [0, 5])]
+    vectors = vectors_of(spark, [*rows, (4, [edge, None])])
+    assert_same_rows(ApproximationFiles.build(vectors).search(vectors, 2), by_brute_force(rows, rows, 2))
+
+
 def test_few_exact_vectors_are_read(spark):
     matrix = np.random.default_rng(0).normal(0, 32, (3000, 64)).astype(np.int64)
     file = ApproximationFiles.build(vectors_of(spark, list(enumerate(matrix.tolist())))).shards.first()
@@ -59,6 +66,7 @@ def test_few_exact_vectors_are_read(spark):
 
     shard = replace(Shard.read(file.ids, file.marks, file.cells, file.exact), exact=Watched())
     assert len(list(shard.search(np.arange(20), matrix[:20], 5))) == 100
+    assert len(file.exact) == 2 * matrix.size
     assert len(read) < 0.03 * 20 * len(matrix)
 
 
