@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,8 +63,24 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+
+
 def equal_runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """The value, start and end of each run of equal values."""
-    if len(values):
-        starts = np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1])
-        yield from zip(values[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(values)])
+    starts = run_starts(values)
+    return zip(values[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(values)])
+
+
+def cut_bytes(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """A binary column with the stretches of the bytes ``data`` from each start to the next."""
+    offsets = np.append(starts, len(data)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def join_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Undo `cut_bytes`."""
+    sizes = pc.binary_length(column).to_numpy()
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), np.uint8), np.cumsum(sizes) - sizes

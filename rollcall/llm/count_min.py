@@ -2,18 +2,22 @@
 
 The sketch only has to tell "once" from "more often", so its counters stop at 2. They are numbered row by row
 and cut into slices. The sketch of one chunk of the data is nearly empty and is sent as its non-zero counters;
-a task adds up one slice of all chunks' sketches.
+a task adds up one slice of all chunks' sketches. The larger the data, the more and smaller these pieces are, so
+they are packed and unpacked all at once, never one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import zstandard
+import pyarrow as pa
 
-from rollcall.llm.batches import equal_runs, scramble
+from rollcall.llm.batches import cut_bytes, join_bytes, run_starts, scramble
+
+# A number is packed seven bits to a byte, lowest first. The eighth bit marks its first byte.
+_DIGIT_BITS = 7
+_FIRST_BYTE = 1 << _DIGIT_BITS
 
 
 @dataclass(frozen=True)
@@ -24,19 +28,32 @@ class CountMin:
     width: int
     slice_size: int
 
-    def sketch(self, items: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """Count 64-bit ``items``; yields the number and the packed counters of each slice that they touch."""
+    def sketch(self, items: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Count 64-bit ``items``. Returns the numbers of the slices that they touch, and the packed counters of each.
+
+        A counter is packed as its distance from the one before, with one bit for its count.
+        """
         cells, counts = np.unique(self._cells(items), return_counts=True)
-        for number, start, end in equal_runs(cells // self.slice_size):
-            yield number, _pack(cells[start:end] - number * self.slice_size, counts[start:end])
+        firsts = run_starts(cells // self.slice_size)
+        gaps = np.diff(cells, prepend=0)
+        slices, gaps[firsts] = np.divmod(cells[firsts], self.slice_size)
+        data, starts = _pack(gaps.astype(np.uint32) << 1 | (counts > 1))
+        return slices, cut_bytes(data, starts[firsts])
 
-    def merge(self, sketches: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """Add up one slice of several sketches; tells each which of its own counters have reached 2."""
-        parts = [_unpack(sketch) for sketch in sketches]
-        totals = np.zeros(self.slice_size, np.uint8)
-        for cells, counts in parts:
-            totals[cells] = np.minimum(totals[cells] + counts, 2)
-        return (totals[cells] == 2 for cells, _ in parts)
+    def merge(self, sketches: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """Add up one slice of several sketches.
+
+        Returns whether each of their counters has reached 2, sketch after sketch, and how many each sketch has.
+        """
+        data, sketch_starts = join_bytes(sketches)
+        codes, starts = _unpack(data)
+        firsts = np.searchsorted(starts, sketch_starts)
+        n_counters = np.diff(firsts, append=len(codes))
+        sums = np.cumulative_sum(codes >> 1, dtype=np.int64, include_initial=True)
+        cells = sums[1:] - np.repeat(sums[firsts], n_counters)
+        totals = np.zeros(self.slice_size, np.uint32)
+        np.add.at(totals, cells, 1 + (codes & 1))
+        return totals[cells] >= 2, n_counters
 
     def may_repeat(self, items: np.ndarray, reached_two: np.ndarray) -> np.ndarray:
         """Which of the sketched ``items`` have 2 as their smallest counter, given `merge`'s answers in order.
@@ -51,16 +68,26 @@ class CountMin:
         return np.concatenate(rows).view(np.int64)
 
 
-def _pack(cells: np.ndarray, counts: np.ndarray) -> bytes:
-    """Gaps between cells with a bit for the count. Each byte of these numbers is compressed with its like."""
-    codes = (np.diff(cells, prepend=0) << 1 | (counts > 1)).astype("<u4")
-    packer = zstandard.ZstdCompressor(level=1).compressobj(codes.nbytes)
-    planes = codes.view(np.uint8).reshape(-1, 4).T
-    blocks = [packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join(blocks) + packer.flush()
-
-
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    codes = planes.T.copy().view("<u4").ravel()
-    return np.cumsum(codes >> 1, dtype=np.uint32), (1 + (codes & 1)).astype(np.uint8)
+def _pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of 32-bit ``numbers``, as few as each needs, and where each starts."""
+    sizes = np.ones(len(numbers), np.uint8)
+    for shift in range(_DIGIT_BITS, 32, _DIGIT_BITS):
+        sizes += numbers >= 1 << shift
+    starts = np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)
+    data, starts = np.zeros(starts[-1], np.uint8), starts[:-1]
+    data[starts] = numbers % _FIRST_BYTE | _FIRST_BYTE
+    for place in range(1, int(sizes.max(initial=0))):
+        longer = sizes > place
+        data[starts[longer] + place] = (numbers[longer] >> _DIGIT_BITS * place) % _FIRST_BYTE
+    return data, starts
+
+
+def _unpack(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that `_pack` was given, and where each starts."""
+    starts = np.flatnonzero(data >= _FIRST_BYTE)
+    sizes = np.diff(starts, append=len(data))
+    numbers = (data[starts] - _FIRST_BYTE).astype(np.uint32)
+    for place in range(1, int(sizes.max(initial=0))):
+        longer = sizes > place
+        numbers[longer] |= data[starts[longer] + place].astype(np.uint32) << _DIGIT_BITS * place
+    return numbers, starts

@@ -14,7 +14,7 @@ All three steps read one shuffle of the texts. A chunk sends a window once howev
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import Rows, each_row, equal_runs, word_hashes
+from rollcall.llm.batches import Rows, cut_bytes, each_row, join_bytes, run_starts, word_hashes
 from rollcall.llm.corpus import or_empty, shuffle_partitions, text_bytes
 from rollcall.llm.count_min import CountMin
 
@@ -32,6 +32,8 @@ _SKETCH_DEPTH = 2
 _COUNTERS_PER_BYTE = 1.25
 _DIGEST = np.dtype([("value", "S16"), ("count", np.uint8)])
 _ESTIMATED, _CONFIRMED = 1, 2
+_QUESTIONS = "chunk long, owner long, question binary"
+_ANSWERS = "chunk long, owner long, n_bits long, bits binary"
 
 
 def remove_repeated_windows(documents: DataFrame, window_words: int = 35, chunk_bytes: int = 4 * 2**20) -> DataFrame:
@@ -49,17 +51,16 @@ def remove_repeated_windows(documents: DataFrame, window_words: int = 35, chunk_
     n_chunks = max(shuffle_partitions(documents), math.ceil(n_bytes / chunk_bytes))
     width = 1 + int(n_bytes * _COUNTERS_PER_BYTE)
     shape = CountMin(_SKETCH_DEPTH, width, math.ceil(_SKETCH_DEPTH * width / n_chunks))
-    questions = Rows("chunk long, owner long, question binary")
     results = Rows("doc_id long, n_words long, removed_spans array<struct<start: int, end: int>>, kept_text string")
 
     def sketch(texts: pa.Table) -> pa.Table:
         chunk = _Chunk(texts, window_words)
-        return questions.table((chunk.number, *part) for part in shape.sketch(chunk.window_hashes))
+        return chunk.ask(*shape.sketch(chunk.window_hashes))
 
     def nominate(texts: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = _Chunk(texts, window_words)
         suspects = shape.may_repeat(chunk.window_hashes, _bits(answers, _ESTIMATED))
-        return questions.table((chunk.number, *part) for part in _deal_digests(chunk.digests(suspects), n_chunks))
+        return chunk.ask(*_deal_digests(chunk.digests(suspects), n_chunks))
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = _Chunk(texts, window_words)
@@ -72,8 +73,8 @@ def remove_repeated_windows(documents: DataFrame, window_words: int = 35, chunk_
         texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
         return texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks))).groupBy("chunk")
 
-    estimated = _answer(chunks().applyInArrow(sketch, questions.ddl), shape.merge, _ESTIMATED)
-    digests = chunks().cogroup(estimated.groupBy("chunk")).applyInArrow(nominate, questions.ddl)
+    estimated = _answer(chunks().applyInArrow(sketch, _QUESTIONS), shape.merge, _ESTIMATED)
+    digests = chunks().cogroup(estimated.groupBy("chunk")).applyInArrow(nominate, _QUESTIONS)
     answers = estimated.union(_answer(digests, _group_digests, _CONFIRMED))
     return chunks().cogroup(answers.groupBy("chunk")).applyInArrow(cut, results.ddl)
 
@@ -95,6 +96,10 @@ class _Chunk:
         # The sum of a window's word hashes ignores their order, which can only raise an estimate.
         self.window_hashes = np.concatenate(hashes)
 
+    def ask(self, owners: np.ndarray, questions: pa.Array) -> pa.Table:
+        """A row for each owner that this chunk has a question for."""
+        return pa.table({"chunk": np.full(len(owners), self.number), "owner": owners, "question": questions})
+
     def digests(self, chosen: np.ndarray) -> np.ndarray:
         """The digest of the text of each chosen window."""
         digests = bytearray()
@@ -122,36 +127,44 @@ def _word_starts(text: bytes) -> np.ndarray:
     return np.flatnonzero(np.frombuffer(b" " + text + b" ", np.uint8) == ord(" "))
 
 
-def _deal_digests(digests: np.ndarray, n_owners: int) -> Iterator[tuple[int, bytes]]:
+def _deal_digests(digests: np.ndarray, n_owners: int) -> tuple[np.ndarray, pa.Array]:
     """The distinct digests with their counts up to 2, in order, cut by their leading bits among the owners."""
     values, counts = np.unique(digests, return_counts=True)
     counted = np.rec.fromarrays([values, np.minimum(counts, 2)], dtype=_DIGEST)
     owners = values.view(">u4")[::4].astype(np.int64) * n_owners >> 32
-    return ((owner, counted[start:end].tobytes()) for owner, start, end in equal_runs(owners))
+    firsts = run_starts(owners)
+    return owners[firsts], cut_bytes(np.frombuffer(counted.tobytes(), np.uint8), firsts * _DIGEST.itemsize)
 
 
-def _group_digests(parts: Sequence[bytes]) -> list[np.ndarray]:
-    """For each chunk's digests, whether they occur more than once in all chunks together."""
-    counted = np.frombuffer(b"".join(parts), _DIGEST)
+def _group_digests(parts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each digest occurs more than once in all chunks together, and how many digests each chunk sent."""
+    data, starts = join_bytes(parts)
+    counted = data.view(_DIGEST)
     _, groups = np.unique(counted["value"], return_inverse=True)
-    repeated = np.bincount(groups, counted["count"])[groups] > 1
-    return np.split(repeated, np.cumsum([len(part) // _DIGEST.itemsize for part in parts])[:-1])
+    return np.bincount(groups, counted["count"])[groups] > 1, np.diff(starts, append=len(data)) // _DIGEST.itemsize
 
 
-def _answer(questions: DataFrame, decide: Callable[[list[bytes]], Iterable[np.ndarray]], step: int) -> DataFrame:
+def _answer(questions: DataFrame, decide: Callable[[pa.ChunkedArray], tuple], step: int) -> DataFrame:
     """Let each owner ``decide`` on the questions of all chunks, and address a bitmap back to each chunk."""
-    answers = Rows("chunk long, step int, owner long, n_bits int, bits binary")
 
     def reply(asked: pa.Table) -> pa.Table:
-        owner = asked["owner"][0].as_py()
-        decisions = zip(asked["chunk"].to_pylist(), decide(asked["question"].to_pylist()))
-        return answers.table((chunk, step, owner, len(bits), np.packbits(bits).tobytes()) for chunk, bits in decisions)
+        decisions, n_bits = decide(asked["question"])
+        n_bytes = (n_bits + 7) // 8
+        padded = np.zeros(8 * n_bytes.sum(), bool)
+        padded[_in_use(n_bits)] = decisions
+        bitmaps = cut_bytes(np.packbits(padded), np.cumsum(n_bytes) - n_bytes)
+        return pa.table({"chunk": asked["chunk"], "owner": asked["owner"], "n_bits": n_bits, "bits": bitmaps})
 
-    return questions.groupBy("owner").applyInArrow(reply, answers.ddl)
+    return questions.groupBy("owner").applyInArrow(reply, _ANSWERS).withColumn("step", F.lit(step))
 
 
 def _bits(answers: pa.Table, step: int) -> np.ndarray:
     """A chunk's answers of one step as a single mask, in the order in which it asked."""
-    ordered = answers.filter(pc.equal(answers["step"], step)).sort_by("owner").select(["n_bits", "bits"])
-    masks = [np.unpackbits(np.frombuffer(bits, np.uint8), count=n_bits) for n_bits, bits in each_row([ordered])]
-    return np.concatenate([np.empty(0, np.uint8), *masks]).view(bool)
+    ordered = answers.filter(pc.equal(answers["step"], step)).sort_by("owner")
+    bitmaps, _ = join_bytes(ordered["bits"])
+    return np.unpackbits(bitmaps).view(bool)[_in_use(ordered["n_bits"].to_numpy())]
+
+
+def _in_use(n_bits: np.ndarray) -> np.ndarray:
+    """Which bits are not padding, where bitmaps of these lengths are each filled up to whole bytes and joined."""
+    return np.repeat(np.tile([True, False], len(n_bits)), np.column_stack([n_bits, -n_bits % 8]).ravel())

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rollcall.llm import substring_dedup
@@ -27,21 +28,32 @@ def by_brute_force(rows, size: int) -> list[tuple]:
     return results
 
 
-def test_merged_sketches_miss_no_repeat_and_clear_nearly_all_the_rest():
+@pytest.mark.parametrize("slice_size", [70_000, 100])
+def test_merged_sketches_miss_no_repeat_and_clear_nearly_all_the_rest(slice_size):
     items = np.random.default_rng(0).integers(2**63, size=30_000).astype(np.uint64)
     chunks = [np.append(items[:10_000], items[5]), items[9_900:20_000], items[20_000:]]
-    shape, slices, answers = CountMin(depth=2, width=240_000, slice_size=70_000), defaultdict(dict), defaultdict(list)
+    shape, slices, answers = CountMin(2, 240_000, slice_size), defaultdict(dict), defaultdict(list)
     for number, chunk in enumerate(chunks):
-        for owner, counters in shape.sketch(chunk):
+        for owner, counters in zip(*shape.sketch(chunk)):
             slices[owner][number] = counters
     for _, sketches in sorted(slices.items()):
-        for number, bits in zip(sketches, shape.merge(list(sketches.values()))):
+        reached_two, n_counters = shape.merge(pa.array(sketches.values()))
+        for number, bits in zip(sketches, np.split(reached_two, np.cumsum(n_counters))):
             answers[number].append(bits)
     suspects = [shape.may_repeat(chunk, np.concatenate(answers[number])) for number, chunk in enumerate(chunks)]
     assert suspects[0][5] and suspects[0][9_900:].all() and suspects[1][:100].all()
     assert 0 < suspects[2].mean() < 0.03
 
 
+@pytest.mark.parametrize("n_items", [2, 40, 4000])
+def test_counters_far_apart_keep_their_places(n_items):
+    shape, items = CountMin(depth=2, width=2**23, slice_size=2**24), np.arange(n_items, dtype=np.uint64) * 2
+    sketches = pa.concat_arrays([shape.sketch(chunk)[1] for chunk in (items, items[:0], items[::2])])
+    reached_two, n_counters = shape.merge(sketches)
+    suspects = shape.may_repeat(items, reached_two[: n_counters[0]])
+    assert suspects.tolist() == [True, False] * (n_items // 2)
+
+
 @pytest.mark.parametrize("size, piece_words", [(35, 40), (3, 6), (1, 2)])
 def test_matches_brute_force_with_overlaps_and_odd_rows(spark, size, piece_words):
     overlapping = [(900, "la " * size), (901, "lu " * (size + 1)), (902, "a b c d"), (903, "c b a d")]
