@@ -2,8 +2,8 @@
 
 The sketch only has to tell "once" from "more often", so its counters stop at 2. They are numbered row by row
 and cut into slices. The sketch of one chunk of the data is nearly empty and is sent as its non-zero counters;
-a task adds up one slice of all chunks' sketches. The larger the data, the more and smaller these pieces are, so
-they are packed and unpacked all at once, never one by one.
+the owner of a slice adds up that slice of all chunks' sketches. The pieces are many and small, so they are packed
+and unpacked all at once, never one by one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from rollcall.llm.batches import cut_bytes, join_bytes, run_starts, scramble
+from rollcall.llm.batches import cut_bytes, join_bytes, scramble
+from rollcall.llm.tally import Tally
 
 # A number is packed seven bits to a byte, lowest first. The eighth bit marks its first byte.
 _DIGIT_BITS = 7
@@ -21,38 +22,44 @@ _FIRST_BYTE = 1 << _DIGIT_BITS
 
 
 @dataclass(frozen=True)
-class CountMin:
+class CountMin(Tally):
     """The shape that all chunks' sketches share: ``depth`` rows of ``width`` counters, in slices."""
 
     depth: int
     width: int
     slice_size: int
 
-    def sketch(self, items: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """Count 64-bit ``items``. Returns the numbers of the slices that they touch, and the packed counters of each.
+    def sketch(self, items: np.ndarray, span: int = 1) -> tuple[np.ndarray, pa.Array]:
+        """Count 64-bit ``items``. Returns which ranges of ``span`` slices they touch, and the counters of each."""
+        return self.deal(self._cells(items), span)
 
-        A counter is packed as its distance from the one before, with one bit for its count.
-        """
-        cells, counts = np.unique(self._cells(items), return_counts=True)
-        firsts = run_starts(cells // self.slice_size)
-        gaps = np.diff(cells, prepend=0)
-        slices, gaps[firsts] = np.divmod(cells[firsts], self.slice_size)
-        data, starts = _pack(gaps.astype(np.uint32) << 1 | (counts > 1))
-        return slices, cut_bytes(data, starts[firsts])
-
-    def merge(self, sketches: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    def owners(self, keys: np.ndarray) -> np.ndarray:
+        return keys // self.slice_size
+
+    def pack(self, keys: np.ndarray, repeated: np.ndarray, firsts: np.ndarray) -> pa.Array:
+        """A counter is packed as its distance from the one before in its message, with one bit for its count."""
+        gaps = np.diff(keys, prepend=0)
+        gaps[firsts] = keys[firsts]
+        data, starts = _pack(gaps << 1 | repeated)
+        return cut_bytes(data, starts[firsts])
+
+    def unpack(self, messages: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        data, message_starts = join_bytes(messages)
+        codes, starts = _unpack(data)
+        firsts = np.searchsorted(starts, message_starts)
+        n_counters = np.diff(firsts, append=len(codes))
+        sums = np.cumulative_sum(codes >> 1, include_initial=True)
+        return sums[1:] - np.repeat(sums[firsts], n_counters), (codes & 1).astype(bool), n_counters
+
+    def merge(self, messages: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Add up one slice of several sketches.
 
         Returns whether each of their counters has reached 2, sketch after sketch, and how many each sketch has.
         """
-        data, sketch_starts = join_bytes(sketches)
-        codes, starts = _unpack(data)
-        firsts = np.searchsorted(starts, sketch_starts)
-        n_counters = np.diff(firsts, append=len(codes))
-        sums = np.cumulative_sum(codes >> 1, dtype=np.int64, include_initial=True)
-        cells = sums[1:] - np.repeat(sums[firsts], n_counters)
+        cells, repeated, n_counters = self.unpack(messages)
+        cells %= self.slice_size
         totals = np.zeros(self.slice_size, np.uint32)
-        np.add.at(totals, cells, 1 + (codes & 1))
+        np.add.at(totals, cells, 1 + repeated.astype(np.uint32))
         return totals[cells] >= 2, n_counters
 
     def may_repeat(self, items: np.ndarray, reached_two: np.ndarray) -> np.ndarray:
@@ -69,9 +76,9 @@ class CountMin:
 
 
 def _pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of 32-bit ``numbers``, as few as each needs, and where each starts."""
+    """The bytes of non-negative ``numbers``, as few as each needs, and where each starts."""
     sizes = np.ones(len(numbers), np.uint8)
-    for shift in range(_DIGIT_BITS, 32, _DIGIT_BITS):
+    for shift in range(_DIGIT_BITS, int(numbers.max(initial=0)).bit_length(), _DIGIT_BITS):
         sizes += numbers >= 1 << shift
     starts = np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)
     data, starts = np.zeros(starts[-1], np.uint8), starts[:-1]
@@ -86,8 +93,8 @@ def _unpack(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers that `_pack` was given, and where each starts."""
     starts = np.flatnonzero(data >= _FIRST_BYTE)
     sizes = np.diff(starts, append=len(data))
-    numbers = (data[starts] - _FIRST_BYTE).astype(np.uint32)
+    numbers = (data[starts] - _FIRST_BYTE).astype(np.int64)
     for place in range(1, int(sizes.max(initial=0))):
         longer = sizes > place
-        numbers[longer] |= data[starts[longer] + place].astype(np.uint32) << _DIGIT_BITS * place
+        numbers[longer] |= data[starts[longer] + place].astype(np.int64) << _DIGIT_BITS * place
     return numbers, starts

@@ -8,13 +8,15 @@ Documents are dealt into chunks by id, which also scatters the copies of a text.
    grouped with its equals. Again it gets a bit back for each.
 3. Each chunk cuts the confirmed windows out of its texts.
 
-All three steps read one shuffle of the texts. A chunk sends a window once however often it holds it.
+All three steps read one shuffle of the texts. A chunk sends a window once however often it holds it, and
+`rollcall.llm.tally` carries both exchanges.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,26 +25,27 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import Rows, cut_bytes, each_row, join_bytes, run_starts, word_hashes
+from rollcall.llm.batches import Rows, cut_bytes, each_row, join_bytes, word_hashes
 from rollcall.llm.corpus import or_empty, shuffle_partitions, text_bytes
 from rollcall.llm.count_min import CountMin
+from rollcall.llm.tally import QUESTIONS, Tally, address, answer, as_mask, hop_spans
 
 # With words of about six bytes, these let about one in a hundred unique windows through.
 _SKETCH_DEPTH = 2
 _COUNTERS_PER_BYTE = 1.25
-_DIGEST = np.dtype([("value", "S16"), ("count", np.uint8)])
+_DIGEST = np.dtype([("value", "S16"), ("repeated", bool)])
 _ESTIMATED, _CONFIRMED = 1, 2
-_QUESTIONS = "chunk long, owner long, question binary"
-_ANSWERS = "chunk long, owner long, n_bits long, bits binary"
 
 
-def remove_repeated_windows(documents: DataFrame, window_words: int = 35, chunk_bytes: int = 4 * 2**20) -> DataFrame:
+def remove_repeated_windows(
+    documents: DataFrame, window_words: int = 35, chunk_bytes: int = 4 * 2**20, fan_out: int = 2**14
+) -> DataFrame:
     """``doc_id``, ``n_words``, ``removed_spans`` in words, and ``kept_text``, for every row.
 
     Words are separated by ASCII white space and compared unchanged. A word is removed if it lies in a run of
     ``window_words`` words that also starts anywhere else, in the same document or another; every copy goes.
     The kept words are joined by single spaces. A task holds about ``chunk_bytes`` of text at a time, or one
-    whole text if that is longer.
+    whole text if that is longer, and sends at most ``fan_out`` messages for it. Neither changes the result.
 
     A null text has no words. Every row is a document, whether its id is null, shared or its own, so a
     repeated row is a copy. Other columns are ignored, and an empty corpus gives no rows.
@@ -51,16 +54,17 @@ def remove_repeated_windows(documents: DataFrame, window_words: int = 35, chunk_
     n_chunks = max(shuffle_partitions(documents), math.ceil(n_bytes / chunk_bytes))
     width = 1 + int(n_bytes * _COUNTERS_PER_BYTE)
     shape = CountMin(_SKETCH_DEPTH, width, math.ceil(_SKETCH_DEPTH * width / n_chunks))
+    exact, spans = _Digests(n_chunks), hop_spans(n_chunks, fan_out)
     results = Rows("doc_id long, n_words long, removed_spans array<struct<start: int, end: int>>, kept_text string")
 
     def sketch(texts: pa.Table) -> pa.Table:
         chunk = _Chunk(texts, window_words)
-        return chunk.ask(*shape.sketch(chunk.window_hashes))
+        return address(chunk.number, spans[0], *shape.sketch(chunk.window_hashes, spans[0]))
 
     def nominate(texts: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = _Chunk(texts, window_words)
         suspects = shape.may_repeat(chunk.window_hashes, _bits(answers, _ESTIMATED))
-        return chunk.ask(*_deal_digests(chunk.digests(suspects), n_chunks))
+        return address(chunk.number, spans[0], *exact.deal(chunk.digests(suspects), spans[0]))
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = _Chunk(texts, window_words)
@@ -73,10 +77,10 @@ def remove_repeated_windows(documents: DataFrame, window_words: int = 35, chunk_
         texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
         return texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks))).groupBy("chunk")
 
-    estimated = _answer(chunks().applyInArrow(sketch, _QUESTIONS), shape.merge, _ESTIMATED)
-    digests = chunks().cogroup(estimated.groupBy("chunk")).applyInArrow(nominate, _QUESTIONS)
-    answers = estimated.union(_answer(digests, _group_digests, _CONFIRMED))
-    return chunks().cogroup(answers.groupBy("chunk")).applyInArrow(cut, results.ddl)
+    estimated = answer(chunks().applyInArrow(sketch, QUESTIONS), shape, spans).withColumn("step", F.lit(_ESTIMATED))
+    digests = chunks().cogroup(estimated.groupBy("sender")).applyInArrow(nominate, QUESTIONS)
+    answers = estimated.union(answer(digests, exact, spans).withColumn("step", F.lit(_CONFIRMED)))
+    return chunks().cogroup(answers.groupBy("sender")).applyInArrow(cut, results.ddl)
 
 
 class _Chunk:
@@ -96,10 +100,6 @@ class _Chunk:
         # The sum of a window's word hashes ignores their order, which can only raise an estimate.
         self.window_hashes = np.concatenate(hashes)
 
-    def ask(self, owners: np.ndarray, questions: pa.Array) -> pa.Table:
-        """A row for each owner that this chunk has a question for."""
-        return pa.table({"chunk": np.full(len(owners), self.number), "owner": owners, "question": questions})
-
     def digests(self, chosen: np.ndarray) -> np.ndarray:
         """The digest of the text of each chosen window."""
         digests = bytearray()
@@ -127,44 +127,25 @@ def _word_starts(text: bytes) -> np.ndarray:
     return np.flatnonzero(np.frombuffer(b" " + text + b" ", np.uint8) == ord(" "))
 
 
-def _deal_digests(digests: np.ndarray, n_owners: int) -> tuple[np.ndarray, pa.Array]:
-    """The distinct digests with their counts up to 2, in order, cut by their leading bits among the owners."""
-    values, counts = np.unique(digests, return_counts=True)
-    counted = np.rec.fromarrays([values, np.minimum(counts, 2)], dtype=_DIGEST)
-    owners = values.view(">u4")[::4].astype(np.int64) * n_owners >> 32
-    firsts = run_starts(owners)
-    return owners[firsts], cut_bytes(np.frombuffer(counted.tobytes(), np.uint8), firsts * _DIGEST.itemsize)
-
-
-def _group_digests(parts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each digest occurs more than once in all chunks together, and how many digests each chunk sent."""
-    data, starts = join_bytes(parts)
-    counted = data.view(_DIGEST)
-    _, groups = np.unique(counted["value"], return_inverse=True)
-    return np.bincount(groups, counted["count"])[groups] > 1, np.diff(starts, append=len(data)) // _DIGEST.itemsize
+@dataclass(frozen=True)
+class _Digests(Tally):
+    """Digests of windows, shared out among ``n_owners`` by their leading bits."""
 
+    n_owners: int
 
-def _answer(questions: DataFrame, decide: Callable[[pa.ChunkedArray], tuple], step: int) -> DataFrame:
-    """Let each owner ``decide`` on the questions of all chunks, and address a bitmap back to each chunk."""
+    def owners(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(">u4")[::4].astype(np.int64) * self.n_owners >> 32
 
-    def reply(asked: pa.Table) -> pa.Table:
-        decisions, n_bits = decide(asked["question"])
-        n_bytes = (n_bits + 7) // 8
-        padded = np.zeros(8 * n_bytes.sum(), bool)
-        padded[_in_use(n_bits)] = decisions
-        bitmaps = cut_bytes(np.packbits(padded), np.cumsum(n_bytes) - n_bytes)
-        return pa.table({"chunk": asked["chunk"], "owner": asked["owner"], "n_bits": n_bits, "bits": bitmaps})
+    def pack(self, keys: np.ndarray, repeated: np.ndarray, firsts: np.ndarray) -> pa.Array:
+        counted = np.rec.fromarrays([keys, repeated], dtype=_DIGEST)
+        return cut_bytes(np.frombuffer(counted.tobytes(), np.uint8), firsts * _DIGEST.itemsize)
 
-    return questions.groupBy("owner").applyInArrow(reply, _ANSWERS).withColumn("step", F.lit(step))
+    def unpack(self, messages: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        data, starts = join_bytes(messages)
+        counted = data.view(_DIGEST)
+        return counted["value"], counted["repeated"], np.diff(starts, append=len(data)) // _DIGEST.itemsize
 
 
 def _bits(answers: pa.Table, step: int) -> np.ndarray:
     """A chunk's answers of one step as a single mask, in the order in which it asked."""
-    ordered = answers.filter(pc.equal(answers["step"], step)).sort_by("owner")
-    bitmaps, _ = join_bytes(ordered["bits"])
-    return np.unpackbits(bitmaps).view(bool)[_in_use(ordered["n_bits"].to_numpy())]
-
-
-def _in_use(n_bits: np.ndarray) -> np.ndarray:
-    """Which bits are not padding, where bitmaps of these lengths are each filled up to whole bytes and joined."""
-    return np.repeat(np.tile([True, False], len(n_bits)), np.column_stack([n_bits, -n_bits % 8]).ravel())
+    return as_mask(answers.filter(pc.equal(answers["step"], step)))

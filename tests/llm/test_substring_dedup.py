@@ -61,12 +61,21 @@ def test_matches_brute_force_with_overlaps_and_odd_rows(spark, size, piece_words
     assert_same_rows(remove_repeated_windows(corpus(spark, rows), size, chunk_bytes=20_000), by_brute_force(rows, size))
 
 
+@pytest.mark.parametrize("fan_out", [3, 6])
+def test_relays_change_nothing(spark, fan_out):
+    rows = patchwork(2, 200, piece_words=40) + odd_rows()
+    n_bytes = sum(len((text or "").encode()) for _, text in rows)
+    result = remove_repeated_windows(corpus(spark, rows), chunk_bytes=n_bytes // 22, fan_out=fan_out)
+    assert_same_rows(result, by_brute_force(rows, 35))
+
+
 def test_a_saturated_sketch_costs_time_but_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "_COUNTERS_PER_BYTE", 0.001)
     rows = patchwork(1, 100, piece_words=40)
     assert_same_rows(remove_repeated_windows(corpus(spark, rows)), by_brute_force(rows, 35))
 
 
+@pytest.mark.parametrize("options", [{}, {"fan_out": 2}])
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
-def test_a_corpus_without_words(spark, rows):
-    assert_same_rows(remove_repeated_windows(corpus(spark, rows)), by_brute_force(rows, 35))
+def test_a_corpus_without_words(spark, rows, options):
+    assert_same_rows(remove_repeated_windows(corpus(spark, rows), **options), by_brute_force(rows, 35))
