@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -61,6 +62,25 @@ def test_items_are_digested_in_the_order_of_their_ids_as_text(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
 
 
+def test_an_assignment_is_listed_and_digested_from_its_name_on(spark, tmp_path):
+    # These keys, passwords and addresses are made up for the test.
+    hex_key, access_id = "0123abcd" * 3, "AKIA" + "MADEUP00" * 2
+    cases = [
+        (f'😀 Token = "{hex_key}"', (1, 0, 1), "assign:2:35,hex:11:35", "assign:2:35,hex:11:35"),
+        (f"api_key={access_id}", (1, 1, 0), "assign:0:28,access:8:28", "assign:0:28,access:8:28"),
+        ("user=ada passwd=abcdef", (1, 0, 0), "assign:9:22", "account:5:8,assign:9:22"),
+        (f"{hex_key}apikey=xxxxxx", (1, 0, 1), "hex:0:25,assign:24:37", "hex:0:25,assign:24:37"),
+        ("secret=short", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    data_dir = write_folder(tmp_path, enumerate(text for text, *_ in cases))
+    expected = [
+        (doc_id, *counts, sha256(base.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, base, spans) in enumerate(cases)
+    ]
+    assert_same_rows(queries.secret_scan(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("query", [queries.secret_scan, queries.benchmark_contamination, queries.line_dedup])
 def test_no_step_of_these_queries_runs_python(spark, tmp_path, monkeypatch, query):
     frame = type(spark.range(0))
