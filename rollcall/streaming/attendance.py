@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rollcall.functions.clock import DAY_MS, HOUR_MS, floor_div
 from rollcall.functions.values import announced_guests, epoch_millis, is_no, is_yes, sortable_recency
 from rollcall.operators.messages import read_leaves
 from rollcall.operators.ordered import fold_preceding, slice_by_width
-from rollcall.schema import INVITATION, leaf_ddl
+from rollcall.schema import INVITATION
 from rollcall.sinks.keyed import CurrentRows, KeyedTable, near_times_of
 from rollcall.sources import tables
 from rollcall.streaming.runtime import DEFAULT_TRIGGER, LiveView, start_batches
@@ -27,7 +25,7 @@ _DECLINED, _OTHER = -1, -2
 class EventHeadcount(LiveView):
     """People and guests per event, counted from each member's latest answer.
 
-    Spark's state store holds the standing answer to each invitation. A batch takes back what the answers
+    Spark's state store holds the answers to each invitation. A batch takes back what the standing answers
     that it replaces had added, adds what stands now, and merges these differences into the head counts.
     So it touches only its own invitations, however large or old their events are.
     """
@@ -69,28 +67,32 @@ def replacements(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Whenever a key of the stream gets a later ``answer``: that one with ``sign`` 1, and the one it ousts with -1.
 
     ``answers`` has the text ``keys``, a ``recency`` that sorts as text, and an integer ``answer``. Each task first
-    reduces its rows to one per key, so that a flood of answers to one invitation does not reach one task whole.
+    reduces its rows to one per key and Arrow batch, so that a flood of answers to one invitation reaches neither
+    one task nor the state whole.
+
+    A running maximum would forget the answer that it ousts. So a key's state keeps the candidates that reach it,
+    each with the time of its micro-batch: the latest of all stands now, and the latest of earlier batches stood before.
     """
-    # A frame is built for every key, and one that needs no inference of names or types is built much faster.
-    columns = pd.Index([*keys, "answer", "sign"])
+    # In a stream this is one value for a whole micro-batch, and the same again when that batch is replayed.
+    batch_time = F.current_timestamp()
 
     def latest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.sort_values("recency").drop_duplicates(list(keys), keep="last")
 
-    def replace(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        recency, answer = max(pair for batch in batches for pair in zip(batch["recency"], batch["answer"].tolist()))
-        standing_recency, standing = state.getOption or ("", None)
-        if recency > standing_recency:
-            state.update((recency, answer))
-            ousted = [] if standing is None else [(*key, standing, -1)]
-            yield pd.DataFrame(np.array([(*key, answer, 1), *ousted], object), columns=columns, dtype=object)
+    def signed(candidate: str, sign: int) -> Column:
+        return F.struct(F.col(candidate)["answer"], F.lit(sign)).cast("struct<answer: bigint, sign: bigint>")
 
-    signed = f"{leaf_ddl(keys)}, answer bigint, sign bigint"
+    earlier = F.filter("candidates", lambda candidate: candidate["arrived"] != batch_time)
     return (
         answers.mapInPandas(latest_only, answers.schema)
+        .withColumn("arrived", batch_time)
         .groupBy(*keys)
-        .applyInPandasWithState(replace, signed, "recency string, answer bigint", "update", GroupStateTimeout.NoTimeout)
+        .agg(F.collect_list(F.struct("recency", "answer", "arrived")).alias("candidates"))
+        .select(*keys, F.array_max("candidates").alias("latest"), F.array_max(earlier).alias("ousted"))
+        .where("ousted IS NULL OR latest.recency > ousted.recency")
+        .select(*keys, F.inline(F.array(signed("latest", 1), signed("ousted", -1))))
+        .where("answer IS NOT NULL")
     )
 
 

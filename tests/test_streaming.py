@@ -222,6 +222,38 @@ def test_a_changed_answer_is_taken_back_but_a_stale_one_is_not(deliver):
     assert headcount_after(member_id=1, mtime=20, response="yes") == [(0, 1, 0, 0, 0)]
 
 
+def test_a_backlog_is_counted_without_a_python_call_for_each_invitation(spark, tmp_path):
+    crowd = [message(event_id="e", member_id=member, response="no") for member in range(1, 501)]
+    flood = [message(event_id="e", member_id=0, mtime=at, response="yes", guests=at % 7) for at in range(5000)]
+    data_dir = write_tables(tmp_path / "data", topic_records=as_records(crowd + flood))
+    view = EventHeadcount(spark, f"{tmp_path}/view")
+    supervise(query := view.start(tables.topic_records(spark, data_dir, streaming=True), AVAILABLE_NOW))
+
+    assert rows_of(view.read()) == [("e", 1, 500, 0, 1, 2)]
+    assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
+    # Of the flood, each task passes on one answer.
+    states = spark.read.load(view.checkpoint, "statestore").select("value.*").collect()
+    assert max(len(kept) for (kept,) in states) < 1000
+
+
+def test_a_replayed_batch_ousts_the_standing_answer_once(spark, tmp_path, monkeypatch, deliver):
+    def headcount_after(*answers: tuple) -> list[tuple]:
+        texts = [message(event_id="e", member_id=1, mtime=at, response=said, guests=2) for at, said in answers]
+        return rows_of(deliver("stream_event_headcount", texts).drop("event_id"))
+
+    def die_before_writing(table, changes, batch_id):
+        changes.collect()
+        raise OSError("this attempt is lost")
+
+    assert headcount_after((10, "no"), (20, "yes")) == [(1, 0, 0, 2, 3)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="this attempt is lost"):
+        patch.setattr(KeyedTable, "merge", die_before_writing)
+        headcount_after((15, "yes"), (30, "maybe"), (40, "no"))
+    assert headcount_after((35, "yes")) == [(0, 1, 0, 0, 0)]
+    events = EventHeadcount(spark, f"{tmp_path}/output").events
+    assert [rows_of(events.changes_of(batch)) for batch in (1, 2)] == [[("e", -1, 1, 0, -2)], []]
+
+
 def test_late_records_withdraw_an_alert(deliver):
     def alerts_after(messages: int, hour: int) -> list[tuple]:
         texts = [message(group_id=1)] * messages
