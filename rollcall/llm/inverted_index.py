Stream postings into the index of benchmark_contamination

Symptom: benchmark_contamination spilled twice the size of its input to disk while it built the positional index.
Evidence: On 0.51 GB all 1,030 MB of spill came from the build, where each task sorted the postings of its whole split by a hash of the term and held up to 369 MB. Searches join on the term and never use that order.
Fix: Write the postings as they are produced, so a task buffers only a Parquet row group however large its split is. The index holds the same postings and is searched as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 869 -> 646 s, shuffle 0.51 -> 0.51 GB, spill 1.56 -> 0.00 GB, read 3.60 -> 3.08 GB, longest task 50 -> 28 s, peak JVM execution memory of a task 738 -> 273 MB; at 6 GB of input CPU 6430 -> 4912 s, shuffle 5.88 -> 5.76 GB, spill 18.80 -> 0.00 GB, read 37.64 -> 30.90 GB, longest task 107 -> 78 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 0.6 GB of input CPU 447 -> 431 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.82 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 570 -> 175 MB.

@@ -1,8 +1,8 @@
 """A positional inverted index of a corpus, with exact phrase and proximity search.
 
 The index is a Parquet table of postings: a term, a document and a position. It is partitioned by document,
-so building it takes no shuffle and a frequent term is spread over all files. Inside a file, the postings
-of a term lie together.
+so building it takes no shuffle and a frequent term is spread over all files. A term's postings are found
+by a join, which needs no order, so they are written as they come and no task has to hold all of its own.
 
 A search subtracts each term's offset in the phrase from its postings, which turns them into places where
 the phrase could start, and intersects these lists. Only those of a phrase's two rarest terms are expanded.
@@ -49,8 +49,7 @@ class PositionalIndex:
         path = output_folder(documents.sparkSession, path)
         words = keyed(documents).select(*KEY, F.posexplode_outer(_words(F.col("text"))).alias("position", "word"))
         postings = words.select(ascii_lower(F.col("word")).alias("term"), *KEY, "position")
-        # Ordering by a number brings equal terms together by radix sort, without comparing strings.
-        postings.sortWithinPartitions(F.hash("term")).write.parquet(path, compression="zstd")
+        postings.write.parquet(path, compression="zstd")
         return cls.open(documents.sparkSession, path)
 
     @classmethod

@@ -4,8 +4,10 @@ import re
 from collections import defaultdict
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
+from rollcall.llm.corpus import as_doc_id
 from rollcall.llm.decontamination import mark_contamination
 from rollcall.llm.inverted_index import PositionalIndex
 from rollcall.session import temporary_settings
@@ -68,6 +70,23 @@ def test_an_empty_table(spark, rows, items):
     assert_same_rows(marked(spark, rows, items), by_brute_force(rows, items))
 
 
+def test_postings_are_written_as_they_come_and_not_held_back_for_a_sort(spark, tmp_path):
+    rows = [(number, prose(number, 60)) for number in (2, 0, 1)]
+    PositionalIndex.build(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), f"{tmp_path}/index")
+    written = pq.read_table(tmp_path / "index").to_pydict()
+    expected = [(doc_id, *word) for doc_id, text in rows for word in enumerate(words_of(text))]
+    assert list(zip(written["id"], written["position"], written["term"])) == expected
+
+
+def test_the_index_has_every_word_of_odd_rows(spark):
+    rows = [(1, "A b a"), (1, "A b a"), (1, "c"), (None, "b"), (2, None), (3, ""), (4, "?!")]
+    postings = PositionalIndex.build(corpus(spark, rows)).postings
+    repeated = [(1, 0, "a"), (1, 1, "b"), (1, 2, "a")] * 2
+    wordless = [(doc_id, None, None) for doc_id in (2, 3, 4)]
+    expected = [*repeated, (1, 0, "c"), (None, 0, "b"), *wordless]
+    assert_same_rows(postings.select(as_doc_id("id"), "position", "term"), expected)
+
+
 @pytest.mark.parametrize("slop", [0, 2])
 def test_a_stored_index_finds_phrases_and_near_phrases_without_any_broadcast(spark, tmp_path, slop):
     rows = [(number, prose(number, 60, vocabulary=3)) for number in range(30)]
