@@ -18,10 +18,13 @@ from rollcall.storage import child_names, exists, rename
 
 
 def write_folder(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), file_format: str = "parquet", rebalance: bool = True
 ) -> None:
-    """Write ``rows`` as the new folder ``folder``, whole or not at all."""
-    if partition_by:
+    """Write ``rows`` as the new folder ``folder``, whole or not at all.
+
+    Without ``rebalance`` the rows are not shuffled, and each task writes a file for every partition value it has.
+    """
+    if partition_by and rebalance:
         # Few files for each small partition value, and several tasks for a hot one.
         rows = rows.hint("rebalance", *partition_by)
     staging = f"{folder.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
@@ -79,7 +82,7 @@ class BatchFolders:
         return bool(self.batch_ids())
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and return the table read back.
 
     The rows become the table's next ``version=<n>`` folder. A run that fails leaves the earlier
@@ -87,7 +90,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """
     spark = rows.sparkSession
     version = max(folder_numbers(spark, path, "version"), default=0) + 1
-    write_folder(rows, f"{path}/version={version}", partition_by)
+    write_folder(rows, f"{path}/version={version}", partition_by, rebalance=rebalance)
     return read_table(spark, path, rows.schema).select(*rows.columns)
 
 

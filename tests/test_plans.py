@@ -7,7 +7,7 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollcall.jobs import JOBS
@@ -74,6 +74,20 @@ def test_only_a_table_too_small_for_the_cores_is_spread(spark, split_dir, awkwar
     assert "Exchange" in plan_of(tables.topic_records(spark, awkward_dir))
 
 
+def test_compaction_shuffles_once_after_folding_copies_and_writes_without_a_sort(spark, split_dir, monkeypatch):
+    writes, save = [], DataFrameWriter.save
+
+    def watched_save(writer, *args, **options):
+        writes.append((plan_of(writer._df), int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+        save(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched_save)
+    JOBS["compact_detail_store"](spark, split_dir)
+    ((plan, open_files),) = writes
+    assert plan.count("Exchange") == 1 and "partial_count" in plan.partition("Exchange")[2]
+    assert open_files > 1
+
+
 def test_totals_are_joined_back_in_a_way_that_splits_a_hot_key(spark):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

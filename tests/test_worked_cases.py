@@ -92,6 +92,22 @@ def test_a_retried_write_is_told_from_a_repeated_message(run):
     assert_same_rows(audit, [(1, 0, True, 5, 7, 1, 2, 1), (1, 1, True, 0, 0, 0, 0, 0), (1, 2, False, 0, 1, 0, 0, 1)])
 
 
+def test_compaction_folds_null_rows_and_keeps_apart_countries_that_share_a_folder(run):
+    stored = [detail(group_country=code) for code in ("xa", "xa", "XA", "", "x/a", None, None, None)]
+    stored += [detail(batch_id=1), *map(detail, ([], ["a", "b"], ["a", "b"], ["b", "a"]))]
+    expected = [("xa", None, 0, 2), ("XA", None, 0, 1), ("", None, 0, 1), ("x/a", None, 0, 1), (None, None, 0, 3)]
+    expected += [(None, None, 1, 1), (None, "", 0, 1), (None, "a=a|b=b", 0, 2), (None, "b=b|a=a", 0, 1)]
+    compacted = run("compact_detail_store", rsvp_details=stored)
+    assert_same_rows(compacted["group_country", "group_topics", "batch_id", "copies"], expected)
+
+
+@pytest.mark.parametrize("n_countries", [0, 150])
+def test_compaction_takes_any_number_of_countries(run, n_countries):
+    codes = [f"x{number}" for number in range(n_countries)]
+    compacted = run("compact_detail_store", rsvp_details=[detail(group_country=code) for code in codes * 2])
+    assert_same_rows(compacted["group_country", "copies"], [(code, 2) for code in codes])
+
+
 def test_lag_counts_records_that_had_arrived_and_not_offsets(run):
     archive = [archived(10, 100), archived(20, 300), archived(21, 200), archived(30, 400)]
     log = [logged(0, 0, 10, at(99)), logged(1, 0, 11, at(250)), logged(2, 0, 11, at(302.9)), logged(3, 9, 99, at(400))]
