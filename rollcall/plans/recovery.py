@@ -67,8 +67,9 @@ def consumer_lag(commits: DataFrame, archive: DataFrame) -> DataFrame:
     Timestamps can step back, so a record arrives at the greatest timestamp up to its own offset.
     """
     records = slice_by_width(archive.select(*POSITION, "timestamp"), "offset")
-    records = fold_preceding(records, ["partition"], ["offset"], F.max, F.col("timestamp"), "arrival")
-    records = fold_preceding(slice_by_width(records, "offset"), ["partition"], ["offset"], F.sum, F.lit(1), "before")
+    records = fold_preceding(
+        records, ["partition"], ["offset"], F.max, F.col("timestamp"), "arrival", before=(F.sum, F.lit(1))
+    )
     records = materialize(
         records.selectExpr(*POSITION, "coalesce(before, 0) AS before", "greatest(arrival, timestamp) AS arrival")
     )

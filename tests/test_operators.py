@@ -51,6 +51,16 @@ def test_folding_across_slices_equals_one_window(spark, fold, evenly):
     )
 
 
+def test_several_folds_at_once_equal_their_windows_also_where_one_has_only_nulls(spark):
+    rows = spark.range(900).selectExpr("nullif(id % 3, 0) AS key", "id", "IF(id < 350, null, hash(id)) AS value")
+    sliced = slice_by_width(rows, "id", 100)
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    assert_same_rows(
+        fold_preceding(sliced, ["key"], ["id"], F.max, F.col("value"), "highest", before=(F.sum, F.lit(1))),
+        rows_of(rows.select("*", F.max("value").over(earlier), F.sum(F.lit(1)).over(earlier))),
+    )
+
+
 def test_tiled_join_equals_a_plain_join_and_spreads_the_hot_key(spark):
     left = spark.range(300).selectExpr("IF(id < 200, 0, nullif(id % 20, 19)) AS key", "id DIV 2 AS a")
     right = spark.range(300).selectExpr("IF(id < 100, 0, IF(id < 200, -1, id % 30)) AS key", "id AS b")

@@ -14,10 +14,12 @@ from rollcall.jobs import JOBS
 from rollcall.models.recommendations import walk_rankings
 from rollcall.operators import similarity
 from rollcall.operators.joins import tiled_join, with_totals
+from rollcall.plans.recovery import consumer_lag
+from rollcall.schema import BATCH_LOG_DDL
 from rollcall.session import temporary_settings
 from rollcall.sinks.keyed import CurrentRows, near_times_of
 from rollcall.sources import tables
-from tests.support import as_records, assert_same_rows, detail, message, rows_of, write_tables
+from tests.support import as_records, assert_same_rows, detail, logged, message, rows_of, write_tables
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -88,6 +90,21 @@ def test_compaction_shuffles_once_after_folding_copies_and_writes_without_a_sort
     assert open_files > 1
 
 
+def test_lag_reads_the_archive_once_for_the_totals_of_its_slices_and_once_for_its_records(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(offset):
+        reads.add(1)
+        return offset
+
+    offsets = spark.range(0, 300_000, 1000).select(counted("id").alias("offset"))
+    archive = offsets.selectExpr("0 AS partition", "offset", "timestamp_seconds(offset) AS timestamp")
+    commits = spark.createDataFrame([logged(0, 0, 100_000)], BATCH_LOG_DDL).withColumn("output", F.lit("details"))
+    assert rows_of(consumer_lag(commits, archive).select("topic_end", "lag_records")) == [(299_001, 200)]
+    assert reads.value == 2 * 300
+
+
 def test_totals_are_joined_back_in_a_way_that_splits_a_hot_key(spark):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -116,6 +116,16 @@ def test_lag_counts_records_that_had_arrived_and_not_offsets(run):
     assert_same_rows(report["batch_id", "topic_end", "lag_records", "lag_ms"], expected)
 
 
+def test_lag_counts_repeated_and_undated_records_across_wide_gaps_in_the_offsets(run):
+    undated = [archived(offset) | {"timestamp": None} for offset in (0, 2 * 10**6)]
+    archive = [*undated, archived(10**6, 300), archived(3 * 10**6, 200), archived(3 * 10**6, 200)]
+    log = [logged(0, 0, 0, at(301)), logged(1, 0, 10**6 + 1, at(302)), logged(2, 0, 1, at(303), partition=1)]
+    report = run("consumer_lag_report", raw_archive=archive, detail_batch_log=[*log, log[1]])
+    end = 3 * 10**6 + 1
+    expected = [(0, end, 5, None), (1, end, 3, 2), (1, end, 3, 2), (2, None, 0, 0)]
+    assert_same_rows(report["batch_id", "topic_end", "lag_records", "lag_ms"], expected)
+
+
 def test_offsets_without_a_record_do_not_split_a_stretch(run):
     archive = [archived(offset, -offset) for offset in (1, 2, 5, 9, 10, 11)]
     log = [logged(0, 2, 4), logged(1, 5, 11), logged(2, 6, 8), logged(3, 10, 11)]
